@@ -54,14 +54,13 @@ def impute_returns(
     return estimates.select("ticker", trade_date, "hidden_return", "imputed_return")
 
 
-@np.errstate(all="ignore")
 def _trust(factors: Factors, tickers: int, total: float) -> np.ndarray:
     """The share of each factor to keep: optimal shrinkage after Gavish and Donoho (2017)."""
     days, count = factors.series.shape
     noise = max(total - factors.strengths.sum(), 0) / max((tickers - count) * (days - count), 1)
     excess = np.maximum(factors.strengths - noise * (tickers + days), 0)
     signal = np.sqrt(np.maximum(excess**2 - 4 * noise**2 * tickers * days, 0))
-    return np.nan_to_num(signal / factors.strengths)
+    return np.divide(signal, factors.strengths, out=np.zeros(count), where=signal > 0)
 
 
 def _fill_gaps(batch: pd.DataFrame, factors: Factors, trust: np.ndarray) -> pd.DataFrame:
