@@ -1,10 +1,9 @@
 """The five data-quality checks, the gate built on them, and row-level validation."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmart.errors import QualityError
 from barmart.functions.dates import is_weekday
 from barmart.functions.prices import change, is_price, is_wild, nan_to_null
 from barmart.functions.windows import by_day
@@ -23,15 +22,6 @@ NULL_CLOSE, NONPOSITIVE_CLOSE, DUPLICATE_GRAIN, WILD_RETURN, WITHOUT_ROWS = CHEC
 SOUND = "ok"
 
 
-class QualityError(RuntimeError):
-    """The gate is closed. `failures` maps every failed check to its number of offenders."""
-
-    def __init__(self, failures: Mapping[str, int]):
-        self.failures = dict(failures)
-        listed = ", ".join(f"{name} ({count} offending)" for name, count in failures.items())
-        super().__init__(f"quality gate failed: {listed}")
-
-
 def check_marts(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Run all checks on any fact and dimension, in one scan: check_name, passed, offending."""
     days = fact.groupBy(*BAR_KEY).agg(

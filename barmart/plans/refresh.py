@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.errors import BadRequestError, RepeatedBarError
 from barmart.functions.dates import is_weekday, weekday_on_or_before
 from barmart.operators import quality
 from barmart.operators.bars import BAR_KEY, stage_bars
@@ -24,14 +25,6 @@ log = logging.getLogger(__name__)
 _EXAMPLES_IN_ERRORS = 5
 
 
-class RepeatedBarError(ValueError):
-    """The fact holds a ticker and day twice, so the factor model has no single return for it."""
-
-
-class UnknownTickerError(ValueError):
-    """A run was asked for tickers that its extract does not have."""
-
-
 def run(
     warehouse: Warehouse,
     extract: DataFrame,
@@ -60,10 +53,10 @@ def narrow_extract(extract: DataFrame, tickers: Sequence[str], days: int | None)
         narrowed = narrowed.where(F.col("ticker").isin(*tickers))
         found = {row.ticker for row in narrowed.select("ticker").distinct().collect()}
         if unknown := sorted(set(tickers) - found):
-            raise UnknownTickerError(f"not in the extract: {', '.join(unknown)}")
+            raise BadRequestError(f"not in the extract: {', '.join(unknown)}")
     if days is not None:
         if days < 1:
-            raise ValueError(f"the number of days must be at least 1, not {days}")
+            raise BadRequestError(f"the number of days must be at least 1, not {days}")
         day = F.to_date("date")
         last_day = extract.agg(weekday_on_or_before(F.max(day))).scalar()
         narrowed = narrowed.where(is_weekday(day) & (weekday_on_or_before(day) > last_day - days))

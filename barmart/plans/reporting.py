@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from barmart.errors import BadRequestError
 from barmart.operators import requests as run_requests
 from barmart.operators.bars import daily_bars, valid_rows
 from barmart.operators.correlation import strongest_pairs
@@ -15,7 +16,6 @@ from barmart.operators.reports import (
     on_last_day,
     ticker_series,
 )
-from barmart.plans.refresh import UnknownTickerError
 from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
 
@@ -74,9 +74,9 @@ def serve_request(
     exposures = serve_requests(warehouse, warehouse.landing.read(), request)
     rejection = warehouse.table(REJECTED_REQUESTS).read().first()
     if rejection and rejection.unknown_tickers:
-        raise UnknownTickerError(f"no bars for: {', '.join(rejection.unknown_tickers)}")
+        raise BadRequestError(f"no bars for: {', '.join(rejection.unknown_tickers)}")
     if rejection:
-        raise ValueError(f"the number of days must be at least 1, not {days}")
+        raise BadRequestError(f"the number of days must be at least 1, not {days}")
     return exposures
 
 

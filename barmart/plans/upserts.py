@@ -61,6 +61,16 @@ def refresh_metrics(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return altered.where("reached").select(*METRIC_COLUMNS)
 
 
+def apply_corrections(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Update both corrected bars and metrics, starting them from the landing table if need be."""
+    if not corrected_bars(warehouse).exists():
+        rebuild_bars(warehouse, warehouse.landing.read())
+    if not refreshable_metrics(warehouse).exists():
+        rebuild_metrics(warehouse, warehouse.landing.read())
+    upsert_bars(warehouse, batches)
+    return refresh_metrics(warehouse, batches)
+
+
 def update_dimension(
     warehouse: Warehouse, batches: DataFrame, master: DataFrame, changes: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.operators.quality import QualityError
+from barmart.errors import QualityError
 from barmart.operators.ranking import with_row_number
 from barmart.operators.reports import by_size_of_move
 from barmart.plans import refresh, reporting, schedule

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barmart.errors import MissingColumnError
 from barmart.sources.schemas import INPUTS, LANDING
 
 
-class MissingColumnError(ValueError):
-    """A delivered file lacks a column of its declared schema."""
-
-
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the input table `name`; a single file or a folder of files."""
     return f"{data_dir}/{name}.parquet"

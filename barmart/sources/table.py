@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barmart.errors import MissingTableError
 from barmart.sources.files import Folder
 
 _WHOLE_TABLE = "all"
@@ -56,7 +57,7 @@ class Table:
     def read(self) -> DataFrame:
         current = self._current()
         if not current.number:
-            raise FileNotFoundError(f"no table has been written at {self._folder.location}")
+            raise MissingTableError(f"no table has been written at {self._folder.location}")
         return self._read(current, current.folders)
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:

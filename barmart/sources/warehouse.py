@@ -11,6 +11,7 @@ MART_NAMES = {
     "fact": "fct_daily_metrics",
     "factor": "fct_factor_exposure",
 }
+VIEW_NAMES = {"landing": "raw_prices", "staging": "stg_prices", **MART_NAMES}
 
 # Standard quoting, and padded text stays as it is instead of being trimmed.
 CSV_OPTIONS = {
@@ -67,6 +68,12 @@ class Warehouse:
     def table(self, name: str, monthly_by: str | None = None) -> Table:
         return Table(self.spark, self.folder.path(name), monthly_by)
 
+    def register_views(self) -> None:
+        """Make the tables written so far available to `spark.sql`, as they are at this moment."""
+        for role, name in VIEW_NAMES.items():
+            if self.tables[role].exists():
+                self.tables[role].read().createOrReplaceTempView(name)
+
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace `reports/<name>` with `rows` as CSV, in their order.
 
