@@ -26,14 +26,14 @@ class HighMarkLoad(StreamJob):
         if has_taken(self.marks, batch_id):
             return
         landing = self.warehouse.landing
-        if not self.marks.exists() and landing.exists() and not has_taken(landing, batch_id):
-            inherited = high_marks(landing.read())
-            self.marks.replace(inherited.selectExpr("*", "0L admitted_rows", "0L dropped_rows"))
+        appended = has_taken(landing, batch_id)
+        if not appended and landing.version() != self._marked_version():
+            self._take_marks_from_landing()
         marks = self.marks.read() if self.marks.exists() else None
         decided = materialize(with_admission(batch, marks))
 
         # The marks move last. Until they do, a repeated batch is decided as it was before.
-        if not has_taken(landing, batch_id):
+        if not appended:
             landing.append(as_landed(decided.where("admitted")), batch_id=batch_id)
         tallies = decided.selectExpr(
             "ticker",
@@ -41,16 +41,24 @@ class HighMarkLoad(StreamJob):
             "bigint(NOT admitted) AS dropped_rows",
             "date AS high_mark",
         )
-        totals = (tallies if marks is None else tallies.unionByName(marks)).groupBy("ticker").agg(
-            F.sum("admitted_rows").alias("admitted_rows"),
-            F.sum("dropped_rows").alias("dropped_rows"),
-            F.max("high_mark").alias("high_mark"),
+        self.marks.replace(
+            _totals(tallies, marks), batch_id=batch_id, landing_version=self._marked_version() + 1
         )
-        self.marks.replace(totals, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.marks.read()
 
+    def _marked_version(self) -> int:
+        """The version of the landing table that the stored marks describe."""
+        return self.marks.tag("landing_version") or 0
+
+    def _take_marks_from_landing(self) -> None:
+        """Catch up with another job's change to the landing table, keeping the tally."""
+        landing = self.warehouse.landing
+        found = high_marks(landing.read()).selectExpr("*", "0L admitted_rows", "0L dropped_rows")
+        tally = self.marks.read().drop("high_mark") if self.marks.exists() else None
+        self.marks.replace(_totals(found, tally), landing_version=landing.version())
+
 
 class LatestBars(StreamJob):
     """Keeps the latest valid version of every bar. Merging a version twice changes nothing."""
@@ -69,3 +77,13 @@ class LatestBars(StreamJob):
 
     def result(self) -> DataFrame:
         return self.bars.read()
+
+
+def _totals(tallies: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    if earlier is not None:
+        tallies = tallies.unionByName(earlier, allowMissingColumns=True)
+    return tallies.groupBy("ticker").agg(
+        F.sum("admitted_rows").alias("admitted_rows"),
+        F.sum("dropped_rows").alias("dropped_rows"),
+        F.max("high_mark").alias("high_mark"),
+    )
