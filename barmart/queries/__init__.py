@@ -6,13 +6,26 @@ call the job behind it, from `barmart.plans` or `barmart.streaming`, with a ware
 
 from importlib.resources import files
 
+_SQL_FOLDER = files(__name__) / "sql"
+
+
+def has_plain_sql(name: str) -> bool:
+    """False for the estimates and fitted models, whose results SQL cannot state."""
+    return (_SQL_FOLDER / f"{name}.sql").is_file()
+
 
 def plain_sql(name: str) -> str:
     """A query's result stated as plain DuckDB SQL over views of the input tables.
 
     The statements favour obviousness over speed; the tests hold the Spark queries to them.
     """
-    folder = files(__name__) / "sql"
-    shared = (folder / "shared_steps.sql").read_text(encoding="utf-8")
-    query = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{query})"
+    return with_shared_steps(_read(name))
+
+
+def with_shared_steps(statement: str) -> str:
+    """Let a DuckDB statement select from the named steps of `shared_steps.sql`."""
+    return f"{_read('shared_steps')}SELECT * FROM (\n{statement})"
+
+
+def _read(name: str) -> str:
+    return (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

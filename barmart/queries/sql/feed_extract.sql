@@ -19,7 +19,7 @@ good AS (
                               AND try_cast(entry AS BIGINT) IS NOT NULL
         ELSE json_type(entry) IN ('BIGINT', 'UBIGINT', 'DOUBLE') END])
     GROUP BY response_id
-    HAVING count(*) = 6
+    HAVING count(*) = 6 AND min(len(entries)) = max(len(entries))
 )
 SELECT response_id, i::INT AS bar_index, ticker, (answer -> 'dates' ->> i)::TIMESTAMP AS date,
        (answer -> 'open' ->> i)::DOUBLE AS open, (answer -> 'high' ->> i)::DOUBLE AS high,

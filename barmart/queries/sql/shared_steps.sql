@@ -65,7 +65,7 @@ described AS NOT MATERIALIZED (
 versions AS (SELECT * FROM all_versions WHERE source = 'raw_prices'),
 all_bars AS NOT MATERIALIZED (SELECT * EXCLUDE (kind) FROM described WHERE kind = 'bars'),
 all_facts AS NOT MATERIALIZED (SELECT * EXCLUDE (kind) FROM described WHERE kind = 'staged'),
-bars AS (SELECT * FROM all_bars WHERE source = 'raw_prices'),
+bars AS MATERIALIZED (SELECT * FROM all_bars WHERE source = 'raw_prices'),
 fact AS (SELECT * FROM all_facts WHERE source = 'raw_prices'),
 sane AS (
     SELECT ticker, sector, trade_date, daily_return,
