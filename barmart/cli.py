@@ -32,6 +32,7 @@ _INPUTS = {
     "extract": (schemas.LANDING, "bars"),
     "master": (schemas.SECURITY_MASTER, "the master list of securities"),
     "changes": (schemas.SECURITY_CHANGES, "edits of the master list"),
+    "actions": (schemas.CORPORATE_ACTIONS, "split and dividend notices"),
     "responses": (schemas.FEED_RESPONSES, "the live feed's responses"),
     "requests": (schemas.RUN_REQUESTS, "run requests"),
 }
@@ -123,6 +124,13 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
     intake.validate_rows(warehouse, warehouse.landing.read())
 
 
+def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write an extract of the landed bars that passes the gate, and list the repairs."""
+    warehouse = Warehouse(spark, options.warehouse)
+    actions = _read(spark, options, "actions")
+    return intake.repair_landing(warehouse, warehouse.landing.read(), actions)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of the landing table without superseded rows, a folder per month."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -201,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     serve = command("serve", _serve, "requests")
     command("feed", _feed, "responses")
     command("validate", _validate)
+    repair = command("repair", _repair, "actions")
     command("compact", _compact)
     correct = command("correct", _correct, "extract")
     securities = command("securities", _securities, "extract", "master", "changes")
@@ -224,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (run, universe):
         sub.add_argument("--tickers", nargs="*", default=[], help="only these (default: all)")
         sub.add_argument("--days", type=int, help="only the last so many business days")
-    for sub in (factor, universe, serve, correct, securities, stream, sql, query):
+    for sub in (factor, universe, serve, repair, correct, securities, stream, sql, query):
         sub.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         sub.add_argument("--output", metavar="PATH", help="write all rows to this new folder instead")
     return parser

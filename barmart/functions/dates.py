@@ -16,6 +16,11 @@ def is_weekday(day: Column | str) -> Column:
     return F.weekday(day) < 5
 
 
+def weekday_number(day: Column | str) -> Column:
+    """The number of a business day; null for a weekend day."""
+    return F.when(is_weekday(day), weekday_on_or_before(day).cast("int"))
+
+
 def weekday_on_or_before(day: Column | str) -> Column:
     """The number of a business day; a weekend day gives its Friday."""
     return _weeks(day) * 5 + F.least(F.weekday(day), F.lit(4))

@@ -1,9 +1,8 @@
-"""Looking into the landed data: what is there, what is missing and what looks wrong."""
+"""Looking into the landed data: what is there, how it changed and what looks wrong."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import is_weekday, weekday_date, weekday_on_or_before
 from barmart.functions.prices import change, is_price, is_wild
 from barmart.functions.windows import by_day, so_far
 from barmart.operators.bars import BAR_KEY, valid_rows
@@ -80,31 +79,6 @@ def reconcile(landed: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
-def calendar_gaps(landed: DataFrame) -> DataFrame:
-    """Runs of business days without a bar, from a ticker's first bar to the table's last."""
-    covered = (
-        valid_rows(landed)
-        .where(is_weekday("trade_date"))
-        .select("ticker", weekday_on_or_before("trade_date").alias("day"))
-    )
-    horizon = covered.agg(F.max("day") + 1).scalar()
-    # A ticker's set of days is bounded by the calendar, and is built before the shuffle.
-    days = covered.groupBy("ticker").agg(F.sort_array(F.collect_set("day")).alias("days"))
-    return (
-        days.select("*", F.posexplode("days").alias("place", "day"))
-        .selectExpr("ticker", "day + 1 AS first_missing", "get(days, place + 1) AS next_covered")
-        .withColumn("resumed", F.coalesce("next_covered", horizon))
-        .where("resumed > first_missing")
-        .select(
-            "ticker",
-            weekday_date(F.col("first_missing")).alias("gap_start"),
-            weekday_date(F.col("resumed") - 1).alias("gap_end"),
-            F.expr("resumed - first_missing AS missing_days"),
-            F.isnull("next_covered").alias("is_open"),
-        )
-    )
-
-
 def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Runs of at least `min_bars` consecutive bars with one and the same close."""
     moved = ~F.col("close").eqNullSafe(F.lag("close").over(by_day()))

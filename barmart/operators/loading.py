@@ -7,6 +7,7 @@ from barmart.functions.prices import PRICE_COLUMNS, nan_to_null
 from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY, latest_versions, valid_rows
 from barmart.operators.metrics import INDICATORS, SLOW_ROWS, with_indicators
+from barmart.operators.skew import salted_join
 from barmart.operators.timeline import running_max
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
@@ -45,6 +46,11 @@ def with_admission(batches: DataFrame, marks: DataFrame | None) -> DataFrame:
     )
 
 
+def admitted_rows(batches: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """The rows that an incremental load appends, as the landing table stores them."""
+    return as_landed(with_admission(batches, marks).where("admitted"))
+
+
 def split_batches(rows: DataFrame, at_most: int) -> list[DataFrame]:
     """Cut rows into their batches, oldest first; beyond `at_most`, neighbours share a part."""
     shares = [(step + 1) / at_most for step in range(at_most)]
@@ -69,8 +75,7 @@ def lost_rows(landed: DataFrame, batches: DataFrame) -> DataFrame:
         *BAR_KEY, "close AS stored_close", "ingested_at AS stored_at"
     )
     return (
-        skipped.distinct()
-        .join(stored, BAR_KEY, "left")
+        salted_join(skipped.distinct(), stored, BAR_KEY, ["ingested_at", "close"], "left")
         .where("stored_close IS NULL OR (stored_at < ingested_at AND stored_close <> close)")
         .selectExpr(
             *skipped.columns,

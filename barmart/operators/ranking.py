@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.windows import so_far
+from barmart.operators.skew import broadcast_if_small
 from barmart.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -46,7 +47,7 @@ def with_position(
             F.sum("rows").over(whole_group).alias("group_size"),
         )
     )
-    return slices.join(offsets, [*group, "_slice"]).select(
+    return slices.join(broadcast_if_small(offsets), [*group, "_slice"]).select(
         *frame.columns, F.expr("_offset + _row AS position"), "group_size"
     )
 

@@ -4,11 +4,11 @@ Requests are rows, not loop iterations. A third of them may name the same ticker
 for the whole universe.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import is_weekday, weekday_date, weekday_on_or_before
-from barmart.functions.prices import SANE_RETURN
+from barmart.functions.dates import weekday_date, weekday_number, weekday_on_or_before
+from barmart.functions.prices import change, is_wild
 from barmart.operators.bars import BAR_KEY, latest_versions
 from barmart.operators.factor import ALPHA_PLACES, BETA_PLACES, fit_market_line
 from barmart.operators.skew import salted_join
@@ -25,45 +25,30 @@ _HISTORIES_PER_TASK = 5_000
 _UNIVERSE_SHARDS = 4_096
 
 
-def trading_days(versions: DataFrame) -> DataFrame:
-    """Per ticker, its `last_date` and the ascending numbers of the business `days` with a bar."""
-    days = F.sort_array(F.collect_set(_business_day())).alias("days")
-    return versions.groupBy("ticker").agg(F.max("trade_date").alias("last_date"), days)
-
-
-def close_histories(bars: DataFrame) -> DataFrame:
-    """Like `trading_days`, with the `closes` of those days."""
-    entry = F.when(F.isnotnull("day"), F.struct("day", "close"))
-    return (
-        bars.withColumn("day", _business_day())
-        .repartition("ticker")
-        .groupBy("ticker")
-        .agg(F.max("trade_date").alias("last_date"), F.sort_array(F.collect_list(entry)).alias("bar"))
-        .selectExpr("ticker", "last_date", "bar.day AS days", "bar.close AS closes")
-    )
-
-
-def review(requests: DataFrame, histories: DataFrame) -> DataFrame:
+def review(requests: DataFrame, universe: DataFrame) -> DataFrame:
     """Decide on each request: its `status`, its `unknown` entries and its `first_day`.
 
-    `histories` come from `trading_days` or `close_histories`. An entry must match a ticker
+    `universe` has the `last_date` of every ticker with a bar. An entry must match such a ticker
     exactly; a null entry is unknown.
     """
     unknown = (
         _listed(requests.select("request_id", "tickers"))
-        .join(histories, "ticker", "left_anti")
+        .join(universe, "ticker", "left_anti")
         .groupBy("request_id")
         .agg(F.expr("sort_array(collect_list(struct(ticker)).ticker) AS unknown"))
     )
-    last_day = histories.agg(weekday_on_or_before(F.max("last_date"))).scalar()
+    last_day = universe.agg(weekday_on_or_before(F.max("last_date"))).scalar()
+    status = (
+        F.when(F.col("n_days") < 1, "bad_days")
+        .when(F.isnotnull("unknown"), "unknown_ticker")
+        .otherwise(ACCEPTED)
+    )
     return requests.join(unknown, "request_id", "left").select(
         "request_id",
         "tickers",
         (last_day + 1 - F.coalesce("n_days", F.lit(DEFAULT_DAYS))).alias("first_day"),
         F.expr("coalesce(unknown, array()) AS unknown"),
-        F.expr(f"""CASE WHEN n_days < 1 THEN 'bad_days'
-                        WHEN unknown IS NOT NULL THEN 'unknown_ticker'
-                        ELSE '{ACCEPTED}' END AS status"""),
+        status.alias("status"),
     )
 
 
@@ -73,29 +58,58 @@ def rejections(reviewed: DataFrame) -> DataFrame:
     return rejected.selectExpr("request_id", "status", "unknown AS unknown_tickers")
 
 
-def extract_sizes(reviewed: DataFrame, histories: DataFrame) -> DataFrame:
-    """How many bars and tickers each accepted request selects, and the days they span."""
+def extract_sizes(reviewed: DataFrame, spans: DataFrame) -> DataFrame:
+    """How many bars and tickers each accepted request selects, and the days they span.
+
+    The bars are counted from the stored `covered_spans` of their tickers, never fetched.
+    """
     accepted = _accepted(reviewed)
-    sizes = _listed_sizes(accepted, histories).unionByName(_universe_sizes(accepted, histories))
+    candidates = _listed(accepted).join(spans, "ticker")
+    sizes = (
+        candidates.unionByName(_with_whole_universe(accepted, spans))
+        .where("last >= first_day")
+        .withColumn("first", F.greatest("first", "first_day"))
+        .groupBy("request_id")
+        .agg(
+            F.expr("sum(last - first + 1) AS bars"),
+            F.count_distinct("ticker").alias("securities"),
+            weekday_date(F.min("first")).alias("first_date"),
+            weekday_date(F.max("last")).alias("last_date"),
+        )
+    )
+    no_bars = F.when(F.col("status") == ACCEPTED, 0)
     return reviewed.join(sizes, "request_id", "left").select(
         "request_id",
         "status",
         F.size("unknown").cast("long").alias("unknown_tickers"),
-        "bar_rows",
-        "ticker_count",
-        weekday_date(F.col("first")).alias("first_date"),
-        weekday_date(F.col("last")).alias("last_date"),
+        F.coalesce("bars", no_bars).alias("bar_rows"),
+        F.coalesce("securities", no_bars).alias("ticker_count"),
+        "first_date",
+        "last_date",
+    )
+
+
+def close_histories(bars: DataFrame) -> DataFrame:
+    """Per ticker, its `last_date`, its ascending numbered business `days` and their `closes`."""
+    entry = F.when(F.isnotnull("day"), F.struct("day", "close"))
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    return (
+        bars.withColumn("day", weekday_number("trade_date"))
+        .repartition("ticker")
+        .groupBy("ticker")
+        .agg(F.max("trade_date").alias("last_date"), entries)
+        .selectExpr("ticker", "last_date", "entries.day AS days", "entries.close AS closes")
     )
 
 
 def universe_exposures(reviewed: DataFrame, histories: DataFrame) -> DataFrame:
     """The gate's verdict and the factor model of every accepted request, on its own market.
 
-    Returns travel as one array per request and ticker and are unpacked only into aggregates.
+    Closes travel as one array per request and ticker and are unpacked only into aggregates.
     """
-    members = _members(_accepted(reviewed), histories)
+    members = _members(_accepted(reviewed), histories.select("ticker"))
     series = materialize(
-        salted_join(members, histories, ["ticker"], "request_id", rows_per_task=_HISTORIES_PER_TASK)
+        salted_join(members, histories, ["ticker"], ["request_id"], "inner", _HISTORIES_PER_TASK)
         .selectExpr("*", "size(filter(days, day -> day >= first_day)) - 1 AS length")
         .where("length > 0")
         .selectExpr(
@@ -109,26 +123,25 @@ def universe_exposures(reviewed: DataFrame, histories: DataFrame) -> DataFrame:
     )
     markets = materialize(_request_markets(series))
     paired = _unpacked(series.join(markets, "request_id")).withColumn(
-        "market", F.expr("get(markets, int(day - first_day))")
+        "market", F.expr("get(markets, day - first_day)")
     )
     fitted = fit_market_line(paired, ["request_id", "ticker", "gate_passed"])
-    return fitted.selectExpr(
+    return fitted.select(
         "request_id",
         "ticker",
         "gate_passed",
-        "return_count AS complete_days",
-        f"IF(gate_passed, round(beta, {BETA_PLACES}), NULL) AS beta",
-        f"IF(gate_passed, round(alpha, {ALPHA_PLACES}), NULL) AS alpha_daily",
+        F.col("return_count").alias("complete_days"),
+        F.when(F.col("gate_passed"), F.round("beta", BETA_PLACES)).alias("beta"),
+        F.when(F.col("gate_passed"), F.round("alpha", ALPHA_PLACES)).alias("alpha_daily"),
     )
 
 
 def closes_known_at_request(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Per request and ticker, the newest close known at the time, and what became of it."""
-    tickers = versions.select("ticker").distinct()
     upper_cased = requests.selectExpr(
         "request_id", "requested_at AS instant", "transform(tickers, t -> upper(t)) AS tickers"
     )
-    asked = _members(upper_cased, tickers).where("ticker IS NOT NULL")
+    asked = _members(upper_cased, versions.select("ticker").distinct()).where("ticker IS NOT NULL")
 
     # All that was known before the first request counts as one instant, so most of the history
     # collapses to a row per ticker before it is shuffled.
@@ -143,84 +156,44 @@ def closes_known_at_request(requests: DataFrame, versions: DataFrame) -> DataFra
             "request_id", "ticker", "so_far.trade_date", "so_far.close AS known_close"
         )
     )
+    # There is at most one such row per calendar day.
     answered_days = F.broadcast(known.select("trade_date").distinct())
     final = latest_versions(versions.join(answered_days, "trade_date", "left_semi"))
-    return salted_join(known, final, BAR_KEY, "request_id", "left").selectExpr(
+    return salted_join(known, final, BAR_KEY, ["request_id"], "left").selectExpr(
         "request_id", *BAR_KEY, "known_close", "close AS final_close"
     )
 
 
-def _business_day() -> Column:
-    return F.when(is_weekday("trade_date"), weekday_on_or_before("trade_date").cast("int"))
-
-
 def _accepted(reviewed: DataFrame) -> DataFrame:
     return reviewed.where(F.col("status") == ACCEPTED).select("request_id", "tickers", "first_day")
 
 
 def _listed(requests: DataFrame) -> DataFrame:
+    """A row per request and distinct entry of its list."""
     return requests.withColumn("ticker", F.explode(F.array_distinct("tickers"))).drop("tickers")
 
 
-def _for_all_tickers(requests: DataFrame) -> DataFrame:
-    return requests.where("tickers IS NULL OR size(tickers) = 0").drop("tickers")
-
+def _with_whole_universe(requests: DataFrame, universe: DataFrame) -> DataFrame:
+    """Give each request without a list the rows of every ticker.
 
-def _members(requests: DataFrame, universe: DataFrame) -> DataFrame:
-    """A row per request and distinct ticker; an empty list stands for the whole universe.
-
-    Such a request visits the universe shard by shard, so its rows come from many tasks.
+    It visits the universe shard by shard, so its rows come from many tasks.
     """
-    shards = universe.selectExpr("ticker", f"pmod(xxhash64(ticker), {_UNIVERSE_SHARDS}) AS shard")
-    visits = _for_all_tickers(requests).selectExpr(
+    shards = universe.withColumn("shard", F.pmod(F.xxhash64("ticker"), _UNIVERSE_SHARDS))
+    visits = requests.where("tickers IS NULL OR size(tickers) = 0").selectExpr(
         "*", f"explode(sequence(0L, {_UNIVERSE_SHARDS - 1})) AS shard"
     )
-    return _listed(requests).unionByName(visits.join(shards, "shard").drop("shard"))
+    return visits.join(shards, "shard").drop("shard", "tickers")
 
 
-def _listed_sizes(accepted: DataFrame, histories: DataFrame) -> DataFrame:
-    fetched = salted_join(
-        _listed(accepted), histories, ["ticker"], "request_id", rows_per_task=_HISTORIES_PER_TASK
-    )
-    return (
-        fetched.selectExpr("request_id", "filter(days, day -> day >= first_day) AS days")
-        .groupBy("request_id")
-        .agg(
-            F.expr("sum(size(days)) AS bar_rows"),
-            F.expr("count_if(size(days) > 0) AS ticker_count"),
-            F.expr("min(array_min(days)) AS first"),
-            F.expr("max(array_max(days)) AS last"),
-        )
-    )
-
-
-def _universe_sizes(accepted: DataFrame, histories: DataFrame) -> DataFrame:
-    """Size whole-universe requests from one tally per day instead of visiting each ticker."""
-    tallies = (
-        histories.selectExpr("explode(days) AS day", "try_element_at(days, -1) AS last_day")
-        .groupBy("day")
-        .agg(F.count("*").alias("bars"), F.expr("count_if(day = last_day) AS last_bars"))
-        .agg(F.collect_list(F.struct("day", "bars", "last_bars")))
-    )
-    return (
-        _for_all_tickers(accepted)
-        .withColumn("tallies", tallies.scalar())
-        .selectExpr("request_id", "inline_outer(filter(tallies, tally -> tally.day >= first_day))")
-        .groupBy("request_id")
-        .agg(
-            F.expr("coalesce(sum(bars), 0) AS bar_rows"),
-            F.expr("coalesce(sum(last_bars), 0) AS ticker_count"),
-            F.min("day").alias("first"),
-            F.max("day").alias("last"),
-        )
-    )
+def _members(requests: DataFrame, tickers: DataFrame) -> DataFrame:
+    return _listed(requests).unionByName(_with_whole_universe(requests, tickers))
 
 
 def _unpacked(series: DataFrame) -> DataFrame:
     arrays = ("day", "close", "previous")
     others = [name for name in series.columns if name not in arrays]
     rows = series.select(*others, F.inline(F.arrays_zip(*arrays)))
-    return rows.selectExpr(*others, "day", "close / previous - 1 AS daily_return")
+    return rows.select(*others, "day", change("close", "previous").alias("daily_return"))
 
 
 def _request_markets(series: DataFrame) -> DataFrame:
@@ -229,10 +202,10 @@ def _request_markets(series: DataFrame) -> DataFrame:
     tallies = days.agg(
         F.count("*").alias("present"),
         F.avg("daily_return").alias("market"),
-        F.max(F.abs("daily_return")).alias("largest_move"),
+        F.every(~is_wild("daily_return")).alias("sane"),
     )
     calendars = tallies.groupBy("request_id").agg(
-        F.expr(f"max(largest_move) <= {SANE_RETURN} AS gate_passed"),
+        F.every("sane").alias("gate_passed"),
         F.min("day").alias("first_day"),
         F.sort_array(F.collect_list(F.struct("day", "present", "market"))).alias("days"),
     )

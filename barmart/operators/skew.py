@@ -1,17 +1,29 @@
-"""Finding keys that hold too many rows for one task, and joining on them."""
+"""Joins that are planned from measured sizes: of a whole side, or of its most frequent keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.sources.scratch import materialize
+
 ROWS_PER_TASK = 1_000_000
+BROADCAST_ROWS = 500_000
 
 # A key outside the most frequent ten thousand holds under 0.01 % of the rows.
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 200
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store a frame of narrow rows, and mark it for broadcasting if a count shows that it fits.
+
+    Adaptive execution would find that out as well, but only after shuffling the other side.
+    """
+    stored = materialize(frame)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def hot_keys(frame: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys with more rows than one task should take and the `lanes` each needs, or None.
 
@@ -36,7 +48,7 @@ def salted_join(
     many: DataFrame,
     one: DataFrame,
     key: Sequence[str],
-    spread_by: str,
+    spread_by: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -51,7 +63,7 @@ def salted_join(
     if hot is None:
         return many.join(one, key, how)
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = many.join(hot, key, "left").withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
+    dealt = many.join(hot, key, "left").withColumn("lane", F.pmod(F.xxhash64(*spread_by), lanes))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     copied = one.join(hot, key, "left").withColumn("lane", every_lane)
     return dealt.drop("lanes").join(copied.drop("lanes"), [*key, "lane"], how).drop("lane")

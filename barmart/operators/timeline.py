@@ -24,6 +24,7 @@ def running_max(events: DataFrame) -> DataFrame:
         .where("ticker IS NOT NULL AND instant IS NOT NULL AND hour IS NOT NULL")
         .groupBy("instant", "ticker", "hour")
         .agg(F.max("value").alias("value"))
+        .repartition("hour", "ticker")
     )
     earlier_hours = before(Window.partitionBy("ticker").orderBy("hour"))
     carried = (

@@ -1,10 +1,11 @@
-"""Jobs around the landing table: reshaping the feed, validating rows and compacting."""
+"""Jobs around the landing table: reshaping the feed, validating, repairing and compacting."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.bars import compact
+from barmart.operators.bars import ALL_FIELDS, compact, daily_bars
 from barmart.operators.quality import SOUND, with_verdict
+from barmart.operators.repair import as_extract, repair_bars
 from barmart.sources.feed import bad_responses, feed_bars, parse_responses
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
@@ -15,6 +16,8 @@ FEED_BARS = "raw/feed_prices"
 FEED_QUARANTINE = "quarantine/feed_responses"
 VALIDATED = "raw/validated_prices"
 COMPACTED = "raw/compacted_prices"
+REPAIRED = "raw/repaired_prices"
+REPAIRS = "audit/repairs"
 
 
 def extract_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -44,6 +47,17 @@ def validate_rows(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     return warehouse.spark.read.schema(judged.schema).parquet(warehouse.folder.path(VALIDATED))
 
 
+def repair_landing(warehouse: Warehouse, landed: DataFrame, actions: DataFrame) -> DataFrame:
+    """Write an extract of the landed bars that passes the gate, for a full refresh to load.
+
+    Returns the stored record of the bars that were withheld or that broke the price level.
+    """
+    repaired = materialize(repair_bars(daily_bars(landed, ALL_FIELDS), actions))
+    with warehouse.folder.publishing(REPAIRED) as draft:
+        as_extract(repaired).write.parquet(warehouse.folder.path(draft))
+    return warehouse.table(REPAIRS).replace(repaired.where("repair IS NOT NULL"))
+
+
 def compact_landing(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Write a copy of the landed rows without superseded ones, a folder per month.
 

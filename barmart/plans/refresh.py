@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.errors import BadRequestError, RepeatedBarError
-from barmart.functions.dates import is_weekday, weekday_on_or_before
+from barmart.functions.dates import weekday_number, weekday_on_or_before
 from barmart.operators import quality
 from barmart.operators.bars import BAR_KEY, stage_bars
 from barmart.operators.factor import complete_day_exposure
-from barmart.operators.loading import as_landed, high_marks, with_admission
+from barmart.operators.loading import admitted_rows, as_landed, high_marks
 from barmart.operators.metrics import daily_fact
 from barmart.operators.securities import build_dimension
 from barmart.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def narrow_extract(extract: DataFrame, tickers: Sequence[str], days: int | None)
             raise BadRequestError(f"the number of days must be at least 1, not {days}")
         day = F.to_date("date")
         last_day = extract.agg(weekday_on_or_before(F.max(day))).scalar()
-        narrowed = narrowed.where(is_weekday(day) & (weekday_on_or_before(day) > last_day - days))
+        narrowed = narrowed.where(weekday_number(day) > last_day - days)
     return narrowed
 
 
@@ -69,7 +69,9 @@ def load_full(warehouse: Warehouse, extract: DataFrame, source: str = "extract")
     return warehouse.landing.replace(as_landed(extract), source=source)
 
 
-def load_incremental(warehouse: Warehouse, batches: DataFrame, source: str = "extract") -> DataFrame:
+def load_incremental(
+    warehouse: Warehouse, batches: DataFrame, source: str = "extract"
+) -> DataFrame:
     """Append the rows dated after their ticker's high mark, and return them.
 
     The table is created if it is missing. Loading the same batches again appends nothing.
@@ -77,8 +79,7 @@ def load_incremental(warehouse: Warehouse, batches: DataFrame, source: str = "ex
     log.info("appending the new rows of %s to the landing table", source)
     landing = warehouse.landing
     marks = high_marks(landing.read()) if landing.exists() else None
-    admitted = with_admission(batches, marks).where("admitted")
-    return landing.append(as_landed(admitted), source=source)
+    return landing.append(admitted_rows(batches, marks), source=source)
 
 
 def build_models(

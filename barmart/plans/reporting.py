@@ -9,6 +9,7 @@ from barmart.errors import BadRequestError
 from barmart.operators import requests as run_requests
 from barmart.operators.bars import daily_bars, valid_rows
 from barmart.operators.correlation import strongest_pairs
+from barmart.operators.coverage import covered_spans
 from barmart.operators.reports import (
     MOVER_COLUMNS,
     by_size_of_move,
@@ -50,8 +51,8 @@ def write_reports(warehouse: Warehouse, ticker: str) -> Reports:
 
 def size_requests(warehouse: Warehouse, landed: DataFrame, requests: DataFrame) -> DataFrame:
     """Validate requests, store the rejected ones, and size the bars that the others select."""
-    histories = materialize(run_requests.trading_days(valid_rows(landed)))
-    return run_requests.extract_sizes(_review(warehouse, requests, histories), histories)
+    spans = materialize(covered_spans(valid_rows(landed)))
+    return run_requests.extract_sizes(_review(warehouse, requests, spans), spans)
 
 
 def serve_requests(warehouse: Warehouse, landed: DataFrame, requests: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def serve_request(
     return exposures
 
 
-def _review(warehouse: Warehouse, requests: DataFrame, histories: DataFrame) -> DataFrame:
-    reviewed = materialize(run_requests.review(requests, histories))
+def _review(warehouse: Warehouse, requests: DataFrame, universe: DataFrame) -> DataFrame:
+    reviewed = materialize(run_requests.review(requests, universe))
     warehouse.table(REJECTED_REQUESTS).replace(run_requests.rejections(reviewed))
     return reviewed

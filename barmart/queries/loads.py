@@ -9,6 +9,7 @@ from barmart.operators.loading import lost_rows
 from barmart.operators.securities import build_dimension
 from barmart.plans import intake, refresh, upserts
 from barmart.queries.inputs import read_extract, read_landed, read_master
+from barmart.sources.feed import call_record, parse_responses
 from barmart.sources.inputs import input_path, read_input
 from barmart.sources.schemas import LANDING
 from barmart.sources.warehouse import Warehouse
@@ -20,6 +21,11 @@ def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.extract_feed(Warehouse.temporary(spark), responses)
 
 
+def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the live feed failed each ticker, and whether it has answered since."""
+    return call_record(parse_responses(read_input(spark, data_dir, "feed_responses")))
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly rows that the high-mark load appends to the landing table."""
     warehouse = Warehouse.temporary(spark)

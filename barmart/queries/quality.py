@@ -11,7 +11,9 @@ from barmart.operators.bars import (
     stage_bars,
     valid_rows,
 )
+from barmart.operators.coverage import calendar_gaps
 from barmart.operators.metrics import with_returns
+from barmart.operators.repair import repair_bars
 from barmart.operators.requests import closes_known_at_request
 from barmart.operators.securities import coverage_gaps
 from barmart.plans.intake import validate_rows
@@ -50,7 +52,7 @@ def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_landing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct tickers and ticker-days of the landing table by month, year and overall."""
+    """Estimated distinct tickers and ticker-days landed, by month, by year and overall."""
     return audits.estimate_coverage(read_landed(spark, data_dir))
 
 
@@ -78,7 +80,7 @@ def master_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of business days without a bar, which row-based windows would silently span."""
-    return audits.calendar_gaps(read_landed(spark, data_dir))
+    return calendar_gaps(valid_rows(read_landed(spark, data_dir)))
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,14 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wild_return_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each return beyond the sane range, explained as a split, a spike or its rebound if possible."""
+    """Each return beyond the sane range, with its cause: split, spike, rebound or unexplained."""
     actions = read_input(spark, data_dir, "corporate_actions")
     return audits.explain_wild_returns(read_bars(spark, data_dir), actions)
+
+
+def repaired_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar with a close that would pass the gate, null if withheld, and the repair made."""
+    actions = read_input(spark, data_dir, "corporate_actions")
+    return repair_bars(read_bars(spark, data_dir), actions).selectExpr(
+        "ticker", "trade_date", "close", "close * scale AS repaired_close", "repair"
+    )

@@ -1,28 +1,5 @@
-WITH answers AS (
-    SELECT *, if(json_valid(body), body, '{}')::JSON AS answer
-    FROM feed_responses
-    WHERE http_status = 200
-),
-arrays AS (
-    SELECT response_id, name, json_type(answer -> name) = 'ARRAY' AS is_array,
-           json_extract(answer -> name, '$[*]') AS entries
-    FROM answers, unnest(['dates', 'open', 'high', 'low', 'close', 'volume']) names(name)
-),
-good AS (
-    SELECT response_id, max(len(entries)) AS bar_count
-    FROM arrays
-    WHERE is_array AND len(entries) = len([entry FOR entry IN entries IF CASE
-        WHEN name = 'dates' THEN regexp_full_match(entry ->> '$', '\d{4}-\d\d-\d\d')
-                             AND try_cast(entry ->> '$' AS DATE) >= DATE '0001-01-01'
-        WHEN coalesce(json_type(entry), 'NULL') = 'NULL' THEN true
-        WHEN name = 'volume' THEN json_type(entry) IN ('BIGINT', 'UBIGINT')
-                              AND try_cast(entry AS BIGINT) IS NOT NULL
-        ELSE json_type(entry) IN ('BIGINT', 'UBIGINT', 'DOUBLE') END])
-    GROUP BY response_id
-    HAVING count(*) = 6 AND min(len(entries)) = max(len(entries))
-)
 SELECT response_id, i::INT AS bar_index, ticker, (answer -> 'dates' ->> i)::TIMESTAMP AS date,
        (answer -> 'open' ->> i)::DOUBLE AS open, (answer -> 'high' ->> i)::DOUBLE AS high,
        (answer -> 'low' ->> i)::DOUBLE AS low, (answer -> 'close' ->> i)::DOUBLE AS close,
        (answer -> 'volume' ->> i)::BIGINT AS volume, fetched_at AS ingested_at
-FROM answers JOIN good USING (response_id), unnest(range(bar_count)) positions(i)
+FROM answers JOIN good_answers USING (response_id), unnest(range(bar_count)) positions(i)

@@ -14,7 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 form, these timestamps carry statistics for filter pushdown.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Lets Spark drop this application's checkpoints once no frame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run or micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import PRICE_COLUMNS
 from barmart.sources.schemas import FEED_RESPONSES
+from barmart.sources.scratch import materialize
 
 BODY_SCHEMA = """struct<
     dates: array<string>, open: array<double>, high: array<double>,
@@ -56,6 +57,25 @@ def bad_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*FEED_RESPONSES.names, "reason")
 
 
+def call_record(parsed: DataFrame) -> DataFrame:
+    """Per upper-cased ticker: its calls, the failed ones, and those since its last good answer."""
+    calls = materialize(
+        parsed.selectExpr("upper(ticker) AS ticker", "fetched_at", "reason IS NOT NULL AS failed")
+    )
+    last_good = F.max(F.when(~F.col("failed"), F.col("fetched_at"))).alias("last_good_at")
+    # With both sides stored, adaptive execution can split the calls of a much-polled ticker.
+    return (
+        calls.join(materialize(calls.groupBy("ticker").agg(last_good)), "ticker")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("failed").alias("failed_calls"),
+            F.expr("count_if((fetched_at > last_good_at) IS NOT FALSE) AS unrecovered_calls"),
+            F.max("last_good_at").alias("last_good_at"),
+        )
+    )
+
+
 def _parse_body() -> Column:
     # The parser stops after the first JSON value. Inside an envelope, text that trails the
     # body's object makes the parse fail instead of going unnoticed.

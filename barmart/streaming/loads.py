@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators.bars import CLOSE_AND_VOLUME, daily_bars, latest_versions
-from barmart.operators.loading import as_landed, high_marks, with_admission
-from barmart.sources.scratch import materialize
+from barmart.operators.loading import admitted_rows, high_marks
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob, has_taken
 
@@ -30,17 +29,15 @@ class HighMarkLoad(StreamJob):
         if not appended and landing.version() != self._marked_version():
             self._take_marks_from_landing()
         marks = self.marks.read() if self.marks.exists() else None
-        decided = materialize(with_admission(batch, marks))
+        admitted = admitted_rows(batch, marks)
 
         # The marks move last. Until they do, a repeated batch is decided as it was before.
         if not appended:
-            landing.append(as_landed(decided.where("admitted")), batch_id=batch_id)
-        tallies = decided.selectExpr(
-            "ticker",
-            "bigint(admitted) AS admitted_rows",
-            "bigint(NOT admitted) AS dropped_rows",
-            "date AS high_mark",
-        )
+            admitted = landing.append(admitted, batch_id=batch_id)
+        # Every row first counts as dropped, and an admitted one is then moved over.
+        tallies = batch.selectExpr(
+            "ticker", "0L AS admitted_rows", "1L AS dropped_rows", "date AS high_mark"
+        ).union(admitted.selectExpr("ticker", "1L", "-1L", "NULL"))
         self.marks.replace(
             _totals(tallies, marks), batch_id=batch_id, landing_version=self._marked_version() + 1
         )

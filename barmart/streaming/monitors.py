@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barmart.functions.dates import time_slot, utc_date
 from barmart.functions.prices import change
 from barmart.functions.windows import before, whole_series
-from barmart.operators.bars import BAR_KEY, latest_versions, valid_rows
+from barmart.operators.bars import BAR_KEY, daily_bars, valid_rows
+from barmart.operators.skew import salted_join
 from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob, has_taken
@@ -120,16 +121,13 @@ class RevisionAlerts(StreamJob):
         self.threshold = threshold
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sent = valid_rows(batch).selectExpr(*BAR_KEY, "close AS new_close", "ingested_at AS sent_at")
-        sent_days = F.broadcast(sent.select("trade_date").distinct())
-        stored = latest_versions(valid_rows(self.landed).join(sent_days, "trade_date", "left_semi"))
+        sent = valid_rows(batch).selectExpr(*BAR_KEY, "close AS new_close", "ingested_at AS seen_at")
+        stored = self._stored_bars(batch)
         alerting = (
-            stored.join(sent.distinct(), BAR_KEY)
+            salted_join(sent.distinct(), stored, BAR_KEY, ["seen_at", "new_close"])
             .withColumn("revision", change("new_close", "close"))
-            .where(f"ingested_at < sent_at AND abs(revision) > {self.threshold}D")
-            .selectExpr(
-                *BAR_KEY, "new_close", "close AS stored_close", "revision", "sent_at first_seen_at"
-            )
+            .where((F.col("ingested_at") < F.col("seen_at")) & (F.abs("revision") > self.threshold))
+            .withColumnsRenamed({"close": "stored_close", "seen_at": "first_seen_at"})
         )
         self.alerts.merge(
             materialize(self._first_sightings(alerting)),
@@ -139,6 +137,11 @@ class RevisionAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _stored_bars(self, batch: DataFrame) -> DataFrame:
+        """The bars from the batch's first day on. As a literal, that day lets the scan skip files."""
+        (first_day,) = batch.agg(F.min(F.to_date("date"))).first()
+        return daily_bars(self.landed.where(F.col("date") >= first_day))
+
     @staticmethod
     def _first_sightings(alerts: DataFrame) -> DataFrame:
         same_alert = alerts.groupBy(*BAR_KEY, "new_close", "stored_close", "revision")

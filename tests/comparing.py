@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with plain SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert same, f"{got} differs from {wanted} in {actual.column_names}"
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode=mode)
+    return text.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return "instant" if getattr(data_type, "tz", None) else str(data_type)

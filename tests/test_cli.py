@@ -41,6 +41,13 @@ def test_the_weekday_tasks_run_apart_and_a_closed_gate_is_an_exit_status(barmart
     assert "no_duplicate_grain" in caplog.text
 
 
+def test_a_repaired_extract_passes_the_gate_that_the_landed_rows_fail(barmart, warehouse):
+    assert barmart("run", extract="raw_prices", master="security_master") == 1
+    assert barmart("repair", actions="corporate_actions") == 0
+    repaired = f"--extract={warehouse.folder.path(intake.REPAIRED)}"
+    assert barmart("run", "--full-refresh", repaired, master="security_master") == 0
+
+
 def test_an_extract_of_the_wrong_shape_is_refused(barmart, warehouse, caplog):
     assert barmart("load", extract="security_master") == 1
     assert "lacks the column(s) date" in caplog.text

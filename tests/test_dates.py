@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from barmart.functions import dates
 from tests.building import frame, instant, rows_of

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from barmart.operators import ranking, skew, timeline
 from tests.building import frame, instant, rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
+
+KEYED = "key string, value int"
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +38,14 @@ def events(spread_out):
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spread_out, values):
-    rows = frame(spread_out, "key string, value int", values)
+    rows = frame(spread_out, KEYED, values)
     numbered = ranking.with_row_number(rows, ["key", "value"], "number")
     expected = [(number, *pair) for number, pair in enumerate(sorted(values), 1)]
     assert rows_of(numbered, "number", "key", "value") == expected
 
 
 def test_medians_are_exact_for_groups_that_span_partitions(spread_out, values):
-    placed = ranking.with_position(frame(spread_out, "key string, value int", values), ["key"], ["value"])
+    placed = ranking.with_position(frame(spread_out, KEYED, values), ["key"], ["value"])
     medians = placed.groupBy("key").agg(ranking.middle_value("value"))
     assert dict(rows_of(medians)) == {
         key: statistics.median(value for own, value in values if own == key) for key, _ in values
@@ -51,16 +53,22 @@ def test_medians_are_exact_for_groups_that_span_partitions(spread_out, values):
 
 
 def test_only_crowded_keys_are_hot(spread_out, values):
-    rows = frame(spread_out, "key string, value int", values)
+    rows = frame(spread_out, KEYED, values)
     assert rows_of(skew.hot_keys(rows, ["key"], rows_per_task=70)) == [("HOT", 2)]
     assert skew.hot_keys(rows, ["key"], rows_per_task=150) is None
 
 
+@pytest.mark.parametrize(("max_rows", "marked"), [(301, True), (300, False)])
+def test_only_a_side_counted_as_small_is_broadcast(spread_out, values, max_rows, marked):
+    rows = frame(spread_out, KEYED, values)
+    assert ("broadcast" in plan_of(skew.broadcast_if_small(rows, max_rows), "extended")) == marked
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spread_out, values, how):
-    many = frame(spread_out, "key string, value int", [*values, (None, 1)])
+    many = frame(spread_out, KEYED, [*values, (None, 1)])
     one = frame(spread_out, "key string, label string", [("HOT", "hot"), ("A", "a"), ("Z", "z")])
-    salted = skew.salted_join(many, one, ["key"], "value", how, rows_per_task=10)
+    salted = skew.salted_join(many, one, ["key"], ["value"], how, rows_per_task=10)
     assert_same_rows(salted, many.join(one, "key", how))
 
 
