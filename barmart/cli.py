@@ -57,14 +57,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Load an extract, rebuild the marts, check them, estimate betas and export."""
-    extract = refresh.narrow_extract(_read(spark, options, "extract"), options.tickers, options.days)
+    warehouse = Warehouse(spark, options.warehouse)
     refresh.run(
-        Warehouse(spark, options.warehouse),
-        extract,
+        warehouse,
+        refresh.narrow_extract(_read(spark, options, "extract"), options.tickers, options.days),
         _read(spark, options, "master"),
         full_refresh=options.full_refresh,
         source=options.extract,
     )
+    sizes = (table.read().count() for table in (warehouse.fact, warehouse.factor))
+    log.info("published %d fact rows and the betas of %d securities", *sizes)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -164,6 +166,12 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of earlier versions and stopped writes, which may be expired."""
+    for path in Warehouse(spark, options.warehouse).unused_folders():
+        print(path)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     return all_queries()[options.name](spark, options.data)
@@ -220,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--master", metavar="PATH", help="the master list, for the movers board")
     sql = command("sql", _sql)
     sql.add_argument("statement")
+    command("unused", _unused)
 
     location = os.environ.get(WAREHOUSE_VARIABLE)
     for sub in commands.choices.values():
@@ -235,5 +244,5 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--days", type=int, help="only the last so many business days")
     for sub in (factor, universe, serve, repair, correct, securities, stream, sql, query):
         sub.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        sub.add_argument("--output", metavar="PATH", help="write all rows to this new folder instead")
+        sub.add_argument("--output", metavar="PATH", help="write all rows to this new folder")
     return parser

@@ -14,6 +14,9 @@ from barmart.operators.ranking import middle_value, with_position
 # Residuals beyond this count by their size instead of their square.
 HUBER_THRESHOLD = 0.02
 
+# Stands in for a ratio of two closes that overflows.
+_LARGEST_RETURN = 1e100
+
 _MAX_STEPS = 500
 _SETTLED = 1e-12
 _RESAMPLED_VARIANCE_FLOOR = 1e-12
@@ -21,7 +24,8 @@ _RESAMPLED_VARIANCE_FLOOR = 1e-12
 
 def robust_betas(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Per ticker, the slope of the Huber regression of its returns on the day's median return."""
-    placed = with_position(returns.select(*BAR_KEY, "daily_return"), ["trade_date"], ["daily_return"])
+    narrow = returns.select(*BAR_KEY, "daily_return")
+    placed = with_position(narrow, ["trade_date"], ["daily_return"])
     market = placed.groupBy("trade_date").agg(middle_value("daily_return").alias("market"))
     series = _against_market(with_market(placed, market), min_returns)
     return map_series(series, _huber_slopes, "ticker string, return_count bigint, beta double")
@@ -50,18 +54,13 @@ def _huber_slopes(batch: pd.DataFrame) -> pd.DataFrame:
     return batch[["ticker", "return_count"]].assign(beta=slopes)
 
 
-def _huber_slope(x: np.ndarray, y: np.ndarray) -> float:
+def _huber_slope(market: np.ndarray, own: np.ndarray) -> float:
     """Take the better of a Newton step and a reweighted least-squares step until settled.
 
     The first is exact once the outliers are known; the second never raises the loss.
     """
+    x, y = np.minimum([market, own], _LARGEST_RETURN)
     design = np.column_stack([np.ones_like(x), (x - x.mean()) / x.std()])
-
-    def loss(candidate: np.ndarray) -> float:
-        size = np.abs(y - design @ candidate)
-        inner = np.minimum(size, HUBER_THRESHOLD)
-        return inner @ (size - inner / 2)
-
     line = np.array([np.median(y), 0.0])
     for _ in range(_MAX_STEPS):
         residual = y - design @ line
@@ -70,12 +69,18 @@ def _huber_slope(x: np.ndarray, y: np.ndarray) -> float:
         steps = [np.linalg.lstsq((design.T * w) @ design, pull)[0] for w in (weight == 1, weight)]
         if np.abs(steps).max() < _SETTLED:
             break
-        line = min((line + step for step in steps), key=loss)
+        line += steps[np.argmin([_loss_change(residual, design @ step) for step in steps])]
     return line[1] / x.std()
 
 
+def _loss_change(residual: np.ndarray, shift: np.ndarray) -> float:
+    """What a shift of the fit adds to the loss. One bad tick would drown it in the loss itself."""
+    old, new = np.clip([residual, residual - shift], -HUBER_THRESHOLD, HUBER_THRESHOLD)
+    return (new - old) @ (residual - (new + old) / 2) - new @ shift
+
+
 def _bootstrap(batch: pd.DataFrame, draws: int, seed: int) -> pd.DataFrame:
-    """Resamples depend only on the seed and the history's length, not on how tickers are batched."""
+    """Resamples depend only on the seed and a history's length, not on how tickers are batched."""
     estimates = []
     for length, same_length in batch.groupby("return_count"):
         picks = np.random.default_rng([seed, length]).integers(length, size=(draws, length))

@@ -119,8 +119,8 @@ def _with_deviations(measured: DataFrame) -> DataFrame:
         "moves": F.expr("count_if(daily_return <> 0)"),
     }
     spreads = {
-        f"{name}_spread": F.greatest((quartile(name, 2) - quartile(name, 0)) / _NORMAL_IQR, F.lit(low))
-        for name, low in _MIN_SPREADS.items()
+        f"{n}_spread": F.greatest((quartile(n, 2) - quartile(n, 0)) / _NORMAL_IQR, F.lit(least))
+        for n, least in _MIN_SPREADS.items()
     }
     deviations = {
         f"{name}_z": (F.col(name) - quartile(name, 1)) / F.col(f"{name}_spread")

@@ -7,6 +7,7 @@ been known before the cut-off too.
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.prices import TRADING_DAYS
+from barmart.functions.prices import ANNUAL_SCALE, change
 from barmart.functions.windows import by_day, so_far
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import VOLATILITY_ROWS, with_indicators
@@ -26,6 +27,13 @@ MIN_TRAINING_ROWS = 200
 # Lengths, in returns, of the recent past whose mean absolute return is a feature.
 _HORIZONS = (5, 20, 60)
 
+# The sizes at which features level off: a day's return, the same in standard deviations, and the
+# gap between two price levels.
+_LARGE_MOVE = 0.04
+_LARGE_SCORE = 3.0
+_LARGE_GAP = 0.2
+_MIN_VOLATILITY = 0.02
+
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_PLACES = 6
 
@@ -41,12 +49,12 @@ def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
         *BAR_KEY, "daily_return AS r", "abs(daily_return) AS size", "pow(daily_return, 2) AS square"
     )
     spread = squared_deviations(f"square_sum_{rows}", f"r_sum_{rows}", rows)
-    annual = f"sqrt({TRADING_DAYS})"
-    features = {
-        "trailing_vol": F.expr(f"{annual} * sqrt({spread} / {rows - 1})"),
-        "lifelong_size": F.expr(annual) * F.avg("size").over(so_far(by_day())),
-        "lifelong_vol": F.expr(annual) * F.sqrt(F.avg("square").over(so_far(by_day()))),
-    } | {f"size_{n}": F.expr(f"{annual} * size_sum_{n} / least(return_no, {n})") for n in _HORIZONS}
+    daily = {
+        "trailing_vol": F.expr(f"sqrt({spread} / {rows - 1})"),
+        "lifelong_size": F.avg("size").over(so_far(by_day())),
+        "lifelong_vol": F.sqrt(F.avg("square").over(so_far(by_day()))),
+    } | {f"size_{n}": F.expr(f"size_sum_{n} / least(return_no, {n})") for n in _HORIZONS}
+    features = {name: ANNUAL_SCALE * value for name, value in daily.items()}
     outcome = {
         "actual_vol": F.lead("trailing_vol", rows).over(by_day()),
         "known_on": F.lead("trade_date", rows).over(by_day()),
@@ -73,13 +81,12 @@ def forecast_direction(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     The model is a logistic regression on the daily metrics. They are squashed into a bounded
     range, so that splits and bad ticks cannot dominate it. With too little to train on it is 0.5.
     """
+    daily_volatility = F.greatest("ann_vol_20", F.lit(_MIN_VOLATILITY)) / ANNUAL_SCALE
     features = {
-        "move": F.expr("tanh(daily_return / 0.04)"),
-        "scaled_move": F.expr(
-            f"tanh(daily_return * sqrt({TRADING_DAYS}) / (3 * greatest(ann_vol_20, 0.02D)))"
-        ),
-        "stretch": F.expr("tanh(5 * (close / sma_20 - 1))"),
-        "trend": F.expr("tanh(5 * (sma_20 / sma_50 - 1))"),
+        "move": _squashed(F.col("daily_return"), _LARGE_MOVE),
+        "scaled_move": _squashed(F.col("daily_return") / daily_volatility, _LARGE_SCORE),
+        "stretch": _squashed(change("close", "sma_20"), _LARGE_GAP),
+        "trend": _squashed(change("sma_20", "sma_50"), _LARGE_GAP),
     }
     outcome = {
         "went_up": F.lead("close").over(by_day()) > F.col("close"),
@@ -99,6 +106,10 @@ def forecast_direction(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     )
 
 
+def _squashed(value: Column, large: float) -> Column:
+    return F.nanvl(F.tanh(value / large), F.lit(0.0))
+
+
 def _learned_score(
     learner: Estimator, examples: DataFrame, features: Sequence[str], label: str, cutoff: dt.date
 ) -> Column | None:
@@ -109,6 +120,7 @@ def _learned_score(
     usable = f"count(*) >= {MIN_TRAINING_ROWS} AND min(label) < max(label)"
     if not training.selectExpr(usable).first()[0]:
         return None
-    model = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
-    weights = [round(float(w), _WEIGHT_PLACES) for w in (model.intercept, *model.coefficients)]
-    return F.expr(" + ".join(f"{w}D * {name}" for w, name in zip(weights, ["1", *features])))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = learner.fit(assembler.transform(training))
+    intercept, *weights = np.round([model.intercept, *model.coefficients], _WEIGHT_PLACES).tolist()
+    return intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))

@@ -11,6 +11,7 @@ from barmart.models.components import Factors, leading_factors, standardised
 from barmart.operators.factor import MIN_RETURNS
 from barmart.operators.packing import map_series, pack
 from barmart.operators.ranking import with_row_number
+from barmart.sources.scratch import materialize
 
 MAX_FACTORS = 32
 
@@ -28,7 +29,8 @@ def impute_returns(
     stands out from noise. To show how good that is, one return in `hide_every` is withheld from
     the model and reported as `hidden_return` next to its estimate.
     """
-    numbered = with_row_number(pack(returns, min_rows=min_returns), ["ticker"], "ticker_no")
+    series = materialize(pack(returns, min_rows=min_returns))
+    numbered = with_row_number(series, ["ticker"], "ticker_no")
 
     def part(array: str, hidden: bool) -> str:
         test = "=" if hidden else "<>"
@@ -64,7 +66,6 @@ def _trust(factors: Factors, tickers: int, total: float) -> np.ndarray:
 
 
 def _fill_gaps(batch: pd.DataFrame, factors: Factors, trust: np.ndarray) -> pd.DataFrame:
-    by_day = pd.DataFrame(factors.series, index=factors.calendar)
     filled = []
     for row, values in zip(batch.itertuples(), standardised(batch, factors.calendar)):
         seen = ~np.isnan(values)
@@ -75,7 +76,10 @@ def _fill_gaps(batch: pd.DataFrame, factors: Factors, trust: np.ndarray) -> pd.D
         own_days = np.concatenate([row.day, row.hidden_day])
         gaps = np.setdiff1d(np.arange(own_days.min(), own_days.max() + 1), row.day)
         gaps = gaps[np.is_busday(gaps.astype("datetime64[D]"))]
-        scores = by_day.reindex(gaps, fill_value=0.0).to_numpy() @ loadings
+        # On a day without any return the factors say nothing, which leaves the ticker's mean.
+        scores = np.zeros(len(gaps))
+        _, with_factors, places = np.intersect1d(gaps, factors.calendar, return_indices=True)
+        scores[with_factors] = factors.series[places] @ loadings
         estimates = row.daily_return.mean() + row.daily_return.std(ddof=1) * scores
         hidden = dict(zip(row.hidden_day, row.hidden_return))
         filled += [(row.ticker, day, hidden.get(day), value) for day, value in zip(gaps, estimates)]

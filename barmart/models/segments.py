@@ -1,10 +1,12 @@
 """Segments of securities with similar beta, volatility and traded value, by k-means.
 
 One random start often ends in a poor local optimum, and Spark ML's k-means cannot be given its
-start. So many starts are tried on a bounded weighted sample, and the best is then refined on
-all securities.
+start. So Spark first counts the securities into a coarse grid, many starts are tried on the
+grid's cells, and Spark then refines the best of them on the securities themselves.
 """
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +18,16 @@ from barmart.operators.metrics import with_returns
 from barmart.sources.scratch import materialize
 
 FEATURES = ("beta", "ann_vol", "log_turnover")
-SAMPLE_ROWS = 500
 
-_STARTS = 30
+# Cells on either side of a feature's mean. They widen outwards, and the last is open-ended, so
+# the grid has at most (2 * 12) ** 3 cells however many securities there are.
+_GRID_REACH = 12
+_CELLS_PER_DEVIATION = 3
+
+_STARTS = 40
 _MAX_STEPS = 30
 # Refining stops once a step lowers the summed squared distance by less than this share.
-_MIN_GAIN = 0.003
+_MIN_GAIN = 0.002
 
 
 def segment_features(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -43,70 +49,63 @@ def segment_features(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
 
 def assign_segments(features: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """Add `segment`, numbered from 0 in order of beta. Features count by their own spread."""
-    features = materialize(features)
-    moments = features.selectExpr(*(f"array(avg({n}), stddev_pop({n}))" for n in FEATURES)).first()
-    scaled = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(FEATURES, moments)
-    ]
-    points = features.withColumn("point", F.array(*scaled))
-    sample, weights = _weighted_sample(points, seed)
-    if not len(sample):
-        return features.withColumn("segment", F.lit(0))
+    points = _with_scaled_point(materialize(features))
+    cells, sizes = _grid(points)
+    if not len(cells):
+        return points.withColumn("segment", F.lit(0)).drop("point")
     starts = np.random.default_rng(seed).spawn(_STARTS)
-    _, centres = min((_cluster(sample, weights, count, start) for start in starts), key=_cost)
+    _, centres = min((_cluster(cells, sizes, count, start) for start in starts), key=itemgetter(0))
     centres = _refine(points, centres)
     by_beta = centres[np.argsort(centres[:, 0], kind="stable")]
     return points.withColumn("segment", _nearest(by_beta)["segment"]).drop("point")
 
 
-def _cost(outcome: tuple[float, np.ndarray]) -> float:
-    return outcome[0]
+def _with_scaled_point(features: DataFrame) -> DataFrame:
+    moments = features.agg(*(F.array(F.avg(n), F.stddev_pop(n)) for n in FEATURES)).first()
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, moments)
+    ]
+    return features.withColumn("point", F.array(*scaled))
 
 
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours outlying points, with the weights that undo the favour."""
-    drawn = (
-        points.selectExpr(
-            "point",
-            "aggregate(point, 1D, (total, x) -> total + x * x / size(point)) AS favour",
-            f"pmod(xxhash64(ticker, {seed}), 1000000007) AS lot",
-        )
-        .selectExpr("point", "favour", "lot / favour AS priority")
-        .orderBy("priority")
-        .take(SAMPLE_ROWS + 1)
-    )
-    threshold = drawn.pop().priority / 1_000_000_007 if len(drawn) > SAMPLE_ROWS else 1.0
-    chances = np.minimum([row.favour * threshold for row in drawn], 1.0)
-    return np.array([row.point for row in drawn]), 1 / chances
+def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of securities of every occupied cell, in a fixed order."""
+
+    def place(coordinate: Column) -> Column:
+        unbounded = F.floor(_CELLS_PER_DEVIATION * F.asinh(coordinate))
+        return F.greatest(F.least(unbounded, F.lit(_GRID_REACH - 1)), F.lit(-_GRID_REACH))
+
+    by_cell = points.groupBy(F.transform("point", place).alias("cell"))
+    cells = sorted(by_cell.agg(_mean_point(), F.count("*")).collect())
+    return np.array([mean for _, mean, _ in cells]), np.array([size for _, _, size in cells])
 
 
 def _cluster(
-    sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+    cells: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """One k-means++ start and Lloyd's steps on the sample: the final cost and centres."""
+    """One k-means++ start and Lloyd's steps on the cells: the final cost and centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
-    centres, chance = sample[:0], weights
+    centres, chance = cells[:0], sizes
     while len(centres) < count and chance.any():
-        centres = np.vstack([centres, random.choice(sample, p=chance / chance.sum())])
-        chance = weights * distances(centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(cells, p=chance / chance.sum())])
+        chance = sizes * distances(centres).min(axis=1)
     for _ in range(_MAX_STEPS):
-        members = (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
+        members = (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * sizes
         mass = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ sample, mass, out=centres, where=mass > 0)
-    return weights @ distances(centres).min(axis=1), centres
+        centres = np.divide(members @ cells, mass, out=centres, where=mass > 0)
+    return sizes @ distances(centres).min(axis=1), centres
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps on all points, each one aggregate with a row per segment."""
-    mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
     centres, last_cost = centres.copy(), np.inf
     for _ in range(_MAX_STEPS):
         members = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment")
-        segments = members.agg(mean_point, F.sum("nearest.distance")).collect()
+        segments = members.agg(_mean_point(), F.sum("nearest.distance")).collect()
         for segment, centre, _ in segments:
             centres[segment] = centre
         cost = sum(distance for *_, distance in segments)
@@ -116,10 +115,14 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     return centres
 
 
+def _mean_point() -> Column:
+    return F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The `distance`, squared, to the closest centre, and its number as `segment`."""
     options = []
     for segment, centre in enumerate(centres.tolist()):
-        distance = " + ".join(f"pow(point[{axis}] - ({at}D), 2)" for axis, at in enumerate(centre))
-        options.append(f"struct({distance} AS distance, {segment} AS segment)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+        distance = sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))
+        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*options))

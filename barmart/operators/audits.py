@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import change, is_price, is_wild
 from barmart.functions.windows import by_day, so_far
-from barmart.operators.bars import BAR_KEY, valid_rows
+from barmart.operators.bars import BAR_KEY, valid_rows, within_days_of
 from barmart.operators.metrics import with_returns
 from barmart.operators.timeline import version_history
 
@@ -61,8 +61,7 @@ def revisions(landed: DataFrame) -> DataFrame:
 def reconcile(landed: DataFrame, extract: DataFrame) -> DataFrame:
     """Per ticker, how the stored bars compare with a fresh extract over the extract's span."""
     fresh = valid_rows(extract)
-    first_day, last_day = (fresh.agg(edge("trade_date")).scalar() for edge in (F.min, F.max))
-    stored = valid_rows(landed).where(F.col("trade_date").between(first_day, last_day))
+    stored = valid_rows(within_days_of(landed, fresh))
     version = "struct(ingested_at, close)"
     days = (
         stored.selectExpr(*BAR_KEY, f"{version} AS stored", "NULL AS fresh")

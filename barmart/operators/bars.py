@@ -57,6 +57,15 @@ def priced_tickers(landed: DataFrame) -> DataFrame:
     return valid_rows(landed).select("ticker").distinct()
 
 
+def within_days_of(landed: DataFrame, versions: DataFrame) -> DataFrame:
+    """The landed rows from the first `trade_date` of `versions` to the last.
+
+    An extract reaches back a short way only, so most of the landing table is never shuffled.
+    """
+    first_day, last_day = (versions.agg(edge("trade_date")).scalar() for edge in (F.min, F.max))
+    return landed.where(F.to_date("date").between(first_day, last_day))
+
+
 def compact(landed: DataFrame) -> DataFrame:
     """One unchanged landing row per source spelling and day: the one that staging would keep.
 

@@ -74,7 +74,7 @@ def _find(parent: list[int], node: int) -> int:
 
 
 def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
-    """Yield, pass by pass, the edges taken, each with a `node` it touches and that node's `root`."""
+    """Yield each pass's chosen edges, each with a `node` that it touches and that node's `root`."""
     edge = F.struct(*edges.columns).alias("edge")
     live = materialize(edges.select(edge, F.expr("ticker_a AS node"), F.expr("ticker_b AS other")))
     while live.count() > edges_per_task:

@@ -1,13 +1,13 @@
 """Which incoming rows a load takes: the high-mark rule, its blind spots and their remedy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import PRICE_COLUMNS, nan_to_null
 from barmart.functions.windows import by_day, so_far, whole_series
-from barmart.operators.bars import BAR_KEY, latest_versions, valid_rows
+from barmart.operators.bars import BAR_KEY, latest_versions, valid_rows, within_days_of
 from barmart.operators.metrics import INDICATORS, SLOW_ROWS, with_indicators
-from barmart.operators.skew import salted_join
+from barmart.operators.skew import HOT_ROWS, route_by_key_size, salted_join
 from barmart.operators.timeline import running_max
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
@@ -29,24 +29,34 @@ def high_marks(landed: DataFrame) -> DataFrame:
     return landed.groupBy("ticker").agg(F.max("date").alias("high_mark"))
 
 
-def with_admission(batches: DataFrame, marks: DataFrame | None) -> DataFrame:
+def with_admission(batches: DataFrame, marks: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add `admitted`: whether a row is dated after its ticker's mark when its batch arrives.
 
     A batch is all rows of one `ingested_at`. The mark it meets is the greatest date among `marks`
     and all earlier batches, because a refused row never exceeds the mark. So any number of
     batches is decided in one pass, with the outcome of loading them one by one.
     """
-    events = batches.selectExpr("ticker", "ingested_at AS instant", "date AS value")
-    if marks is not None:
-        stored = marks.selectExpr("ticker", f"{_BEFORE_ANY_BATCH} AS instant", "high_mark AS value")
-        events = events.unionByName(stored)
-    met = running_max(events).selectExpr("ticker", "instant AS ingested_at", "earlier AS mark")
-    return batches.join(met, ["ingested_at", "ticker"], "left").selectExpr(
-        *batches.columns, "mark IS NULL OR (date > mark) IS TRUE AS admitted"
+    marks = marks.select("ticker", "high_mark")
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy("ticker").orderBy(F.unix_micros("ingested_at"))
+        earlier = F.max("date").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+        mark = F.greatest(earlier, "high_mark").alias("mark")
+        return rows.join(marks, "ticker", "left").select(*rows.columns, mark)
+
+    def hour_by_hour(rows: DataFrame) -> DataFrame:
+        events = rows.selectExpr("ticker", "ingested_at AS instant", "date AS value").union(
+            marks.selectExpr("ticker", _BEFORE_ANY_BATCH, "high_mark")
+        )
+        met = running_max(events).selectExpr("ticker", "instant AS ingested_at", "earlier AS mark")
+        return rows.join(met, ["ingested_at", "ticker"], "left")
+
+    return route_by_key_size(batches, ["ticker"], by_window, hour_by_hour, hot_rows).selectExpr(
+        *batches.columns, "ticker IS NULL OR mark IS NULL OR (date > mark) IS TRUE AS admitted"
     )
 
 
-def admitted_rows(batches: DataFrame, marks: DataFrame | None) -> DataFrame:
+def admitted_rows(batches: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows that an incremental load appends, as the landing table stores them."""
     return as_landed(with_admission(batches, marks).where("admitted"))
 
@@ -68,10 +78,9 @@ def lost_rows(landed: DataFrame, batches: DataFrame) -> DataFrame:
     """The late bars and corrections that the high-mark rule refuses without notice."""
     decided = valid_rows(materialize(with_admission(batches, high_marks(landed))))
     skipped = decided.where("NOT admitted").select(*BAR_KEY, "ingested_at", "close")
-    loaded = valid_rows(landed).unionByName(decided.where("admitted").drop("admitted"))
-    # Batches reach back a short way only, so most of the landing table is never shuffled.
-    first_day = skipped.agg(F.min("trade_date")).scalar()
-    stored = latest_versions(loaded.where(F.col("trade_date") >= first_day)).selectExpr(
+    loaded = decided.where("admitted").drop("admitted")
+    nearby = valid_rows(within_days_of(landed, skipped))
+    stored = latest_versions(nearby.unionByName(loaded)).selectExpr(
         *BAR_KEY, "close AS stored_close", "ingested_at AS stored_at"
     )
     return (

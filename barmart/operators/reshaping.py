@@ -62,16 +62,12 @@ def adjust_for_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 def roll_up_periods(bars: DataFrame) -> DataFrame:
     """Weekly and monthly bars with their returns; unusable opens, highs and lows are skipped."""
-    periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
-        for kind in PERIOD_KINDS
-    ]
     usable = {name: F.when(is_price(name), F.col(name)) for name in ("open", "high", "low")}
     rolled = (
         bars.repartition("ticker")
         .withColumns(usable)
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("ticker", "period_kind", "period_start")
+        .withColumn("period_kind", F.explode(F.array(*map(F.lit, PERIOD_KINDS))))
+        .groupBy("ticker", "period_kind", F.expr("trunc(trade_date, period_kind) AS period_start"))
         .agg(
             F.expr("min_by(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open"),
             F.max("high").alias("high"),

@@ -132,7 +132,8 @@ def record_closes(bars: DataFrame, days: int = 364) -> DataFrame:
 
     leads = f"""day - first_day >= {days}
         AND (close > high_so_far.level OR -close > low_so_far.level) IS NOT FALSE"""
-    probes = scanned.selectExpr("*", f"explode(IF({leads}, array(false, true), array(false))) probe")
+    roles = F.expr(f"IF({leads}, array(false, true), array(false))")
+    probes = scanned.withColumn("probe", F.explode(roles))
     placed = probes.withColumn("day", F.expr(f"IF(probe, day - {days}, day)"))
     block_end = so_far(Window.partitionBy("ticker", "block").orderBy(F.desc("day"), "probe"))
     extremes = {

@@ -1,18 +1,25 @@
-"""Joins that are planned from measured sizes: of a whole side, or of its most frequent keys."""
+"""Choosing how to process rows from measured sizes: of a whole join side, or of single keys.
 
-from collections.abc import Sequence
+The measurements only decide where rows are processed, never what the result is.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.sources.scratch import materialize
 
-ROWS_PER_TASK = 1_000_000
 BROADCAST_ROWS = 500_000
 
-# A key outside the most frequent ten thousand holds under 0.01 % of the rows.
-MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_TASK = 200
+# A key with more rows than this is hot: it is spread over several tasks.
+HOT_ROWS = 100_000
+
+# A key outside the most frequent ten thousand holds under 0.01 % of the rows, and so does a lane
+# of a key that has ten thousand of them.
+_MAX_HOT_KEYS = 10_000
+_MAX_LANES = 10_000
+_SAMPLED_ROWS_PER_LANE = 100
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -24,33 +31,51 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def hot_keys(frame: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
-    """The keys with more rows than one task should take and the `lanes` each needs, or None.
+def hot_keys(frame: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """The hot keys and the number of `lanes` each should be spread over, or None.
 
-    The counts are estimated from a sample. They only decide where rows are processed, never
-    what the result is. The list is bounded, and marked for broadcasting.
+    The counts are estimated from a sample. The list is bounded, and marked for broadcasting.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / hot_rows)
+    needed = F.ceil(F.count("*") / (hot_rows * fraction))
     crowded = (
         frame.select(*key)
         .sample(fraction=fraction, seed=0)
         .groupBy(*key)
-        .agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("lanes"))
+        .agg(F.count("*").alias("rows"), F.least(needed, F.lit(_MAX_LANES)).alias("lanes"))
         .where("lanes > 1")
+        .orderBy(F.desc("rows"))
+        .limit(_MAX_HOT_KEYS)
+        .drop("rows")
     )
-    found = crowded.orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS).toArrow()
+    found = crowded.toArrow()
     if not found.num_rows:
         return None
     return F.broadcast(frame.sparkSession.createDataFrame(found, crowded.schema))
 
 
+def route_by_key_size(
+    frame: DataFrame,
+    key: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Put the rows of hot keys through `hot`, and all others through the cheaper `ordinary`."""
+    found = hot_keys(frame, key, hot_rows)
+    if found is None:
+        return ordinary(frame)
+    others, crowded = (frame.join(found, list(key), how) for how in ("left_anti", "left_semi"))
+    return ordinary(others).unionByName(hot(crowded))
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """An inner or left join that deals a hot key's rows out over lanes by `spread_by`.
 
@@ -59,7 +84,7 @@ def salted_join(
     fetch a long array.
     """
     key = list(key)
-    hot = hot_keys(many, key, rows_per_task)
+    hot = hot_keys(many, key, hot_rows)
     if hot is None:
         return many.join(one, key, how)
     lanes = F.coalesce("lanes", F.lit(1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmart.functions.dates import time_slot
 from barmart.functions.windows import before
 from barmart.operators.ranking import with_position
-from barmart.operators.skew import ROWS_PER_TASK, hot_keys
+from barmart.operators.skew import HOT_ROWS, route_by_key_size
 
 _SECONDS_PER_HOUR = 3_600
 
@@ -24,7 +24,6 @@ def running_max(events: DataFrame) -> DataFrame:
         .where("ticker IS NOT NULL AND instant IS NOT NULL AND hour IS NOT NULL")
         .groupBy("instant", "ticker", "hour")
         .agg(F.max("value").alias("value"))
-        .repartition("hour", "ticker")
     )
     earlier_hours = before(Window.partitionBy("ticker").orderBy("hour"))
     carried = (
@@ -40,9 +39,7 @@ def running_max(events: DataFrame) -> DataFrame:
     )
 
 
-def version_history(
-    records: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def version_history(records: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """Turn repeated statements of a key's `state` into numbered periods of validity.
 
     `records` hold the key, `valid_from` (null: from the beginning), a struct `state` and a
@@ -53,13 +50,13 @@ def version_history(
     Ordinary keys go through a window. Those with too many records for one task are
     range-sorted instead, and their neighbouring rows are found by position.
     """
-    key = list(key)
-    hot = hot_keys(records, key, rows_per_task)
-    if hot is None:
-        return _versions(records, key, _neighbour_by_window)
-    ordinary = _versions(records.join(hot, key, "left_anti"), key, _neighbour_by_window)
-    crowded = _versions(records.join(hot, key, "left_semi"), key, _neighbour_by_join)
-    return ordinary.unionByName(crowded)
+    return route_by_key_size(
+        records,
+        key,
+        ordinary=lambda rows: _versions(rows, list(key), _neighbour_by_window),
+        hot=lambda rows: _versions(rows, list(key), _neighbour_by_join),
+        hot_rows=hot_rows,
+    )
 
 
 def _versions(records: DataFrame, key: list[str], with_neighbour: Callable) -> DataFrame:

@@ -18,6 +18,7 @@ from barmart.operators.factor import complete_day_exposure
 from barmart.operators.loading import admitted_rows, as_landed, high_marks
 from barmart.operators.metrics import daily_fact
 from barmart.operators.securities import build_dimension
+from barmart.sources.schemas import LANDING
 from barmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,9 +78,8 @@ def load_incremental(
     The table is created if it is missing. Loading the same batches again appends nothing.
     """
     log.info("appending the new rows of %s to the landing table", source)
-    landing = warehouse.landing
-    marks = high_marks(landing.read()) if landing.exists() else None
-    return landing.append(admitted_rows(batches, marks), source=source)
+    marks = high_marks(warehouse.landing.read_or_empty(LANDING))
+    return warehouse.landing.append(admitted_rows(batches, marks), source=source)
 
 
 def build_models(

@@ -28,7 +28,8 @@ def transform_task(
     warehouse: Warehouse, master_path: str, on_written: Callable[[str], None] | None = None
 ) -> None:
     """Rebuild staging, dimension and fact from the stored landing table."""
-    build_models(warehouse, read_delivery(warehouse.spark, master_path, SECURITY_MASTER), on_written)
+    master = read_delivery(warehouse.spark, master_path, SECURITY_MASTER)
+    build_models(warehouse, master, on_written)
 
 
 def run_weekday_job(

@@ -82,6 +82,8 @@ def update_dimension(
     return merged
 
 
-def write_security_history(warehouse: Warehouse, master: DataFrame, changes: DataFrame) -> DataFrame:
+def write_security_history(
+    warehouse: Warehouse, master: DataFrame, changes: DataFrame
+) -> DataFrame:
     """Replace the table of each security's past and present names and sectors."""
     return warehouse.table(SECURITY_HISTORY).replace(description_history(master, changes))

@@ -19,13 +19,5 @@ def plain_sql(name: str) -> str:
 
     The statements favour obviousness over speed; the tests hold the Spark queries to them.
     """
-    return with_shared_steps(_read(name))
-
-
-def with_shared_steps(statement: str) -> str:
-    """Let a DuckDB statement select from the named steps of `shared_steps.sql`."""
-    return f"{_read('shared_steps')}SELECT * FROM (\n{statement})"
-
-
-def _read(name: str) -> str:
-    return (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    shared, own = ((_SQL_FOLDER / f"{n}.sql").read_text("utf-8") for n in ("shared_steps", name))
+    return f"{shared}SELECT * FROM (\n{own})"

@@ -1,6 +1,7 @@
 """Whole warehouse runs, each summarised from the tables that it leaves behind."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ def failed_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for extract in ("full_extract", "raw_prices"):
         _run(warehouse, data_dir, extract, full_refresh=True)
 
-    def line(name: str, source: str | None, read) -> DataFrame:
+    def line(name: str, source: str | None, read: Callable[[], DataFrame]) -> DataFrame:
         rows = read() if source else spark.range(0)
         return rows.select(
             F.lit(name).alias("output_name"),
@@ -62,10 +63,9 @@ def failed_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(source).cast("string").alias("written_by"),
         )
 
-    lines = [line(name, table.tag("source"), table.read) for name, table in warehouse.tables.items()]
-    for name, export in warehouse.exports.items():
-        lines.append(line(f"export_{name}", export.source(), export.read))
-    return reduce(DataFrame.unionByName, lines)
+    tables = [line(name, t.tag("source"), t.read) for name, t in warehouse.tables.items()]
+    exports = [line(f"export_{name}", e.source(), e.read) for name, e in warehouse.exports.items()]
+    return reduce(DataFrame.unionByName, tables + exports)
 
 
 def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:

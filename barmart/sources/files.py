@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DRAFTS = "_drafts"
+_REPLACED = "_replaced"
+
 
 class Folder:
     """A folder on shared storage; `name` arguments are paths relative to it."""
@@ -44,7 +47,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all; fail if it exists."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
+        draft = f"{_DRAFTS}/{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -58,13 +61,18 @@ class Folder:
 
         Readers never see a half-written delivery. The one it replaces is kept in `_replaced`.
         """
-        edition = f"{name}-{uuid.uuid4().hex}"
-        draft = f"_drafts/{edition}"
+        edition = f"{name.replace('/', '-')}-{uuid.uuid4().hex}"
+        draft = f"{_DRAFTS}/{edition}"
         yield draft
         if self.has(name):
-            self._move(name, f"_replaced/{edition}")
+            self._move(name, f"{_REPLACED}/{edition}")
         self._move(draft, name)
 
+    def unpublished(self) -> list[str]:
+        """The paths of deliveries that have been replaced or were never finished."""
+        shelves = (_DRAFTS, _REPLACED)
+        return [self.path(f"{shelf}/{name}") for shelf in shelves for name in self.names(shelf)]
+
     def make_temporary(self, prefix: str) -> str:
         """Create a new subfolder that lasts until the application ends, and return its path."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -18,8 +18,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame without rows, made as a scan of no files so that it needs no Python task."""
-    return spark.read.schema(schema).parquet()
+    """A frame that the optimizer knows to have no rows, and so drops from joins and unions."""
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def read_delivery(spark: SparkSession, path: str, schema: StructType = LANDING) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from barmart.errors import MissingTableError
 from barmart.sources.files import Folder
+from barmart.sources.inputs import empty_frame
 
 _WHOLE_TABLE = "all"
 _MONTH = "month_start"
@@ -60,6 +61,10 @@ class Table:
             raise MissingTableError(f"no table has been written at {self._folder.location}")
         return self._read(current, current.folders)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The stored rows, or none with this schema if the table is yet to be written."""
+        return self.read() if self.exists() else empty_frame(self.spark, schema)
+
     def read_months_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the months that `rows` fall in."""
         return self._read(self._current(), self._parts_of(rows))

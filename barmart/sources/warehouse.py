@@ -13,6 +13,8 @@ MART_NAMES = {
 }
 VIEW_NAMES = {"landing": "raw_prices", "staging": "stg_prices", **MART_NAMES}
 
+_LAYERS = ("raw", "staging", "marts", "live", "audit", "quarantine")
+
 # Standard quoting, and padded text stays as it is instead of being trimmed.
 CSV_OPTIONS = {
     "header": True,
@@ -46,7 +48,7 @@ class Export:
 
 
 class Warehouse:
-    """Three layers of tables (raw, staging, marts) and the files delivered from them."""
+    """Tables, each at `<layer>/<name>`, and the files that are delivered from them."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -74,6 +76,13 @@ class Warehouse:
             if self.tables[role].exists():
                 self.tables[role].read().createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """What a retention policy may expire, provided that no job is running."""
+        folder = self.folder
+        names = [f"{layer}/{name}" for layer in _LAYERS for name in folder.names(layer)]
+        versions = [path for name in names for path in self.table(name).unused_folders()]
+        return versions + folder.unpublished()
+
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace `reports/<name>` with `rows` as CSV, in their order.
 

@@ -8,6 +8,8 @@ from barmart.operators.loading import admitted_rows, high_marks
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob, has_taken
 
+_MARKS_SCHEMA = "ticker string, admitted_rows bigint, dropped_rows bigint, high_mark timestamp_ntz"
+
 
 class HighMarkLoad(StreamJob):
     """Appends rows dated after their ticker's mark to the landing table, and keeps a tally.
@@ -28,7 +30,7 @@ class HighMarkLoad(StreamJob):
         appended = has_taken(landing, batch_id)
         if not appended and landing.version() != self._marked_version():
             self._take_marks_from_landing()
-        marks = self.marks.read() if self.marks.exists() else None
+        marks = self.result()
         admitted = admitted_rows(batch, marks)
 
         # The marks move last. Until they do, a repeated batch is decided as it was before.
@@ -43,7 +45,7 @@ class HighMarkLoad(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.marks.read()
+        return self.marks.read_or_empty(_MARKS_SCHEMA)
 
     def _marked_version(self) -> int:
         """The version of the landing table that the stored marks describe."""
@@ -53,7 +55,7 @@ class HighMarkLoad(StreamJob):
         """Catch up with another job's change to the landing table, keeping the tally."""
         landing = self.warehouse.landing
         found = high_marks(landing.read()).selectExpr("*", "0L admitted_rows", "0L dropped_rows")
-        tally = self.marks.read().drop("high_mark") if self.marks.exists() else None
+        tally = self.result().drop("high_mark")
         self.marks.replace(_totals(found, tally), landing_version=landing.version())
 
 
@@ -76,10 +78,9 @@ class LatestBars(StreamJob):
         return self.bars.read()
 
 
-def _totals(tallies: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    if earlier is not None:
-        tallies = tallies.unionByName(earlier, allowMissingColumns=True)
-    return tallies.groupBy("ticker").agg(
+def _totals(tallies: DataFrame, earlier: DataFrame) -> DataFrame:
+    both = tallies.unionByName(earlier, allowMissingColumns=True)
+    return both.groupBy("ticker").agg(
         F.sum("admitted_rows").alias("admitted_rows"),
         F.sum("dropped_rows").alias("dropped_rows"),
         F.max("high_mark").alias("high_mark"),

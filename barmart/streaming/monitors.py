@@ -1,12 +1,12 @@
 """Watching the incoming feed: its quality, its silences and its revisions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import time_slot, utc_date
 from barmart.functions.prices import change
 from barmart.functions.windows import before, whole_series
-from barmart.operators.bars import BAR_KEY, daily_bars, valid_rows
+from barmart.operators.bars import BAR_KEY, daily_bars, valid_rows, within_days_of
 from barmart.operators.skew import salted_join
 from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
@@ -45,10 +45,8 @@ class QualityMonitor(StreamJob):
                 lambda stored, new: stored.unionByName(new).groupBy(*self._SEEN_KEY).agg(*sums),
                 batch_id=batch_id,
             )
-        touched_days = F.broadcast(rows.select("ingest_date").distinct())
         recounted = (
             self.tallies.read_months_of(rows)
-            .join(touched_days, "ingest_date", "left_semi")
             .groupBy("ingest_date")
             .agg(*sums, F.expr("sum(row_count) - count(*) AS extra_versions"))
             .selectExpr("*", "null_closes = 0 AND nonpositive_closes = 0 AS passed")
@@ -66,7 +64,7 @@ class DeliverySessions(StreamJob):
 
     def __init__(self, warehouse: Warehouse, max_pause_hours: int = 120):
         super().__init__(warehouse)
-        self.sessions = self.table("sessions")
+        self.sessions = self.table("by_ticker")
         self.max_pause_seconds = max_pause_hours * 3_600
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +92,7 @@ class DeliverySessions(StreamJob):
         newest = sessions.agg(F.max("last_at")).scalar()
         return sessions.withColumn("is_over", self._is_break(F.col("last_at"), newest))
 
-    def _is_break(self, earlier, later):
+    def _is_break(self, earlier: Column, later: Column) -> Column:
         return F.unix_micros(later) - F.unix_micros(earlier) > self.max_pause_seconds * 1_000_000
 
     def _joined(self, spans: DataFrame) -> DataFrame:
@@ -116,13 +114,15 @@ class RevisionAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, landed: DataFrame, threshold: float = 0.005):
         super().__init__(warehouse)
-        self.alerts = self.table("alerts", monthly_by="trade_date")
+        self.alerts = self.table("raised", monthly_by="trade_date")
         self.landed = landed
         self.threshold = threshold
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sent = valid_rows(batch).selectExpr(*BAR_KEY, "close AS new_close", "ingested_at AS seen_at")
-        stored = self._stored_bars(batch)
+        sent = valid_rows(batch).selectExpr(
+            *BAR_KEY, "close AS new_close", "ingested_at AS seen_at"
+        )
+        stored = daily_bars(within_days_of(self.landed, sent))
         alerting = (
             salted_join(sent.distinct(), stored, BAR_KEY, ["seen_at", "new_close"])
             .withColumn("revision", change("new_close", "close"))
@@ -137,11 +137,6 @@ class RevisionAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _stored_bars(self, batch: DataFrame) -> DataFrame:
-        """The bars from the batch's first day on. As a literal, that day lets the scan skip files."""
-        (first_day,) = batch.agg(F.min(F.to_date("date"))).first()
-        return daily_bars(self.landed.where(F.col("date") >= first_day))
-
     @staticmethod
     def _first_sightings(alerts: DataFrame) -> DataFrame:
         same_alert = alerts.groupBy(*BAR_KEY, "new_close", "stored_close", "revision")

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         )
 
     def table(self, name: str, monthly_by: str | None = None) -> Table:
-        return self.warehouse.table(f"live/{self.name}/{name}", monthly_by)
+        return self.warehouse.table(f"live/{self.name}_{name}", monthly_by)
 
 
 def has_taken(table: Table, batch_id: int) -> bool:

@@ -44,7 +44,8 @@ def instant(days: float) -> dt.datetime:
 def row(ticker, on: float, close, at: float | None = None, **fields) -> Landed:
     """A landing row dated `on`, ingested `at` or else late that evening."""
     ingested_at = instant(on // 1 + 0.9375 if at is None else at)
-    return Landed(ticker, clock(on), close, close, close, close, 100, ingested_at)._replace(**fields)
+    flat = Landed(ticker, clock(on), close, close, close, close, 100, ingested_at)
+    return flat._replace(**fields)
 
 
 def history(ticker: str, closes: Iterable[float], at: float | None = None) -> list[Landed]:

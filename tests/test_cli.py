@@ -23,13 +23,16 @@ def test_a_warehouse_is_built_extended_and_queried(barmart, warehouse, capsys):
     inputs = {"extract": "full_extract", "master": "security_master"}
     assert barmart("run", "--full-refresh", "--days=30", *chosen, **inputs) == 0
     assert barmart("run", "--days=30", "--tickers", "FLAT", **inputs) == 0
-    assert rows_of(warehouse.exports["factor"].read(), "ticker") == [("ABC",), ("FLAT",), ("UVAQIX",)]
+    exported = warehouse.exports["factor"].read()
+    assert rows_of(exported, "ticker") == [("ABC",), ("FLAT",), ("UVAQIX",)]
     assert barmart("report", "--ticker=ABC") == barmart("factor") == 0
     assert warehouse.folder.names("reports") == ["correlated_pairs", "price_series", "top_movers"]
 
     capsys.readouterr()
-    assert barmart("sql", "SELECT 'days: ' || count(DISTINCT trade_date) FROM fct_daily_metrics") == 0
+    barmart("sql", "SELECT 'days: ' || count(DISTINCT trade_date) FROM fct_daily_metrics")
     assert "days: 30" in capsys.readouterr().out
+    barmart("unused")
+    assert capsys.readouterr().out.splitlines() == warehouse.unused_folders() != []
 
 
 def test_the_weekday_tasks_run_apart_and_a_closed_gate_is_an_exit_status(barmart, caplog):

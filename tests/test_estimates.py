@@ -11,7 +11,7 @@ from pytest import approx
 
 from barmart.models import betas, components, forecasts, imputation, sectors
 from barmart.operators.metrics import sane_returns
-from barmart.queries import comovement, models, prices, quality, with_shared_steps
+from barmart.queries import comovement, models, plain_sql, prices, quality
 from barmart.queries.inputs import read_bars, read_master, read_sane_returns
 from tests.comparing import assert_same_rows, run_sql
 
@@ -21,13 +21,23 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def select(data_dir: str, statement: str) -> pd.DataFrame:
-    return run_sql(data_dir, with_shared_steps(statement)).to_pandas()
+def all_moves(data_dir: str, table: str = "raw_prices") -> pd.DataFrame:
+    moves = run_sql(data_dir, plain_sql("bar_returns")).to_pandas()
+    return moves[moves["source"] == table].sort_values("trade_date")
+
+
+def sane_moves(data_dir: str, table: str = "raw_prices") -> pd.DataFrame:
+    moves = all_moves(data_dir, table).query("abs(daily_return) <= 0.5")
+    return moves.assign(market=moves.groupby("trade_date")["daily_return"].transform("mean"))
+
+
+def side_by_side(moves: pd.DataFrame) -> pd.DataFrame:
+    return moves.pivot(index="trade_date", columns="ticker", values="daily_return")
 
 
 def histories(data_dir: str, min_returns: int) -> dict[str, pd.DataFrame]:
-    rows = select(data_dir, "FROM sane").sort_values("trade_date")
-    return {ticker: own for ticker, own in rows.groupby("ticker") if len(own) >= min_returns}
+    tickers = sane_moves(data_dir).groupby("ticker")
+    return {ticker: own for ticker, own in tickers if len(own) >= min_returns}
 
 
 def by_ticker(result) -> pd.DataFrame:
@@ -35,8 +45,8 @@ def by_ticker(result) -> pd.DataFrame:
 
 
 def test_quantiles_are_within_two_thousandths_by_rank(spark, data_dir):
-    moves = select(data_dir, "SELECT sector, year(trade_date) AS year, daily_return FROM bars")
-    groups = moves.dropna().groupby(["sector", "year"])["daily_return"]
+    moves = all_moves(data_dir)
+    groups = moves.groupby(["sector", pd.to_datetime(moves["trade_date"]).dt.year])["daily_return"]
     estimates = prices.approx_return_quantiles(spark, data_dir).collect()
     assert len(estimates) == groups.ngroups
     for sector, year, count, *values in estimates:
@@ -48,14 +58,7 @@ def test_quantiles_are_within_two_thousandths_by_rank(spark, data_dir):
 
 
 def test_coverage_is_within_five_percent(spark, data_dir):
-    exact = select(
-        data_dir,
-        """SELECT coalesce(month, year, 'ALL'), count(*),
-                  count(DISTINCT upper(ticker)), count(DISTINCT (upper(ticker), date::DATE))
-           FROM (SELECT *, strftime(date, '%Y') AS year, strftime(date, '%Y-%m') AS month
-                 FROM raw_prices)
-           GROUP BY ROLLUP (year, month)""",
-    )
+    exact = run_sql(data_dir, plain_sql("exact_landing_coverage")).to_pandas()
     assert sorted(quality.approx_landing_coverage(spark, data_dir).collect()) == [
         (label, rows, approx(tickers, rel=0.05, abs=2), approx(bars, rel=0.05, abs=2))
         for label, rows, tickers, bars in sorted(exact.itertuples(index=False))
@@ -63,8 +66,7 @@ def test_coverage_is_within_five_percent(spark, data_dir):
 
 
 def test_nearly_all_highly_correlated_pairs_are_found(spark, large_dir):
-    sane = "FROM all_bars WHERE source = 'full_extract' AND abs(daily_return) <= 0.5"
-    panel = select(large_dir, sane).pivot(index="trade_date", columns="ticker")["daily_return"]
+    panel = side_by_side(sane_moves(large_dir, "full_extract"))
     exact = panel.corr(min_periods=120).stack()
     qualifying = {(a, b): value for (a, b), value in exact[exact >= 0.8].items() if a < b}
     found = comovement.approx_correlated_pairs(spark, large_dir).collect()
@@ -75,19 +77,20 @@ def test_nearly_all_highly_correlated_pairs_are_found(spark, large_dir):
 
 @pytest.mark.parametrize("basis_cells", [components.BASIS_CELLS, 1], ids=["one pass", "iterated"])
 def test_the_dominant_factor_is_the_leading_eigenvector(spark, data_dir, basis_cells):
-    series = {t: own.set_index("trade_date")["daily_return"] for t, own in histories(data_dir, 60).items()}
-    panel = pd.DataFrame({ticker: own for ticker, own in series.items() if own.nunique() > 1})
+    wide = side_by_side(sane_moves(data_dir))
+    panel = wide.loc[:, (wide.count() >= 60) & (wide.nunique() > 1)]
     values = ((panel - panel.mean()) / panel.std()).fillna(0)
     strengths, vectors = np.linalg.eigh(values.T @ values)
     returns = read_sane_returns(spark, data_dir)
     found = by_ticker(components.dominant_factor(returns, basis_cells=basis_cells))
     assert list(found.index) == list(panel)
-    assert list(found["loading"]) == approx(vectors[:, -1] * np.sign(vectors[:, -1].sum()), abs=1e-9)
+    leading = vectors[:, -1]
+    assert list(found["loading"]) == approx(leading * np.sign(leading.sum()), abs=1e-9)
     assert list(found["explained_share"].unique()) == [approx(strengths[-1] / strengths.sum())]
 
 
 def test_robust_betas_minimise_the_huber_loss(spark, data_dir):
-    moves = select(data_dir, "SELECT ticker, trade_date, daily_return FROM bars").dropna()
+    moves = all_moves(data_dir)
     moves["market"] = moves.groupby("trade_date")["daily_return"].transform("median")
     expected = {}
     for ticker, own in moves.groupby("ticker"):
@@ -135,7 +138,8 @@ def test_garch_fits_agree_with_their_parameters_and_beat_a_grid(spark, data_dir)
         assert (likelihood, next_vol) == approx(garch_path(moves, omega, shock, memory))
         for a, b in itertools.product([0.02, 0.05, 0.1], [0.7, 0.8, 0.88, 0.93]):
             if a + b < 1:
-                assert likelihood >= garch_path(moves, (1 - a - b) * np.mean(moves**2), a, b)[0] - 1e-6
+                on_grid, _ = garch_path(moves, (1 - a - b) * np.mean(moves**2), a, b)
+                assert likelihood >= on_grid - 1e-6
 
 
 def test_the_volatility_forecast_beats_the_trailing_volatility(spark, sample_dir):
@@ -145,21 +149,21 @@ def test_the_volatility_forecast_beats_the_trailing_volatility(spark, sample_dir
     assert len(known) > 5_000 and predicted <= 0.95 * trailing
 
 
-def test_trailing_and_actual_volatility_cover_twenty_returns_each(spark, data_dir):
-    statement = """
-        SELECT ticker, trade_date, trailing_vol,
-               lead(trailing_vol, 20) OVER (PARTITION BY ticker ORDER BY trade_date) AS actual_vol
-        FROM (SELECT *, stddev(daily_return) OVER recent * sqrt(252) AS trailing_vol
-              FROM sane
-              WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS 19 PRECEDING)
-              QUALIFY count(*) OVER recent = 20)
-        WHERE trade_date >= DATE '2025-01-01'"""
-    found = models.volatility_forecast(spark, data_dir).drop("predicted_vol")
-    assert_same_rows(found, run_sql(data_dir, with_shared_steps(statement)))
+@pytest.mark.parametrize(
+    ("query", "fitted_column", "statement"),
+    [
+        (models.volatility_forecast, "predicted_vol", "realised_volatility"),
+        (models.next_day_direction, "up_probability", "realised_direction"),
+        (models.security_segments, "segment", "segment_features"),
+    ],
+)
+def test_what_a_model_observes_is_exact(spark, data_dir, query, fitted_column, statement):
+    observed = query(spark, data_dir).drop(fitted_column)
+    assert_same_rows(observed, run_sql(data_dir, plain_sql(statement)))
 
 
 def test_the_direction_forecast_matches_betting_on_a_reversal(spark, sample_dir):
-    moves = select(sample_dir, "SELECT ticker, trade_date, daily_return FROM bars")
+    moves = all_moves(sample_dir)
     known = models.next_day_direction(spark, sample_dir).toPandas().dropna().merge(moves)
     rose = known["went_up"].astype(bool)
 
@@ -219,21 +223,9 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_tries(spark, large_dir
     assert scatter(found["segment"].to_numpy()) <= 1.05 * min(map(one_try, range(100)))
 
 
-def test_segment_features_are_beta_volatility_and_traded_value(spark, data_dir):
-    statement = """
-        SELECT ticker, regr_slope(daily_return, market) AS beta,
-               stddev(daily_return) * sqrt(252) AS ann_vol, log_turnover
-        FROM sane JOIN (SELECT ticker, ln(avg(close * volume)) AS log_turnover
-                        FROM bars WHERE volume > 0 GROUP BY ticker) USING (ticker)
-        GROUP BY ticker, log_turnover
-        HAVING count(*) >= 60"""
-    found = models.security_segments(spark, data_dir).drop("segment")
-    assert_same_rows(found, run_sql(data_dir, with_shared_steps(statement)))
-
-
 def test_imputed_returns_are_closer_than_the_mean_of_the_day(spark, sample_dir):
     imputed = models.missing_return_imputation(spark, sample_dir).toPandas()
-    rows = select(sample_dir, "FROM sane").merge(imputed, how="left")
+    rows = sane_moves(sample_dir).merge(imputed, how="left")
     visible = rows["daily_return"].where(rows["hidden_return"].isna())
     day_mean = visible.groupby(rows["trade_date"]).transform("mean").fillna(0)
     error = (rows["imputed_return"] - rows["hidden_return"]).abs().mean()
@@ -249,7 +241,7 @@ def test_every_gap_is_imputed_without_a_look_at_hidden_returns(spark, messy_dir)
         expected |= {(ticker, on): moves.get(on) for on in weekdays if on not in visible}
     returns = read_sane_returns(spark, messy_dir)
     imputed = imputation.impute_returns(returns)
-    assert {(row.ticker, row.trade_date): row.hidden_return for row in imputed.collect()} == expected
+    assert {row[:2]: row.hidden_return for row in imputed.collect()} == expected
 
     altered = returns.join(imputed, ["ticker", "trade_date"], "left").selectExpr(
         "ticker", "trade_date", "IF(hidden_return IS NULL, daily_return, 0.4) AS daily_return"

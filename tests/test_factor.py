@@ -7,12 +7,14 @@ from pytest import approx
 from barmart.operators import factor
 from tests.building import day, returns, rows_of
 
+BETAS = np.linspace(0.3, 2, 6)
+
 
 @pytest.fixture(scope="module")
 def panel() -> pd.DataFrame:
     """Returns of six securities that follow one market, with a few days missing."""
     dice = np.random.default_rng(0)
-    moves = dice.normal(0, 0.01, (120, 1)) * np.linspace(0.3, 2, 6) + dice.normal(0, 0.005, (120, 6))
+    moves = dice.normal(0, 0.01, (120, 1)) * BETAS + dice.normal(0, 0.005, (120, 6))
     return pd.DataFrame(moves, columns=list("ABCDEF")).mask(dice.random(moves.shape) < 0.03)
 
 
@@ -67,7 +69,7 @@ def test_two_factor_exposure_equals_least_squares(spark, panel):
     in_sectors = returns(spark, panel).withColumn("sector", F.expr("IF(ticker < 'D', 'X', 'Y')"))
     market = panel.mean(axis=1)
     excess = panel[["B", "C"]].mean(axis=1) - market
-    used = pd.DataFrame({"one": 1.0, "market": market, "excess": excess, "own": panel["A"]}).dropna()
+    used = pd.DataFrame({"one": 1, "market": market, "excess": excess, "own": panel["A"]}).dropna()
     coefficients = np.linalg.lstsq(used.drop(columns="own"), used["own"])[0]
     fitted = factor.two_factor_exposure(in_sectors).where("ticker = 'A'").first()
     assert fitted == ("A", "X", len(used), *map(approx, coefficients))
@@ -81,7 +83,7 @@ def test_collinear_factors_give_no_estimate(spark, panel):
 
 def test_a_move_of_the_whole_market_is_explained_but_a_lone_one_is_not(spark, panel):
     shaken = panel.copy()
-    shaken.loc[10] = -0.1 * np.linspace(0.3, 2, 6)
+    shaken.loc[10] = -0.1 * BETAS
     shaken.loc[20, "B"] = 0.06
     market, expected = shaken.mean(axis=1), []
     for ticker in shaken:

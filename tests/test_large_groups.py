@@ -54,8 +54,8 @@ def test_medians_are_exact_for_groups_that_span_partitions(spread_out, values):
 
 def test_only_crowded_keys_are_hot(spread_out, values):
     rows = frame(spread_out, KEYED, values)
-    assert rows_of(skew.hot_keys(rows, ["key"], rows_per_task=70)) == [("HOT", 2)]
-    assert skew.hot_keys(rows, ["key"], rows_per_task=150) is None
+    assert rows_of(skew.hot_keys(rows, ["key"], hot_rows=70)) == [("HOT", 2)]
+    assert skew.hot_keys(rows, ["key"], hot_rows=150) is None
 
 
 @pytest.mark.parametrize(("max_rows", "marked"), [(301, True), (300, False)])
@@ -68,7 +68,7 @@ def test_only_a_side_counted_as_small_is_broadcast(spread_out, values, max_rows,
 def test_a_salted_join_equals_a_plain_one(spread_out, values, how):
     many = frame(spread_out, KEYED, [*values, (None, 1)])
     one = frame(spread_out, "key string, label string", [("HOT", "hot"), ("A", "a"), ("Z", "z")])
-    salted = skew.salted_join(many, one, ["key"], ["value"], how, rows_per_task=10)
+    salted = skew.salted_join(many, one, ["key"], ["value"], how, hot_rows=10)
     assert_same_rows(salted, many.join(one, "key", how))
 
 
@@ -90,5 +90,5 @@ def test_a_hot_key_gets_the_same_history_as_through_a_window(events):
         "struct(nullif(value % 3, 0) AS level) AS state",
     )
     by_window = timeline.version_history(records, ["ticker"])
-    assert_same_rows(timeline.version_history(records, ["ticker"], rows_per_task=120), by_window)
+    assert_same_rows(timeline.version_history(records, ["ticker"], hot_rows=120), by_window)
     assert by_window.where(F.isnull("valid_to")).count() == 4

@@ -3,46 +3,51 @@ import itertools
 import pytest
 
 from barmart.operators import loading
+from barmart.operators.skew import HOT_ROWS
 from barmart.sources.inputs import read_input
 from tests import messy
 from tests.building import NAN, clock, day, instant, landed, row, rows_of
 
 
-def admitted(spark, stored, incoming) -> list[tuple]:
-    marks = loading.high_marks(landed(spark, stored))
-    decided = loading.with_admission(landed(spark, incoming), marks)
-    return rows_of(decided.where("admitted"), "ticker", "date")
+@pytest.fixture(params=[HOT_ROWS, 2], ids=["ordinary tickers", "hot tickers"])
+def admitted(request, spark):
+    def decide(stored, incoming) -> list[tuple]:
+        marks = loading.high_marks(landed(spark, stored))
+        decided = loading.with_admission(landed(spark, incoming), marks, request.param)
+        return rows_of(decided.where("admitted"), "ticker", "date")
 
+    return decide
 
-def test_only_rows_strictly_after_the_mark_are_admitted(spark):
+
+def test_only_rows_strictly_after_the_mark_are_admitted(admitted):
     incoming = [row("A", on, 1.0, at=9) for on in (1, 2, 2.25, 3)]
-    assert admitted(spark, [row("A", 2, None)], incoming) == [("A", clock(2.25)), ("A", clock(3))]
+    assert admitted([row("A", 2, None)], incoming) == [("A", clock(2.25)), ("A", clock(3))]
 
 
-def test_every_spelling_has_its_own_mark(spark):
+def test_every_spelling_has_its_own_mark(admitted):
     incoming = [row(ticker, 0, 1.0, at=9) for ticker in ("A", "a", "A ")]
-    assert admitted(spark, [row("A", 2, 1.0)], incoming) == [("A ", clock(0)), ("a", clock(0))]
+    assert admitted([row("A", 2, 1.0)], incoming) == [("A ", clock(0)), ("a", clock(0))]
 
 
-def test_repeats_within_a_batch_go_in_but_not_those_of_a_later_batch(spark):
+def test_repeats_within_a_batch_go_in_but_not_those_of_a_later_batch(admitted):
     incoming = [row("A", 3, 1.0, at=4), row("A", 3, 1.0, at=4), row("A", 3, 2.0, at=4.0001)]
-    assert admitted(spark, [], incoming) == [("A", clock(3))] * 2
+    assert admitted([], incoming) == [("A", clock(3))] * 2
 
 
-def test_a_null_ticker_has_no_mark_and_a_null_date_never_passes_one(spark):
+def test_a_null_ticker_has_no_mark_and_a_null_date_never_passes_one(admitted):
     stored = [row(None, 5, 1.0), row("A", 5, 1.0)]
     incoming = [row(None, 1, 1.0), row("A", 6, 1.0, date=None), row("B", 6, 1.0, date=None)]
-    assert admitted(spark, stored, incoming) == [(None, clock(1)), ("B", None)]
+    assert admitted(stored, incoming) == [(None, clock(1)), ("B", None)]
 
 
-def test_many_batches_at_once_are_decided_as_if_loaded_one_by_one(spark):
+def test_many_batches_at_once_are_decided_as_if_loaded_one_by_one(admitted):
     rows = sorted(messy.tables(seed=2)["raw_prices"], key=lambda r: r.ingested_at)
     marks, expected = {}, []
     for _, batch in itertools.groupby(rows, key=lambda r: r.ingested_at):
         new = [(r.ticker, r.date) for r in batch if r.date > marks.get(r.ticker, clock(-999))]
         marks.update(sorted(new))
         expected += new
-    assert admitted(spark, [], rows) == sorted(expected)
+    assert admitted([], rows) == sorted(expected)
 
 
 def test_landed_rows_are_matched_by_name_and_hold_no_nan(spark):

@@ -7,7 +7,7 @@ from barmart.plans import refresh, schedule
 from tests.building import clock, history, landed, master, row, rows_of
 from tests.stopping import Stop, stop_at_commit
 
-GOOD = [*history("A", [10.0, 11.0, 10.0, 12.0], at=4), *history("b", [20.0, 21.0, 20.0, 20.5], at=4)]
+GOOD = history("A", [10.0, 11.0, 10.0, 12.0], at=4) + history("b", [20.0, 21.0, 20.0, 20.5], at=4)
 NIGHTLY = [row("A", 3, 99.0, at=5), row("A", 4, 12.5, at=5), row("b", 4, 21.0, at=5)]
 DOUBTFUL = [*GOOD, row("B", 3, 20.6), row("A", 4, 120.0), row("C", 4, 1.0)]
 

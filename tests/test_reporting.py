@@ -89,8 +89,8 @@ def test_a_single_request_with_an_unknown_ticker_is_an_error(spark, warehouse):
 def test_a_request_sees_only_what_had_been_ingested_by_then(spark):
     rows = [row("A", 1, 11.0, at=9), row("A", 0, 10.0, at=8), row("A", 1, 11.5, at=10)]
     versions = valid_rows(landed(spark, [*rows, row("A", 2, 12.0, at=10), row("B", 0, 1.0, at=10)]))
-    known = closes_known_at_request(requests(spark, (["a", "A", None, "X"], 1), (None, 1)), versions)
-    assert rows_of(known) == [
+    asked = requests(spark, (["a", "A", None, "X"], 1), (None, 1))
+    assert rows_of(closes_known_at_request(asked, versions)) == [
         (0, "A", day(1), 11.0, 11.5),
         (0, "X", None, None, None),
         (1, "A", day(1), 11.0, 11.5),

@@ -16,7 +16,8 @@ DATED = "trade_date date, value int"
 def failing_halfway(spark):
     """Rows of which some tasks write their share before another fails."""
     value = F.expr("IF(id = 7, raise_error('lost executor'), int(id))")
-    return spark.range(8, numPartitions=8).select(F.lit(day(0)).alias("trade_date"), value.alias("value"))
+    numbers = spark.range(8, numPartitions=8)
+    return numbers.select(F.lit(day(0)).alias("trade_date"), value.alias("value"))
 
 
 def test_a_table_exists_from_its_first_write(spark, warehouse):
@@ -58,10 +59,10 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, change)
 
 def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, warehouse):
     table = warehouse.table("t", monthly_by="trade_date")
-    files = table.replace(frame(spark, DATED, [(day(0), 1), (day(40), 2), (day(41), 3)])).inputFiles()
+    earlier = table.replace(frame(spark, DATED, [(day(0), 1), (day(40), 2), (day(41), 3)]))
     table.upsert(frame(spark, DATED, [(day(41), 4), (day(70), 5)]), ["trade_date"])
     assert rows_of(table.read(), "value") == [(1,), (2,), (4,), (5,)]
-    (kept,) = set(files) & set(table.read().inputFiles())
+    (kept,) = set(earlier.inputFiles()) & set(table.read().inputFiles())
     assert "2024-01-01" in kept
 
 
@@ -87,6 +88,17 @@ def test_an_export_that_stops_leaves_the_last_one_in_place(spark, warehouse):
     assert (rows_of(export.read(), "value"), export.source()) == ([(99,)], "first")
 
 
+def test_unused_folders_are_exactly_those_that_no_reader_needs(spark, warehouse):
+    table, export = warehouse.table("marts/t", monthly_by="trade_date"), warehouse.exports["fact"]
+    for on in (0, 40, 41):
+        table.upsert(frame(spark, DATED, [(day(on), 1)]), ["trade_date"])
+        export.replace(table.read(), "source")
+    unused = warehouse.unused_folders()
+    assert sorted(Path(path).parent.name for path in unused) == ["_replaced", "_replaced", "data"]
+    needed = table.read().inputFiles() + export.read().inputFiles()
+    assert not any(path in file for path in unused for file in needed)
+
+
 def test_a_delivery_that_lacks_a_column_is_refused(spark, tmp_path):
     path = str(tmp_path / "extract")
     landed(spark, [row("A", 0, 1.0)]).drop("low", "volume").write.parquet(path)

@@ -1,5 +1,7 @@
 """A continuous job ends with the right tables whatever the arrival order and wherever it stops."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ def deliver_with_a_replay(job, inbox, rows) -> None:
         apply(batch, batch_id)
         raise Stop
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        patch.setattr(job, "apply", apply_and_stop)
+    stopping = mock.patch.object(job, "apply", apply_and_stop)
+    with pytest.raises(StreamingQueryException, match="Stop"), stopping:
         deliver(job, inbox, rows)
     job.start(inbox).awaitTermination()
 
@@ -86,7 +88,8 @@ def test_the_load_respects_rows_that_batch_runs_have_landed(spark, warehouse, in
 def test_a_late_row_joins_two_sessions(spark, warehouse, inbox):
     job = DeliverySessions(warehouse)
     deliver(job, inbox, landed(spark, [row("A", 0, 1.0, at=0), row("a", 0, 1.0, at=10)]))
-    assert rows_of(job.result(), "first_at", "is_over") == [(instant(0), True), (instant(10), False)]
+    apart = rows_of(job.result(), "first_at", "is_over")
+    assert apart == [(instant(0), True), (instant(10), False)]
     deliver(job, inbox, landed(spark, [row("A", 0, 1.0, at=5)]))
     assert rows_of(job.result()) == [("A", instant(0), instant(10), 3, False)]
 
