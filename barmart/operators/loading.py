@@ -44,14 +44,14 @@ def with_admission(batches: DataFrame, marks: DataFrame, hot_rows: int = HOT_ROW
         mark = F.greatest(earlier, "high_mark").alias("mark")
         return rows.join(marks, "ticker", "left").select(*rows.columns, mark)
 
-    def hour_by_hour(rows: DataFrame) -> DataFrame:
+    def slice_by_slice(rows: DataFrame) -> DataFrame:
         events = rows.selectExpr("ticker", "ingested_at AS instant", "date AS value").union(
             marks.selectExpr("ticker", _BEFORE_ANY_BATCH, "high_mark")
         )
         met = running_max(events).selectExpr("ticker", "instant AS ingested_at", "earlier AS mark")
-        return rows.join(met, ["ingested_at", "ticker"], "left")
+        return salted_join(rows, met, ["ingested_at", "ticker"], "left", hot_rows)
 
-    return route_by_key_size(batches, ["ticker"], by_window, hour_by_hour, hot_rows).selectExpr(
+    return route_by_key_size(batches, ["ticker"], by_window, slice_by_slice, hot_rows).selectExpr(
         *batches.columns, "ticker IS NULL OR mark IS NULL OR (date > mark) IS TRUE AS admitted"
     )
 
@@ -84,7 +84,7 @@ def lost_rows(landed: DataFrame, batches: DataFrame) -> DataFrame:
         *BAR_KEY, "close AS stored_close", "ingested_at AS stored_at"
     )
     return (
-        salted_join(skipped.distinct(), stored, BAR_KEY, ["ingested_at", "close"], "left")
+        salted_join(skipped.distinct(), stored, BAR_KEY, "left")
         .where("stored_close IS NULL OR (stored_at < ingested_at AND stored_close <> close)")
         .selectExpr(
             *skipped.columns,

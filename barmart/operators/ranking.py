@@ -18,9 +18,18 @@ from barmart.sources.scratch import materialize
 _ROW_IN_SLICE = (1 << 33) - 1
 
 
+def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the number of each row's `_slice` in the given order, and its `_row` there from 0."""
+    # Slice boundaries come from a sample. The checkpoint fixes them, so that all later steps see
+    # the same slices even if an executor is lost in between.
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_SLICE)
+    ordered = frame.orderBy(*order)
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row}))
+
+
 def with_row_number(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps."""
-    slices = _sorted_slices(frame, order)
+    slices = sorted_slices(frame, order)
     sizes = dict(slices.groupBy("_slice").count().collect())
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
     starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=1))
@@ -34,7 +43,7 @@ def with_position(
 
     Rows with a null in a group column are left out.
     """
-    slices = _sorted_slices(frame, [*group, *order])
+    slices = sorted_slices(frame, [*group, *order])
     whole_group = Window.partitionBy(*group)
     rows_through = F.sum("rows").over(so_far(whole_group.orderBy("_slice")))
     offsets = (
@@ -55,11 +64,3 @@ def with_position(
 def middle_value(name: str) -> Column:
     """The exact median, as an aggregate over a group that `with_position` ordered by `name`."""
     return F.expr(f"avg({name}) FILTER (WHERE abs(2 * position + 1 - group_size) <= 1)")
-
-
-def _sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Slice boundaries come from a sample. The checkpoint fixes them, so the rows that are
-    # counted are the rows that are numbered even if an executor is lost in between.
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_SLICE)
-    ordered = frame.orderBy(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row}))

@@ -1,7 +1,8 @@
 """Run requests: a list of tickers and a number of business days, served all at once.
 
-Requests are rows, not loop iterations. A third of them may name the same ticker, and a few ask
-for the whole universe.
+Requests are rows, not loop iterations. A few ask for the whole universe, and a third may name the
+same ticker. So what is looked up by ticker comes stored, which lets adaptive execution split the
+join, and whole histories are fetched through a salted one.
 """
 
 from pyspark.sql import DataFrame
@@ -109,7 +110,7 @@ def universe_exposures(reviewed: DataFrame, histories: DataFrame) -> DataFrame:
     """
     members = _members(_accepted(reviewed), histories.select("ticker"))
     series = materialize(
-        salted_join(members, histories, ["ticker"], ["request_id"], "inner", _HISTORIES_PER_TASK)
+        salted_join(members, histories, ["ticker"], "inner", _HISTORIES_PER_TASK)
         .selectExpr("*", "size(filter(days, day -> day >= first_day)) - 1 AS length")
         .where("length > 0")
         .selectExpr(
@@ -141,7 +142,8 @@ def closes_known_at_request(requests: DataFrame, versions: DataFrame) -> DataFra
     upper_cased = requests.selectExpr(
         "request_id", "requested_at AS instant", "transform(tickers, t -> upper(t)) AS tickers"
     )
-    asked = _members(upper_cased, versions.select("ticker").distinct()).where("ticker IS NOT NULL")
+    universe = versions.select("ticker").distinct()
+    asked = materialize(_members(upper_cased, universe).where("ticker IS NOT NULL"))
 
     # All that was known before the first request counts as one instant, so most of the history
     # collapses to a row per ticker before it is shuffled.
@@ -159,7 +161,7 @@ def closes_known_at_request(requests: DataFrame, versions: DataFrame) -> DataFra
     # There is at most one such row per calendar day.
     answered_days = F.broadcast(known.select("trade_date").distinct())
     final = latest_versions(versions.join(answered_days, "trade_date", "left_semi"))
-    return salted_join(known, final, BAR_KEY, ["request_id"], "left").selectExpr(
+    return salted_join(known, final, BAR_KEY, "left").selectExpr(
         "request_id", *BAR_KEY, "known_close", "close AS final_close"
     )
 

@@ -70,25 +70,22 @@ def route_by_key_size(
 
 
 def salted_join(
-    many: DataFrame,
-    one: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    hot_rows: int = HOT_ROWS,
+    many: DataFrame, one: DataFrame, key: Sequence[str], how: str, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """An inner or left join that deals a hot key's rows out over lanes by `spread_by`.
+    """An inner or left join that deals the rows of a hot key out over lanes.
 
     Adaptive execution splits a skewed join only if the skew shows in the bytes of two plain
-    shuffles. This covers the rest: a lookup side that is an aggregate, or narrow rows that each
-    fetch a long array.
+    shuffles. This covers the rest: a lookup side that is an aggregate, copies that compress to
+    nothing, or narrow rows that each fetch a long array.
     """
     key = list(key)
     hot = hot_keys(many, key, hot_rows)
     if hot is None:
         return many.join(one, key, how)
+    # The partition sets exact copies apart and, unlike a random number, is the same on a retry.
+    salt = F.xxhash64(*many.columns, F.spark_partition_id())
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = many.join(hot, key, "left").withColumn("lane", F.pmod(F.xxhash64(*spread_by), lanes))
+    dealt = many.join(hot, key, "left").withColumn("lane", F.pmod(salt, lanes))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     copied = one.join(hot, key, "left").withColumn("lane", every_lane)
     return dealt.drop("lanes").join(copied.drop("lanes"), [*key, "lane"], how).drop("lane")

@@ -5,36 +5,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import time_slot
-from barmart.functions.windows import before
-from barmart.operators.ranking import with_position
+from barmart.functions.windows import before, whole_series
+from barmart.operators.ranking import sorted_slices, with_position
 from barmart.operators.skew import HOT_ROWS, route_by_key_size
 
-_SECONDS_PER_HOUR = 3_600
-
 
 def running_max(events: DataFrame) -> DataFrame:
     """Per `ticker` and `instant`, the greatest `value` seen `earlier` and seen `so_far`.
 
-    Rows of one instant are aggregated first. The scan then runs inside each hour and across the
-    hours' maxima, so no task sees more of a busy ticker than one hour or one row per hour.
+    Rows of one instant are aggregated first. The scan then runs inside even slices and across
+    the slices' maxima, so a busy ticker is spread over tasks however its instants bunch.
     """
-    instants = (
-        events.withColumn("hour", time_slot("instant", _SECONDS_PER_HOUR))
-        .where("ticker IS NOT NULL AND instant IS NOT NULL AND hour IS NOT NULL")
-        .groupBy("instant", "ticker", "hour")
-        .agg(F.max("value").alias("value"))
-    )
-    earlier_hours = before(Window.partitionBy("ticker").orderBy("hour"))
+    instants = events.groupBy("instant", "ticker").agg(F.max("value").alias("value"))
+    slices = sorted_slices(instants, ["ticker", "instant"])
+    part = ["ticker", "_slice"]
+    earlier_slices = before(whole_series().orderBy("_slice"))
     carried = (
-        instants.groupBy("hour", "ticker")
+        slices.groupBy(*part)
         .agg(F.max("value").alias("value"))
-        .select("hour", "ticker", F.max("value").over(earlier_hours).alias("carried"))
+        .select(*part, F.max("value").over(earlier_slices).alias("carried"))
     )
-    earlier_in_hour = before(Window.partitionBy("hour", "ticker").orderBy("instant"))
+    earlier_in_slice = before(Window.partitionBy(*part).orderBy("instant"))
     return (
-        instants.join(carried, ["hour", "ticker"])
-        .withColumn("earlier", F.greatest("carried", F.max("value").over(earlier_in_hour)))
+        slices.join(carried, part)
+        .withColumn("earlier", F.greatest("carried", F.max("value").over(earlier_in_slice)))
         .select("ticker", "instant", "earlier", F.greatest("earlier", "value").alias("so_far"))
     )
 

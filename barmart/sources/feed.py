@@ -30,7 +30,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     # As a generator the parse runs once per body; Catalyst would copy a plain column's
     # expression into every test that a later filter makes on it.
-    parsed = responses.select("*", F.inline(F.array(_parse_body())))
+    parsed = _on_all_cores(responses).select("*", F.inline(F.array(_parse_body())))
     answer = F.when(F.isnull("_corrupt_record") & F.col("complete"), F.col("answer"))
     return parsed.select(*responses.columns, answer.alias("answer")).withColumn("reason", reason)
 
@@ -76,6 +76,12 @@ def call_record(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(responses: DataFrame) -> DataFrame:
+    """JSON compresses so well that a few files, each read by one task, can hold a lot of it."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses if len(responses.inputFiles()) >= cores else responses.repartition(cores)
+
+
 def _parse_body() -> Column:
     # The parser stops after the first JSON value. Inside an envelope, text that trails the
     # body's object makes the parse fail instead of going unnoticed.

@@ -124,7 +124,7 @@ class RevisionAlerts(StreamJob):
         )
         stored = daily_bars(within_days_of(self.landed, sent))
         alerting = (
-            salted_join(sent.distinct(), stored, BAR_KEY, ["seen_at", "new_close"])
+            salted_join(sent.distinct(), stored, BAR_KEY, "inner")
             .withColumn("revision", change("new_close", "close"))
             .where((F.col("ingested_at") < F.col("seen_at")) & (F.abs("revision") > self.threshold))
             .withColumnsRenamed({"close": "stored_close", "seen_at": "first_seen_at"})

@@ -68,11 +68,19 @@ def test_only_a_side_counted_as_small_is_broadcast(spread_out, values, max_rows,
 def test_a_salted_join_equals_a_plain_one(spread_out, values, how):
     many = frame(spread_out, KEYED, [*values, (None, 1)])
     one = frame(spread_out, "key string, label string", [("HOT", "hot"), ("A", "a"), ("Z", "z")])
-    salted = skew.salted_join(many, one, ["key"], ["value"], how, hot_rows=10)
+    salted = skew.salted_join(many, one, ["key"], how, hot_rows=10)
     assert_same_rows(salted, many.join(one, "key", how))
 
 
-def test_the_running_maximum_carries_across_hours(events):
+def test_a_salted_join_spreads_even_exact_copies_over_tasks(spread_out):
+    copies = spread_out.range(4_000, numPartitions=40).selectExpr("IF(id >= 0, 'HOT', '') AS key")
+    one = frame(spread_out, KEYED, [("HOT", 1)]).hint("merge")
+    joined = skew.salted_join(copies, one, ["key"], "left", hot_rows=100)
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000 and max(per_task) < 4_000 / 2
+
+
+def test_the_running_maximum_carries_across_slices(events):
     rows = rows_of(events)
 
     def greatest(ticker, admits):
