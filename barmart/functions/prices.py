@@ -20,16 +20,21 @@ def is_price(name: str) -> Column:
 
     Spark sorts NaN above infinity, so two comparisons suffice and both reach the Parquet scan.
     """
-    return F.expr(f"{name} IS NOT NULL AND {name} > 0 AND {name} < double('inf')")
+    value = F.col(name)
+    return value.isNotNull() & (value > 0) & (value < math.inf)
+
+
+def price_or_null(name: str) -> Column:
+    return F.when(is_price(name), F.col(name))
 
 
 def nan_to_null(name: str) -> Column:
-    return F.expr(f"nanvl({name}, NULL)")
+    return F.nanvl(name, F.lit(None))
 
 
-def is_wild(change: Column | str) -> Column:
+def is_wild(move: Column | str) -> Column:
     """Whether a return lies strictly beyond the sane range; null for a null return."""
-    return F.abs(change) > SANE_RETURN
+    return F.abs(move) > SANE_RETURN
 
 
 def change(later: Column | str, earlier: Column | str) -> Column:
@@ -37,6 +42,11 @@ def change(later: Column | str, earlier: Column | str) -> Column:
     return F.try_divide(later, earlier) - 1
 
 
-def relative_strength(gains: str, losses: str) -> Column:
+def relative_strength(gains: Column, losses: Column) -> Column:
     """Gains as a percentage of all movement; null without a loss."""
-    return F.expr(f"IF({losses} > 0, 100 * {gains} / ({gains} + {losses}), NULL)")
+    return F.when(losses > 0, 100 * gains / (gains + losses))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest value between two bounds; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -1,8 +1,8 @@
 """Finding faulty bars that the fixed sane range lets through.
 
 What is normal differs by security: a 15 % move is news for one and a bad tick for another. So
-each security's usual moves, gaps, ranges and volumes are learnt as medians and median
-deviations, which the faults themselves hardly affect.
+each security's usual moves, gaps, ranges and volumes are learnt as medians and quartiles, which
+the faults themselves hardly affect.
 """
 
 import math
@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.prices import is_price, is_wild
+from barmart.functions.dates import weekday_on_or_before
+from barmart.functions.prices import is_wild, price_or_null
 from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import with_returns
@@ -28,8 +29,13 @@ STUCK_ODDS = 1e-6
 
 MIN_BARS = 30
 
+# One move accounts for another if it leaves less than this share of it.
+_REMAINDER = 1 / 3
+
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+
+# The measures that are learnt, each with the least spread that it is taken to have.
 _MIN_SPREADS = {"move": 0.002, "gap": 0.001, "span": 0.1, "activity": 0.1}
 
 
@@ -53,7 +59,7 @@ def flag_bad_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
         "run_repeats": F.expr("count(*) OVER (PARTITION BY ticker, run_start) - 1"),
     }
     evidence = [
-        F.struct(F.expr(score).alias("score"), F.lit(fault).alias("fault"))
+        F.struct(score.alias("score"), F.lit(fault).alias("fault"))
         for fault, score in _scores().items()
     ]
     return (
@@ -65,41 +71,44 @@ def flag_bad_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def _scores() -> dict[str, str]:
-    def undone_by(other: str) -> str:
-        return f"(abs(move_z + {other}) < abs(move_z) / 3) IS TRUE"
+def _scores() -> dict[str, Column]:
+    """The evidence for each fault; null where the bar does not have its shape."""
+    size = F.abs("move_z")
+
+    def undone_by(neighbour: str) -> Column:
+        return (F.abs(F.col("move_z") + F.col(neighbour)) < _REMAINDER * size).eqNullSafe(True)
 
-    lasting = f"NOT {undone_by('next_move_z')} AND NOT {undone_by('last_move_z')}"
-    shift = f"least(abs(move_z) / {SHIFT_LIMIT}, abs(gap_z) / {GAP_LIMIT})"
+    lasts = ~undone_by("next_move_z") & ~undone_by("last_move_z")
+    came_overnight = F.expr("abs(move - gap)") < _REMAINDER * F.abs("move")
+    shift = F.least(size / SHIFT_LIMIT, F.abs("gap_z") / GAP_LIMIT)
+    log_odds = F.col("run_repeats") * F.ln("repeat_chance")
     return {
-        "spike": f"IF({undone_by('next_move_z')}, abs(move_z) / {SPIKE_LIMIT}, 0)",
-        "level_shift": f"IF({lasting} AND abs(move - gap) < abs(move) / 3, {shift}, 0)",
-        "close_outside_range": "outside / move_spread",
-        "wide_range": f"span_z / {RANGE_LIMIT}",
-        "odd_volume": f"abs(activity_z) / {VOLUME_LIMIT}",
-        "stuck_price": f"""IF(trade_date > run_start,
-            run_repeats * ln(repeat_chance) / {math.log(STUCK_ODDS)}D, 0)""",
+        "spike": F.when(undone_by("next_move_z"), size / SPIKE_LIMIT),
+        "level_shift": F.when(lasts & came_overnight, shift),
+        "close_outside_range": F.col("outside") / F.col("move_spread"),
+        "wide_range": F.col("span_z") / RANGE_LIMIT,
+        "odd_volume": F.abs("activity_z") / VOLUME_LIMIT,
+        "stuck_price": F.when(F.expr("trade_date > run_start"), log_odds / math.log(STUCK_ODDS)),
     }
 
 
 def _measure(adjusted: DataFrame) -> DataFrame:
     """Each bar's measures on a log scale; moves across missing days are scaled to one day."""
-    usable = {name: F.when(is_price(name), F.col(name)) for name in ("open", "high", "low")}
-    moved = F.expr("IF(close <=> previous_close, NULL, trade_date)")
+    usable = {name: price_or_null(name) for name in ("open", "high", "low")}
+    day, repeats = weekday_on_or_before("trade_date"), F.col("daily_return").eqNullSafe(0)
     earlier = {
-        "base": F.lag("adj_close").over(by_day()) / F.nullifzero("adj_factor"),
-        "pause": F.datediff("trade_date", F.lag("trade_date").over(by_day())),
-        "first_repeat": (F.col("daily_return") == 0) & (F.lag("daily_return").over(by_day()) != 0),
-        "run_start": F.max(moved).over(so_far(by_day())),
+        "base": F.try_divide(F.lag("adj_close").over(by_day()), "adj_factor"),
+        "days": F.greatest(day - F.lag(day).over(by_day()), F.lit(1)),
+        "first_repeat": repeats & ~F.lag(repeats).over(by_day()),
+        "run_start": F.max(F.when(~repeats, F.col("trade_date"))).over(so_far(by_day())),
     }
-    days = "sqrt(greatest((pause - 2) * 5 / 7, 1))"
     return (
         with_returns(adjusted)
         .withColumns(usable | earlier)
         .selectExpr(
             "*",
-            f"ln(try_divide(close, base)) / {days} AS move",
-            f"ln(try_divide(open, base)) / {days} AS gap",
+            "ln(try_divide(close, base)) / sqrt(days) AS move",
+            "ln(try_divide(open, base)) / sqrt(days) AS gap",
             "ln(abs(ln(high / low))) AS span",
             "ln(volume) AS activity",
             "(abs(ln(close / high)) + abs(ln(close / low)) - abs(ln(high / low))) / 2 AS outside",

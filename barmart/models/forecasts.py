@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from barmart.functions.prices import ANNUAL_SCALE, change
 from barmart.functions.windows import by_day, so_far
 from barmart.operators.bars import BAR_KEY
-from barmart.operators.metrics import VOLATILITY_ROWS, with_indicators
-from barmart.operators.rolling import squared_deviations, with_moving_sums
+from barmart.operators.metrics import VOLATILITY_ROWS, moving_volatility, with_indicators
+from barmart.operators.rolling import moving_mean, with_moving_sums
 from barmart.sources.scratch import materialize
 
 MIN_TRAINING_ROWS = 200
@@ -44,26 +44,22 @@ def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
     The prediction blends short, medium and whole-history volatility by linear regression, as in
     Corsi's heterogeneous autoregression. With too little to train on it is the trailing one.
     """
-    rows = VOLATILITY_ROWS
-    terms = returns.selectExpr(
-        *BAR_KEY, "daily_return AS r", "abs(daily_return) AS size", "pow(daily_return, 2) AS square"
-    )
-    spread = squared_deviations(f"square_sum_{rows}", f"r_sum_{rows}", rows)
-    daily = {
-        "trailing_vol": F.expr(f"sqrt({spread} / {rows - 1})"),
-        "lifelong_size": F.avg("size").over(so_far(by_day())),
-        "lifelong_vol": F.sqrt(F.avg("square").over(so_far(by_day()))),
-    } | {f"size_{n}": F.expr(f"size_sum_{n} / least(return_no, {n})") for n in _HORIZONS}
-    features = {name: ANNUAL_SCALE * value for name, value in daily.items()}
+    rows, move = VOLATILITY_ROWS, F.col("daily_return")
+    terms = returns.withColumns({"move": move, "square": move * move, "size": F.abs(move)})
+    features = {
+        "trailing_vol": moving_volatility(F.lit(rows)),
+        "lifelong_size": ANNUAL_SCALE * F.avg("size").over(so_far(by_day())),
+        "lifelong_vol": ANNUAL_SCALE * F.sqrt(F.avg("square").over(so_far(by_day()))),
+    } | {f"size_{n}": ANNUAL_SCALE * moving_mean("size", n) for n in _HORIZONS}
     outcome = {
         "actual_vol": F.lead("trailing_vol", rows).over(by_day()),
         "known_on": F.lead("trade_date", rows).over(by_day()),
     }
     examples = materialize(
-        with_moving_sums(terms, {"r": [rows], "square": [rows], "size": _HORIZONS})
-        .withColumn("return_no", F.row_number().over(by_day()))
+        with_moving_sums(terms, {"move": [rows], "square": [rows], "size": _HORIZONS})
+        .withColumn("bar_no", F.row_number().over(by_day()))
         .withColumns(features)
-        .where(f"return_no >= {rows}")
+        .where(F.col("bar_no") >= rows)
         .withColumns(outcome)
         .select(*BAR_KEY, *features, *outcome)
     )
@@ -114,11 +110,10 @@ def _learned_score(
     learner: Estimator, examples: DataFrame, features: Sequence[str], label: str, cutoff: dt.date
 ) -> Column | None:
     """The fitted linear score as an expression; None if there is nothing to learn from."""
-    training = examples.where(F.col("known_on") < cutoff).selectExpr(
-        *features, f"double({label}) AS label"
-    )
-    usable = f"count(*) >= {MIN_TRAINING_ROWS} AND min(label) < max(label)"
-    if not training.selectExpr(usable).first()[0]:
+    known = examples.where(F.col("known_on") < cutoff)
+    training = known.select(*features, F.col(label).cast("double").alias("label"))
+    rows, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if rows < MIN_TRAINING_ROWS or lowest == highest:
         return None
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = learner.fit(assembler.transform(training))

@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.models.components import Factors, leading_factors, standardised
@@ -32,16 +32,16 @@ def impute_returns(
     series = materialize(pack(returns, min_rows=min_returns))
     numbered = with_row_number(series, ["ticker"], "ticker_no")
 
-    def part(array: str, hidden: bool) -> str:
-        test = "=" if hidden else "<>"
-        return f"filter({array}, (value, place) -> (ticker_no - 1 + place) % {hide_every} {test} 0)"
+    def part(array: str, hidden: bool) -> Column:
+        number = F.col("ticker_no") - 1
+        return F.filter(array, lambda _, place: ((number + place) % hide_every == 0) == hidden)
 
-    split = numbered.selectExpr(
+    split = numbered.select(
         "ticker",
-        f"{part('day', hidden=True)} AS hidden_day",
-        f"{part('daily_return', hidden=True)} AS hidden_return",
-        f"{part('day', hidden=False)} AS day",
-        f"{part('daily_return', hidden=False)} AS daily_return",
+        part("day", hidden=True).alias("hidden_day"),
+        part("daily_return", hidden=True).alias("hidden_return"),
+        part("day", hidden=False).alias("day"),
+        part("daily_return", hidden=False).alias("daily_return"),
     )
     visible = split.select("ticker", "day", "daily_return")
     tickers, total = visible.selectExpr("count(*)", "coalesce(sum(size(day) - 1), 0)").first()

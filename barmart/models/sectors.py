@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.prices import clamp
+from barmart.operators.bars import BAR_KEY
 from barmart.operators.factor import MIN_RETURNS, with_residuals
 from barmart.operators.ranking import with_row_number
 from barmart.sources.scratch import materialize
@@ -19,14 +21,12 @@ def infer_sectors(
     A sector's profile is the mean residual of its training tickers by day. A ticker goes to the
     sector whose profile it follows most closely, or to the largest if it shares no day with any.
     """
-    capped = f"greatest(least(coalesce(z_score, 0), {_MAX_SCORE}D), -{_MAX_SCORE}D) AS own"
-    residuals = materialize(
-        with_residuals(returns, min_returns).selectExpr("ticker", "trade_date", capped)
-    )
+    own = clamp(F.zeroifnull("z_score"), -_MAX_SCORE, _MAX_SCORE).alias("own")
+    residuals = materialize(with_residuals(returns, min_returns).select(*BAR_KEY, own))
     labels = residuals.select("ticker").distinct().join(master, "ticker", "left")
     labelled_first = [F.isnull("sector"), "ticker"]
     numbered = with_row_number(labels.select("ticker", "sector"), labelled_first, "number")
-    trains = F.expr(f"sector IS NOT NULL AND number % {hold_out_every} <> 0")
+    trains = F.isnotnull("sector") & (F.col("number") % hold_out_every != 0)
     training, asked = numbered.where(trains), numbered.where(~trains)
 
     profiles = (

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.prices import TRADING_DAYS, is_wild
+from barmart.functions.prices import ANNUAL_SCALE, clamp, is_wild
 from barmart.functions.windows import whole_series
 from barmart.operators.factor import MIN_RETURNS, fit_market_line, with_market
 from barmart.operators.metrics import with_returns
@@ -40,8 +40,8 @@ def segment_features(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     )
     return (
         fit_market_line(with_market(returns), ["ticker", "log_turnover"])
-        .where(f"return_count >= {min_returns} AND log_turnover < double('inf')")
-        .withColumn("ann_vol", F.expr(f"sqrt({TRADING_DAYS} * return_spread / (return_count - 1))"))
+        .where((F.col("return_count") >= min_returns) & (F.col("log_turnover") < np.inf))
+        .withColumn("ann_vol", ANNUAL_SCALE * F.expr("sqrt(return_spread / (return_count - 1))"))
         .select("ticker", *FEATURES)
         .where("beta IS NOT NULL")
     )
@@ -74,7 +74,7 @@ def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def place(coordinate: Column) -> Column:
         unbounded = F.floor(_CELLS_PER_DEVIATION * F.asinh(coordinate))
-        return F.greatest(F.least(unbounded, F.lit(_GRID_REACH - 1)), F.lit(-_GRID_REACH))
+        return clamp(unbounded, -_GRID_REACH, _GRID_REACH - 1)
 
     by_cell = points.groupBy(F.transform("point", place).alias("cell"))
     cells = sorted(by_cell.agg(_mean_point(), F.count("*")).collect())

@@ -62,10 +62,10 @@ def reconcile(landed: DataFrame, extract: DataFrame) -> DataFrame:
     """Per ticker, how the stored bars compare with a fresh extract over the extract's span."""
     fresh = valid_rows(extract)
     stored = valid_rows(within_days_of(landed, fresh))
-    version = "struct(ingested_at, close)"
+    version = F.struct("ingested_at", "close")
     days = (
-        stored.selectExpr(*BAR_KEY, f"{version} AS stored", "NULL AS fresh")
-        .unionByName(fresh.selectExpr(*BAR_KEY, "NULL AS stored", f"{version} AS fresh"))
+        stored.withColumn("stored", version)
+        .unionByName(fresh.withColumn("fresh", version), allowMissingColumns=True)
         .groupBy("trade_date", "ticker")
         .agg(F.expr("max(stored).close AS stored"), F.expr("max(fresh).close AS fresh"))
     )
@@ -91,7 +91,7 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
             F.max("close").alias("close"),
             F.expr("count_if(volume > 0) AS traded_bars"),
         )
-        .where(f"bar_count >= {min_bars}")
+        .where(F.col("bar_count") >= min_bars)
     )
 
 

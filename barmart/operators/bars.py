@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import PRICE_COLUMNS, is_price, nan_to_null
+from barmart.functions.windows import whole_series
 
 BAR_KEY = ["ticker", "trade_date"]
 
@@ -52,6 +53,12 @@ def stage_bars(landed: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFra
     return staged.select(F.upper("ticker").alias("ticker"), "trade_date", *values)
 
 
+def newest_days(bars: DataFrame, days: int) -> DataFrame:
+    """The bars of each ticker's last so many days. Spark drops most others before the shuffle."""
+    age = F.dense_rank().over(whole_series().orderBy(F.desc("trade_date")))
+    return bars.withColumn("_age", age).where(F.col("_age") <= days).drop("_age")
+
+
 def priced_tickers(landed: DataFrame) -> DataFrame:
     """The distinct upper-cased tickers that have a bar."""
     return valid_rows(landed).select("ticker").distinct()

@@ -6,19 +6,21 @@ securities, which is why it may be broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmart.functions.prices import TRADING_DAYS
+from barmart.functions.prices import TRADING_DAYS, clamp
 from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
-from barmart.operators.rolling import squared_deviations, with_moving_sums
+from barmart.operators.rolling import moving_sum, squared_deviations, with_moving_sums
 
 # Decimal places of the factor mart's beta, daily alpha and annual alpha.
 BETA_PLACES = 3
 ALPHA_PLACES = 5
 ANNUAL_ALPHA_PLACES = 4
 
+FACTOR_SCHEMA = "ticker string, beta double, alpha_daily double, ann_alpha double"
+
 # The shortest history that most estimates accept.
 MIN_RETURNS = 60
 
@@ -30,9 +32,11 @@ _COLLINEAR = 1e-12
 
 
 def mean_market(returns: DataFrame) -> DataFrame:
-    """Per day, the mean return (`market`) and the number of returns (`ticker_count`)."""
+    """Per day: the mean return (`market`), the returns' `dispersion` and their `ticker_count`."""
     return returns.groupBy("trade_date").agg(
-        F.avg("daily_return").alias("market"), F.count("*").alias("ticker_count")
+        F.avg("daily_return").alias("market"),
+        F.stddev_samp("daily_return").alias("dispersion"),
+        F.count("*").alias("ticker_count"),
     )
 
 
@@ -48,17 +52,24 @@ def fit_market_line(paired: DataFrame, group: Sequence[str] = ("ticker",)) -> Da
     `beta` and `alpha` are null unless the market varies. `market_spread` and `return_spread` are
     sums of squared deviations, exactly 0 for constant values.
     """
-    moments = paired.groupBy(*group).agg(
-        F.expr("regr_count(daily_return, market) AS return_count"),
-        F.expr("regr_avgx(daily_return, market) AS mean_market"),
-        F.expr("regr_avgy(daily_return, market) AS mean_return"),
-        F.expr("regr_sxy(daily_return, market) AS joint_spread"),
-        F.expr("IF(min(market) < max(market), regr_sxx(daily_return, market), 0) AS market_spread"),
-        F.expr("""IF(min(daily_return) < max(daily_return), regr_syy(daily_return, market), 0)
-                  AS return_spread"""),
+    line = "daily_return", "market"
+
+    def unless_constant(name: str, spread: Column) -> Column:
+        return F.when(F.min(name) < F.max(name), spread).otherwise(0.0)
+
+    return (
+        paired.groupBy(*group)
+        .agg(
+            F.regr_count(*line).alias("return_count"),
+            F.regr_avgx(*line).alias("mean_market"),
+            F.regr_avgy(*line).alias("mean_return"),
+            F.regr_sxy(*line).alias("joint_spread"),
+            unless_constant("market", F.regr_sxx(*line)).alias("market_spread"),
+            unless_constant("daily_return", F.regr_syy(*line)).alias("return_spread"),
+        )
+        .withColumn("beta", F.try_divide("joint_spread", "market_spread"))
+        .withColumn("alpha", F.expr("mean_return - beta * mean_market"))
     )
-    sloped = moments.withColumn("beta", F.try_divide("joint_spread", "market_spread"))
-    return sloped.selectExpr("*", "mean_return - beta * mean_market AS alpha")
 
 
 def complete_day_exposure(fact: DataFrame) -> DataFrame:
@@ -68,32 +79,25 @@ def complete_day_exposure(fact: DataFrame) -> DataFrame:
     not repeat a ticker and day.
     """
     returns = fact.where("daily_return IS NOT NULL").select(*BAR_KEY, "daily_return")
-    universe_size = returns.agg(F.count_distinct("ticker")).scalar()
     market = mean_market(returns.where("NOT isnan(daily_return)"))
-    complete = market.where(F.col("ticker_count") == universe_size)
-    return fit_market_line(with_market(returns, complete)).selectExpr(
+    complete = market.where(F.col("ticker_count") == _universe_size(returns))
+    return fit_market_line(with_market(returns, complete)).select(
         "ticker",
-        f"round(beta, {BETA_PLACES}) AS beta",
-        f"round(alpha, {ALPHA_PLACES}) AS alpha_daily",
-        f"round({TRADING_DAYS} * alpha, {ANNUAL_ALPHA_PLACES}) AS ann_alpha",
+        F.round("beta", BETA_PLACES).alias("beta"),
+        F.round("alpha", ALPHA_PLACES).alias("alpha_daily"),
+        F.round(TRADING_DAYS * F.col("alpha"), ANNUAL_ALPHA_PLACES).alias("ann_alpha"),
     )
 
 
 def market_series(returns: DataFrame) -> DataFrame:
     """The market by day, with its dispersion, its absentees and a compounded index."""
-    universe_size = returns.agg(F.count_distinct("ticker")).scalar()
-    days = returns.groupBy("trade_date").agg(
-        F.count("*").alias("ticker_count"),
-        F.avg("daily_return").alias("market_return"),
-        F.stddev_samp("daily_return").alias("dispersion"),
-    )
     # The window has no partition, but by now there is just one row per calendar day.
-    growth = F.product(1 + F.col("market_return")).over(so_far(Window.orderBy("trade_date")))
-    return days.select(
+    growth = F.product(1 + F.col("market")).over(so_far(Window.orderBy("trade_date")))
+    return mean_market(returns).select(
         "trade_date",
         "ticker_count",
-        (universe_size - F.col("ticker_count")).alias("missing_tickers"),
-        "market_return",
+        (_universe_size(returns) - F.col("ticker_count")).alias("missing_tickers"),
+        F.col("market").alias("market_return"),
         "dispersion",
         (INDEX_BASE * growth).alias("index_level"),
     )
@@ -104,98 +108,70 @@ def own_day_exposure(returns: DataFrame, min_returns: int = 20) -> DataFrame:
 
     For universes whose listings and gaps leave no day common to all.
     """
-    unexplained = "greatest(return_spread - beta * joint_spread, 0)"
+    count, market_spread = F.col("return_count"), F.col("market_spread")
+    unexplained = F.expr("greatest(return_spread - beta * joint_spread, 0)")
     estimates = {
-        "beta": "beta",
-        "alpha_daily": "alpha",
-        "r_squared": f"1 - try_divide({unexplained}, return_spread)",
-        "beta_error": f"sqrt(try_divide({unexplained}, (return_count - 2) * market_spread))",
+        "beta": F.col("beta"),
+        "alpha_daily": F.col("alpha"),
+        "r_squared": 1 - F.try_divide(unexplained, "return_spread"),
+        "beta_error": F.sqrt(F.try_divide(unexplained, (count - 2) * market_spread)),
     }
-    defined = f"return_count >= {min_returns} AND market_spread > 0"
-    return fit_market_line(with_market(returns)).selectExpr(
-        "ticker",
-        "return_count",
-        *(f"IF({defined}, {formula}, NULL) AS {name}" for name, formula in estimates.items()),
+    defined = (count >= min_returns) & (market_spread > 0)
+    return fit_market_line(with_market(returns)).select(
+        "ticker", count, *(F.when(defined, value).alias(name) for name, value in estimates.items())
     )
 
 
 def rolling_exposure(returns: DataFrame, rows: int = 60) -> DataFrame:
     """Beta and correlation with the market over each security's last `rows` returns."""
-    terms = {
-        "x": "market",
-        "y": "daily_return",
-        "xx": "market * market",
-        "yy": "daily_return * daily_return",
-        "xy": "market * daily_return",
-    }
-    products = with_market(returns).selectExpr(
-        *BAR_KEY, *(f"{formula} AS {name}" for name, formula in terms.items())
-    )
+    market, own = F.col("market"), F.col("daily_return")
+    terms = {"x": market, "y": own, "xx": market * market, "yy": own * own, "xy": market * own}
+    x, y, xx, yy, xy = (moving_sum(name, rows) for name in terms)
+    joint_spread = xy - x * y / rows
+    market_spread, own_spread = squared_deviations(xx, x, rows), squared_deviations(yy, y, rows)
+    beta = F.try_divide(joint_spread, market_spread)
+    correlation = clamp(F.try_divide(joint_spread, F.sqrt(market_spread * own_spread)), -1, 1)
     return (
-        with_moving_sums(products, dict.fromkeys(terms, [rows]))
+        with_moving_sums(with_market(returns).withColumns(terms), dict.fromkeys(terms, [rows]))
         .withColumn("return_no", F.row_number().over(by_day()))
-        .where(f"return_no >= {rows}")
-        .selectExpr(
-            *BAR_KEY,
-            f"xy_sum_{rows} - x_sum_{rows} * y_sum_{rows} / {rows} AS joint",
-            f"{squared_deviations(f'xx_sum_{rows}', f'x_sum_{rows}', rows)} AS market_spread",
-            f"{squared_deviations(f'yy_sum_{rows}', f'y_sum_{rows}', rows)} AS return_spread",
-        )
-        .selectExpr(
-            *BAR_KEY,
-            f"try_divide(joint, market_spread) AS beta_{rows}",
-            f"""IF(market_spread * return_spread > 0,
-                   greatest(-1D, least(1D, joint / sqrt(market_spread * return_spread))),
-                   NULL) AS corr_{rows}""",
-        )
+        .where(F.col("return_no") >= rows)
+        .select(*BAR_KEY, beta.alias(f"beta_{rows}"), correlation.alias(f"corr_{rows}"))
     )
 
 
 def two_factor_exposure(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Regress returns, which carry a `sector`, on the market and on the sector's excess return.
 
-    The sector's mean leaves the security itself out. Estimates are null if the two regressors
-    do not determine them.
+    Estimates are null if the two regressors do not determine them.
     """
-    sector_days = returns.groupBy("trade_date", "sector").agg(
-        F.sum("daily_return").alias("sector_sum"), F.count("*").alias("sector_size")
-    )
-    market = sector_days.groupBy("trade_date").agg(
-        F.expr("sum(sector_sum) / sum(sector_size) AS market")
-    )
-    moments = (
-        returns.join(with_market(sector_days, market), ["trade_date", "sector"])
-        .where("sector_size > 1")
-        .selectExpr("*", "(sector_sum - daily_return) / (sector_size - 1) - market AS excess")
-        .groupBy("ticker", "sector")
-        .agg(
-            F.count("*").alias("return_count"),
-            *(F.avg(name).alias(f"mean_{name}") for name in ("daily_return", "market", "excess")),
-            F.var_pop("market").alias("mm"),
-            F.var_pop("excess").alias("ee"),
-            F.covar_pop("market", "excess").alias("me"),
-            F.covar_pop("market", "daily_return").alias("mr"),
-            F.covar_pop("excess", "daily_return").alias("er"),
-        )
-    )
-    scale = "mm + ee + pow(mean_market, 2) + pow(mean_excess, 2)"
-    determinant = "mm * ee - me * me"
-    solvable = f"{determinant} > {_COLLINEAR} * (mm + ee) * ({scale})"
+    # Means and covariances of the market m, the excess e and the return r.
+    moments = {
+        "m": F.avg("market"),
+        "e": F.avg("excess"),
+        "r": F.avg("daily_return"),
+        "mm": F.var_pop("market"),
+        "ee": F.var_pop("excess"),
+        "me": F.covar_pop("market", "excess"),
+        "mr": F.covar_pop("market", "daily_return"),
+        "er": F.covar_pop("excess", "daily_return"),
+    }
+    m, e, r, mm, ee, me, mr, er = map(F.col, moments)
+    determinant = mm * ee - me * me
+    solvable = determinant > _COLLINEAR * (mm + ee) * (mm + ee + m * m + e * e)
+    market_beta = F.when(solvable, (mr * ee - er * me) / determinant)
+    sector_beta = F.when(solvable, (er * mm - mr * me) / determinant)
     return (
-        moments.where(f"return_count >= {min_returns}")
-        .selectExpr(
-            "*",
-            f"IF({solvable}, (mr * ee - er * me) / ({determinant}), NULL) AS market_beta",
-            f"IF({solvable}, (er * mm - mr * me) / ({determinant}), NULL) AS sector_beta",
-        )
-        .selectExpr(
+        _with_sector_excess(returns)
+        .groupBy("ticker", "sector")
+        .agg(F.count("*").alias("return_count"), *(value.alias(n) for n, value in moments.items()))
+        .where(F.col("return_count") >= min_returns)
+        .select(
             "ticker",
             "sector",
             "return_count",
-            """mean_daily_return - market_beta * mean_market - sector_beta * mean_excess
-               AS alpha_daily""",
-            "market_beta",
-            "sector_beta",
+            (r - market_beta * m - sector_beta * e).alias("alpha_daily"),
+            market_beta.alias("market_beta"),
+            sector_beta.alias("sector_beta"),
         )
     )
 
@@ -210,21 +186,38 @@ def with_residuals(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
         "beta": F.regr_slope("daily_return", "market"),
         "alpha": F.regr_intercept("daily_return", "market"),
     }
-    squares = F.expr("sum(residual * residual)").over(whole_series())
+    count, residual, spread = F.col("return_count"), F.col("residual"), F.col("spread")
+    squares = F.sum(residual * residual).over(whole_series())
     return (
         with_market(returns)
         .withColumns({name: value.over(whole_series()) for name, value in fit.items()})
-        .where(f"return_count >= {min_returns}")
-        .selectExpr("*", "daily_return - alpha - beta * market AS residual")
-        .withColumn("spread", F.sqrt(F.try_divide(squares, F.col("return_count") - 2)))
-        .selectExpr(
-            *returns.columns,
-            "residual",
-            f"IF(spread >= {_MIN_SPREAD}, residual / spread, NULL) AS z_score",
-        )
+        .where(count >= min_returns)
+        .withColumn("residual", F.expr("daily_return - alpha - beta * market"))
+        .withColumn("spread", F.sqrt(F.try_divide(squares, count - 2)))
+        .withColumn("z_score", F.when(spread >= _MIN_SPREAD, residual / spread))
+        .select(*returns.columns, "residual", "z_score")
     )
 
 
 def unexplained_moves(returns: DataFrame, min_score: float = 4.0) -> DataFrame:
     """The returns more than `min_score` standard errors off their ticker's market line."""
     return with_residuals(returns).where(F.abs("z_score") > min_score)
+
+
+def _universe_size(returns: DataFrame) -> Column:
+    return returns.agg(F.count_distinct("ticker")).scalar()
+
+
+def _with_sector_excess(returns: DataFrame) -> DataFrame:
+    """Add the `market`, and the `excess` over it of the other returns in the sector, if any."""
+    sector_days = returns.groupBy("trade_date", "sector").agg(
+        F.sum("daily_return").alias("sector_sum"), F.count("*").alias("sector_size")
+    )
+    market = sector_days.groupBy("trade_date").agg(
+        F.expr("sum(sector_sum) / sum(sector_size) AS market")
+    )
+    return (
+        returns.join(with_market(sector_days, market), ["trade_date", "sector"])
+        .where("sector_size > 1")
+        .withColumn("excess", F.expr("(sector_sum - daily_return) / (sector_size - 1) - market"))
+    )

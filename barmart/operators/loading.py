@@ -1,21 +1,15 @@
-"""Which incoming rows a load takes: the high-mark rule, its blind spots and their remedy."""
+"""Which incoming rows a load takes: the high-mark rule, and what it overlooks."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import PRICE_COLUMNS, nan_to_null
-from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY, latest_versions, valid_rows, within_days_of
-from barmart.operators.metrics import INDICATORS, SLOW_ROWS, with_indicators
 from barmart.operators.skew import HOT_ROWS, route_by_key_size, salted_join
 from barmart.operators.timeline import running_max
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
 
-METRIC_COLUMNS = (*BAR_KEY, "close", "daily_return", *INDICATORS)
-
-# A changed close enters the windows of this many following bars.
-_REACH = SLOW_ROWS - 1
 _BEFORE_ANY_BATCH = "timestamp_seconds(-1e11)"
 
 
@@ -61,19 +55,6 @@ def admitted_rows(batches: DataFrame, marks: DataFrame) -> DataFrame:
     return as_landed(with_admission(batches, marks).where("admitted"))
 
 
-def split_batches(rows: DataFrame, at_most: int) -> list[DataFrame]:
-    """Cut rows into their batches, oldest first; beyond `at_most`, neighbours share a part."""
-    shares = [(step + 1) / at_most for step in range(at_most)]
-    instants = rows.selectExpr("unix_micros(ingested_at) AS instant").distinct()
-    (ends,) = instants.agg(F.percentile_approx("instant", shares)).first()
-    parts, remaining = [], rows
-    for end in sorted(set(ends or []))[:-1]:
-        through = F.expr(f"ingested_at <= timestamp_micros({end})")
-        parts.append(remaining.where(through))
-        remaining = rows.where(~through)
-    return [*parts, remaining]
-
-
 def lost_rows(landed: DataFrame, batches: DataFrame) -> DataFrame:
     """The late bars and corrections that the high-mark rule refuses without notice."""
     decided = valid_rows(materialize(with_admission(batches, high_marks(landed))))
@@ -92,60 +73,3 @@ def lost_rows(landed: DataFrame, batches: DataFrame) -> DataFrame:
             "IF(stored_close IS NULL, 'lost_bar', 'lost_correction') AS kind",
         )
     )
-
-
-def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Bars after a batch: an incoming bar is added, or displaces a stored one that it outranks.
-
-    Both sides carry an `outcome`; a displaced bar that was 'kept' becomes 'updated'.
-    """
-    version = "struct(ingested_at, close, volume)"
-    old = stored.selectExpr(*BAR_KEY, f"{version} AS old", "outcome AS old_outcome")
-    new = incoming.selectExpr(*BAR_KEY, f"{version} AS new", "outcome AS new_outcome")
-    outcome = """
-        IF(old_outcome = 'kept' AND new > old, 'updated', coalesce(old_outcome, new_outcome))"""
-    return (
-        old.join(new, BAR_KEY, "full")
-        .selectExpr(*BAR_KEY, "greatest(old, new) AS bar", f"{outcome} AS outcome")
-        .select(*BAR_KEY, "bar.close", "bar.volume", "bar.ingested_at", "outcome")
-    )
-
-
-def metric_rows(bars: DataFrame) -> DataFrame:
-    """The rows of a refreshable metrics table; `ingested_at` decides on later corrections."""
-    return with_indicators(bars).select(*METRIC_COLUMNS, "ingested_at")
-
-
-def refreshed_metric_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows of a metrics table that incoming bars alter.
-
-    `reached` marks new or changed bars and those whose windows hold one. The other rows only
-    have a later `ingested_at`. Indicators are computed from a ticker's first altered bar on,
-    with just enough earlier bars to fill the longest window.
-    """
-    version = "struct(ingested_at, close)"
-    history = stored.join(incoming.select("ticker").distinct(), "ticker", "left_semi")
-    merged = (
-        history.selectExpr(*BAR_KEY, f"{version} AS old", "NULL AS new")
-        .unionByName(incoming.selectExpr(*BAR_KEY, "NULL AS old", f"{version} AS new"))
-        .repartition("ticker")
-        .groupBy(*BAR_KEY)
-        .agg(F.max("old").alias("old"), F.max(F.coalesce("old", "new")).alias("bar"))
-        .selectExpr(
-            *BAR_KEY,
-            "bar.*",
-            "NOT bar <=> old AS altered",
-            "NOT bar.close <=> old.close AS changed",
-        )
-    )
-    first_altered = F.expr("min(IF(altered, trade_date, NULL))").over(whole_series())
-    last_reached = F.lead("trade_date", _REACH).over(by_day())
-    needed = F.coalesce(last_reached, first_altered) >= first_altered
-    measured = with_indicators(merged.withColumn("needed", needed).where("needed"))
-    last_change = F.expr("max(IF(changed, bar_no, NULL))").over(so_far(by_day()))
-    return (
-        measured.withColumn("since_change", F.col("bar_no") - last_change)
-        .withColumn("reached", F.expr(f"(since_change <= {_REACH}) IS TRUE"))
-        .where("reached OR altered")
-        .select(*METRIC_COLUMNS, "ingested_at", "reached")
-    )

@@ -1,12 +1,14 @@
 """Returns and the indicators of the daily fact. All of them share one shuffle by ticker."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.prices import TRADING_DAYS, change, is_wild, relative_strength
+from barmart.functions.prices import ANNUAL_SCALE, change, is_wild, relative_strength
 from barmart.functions.windows import by_day, so_far
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.rolling import (
+    moving_mean,
+    moving_sum,
     series_window,
     squared_deviations,
     with_moving_sums,
@@ -23,25 +25,29 @@ STRENGTH_ROWS = 14
 VARIANCE_DECAY = 0.94
 
 INDICATORS = ("sma_20", "sma_50", "ann_vol_20", "rsi_14")
+METRIC_COLUMNS = (*BAR_KEY, "close", "daily_return", *INDICATORS)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
-    """Add `bar_no` from 1 and the return on the previous row, whatever days lie between.
+    """Add `bar_no` from 1 and the return on the `previous_close`, whatever days lie between.
 
     `daily_return` and `log_return` are null on a ticker's first row. `gain` and `loss` split the
     return into its positive and its absolute negative part, both 0 on that row.
     """
     window = series_window(bars)
+    move, zero = change("close", "previous_close"), F.lit(0.0)
     numbered = bars.selectExpr(
         "*",
         f"row_number() OVER ({window}) AS bar_no",
         f"lag(close) OVER ({window}) AS previous_close",
     )
-    return numbered.withColumn("daily_return", change("close", "previous_close")).selectExpr(
-        "*",
-        "ln(try_divide(close, previous_close)) AS log_return",
-        "greatest(daily_return, 0D) AS gain",
-        "greatest(0D - daily_return, 0D) AS loss",
+    return numbered.withColumns(
+        {
+            "daily_return": move,
+            "log_return": F.ln(F.try_divide("close", "previous_close")),
+            "gain": F.greatest(move, zero),
+            "loss": F.greatest(zero - move, zero),
+        }
     )
 
 
@@ -61,11 +67,9 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     Windows count rows, include the current one and are shorter at a ticker's start. Indicators
     that a caller does not select are pruned from the plan.
     """
-    moves = with_returns(bars).selectExpr(
-        "*", "gain - loss AS move", "(gain - loss) * (gain - loss) AS square"
-    )
+    move = F.zeroifnull("daily_return")
     sums = with_moving_sums(
-        moves,
+        with_returns(bars).withColumns({"move": move, "square": move * move}),
         {
             "close": [FAST_ROWS, SLOW_ROWS],
             "move": [VOLATILITY_ROWS],
@@ -74,24 +78,26 @@ def with_indicators(bars: DataFrame) -> DataFrame:
             "loss": [STRENGTH_ROWS],
         },
     )
-    returns = f"least(bar_no - 1, {VOLATILITY_ROWS})"
-    spread = squared_deviations(
-        f"square_sum_{VOLATILITY_ROWS}", f"move_sum_{VOLATILITY_ROWS}", returns
-    )
-    volatility = f"IF({returns} > 1, sqrt({TRADING_DAYS} * {spread} / ({returns} - 1)), NULL)"
-    strength = relative_strength(f"gain_sum_{STRENGTH_ROWS}", f"loss_sum_{STRENGTH_ROWS}")
-    return sums.withColumn("rsi_14", strength).selectExpr(
+    gains, losses = (moving_sum(name, STRENGTH_ROWS) for name in ("gain", "loss"))
+    return sums.select(
         *bars.columns,
         "bar_no",
         "daily_return",
         "log_return",
-        f"close_sum_{FAST_ROWS} / least(bar_no, {FAST_ROWS}) AS sma_20",
-        f"close_sum_{SLOW_ROWS} / least(bar_no, {SLOW_ROWS}) AS sma_50",
-        f"{volatility} AS ann_vol_20",
-        "rsi_14",
+        moving_mean("close", FAST_ROWS).alias("sma_20"),
+        moving_mean("close", SLOW_ROWS).alias("sma_50"),
+        moving_volatility(F.least(F.col("bar_no") - 1, F.lit(VOLATILITY_ROWS))).alias("ann_vol_20"),
+        relative_strength(gains, losses).alias("rsi_14"),
     )
 
 
+def moving_volatility(count: Column) -> Column:
+    """Annualised volatility from the moving sums of `count` returns, `move`, and their `square`."""
+    squares, total = (moving_sum(name, VOLATILITY_ROWS) for name in ("square", "move"))
+    variance = squared_deviations(squares, total, count) / (count - 1)
+    return F.when(count > 1, ANNUAL_SCALE * F.sqrt(variance))
+
+
 def daily_fact(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """The fact model: every staged bar with its security id, returns and indicators."""
     measured = with_indicators(staged.select(*BAR_KEY, "close", "volume"))
@@ -106,28 +112,37 @@ def wilder_strength(bars: DataFrame) -> DataFrame:
     The averages start as plain means of the first 14 returns; after that each keeps 13/14 of its
     previous value.
     """
-    first = F.col("bar_no") == STRENGTH_ROWS + 1
-    terms = {
-        f"avg_{name}": F.when(first, F.sum(name).over(so_far(by_day()))).otherwise(F.col(name))
-        / STRENGTH_ROWS
-        for name in ("gain", "loss")
-    }
-    seeded = with_returns(bars).withColumns(terms).where(f"bar_no > {STRENGTH_ROWS}")
+    return_no = F.col("bar_no") - 1
+
+    def term(name: str) -> Column:
+        start = F.when(return_no == STRENGTH_ROWS, F.sum(name).over(so_far(by_day())))
+        return start.otherwise(F.col(name)) / STRENGTH_ROWS
+
+    terms = {"avg_gain": term("gain"), "avg_loss": term("loss")}
+    seeded = with_returns(bars).withColumns(terms).where(return_no >= STRENGTH_ROWS)
     smoothed = with_smoothing(seeded, dict.fromkeys(terms, 1 - 1 / STRENGTH_ROWS))
-    strength = relative_strength("avg_gain", "avg_loss").alias("rsi_14")
-    return smoothed.select(*BAR_KEY, *terms, strength)
+    strength = relative_strength(F.col("avg_gain"), F.col("avg_loss"))
+    return smoothed.select(*BAR_KEY, *terms, strength.alias("rsi_14"))
 
 
 def exponential_indicators(bars: DataFrame) -> DataFrame:
     """Exponential moving averages and volatility, each started at its first observation."""
-    weights = {"ema_20": 2 / (FAST_ROWS + 1), "ema_50": 2 / (SLOW_ROWS + 1)}
-    terms = with_returns(bars).selectExpr(
+    decays = {
+        "ema_20": 1 - 2 / (FAST_ROWS + 1),
+        "ema_50": 1 - 2 / (SLOW_ROWS + 1),
+        "variance": VARIANCE_DECAY,
+    }
+
+    def term(name: str, observed: Column, first_bar: int) -> Column:
+        weight = F.when(F.col("bar_no") == first_bar, 1.0).otherwise(1 - decays[name])
+        return (weight * observed).alias(name)
+
+    terms = with_returns(bars).select(
         *BAR_KEY,
         "bar_no",
-        *(f"close * IF(bar_no = 1, 1, {weight}D) AS {name}" for name, weight in weights.items()),
-        f"daily_return * daily_return * IF(bar_no = 2, 1, {1 - VARIANCE_DECAY}D) AS variance",
-    )
-    decays = {name: 1 - weight for name, weight in weights.items()}
-    return with_smoothing(terms, {**decays, "variance": VARIANCE_DECAY}).selectExpr(
-        *BAR_KEY, *weights, f"sqrt({TRADING_DAYS} * variance) AS ewma_vol"
+        term("ema_20", F.col("close"), first_bar=1),
+        term("ema_50", F.col("close"), first_bar=1),
+        term("variance", F.col("daily_return") ** 2, first_bar=2),
     )
+    volatility = (ANNUAL_SCALE * F.sqrt("variance")).alias("ewma_vol")
+    return with_smoothing(terms, decays).select(*BAR_KEY, "ema_20", "ema_50", volatility)

@@ -23,7 +23,7 @@ def pack(
     entry = F.struct(F.unix_date("trade_date").alias("day"), *values)
     packed = frame.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     arrays = [f"entries.{name}" for name in ("day", *values)]
-    return packed.where(f"size(entries) >= {min_rows}").select(*key, *arrays)
+    return packed.where(F.size("entries") >= min_rows).select(*key, *arrays)
 
 
 def map_series(

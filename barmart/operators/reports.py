@@ -41,7 +41,7 @@ def movers_by_sector(returns: DataFrame, places: int = 5) -> DataFrame:
     largest_first = Window.partitionBy("trade_date", "sector").orderBy(*by_size_of_move())
     return (
         returns.withColumn("mover_rank", F.row_number().over(largest_first))
-        .where(f"mover_rank <= {places}")
+        .where(F.col("mover_rank") <= places)
         .select("trade_date", "sector", "mover_rank", "ticker", "close", "daily_return")
     )
 

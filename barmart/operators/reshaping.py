@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import weekday_date, weekday_on_or_after, weekday_on_or_before
-from barmart.functions.prices import change, is_price
+from barmart.functions.prices import change, is_price, price_or_null
 from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
 
@@ -62,7 +62,7 @@ def adjust_for_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 def roll_up_periods(bars: DataFrame) -> DataFrame:
     """Weekly and monthly bars with their returns; unusable opens, highs and lows are skipped."""
-    usable = {name: F.when(is_price(name), F.col(name)) for name in ("open", "high", "low")}
+    usable = {name: price_or_null(name) for name in ("open", "high", "low")}
     rolled = (
         bars.repartition("ticker")
         .withColumns(usable)

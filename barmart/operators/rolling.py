@@ -3,9 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmart.functions.windows import before, so_far, whole_series
+
 # A sum of squared deviations this far below the raw sum of squares is rounding noise.
 _NOISE = 1e-14
 
@@ -20,11 +22,12 @@ def series_window(frame: DataFrame) -> str:
 
 
 def with_moving_sums(frame: DataFrame, lengths: Mapping[str, Sequence[int]]) -> DataFrame:
-    """Add `<column>_sum_<n>`, the sum of a non-null column over each ticker's last n rows.
+    """Add the sums of non-null columns over each ticker's last rows; `moving_sum` reads them.
 
-    Spark adds a sliding frame up anew for every row. Adding short blocks first and then every
-    so-many-th block takes about 2 * sqrt(n) steps instead of n. Nothing is subtracted, so unlike
-    with running totals a freak value cannot spoil rows whose window it has left.
+    Spark adds a sliding frame up anew for every row. Here a sum of 20 rows is the sum of the
+    last 4 rows plus that same sum as it was 4, 8, 12 and 16 rows earlier, which takes about
+    2 * sqrt(n) steps instead of n. Nothing is subtracted, so unlike with running totals a freak
+    value cannot spoil rows whose window it has left.
     """
     window = series_window(frame)
 
@@ -32,20 +35,27 @@ def with_moving_sums(frame: DataFrame, lengths: Mapping[str, Sequence[int]]) ->
         lags = [f"lag({name}, {back}, 0D) OVER ({window})" for back in range(stride, rows, stride)]
         return " + ".join([name, *lags])
 
-    block = {name: _block_rows(wanted) for name, wanted in lengths.items()}
-    block_sums = [f"{strided_sum(name, block[name], 1)} AS _{name}_block" for name in lengths]
-    totals = [
-        f"{strided_sum(f'_{name}_block', rows, block[name])} AS {name}_sum_{rows}"
-        for name, wanted in lengths.items()
-        for rows in wanted
-    ]
+    block_sums, totals = [], []
+    for name, wanted in lengths.items():
+        block, block_rows = f"_{name}_block", _block_rows(wanted)
+        block_sums.append(f"{strided_sum(name, block_rows, 1)} AS {block}")
+        totals += [f"{strided_sum(block, n, block_rows)} AS {name}_sum_{n}" for n in wanted]
     return frame.selectExpr("*", *block_sums).selectExpr(*frame.columns, *totals)
 
 
-def squared_deviations(squares: str, total: str, count: str | int) -> str:
-    """SQL for the sum of squared deviations from the mean; exactly 0 for constant values."""
-    spread = f"({squares} - {total} * {total} / {count})"
-    return f"IF({spread} > {_NOISE} * {squares}, {spread}, 0D)"
+def moving_sum(name: str, rows: int) -> Column:
+    return F.col(f"{name}_sum_{rows}")
+
+
+def moving_mean(name: str, rows: int) -> Column:
+    """The mean over a window that is shorter at the start, for rows numbered in `bar_no`."""
+    return moving_sum(name, rows) / F.least("bar_no", F.lit(rows))
+
+
+def squared_deviations(squares: Column, total: Column, count: Column | int) -> Column:
+    """The sum of squared deviations from the mean; exactly 0 for constant values."""
+    spread = squares - total * total / count
+    return F.when(spread > _NOISE * squares, spread).otherwise(0.0)
 
 
 def with_smoothing(frame: DataFrame, decays: Mapping[str, float]) -> DataFrame:
@@ -55,23 +65,26 @@ def with_smoothing(frame: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     scaled back. To keep those powers finite the sum restarts in blocks, and the ends of the
     earlier blocks are folded in, so the whole history counts.
     """
-    running = "ORDER BY bar_no ROWS UNBOUNDED PRECEDING"
-    earlier = "ORDER BY _block, bar_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    placed = frame.selectExpr(
-        "*", f"bar_no DIV {_SMOOTHING_BLOCK} AS _block", f"bar_no % {_SMOOTHING_BLOCK} AS _step"
+    step = F.col("bar_no") % _SMOOTHING_BLOCK
+    own_block = so_far(Window.partitionBy("ticker", "_block").orderBy("bar_no"))
+    earlier_rows = before(whole_series().orderBy("_block", "bar_no"))
+
+    def within_block(name: str) -> Column:
+        fading = F.pow(decays[name], step)
+        return F.sum(F.col(name) / fading).over(own_block) * fading
+
+    def with_earlier_blocks(name: str) -> Column:
+        ends = F.collect_list(F.when(step == _SMOOTHING_BLOCK - 1, F.col(name))).over(earlier_rows)
+        block_decay = decays[name] ** _SMOOTHING_BLOCK
+        carried = F.aggregate(ends, F.lit(0.0), lambda total, end: total * block_decay + end)
+        return F.col(name) + F.pow(decays[name], step + 1) * carried
+
+    return (
+        frame.withColumn("_block", F.floor(F.col("bar_no") / _SMOOTHING_BLOCK))
+        .withColumns({name: within_block(name) for name in decays})
+        .withColumns({name: with_earlier_blocks(name) for name in decays})
+        .drop("_block")
     )
-    within_block, with_history = {}, {}
-    for name, decay in decays.items():
-        within_block[name] = F.expr(f"""
-            sum({name} / pow({decay}D, _step)) OVER (PARTITION BY ticker, _block {running})
-            * pow({decay}D, _step)""")
-        with_history[name] = F.expr(f"""
-            {name} + pow({decay}D, _step + 1) * aggregate(
-                collect_list(IF(_step = {_SMOOTHING_BLOCK - 1}, {name}, NULL))
-                    OVER (PARTITION BY ticker {earlier}),
-                0D,
-                (carried, block_end) -> carried * pow({decay}D, {_SMOOTHING_BLOCK}) + block_end)""")
-    return placed.withColumns(within_block).withColumns(with_history).select(frame.columns)
 
 
 def _block_rows(lengths: Sequence[int]) -> int:

@@ -10,7 +10,7 @@ from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import with_indicators
 from barmart.operators.ranking import middle_value, with_position
 from barmart.operators.securities import sector_or_unknown, with_sector
-from barmart.operators.signals import TOLERANCE, strength_outcomes
+from barmart.operators.signals import is_above, strength_outcomes
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -64,7 +64,7 @@ def breadth(bars: DataFrame, master: DataFrame) -> DataFrame:
     moves = (
         with_indicators(bars)
         .where(~is_wild("daily_return"))
-        .selectExpr(*BAR_KEY, "daily_return", f"close > {1 + TOLERANCE}D * sma_50 AS above")
+        .select(*BAR_KEY, "daily_return", is_above("close", "sma_50").alias("above"))
     )
     sector_day = ["sector", "trade_date"]
     placed = with_position(with_sector(moves, master).drop("ticker"), sector_day, ["daily_return"])
@@ -94,5 +94,5 @@ def estimate_quantiles(returns: DataFrame) -> DataFrame:
     years = returns.groupBy("sector", F.year("trade_date").alias("trade_year")).agg(
         F.count("*").alias("return_count"), sketch.alias("estimates")
     )
-    named = [f"estimates[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
-    return years.selectExpr("sector", "trade_year", "return_count", *named)
+    named = [F.col("estimates")[place].alias(name) for place, name in enumerate(QUANTILES)]
+    return years.select("sector", "trade_year", "return_count", *named)

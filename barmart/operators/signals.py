@@ -1,6 +1,6 @@
 """Trading signals read off the bars, and how they fared."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import ANNUAL_SCALE, TRADING_DAYS, change, is_wild
@@ -17,15 +17,17 @@ OVERSOLD = 30
 OVERBOUGHT = 70
 
 
+def is_above(level: str, average: str) -> Column:
+    return F.col(level) > (1 + TOLERANCE) * F.col(average)
+
+
 def crossovers(bars: DataFrame) -> DataFrame:
     """The bars on which the fast average has changed sides of the full slow one."""
-    side = F.expr(f"""
-        CASE WHEN sma_20 / sma_50 - 1 > {TOLERANCE} THEN 'up'
-             WHEN sma_20 / sma_50 - 1 < -{TOLERANCE} THEN 'down' END""")
+    lead = change("sma_20", "sma_50")
     return (
         with_indicators(bars)
-        .withColumn("direction", side)
-        .where(f"bar_no >= {SLOW_ROWS} AND direction IS NOT NULL")
+        .withColumn("direction", F.when(lead > TOLERANCE, "up").when(lead < -TOLERANCE, "down"))
+        .where((F.col("bar_no") >= SLOW_ROWS) & F.isnotnull("direction"))
         .withColumn("earlier_side", F.lag("direction").over(by_day()))
         .where("direction <> earlier_side")
         .select(*BAR_KEY, "direction", "close", "sma_20", "sma_50")
@@ -37,7 +39,6 @@ def backtest_crossover_rule(bars: DataFrame) -> DataFrame:
 
     The signal is that of the bar before. A wild return is a split or a bad tick and counts as 0.
     """
-    signal = F.expr(f"bar_no >= {SLOW_ROWS} AND sma_20 > {1 + TOLERANCE}D * sma_50")
     position = {
         "held": F.lag("signal").over(by_day()),
         "held_before": F.lag("signal", 2).over(by_day()),
@@ -45,15 +46,15 @@ def backtest_crossover_rule(bars: DataFrame) -> DataFrame:
     }
     return (
         with_indicators(bars)
-        .withColumn("signal", signal)
+        .withColumn("signal", (F.col("bar_no") >= SLOW_ROWS) & is_above("sma_20", "sma_50"))
         .withColumns(position)
-        .where(f"bar_no > {SLOW_ROWS}")
+        .where(F.col("bar_no") > SLOW_ROWS)
         .groupBy("ticker")
         .agg(
             F.count("*").alias("tested_bars"),
             F.count_if("held").alias("held_bars"),
-            F.expr("count_if(held AND NOT held_before) AS entries"),
-            F.product(F.expr("IF(held, growth, 1D)")).alias("rule_growth"),
+            F.count_if(F.expr("held AND NOT held_before")).alias("entries"),
+            F.product(F.expr("IF(held, growth, 1)")).alias("rule_growth"),
             F.product("growth").alias("hold_growth"),
         )
     )
@@ -61,52 +62,42 @@ def backtest_crossover_rule(bars: DataFrame) -> DataFrame:
 
 def strength_outcomes(bars: DataFrame, horizon: int = 5) -> DataFrame:
     """Per ticker and zone of relative strength, totals of the returns `horizon` bars ahead."""
-    zone = F.expr(f"""
-        CASE WHEN rsi_14 < {OVERSOLD} THEN 'oversold'
-             WHEN rsi_14 > {OVERBOUGHT} THEN 'overbought'
-             ELSE 'neutral' END AS zone""")
+    strength = F.col("rsi_14")
+    zone = F.when(strength < OVERSOLD, "oversold").when(strength > OVERBOUGHT, "overbought")
     return (
         with_indicators(bars)
         .withColumn("forward", change(F.lead("close", horizon).over(by_day()), "close"))
-        .where(f"bar_no > {STRENGTH_ROWS} AND rsi_14 IS NOT NULL")
-        .where(~is_wild("forward"))
-        .groupBy("ticker", zone)
+        .where((F.col("bar_no") > STRENGTH_ROWS) & strength.isNotNull() & ~is_wild("forward"))
+        .groupBy("ticker", zone.otherwise("neutral").alias("zone"))
         .agg(
             F.count("*").alias("bars"),
             F.sum("forward").alias("forward_sum"),
-            F.expr("count_if(forward > 0) AS rises"),
+            F.count_if(F.col("forward") > 0).alias("rises"),
         )
     )
 
 
 def risk_summary(returns: DataFrame, tail_one_in: int = 20) -> DataFrame:
     """Annualised return and volatility, their ratio, tail loss and deepest drawdown per ticker."""
-    wealth = F.product(1 + F.col("daily_return")).over(so_far(by_day()))
+    move = F.col("daily_return")
     peak = F.greatest(F.max("wealth").over(so_far(by_day())), F.lit(1.0))
-    worst_first = F.row_number().over(whole_series().orderBy("daily_return"))
+    worst_first = F.row_number().over(whole_series().orderBy(move))
     tail_rank = F.ceil(F.count("*").over(whole_series()) / tail_one_in)
+    ann_return, ann_vol = TRADING_DAYS * F.avg(move), ANNUAL_SCALE * F.stddev_samp(move)
     return (
-        returns.withColumn("wealth", wealth)
+        returns.withColumn("wealth", F.product(1 + move).over(so_far(by_day())))
         .withColumn("drawdown", 1 - F.col("wealth") / peak)
-        .withColumn("marks_tail", worst_first == tail_rank)
+        .withColumn("tail_return", F.when(worst_first == tail_rank, move))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("return_count"),
-            (TRADING_DAYS * F.avg("daily_return")).alias("ann_return"),
-            (ANNUAL_SCALE * F.stddev_samp("daily_return")).alias("ann_vol"),
-            F.expr("max(daily_return) FILTER (WHERE marks_tail) AS tail_return"),
+            ann_return.alias("ann_return"),
+            ann_vol.alias("ann_vol"),
+            F.try_divide(ann_return, ann_vol).alias("sharpe"),
+            F.max("tail_return").alias("tail_return"),
             F.max("drawdown").alias("max_drawdown"),
         )
         .where("return_count > 1")
-        .selectExpr(
-            "ticker",
-            "return_count",
-            "ann_return",
-            "ann_vol",
-            "try_divide(ann_return, ann_vol) AS sharpe",
-            "tail_return",
-            "max_drawdown",
-        )
     )
 
 
@@ -115,41 +106,42 @@ def record_closes(bars: DataFrame, days: int = 364) -> DataFrame:
 
     A sliding frame would rescan a year of bars for each one. Instead the calendar is cut into
     blocks of `days`: a bar's window is the start of its own block plus the end of the block
-    before, and two running extremes cover both. Only bars that lead their own block go on to
-    the second scan, as probes placed at the first day of their window.
+    before. A forward scan covers the first part. Only bars that lead there go on, as probes
+    placed on the first day of their window, where a backward scan covers the second part.
     """
-    block = F.floor(F.col("day") / days)
-    marked = bars.selectExpr(
-        *BAR_KEY,
-        "close",
-        "unix_date(trade_date) AS day",
-        "min(unix_date(trade_date)) OVER (PARTITION BY ticker) AS first_day",
-        "struct(close AS level, trade_date) AS high",
-        "struct(-close AS level, trade_date) AS low",
-    ).withColumn("block", block)
-    own_block = before(Window.partitionBy("ticker", "block").orderBy("day"))
-    scanned = marked.withColumns({f"{n}_so_far": F.max(n).over(own_block) for n in ("high", "low")})
-
-    leads = f"""day - first_day >= {days}
-        AND (close > high_so_far.level OR -close > low_so_far.level) IS NOT FALSE"""
-    roles = F.expr(f"IF({leads}, array(false, true), array(false))")
-    probes = scanned.withColumn("probe", F.explode(roles))
-    placed = probes.withColumn("day", F.expr(f"IF(probe, day - {days}, day)"))
-    block_end = so_far(Window.partitionBy("ticker", "block").orderBy(F.desc("day"), "probe"))
+    day, is_probe = F.col("day"), F.col("is_probe")
+    in_block = Window.partitionBy("ticker", "block")
+    forwards = before(in_block.orderBy(day))
+    backwards = so_far(in_block.orderBy(day.desc(), is_probe))
+    # Negating the close makes the lowest, like the highest, a maximum that the latest day wins.
     extremes = {
-        name: F.greatest(f"{name}_so_far", F.expr(f"max(IF(probe, NULL, {name}))").over(block_end))
-        for name in ("high", "low")
+        "high": F.expr("struct(close AS level, trade_date)"),
+        "low": F.expr("struct(-close AS level, trade_date)"),
     }
+    is_high, is_low = F.expr("close > high.level"), F.expr("-close > low.level")
+    may_lead = (day - F.col("first_day") >= days) & F.coalesce(is_high | is_low, F.lit(True))
+    roles = F.when(may_lead, F.lit([False, True])).otherwise(F.lit([False]))
+
+    def with_block_before(name: str) -> Column:
+        return F.greatest(name, F.max(F.when(~is_probe, extremes[name])).over(backwards))
+
+    beaten = F.when(is_high, F.col("high")).otherwise(F.col("low"))
     return (
-        placed.withColumn("block", block)
-        .withColumns(extremes)
-        .where("probe AND (close > high.level OR -close > low.level)")
-        .selectExpr(
+        bars.withColumn("day", F.unix_date("trade_date"))
+        .withColumn("block", F.floor(day / days))
+        .withColumns({name: F.max(own).over(forwards) for name, own in extremes.items()})
+        .withColumn("first_day", F.min(day).over(whole_series()))
+        .withColumn("is_probe", F.explode(roles))
+        .withColumn("day", F.when(is_probe, day - days).otherwise(day))
+        .withColumn("block", F.floor(day / days))
+        .withColumns({name: with_block_before(name) for name in extremes})
+        .where(is_probe & (is_high | is_low))
+        .select(
             *BAR_KEY,
-            "IF(close > high.level, 'high', 'low') AS kind",
+            F.when(is_high, "high").otherwise("low").alias("kind"),
             "close",
-            "IF(close > high.level, high.level, -low.level) AS previous_extreme",
-            "IF(close > high.level, high.trade_date, low.trade_date) AS previous_date",
+            F.abs(beaten["level"]).alias("previous_extreme"),
+            beaten["trade_date"].alias("previous_date"),
         )
     )
 
@@ -157,12 +149,12 @@ def record_closes(bars: DataFrame, days: int = 364) -> DataFrame:
 def momentum_portfolios(months: DataFrame, lookback: int = 6) -> DataFrame:
     """From month closes, monthly deciles by past return and what each decile then returned."""
 
-    def close_of(months_ago: int):
+    def close_of(months_ago: int) -> Column:
         in_time = whole_series().orderBy("month_no")
         return F.max("close").over(in_time.rangeBetween(-months_ago, -months_ago))
 
     scored = (
-        months.selectExpr("*", "year(month_start) * 12 + month(month_start) AS month_no")
+        months.withColumn("month_no", F.year("month_start") * 12 + F.month("month_start"))
         .select(
             "month_start",
             "ticker",
@@ -174,7 +166,7 @@ def momentum_portfolios(months: DataFrame, lookback: int = 6) -> DataFrame:
     portfolio = ["month_start", "decile"]
     figures = (
         with_position(scored, ["month_start"], ["momentum", "ticker"])
-        .selectExpr("*", "int(1 + 10 * position DIV group_size) AS decile")
+        .withColumn("decile", F.expr("int(1 + 10 * position DIV group_size)"))
         .unpivot(portfolio, ["momentum", "outcome"], "figure", "value")
     )
     medians = (

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators.bars import BAR_KEY, CLOSE_AND_VOLUME, daily_bars, priced_tickers
-from barmart.operators.loading import (
-    METRIC_COLUMNS,
+from barmart.operators.corrections import (
     merge_corrections,
     metric_rows,
     refreshed_metric_rows,
     split_batches,
 )
+from barmart.operators.metrics import METRIC_COLUMNS
 from barmart.operators.securities import DIMENSION_COLUMNS, description_history, upsert_dimension
 from barmart.sources.scratch import materialize
 from barmart.sources.table import Table

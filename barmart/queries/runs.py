@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart.errors import QualityError
+from barmart.operators.factor import FACTOR_SCHEMA
 from barmart.operators.ranking import with_row_number
 from barmart.operators.reports import by_size_of_move
 from barmart.plans import refresh, reporting, schedule
 from barmart.queries.inputs import read_extract, read_landed, read_master
-from barmart.queries.marts import FACTOR_SCHEMA, FEATURED_TICKER
+from barmart.queries.marts import FEATURED_TICKER
 from barmart.sources.inputs import empty_frame, input_path, read_input
 from barmart.sources.schemas import LANDING
 from barmart.sources.warehouse import Warehouse

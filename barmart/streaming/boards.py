@@ -5,10 +5,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.windows import by_day, whole_series
-from barmart.operators.bars import BAR_KEY, latest_versions, valid_rows
-from barmart.operators.loading import METRIC_COLUMNS
-from barmart.operators.metrics import SLOW_ROWS, with_indicators, with_returns
+from barmart.functions.windows import by_day
+from barmart.operators.bars import BAR_KEY, latest_versions, newest_days, valid_rows
+from barmart.operators.metrics import METRIC_COLUMNS, SLOW_ROWS, with_indicators, with_returns
 from barmart.operators.reports import movers_board, on_last_day
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob
@@ -36,9 +35,8 @@ class _NewestBarsJob(StreamJob):
         versions = valid_rows(batch).select(*BAR_KEY, "close", "ingested_at")
         if self.newest.exists():
             versions = versions.unionByName(self.newest.read())
-        age = F.row_number().over(whole_series().orderBy(F.desc("trade_date")))
-        bars = latest_versions(versions).withColumn("age", age).where(f"age <= {self.depth}")
-        self.board.replace(self.derive(self.newest.replace(bars.drop("age"))))
+        bars = self.newest.replace(newest_days(latest_versions(versions), self.depth))
+        self.board.replace(self.derive(bars))
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -1,6 +1,7 @@
 """Feeding a continuous job from a folder of arriving files."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +67,8 @@ def backfill(job: StreamJob, landed: DataFrame, recent_days: int = 3) -> DataFra
     The history arrives first. The stream then stops, and resumes for the last days' rows.
     """
     inbox = scratch_folder(landed.sparkSession, "inbox")
-    (cut,) = landed.selectExpr(
-        f"coalesce(unix_micros(max(ingested_at) - INTERVAL {recent_days} DAYS), 0)"
-    ).first()
-    is_recent = F.expr(f"ingested_at > timestamp_micros({cut})")
+    (newest,) = landed.agg(F.zeroifnull(F.unix_micros(F.max("ingested_at")))).first()
+    is_recent = F.col("ingested_at") > F.timestamp_micros(F.lit(newest)) - timedelta(recent_days)
     for delivery in (landed.where(~is_recent), landed.where(is_recent)):
         delivery.write.mode("append").parquet(inbox)
         job.start(inbox).awaitTermination()

@@ -3,6 +3,7 @@ import itertools
 import pytest
 
 from barmart.operators import loading
+from barmart.operators.corrections import split_batches
 from barmart.operators.skew import HOT_ROWS
 from barmart.sources.inputs import read_input
 from tests import messy
@@ -77,7 +78,7 @@ def test_lost_rows_are_late_bars_and_real_corrections(spark):
 @pytest.mark.parametrize("at_most", [1, 3, 50])
 def test_batches_are_split_whole_and_in_order(spark, messy_dir, at_most):
     rows = read_input(spark, messy_dir, "nightly_extracts")
-    parts = [rows_of(part, "ingested_at") for part in loading.split_batches(rows, at_most)]
+    parts = [rows_of(part, "ingested_at") for part in split_batches(rows, at_most)]
     instants = rows_of(rows, "ingested_at")
     assert len(parts) == min(at_most, len(set(instants)))
     assert list(itertools.chain(*parts)) == instants

@@ -1,7 +1,7 @@
 import pytest
 
 from barmart.operators.bars import daily_bars
-from barmart.operators.loading import metric_rows
+from barmart.operators.corrections import metric_rows
 from barmart.plans import intake, refresh, upserts
 from barmart.sources.inputs import read_input
 from barmart.sources.schemas import LANDING, SECURITY_CHANGES
