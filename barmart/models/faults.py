@@ -43,7 +43,8 @@ def flag_bad_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """The suspect bars whose return is within the sane range, with their worst `fault`.
 
     `score` is the evidence as a multiple of that fault's limit, so it is at least 1. Moves that a
-    reported split or dividend explains are not suspect. The faults are:
+    reported split or dividend explains are not suspect, and missing or impossible values are left
+    to `quality.with_verdict`. The faults are:
 
     - spike: the close jumps and the next one jumps back
     - level_shift: the whole bar opens at a new level and stays there, as after an unreported split

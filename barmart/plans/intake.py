@@ -9,7 +9,7 @@ from barmart.operators.repair import as_extract, repair_bars
 from barmart.sources.feed import bad_responses, feed_bars, parse_responses
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
-from barmart.sources.table import write_by_month
+from barmart.sources.table import by_month, write_in_folders
 from barmart.sources.warehouse import Warehouse
 
 FEED_BARS = "raw/feed_prices"
@@ -64,6 +64,7 @@ def compact_landing(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     Returns the copy as stored, with the `month_start` of each row's folder.
     """
     with warehouse.folder.publishing(COMPACTED) as draft:
-        write_by_month(compact(landed), "date", warehouse.folder.path(draft))
+        path = warehouse.folder.path(draft)
+        write_in_folders(compact(landed), "month_start", by_month("date"), path)
     schema = f"{LANDING.toDDL()}, month_start date"
     return warehouse.spark.read.schema(schema).parquet(warehouse.folder.path(COMPACTED))

@@ -13,7 +13,7 @@ from barmart.operators.corrections import (
 from barmart.operators.metrics import METRIC_COLUMNS
 from barmart.operators.securities import DIMENSION_COLUMNS, description_history, upsert_dimension
 from barmart.sources.scratch import materialize
-from barmart.sources.table import Table
+from barmart.sources.table import Table, by_month
 from barmart.sources.warehouse import Warehouse
 
 SECURITY_HISTORY = "marts/dim_security_history"
@@ -23,11 +23,11 @@ MAX_MERGES = 10
 
 
 def corrected_bars(warehouse: Warehouse) -> Table:
-    return warehouse.table("staging/corrected_bars", monthly_by="trade_date")
+    return warehouse.table("staging/corrected_bars", by_month("trade_date"))
 
 
 def refreshable_metrics(warehouse: Warehouse) -> Table:
-    return warehouse.table("marts/fct_bar_metrics", monthly_by="trade_date")
+    return warehouse.table("marts/fct_bar_metrics", by_month("trade_date"))
 
 
 def rebuild_bars(warehouse: Warehouse, landed: DataFrame) -> None:

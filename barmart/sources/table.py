@@ -8,10 +8,10 @@ removed, which also lets a running query finish on the version it started with.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,29 +19,45 @@ from barmart.errors import MissingTableError
 from barmart.sources.files import Folder
 from barmart.sources.inputs import empty_frame
 
+_PART = "part"
 _WHOLE_TABLE = "all"
-_MONTH = "month_start"
+
+# The folders that hold the rows of each part.
+_Parts = dict[str, list[str]]
+
+
+def by_month(date_column: str) -> Column:
+    return F.trunc(date_column, "month")
+
+
+def by_ticker(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("ticker"), buckets)
+
+
+def write_in_folders(rows: DataFrame, name: str, partition: Column, path: str) -> None:
+    """Write a folder `<name>=<value>` per part; rebalancing splits large parts and packs small."""
+    rows.withColumn(name, partition).hint("rebalance", name).write.partitionBy(name).parquet(path)
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str = ""
+    parts: _Parts = field(default_factory=dict)
     tags: dict = field(default_factory=dict)
 
 
 class Table:
     """A stored table with one writer at a time.
 
-    With `monthly_by` naming a date column, each month has its own folder and a merge rewrites
-    only the months it touches. Keyword `tags` are stored in the same commit as the change.
+    With a `partition`, such as `by_month` or `by_ticker`, a merge rewrites only the parts that it
+    touches. Keyword `tags` are stored in the same commit as the change.
     """
 
-    def __init__(self, spark: SparkSession, location: str, monthly_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._monthly_by = monthly_by
+        self._partition = partition
         self._seen = _Version()
 
     def exists(self) -> bool:
@@ -51,62 +67,62 @@ class Table:
         """The number of changes committed so far."""
         return self._current().number
 
-    def tag(self, name: str):
-        """The value last committed under `name`, or None."""
+    def tag(self, name: str) -> str | int | None:
+        """The value last committed under `name`."""
         return self._current().tags.get(name)
 
     def read(self) -> DataFrame:
         current = self._current()
         if not current.number:
             raise MissingTableError(f"no table has been written at {self._folder.location}")
-        return self._read(current, current.folders)
+        return self._read(current.schema, current.parts)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The stored rows, or none with this schema if the table is yet to be written."""
         return self.read() if self.exists() else empty_frame(self.spark, schema)
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the months that `rows` fall in."""
-        return self._read(self._current(), self._parts_of(rows))
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the parts that `rows` fall in."""
+        current = self._current()
+        return self._read(current.schema, self._touched(current, rows))
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the table's content without copying or changing them."""
-        if self._monthly_by:
-            raise ValueError("a monthly table must be written with replace()")
-        folders = {_WHOLE_TABLE: [Folder(self.spark, path).uri()]}
-        self._commit(self._current(), schema, folders, {})
+        if self._partition is not None:
+            raise ValueError("a partitioned table must be written with replace()")
+        parts = {_WHOLE_TABLE: [Folder(self.spark, path).uri()]}
+        self._commit(self._current(), schema, parts, {})
 
     def replace(self, rows: DataFrame, **tags) -> DataFrame:
         """Replace the content and return it as stored."""
         base = self._current()
         written = self._write(rows)
-        return self._read(self._commit(base, rows.schema, written, tags), written)
+        self._commit(base, rows.schema, written, tags)
+        return self._read(rows.schema, written)
 
     def append(self, rows: DataFrame, **tags) -> DataFrame:
         """Add rows, matching columns by name, and return the added rows as stored."""
         base = self._current()
         if base.number:
-            schema = StructType.fromJson(base.schema)
+            schema = StructType.fromDDL(base.schema)
             rows = rows.select(schema.names).to(schema)
         written = self._write(rows)
-        grown = {part: base.folders.get(part, []) + paths for part, paths in written.items()}
-        committed = self._commit(base, rows.schema, base.folders | grown, tags)
-        return self._read(_Version(schema=committed.schema, folders=written), written)
+        grown = {part: base.parts.get(part, []) + paths for part, paths in written.items()}
+        self._commit(base, rows.schema, base.parts | grown, tags)
+        return self._read(rows.schema, written)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **tags
     ) -> None:
-        """Rewrite the months that `changes` fall in as `combine(stored rows, changes)`.
+        """Rewrite the parts that `changes` fall in as `combine(stored rows, changes)`.
 
-        A missing table starts as `changes`. On a monthly table they are evaluated twice.
+        A table that is yet to be written counts as empty, with the columns of `changes`.
         """
         base = self._current()
-        if not base.number:
-            self.replace(changes, **tags)
-            return
-        touched = self._parts_of(changes)
-        merged = combine(self._read(base, touched), changes)
-        untouched = {part: paths for part, paths in base.folders.items() if part not in touched}
+        touched = self._touched(base, changes)
+        stored = self._read(base.schema, touched) if base.number else changes.limit(0)
+        merged = combine(stored, changes)
+        untouched = {part: paths for part, paths in base.parts.items() if part not in touched}
         self._commit(base, merged.schema, untouched | self._write(merged), tags)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], **tags) -> None:
@@ -120,7 +136,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to expire."""
-        used = [path for paths in self._current().folders.values() for path in paths]
+        used = [path for paths in self._current().parts.values() for path in paths]
         written = [f"data/{name}" for name in self._folder.names("data")]
         return [
             self._folder.path(folder)
@@ -141,42 +157,35 @@ class Table:
             self._seen = _Version(**json.loads(self._folder.read_text(_commit_name(number))))
         return self._seen
 
-    def _commit(self, base: _Version, schema: StructType, folders: dict, tags: dict) -> _Version:
+    def _commit(self, base: _Version, schema: StructType, parts: _Parts, tags: dict) -> None:
         """Raises FileExistsError if another writer has committed since `base` was read."""
-        layout = schema.toNullable().jsonValue()
-        version = _Version(base.number + 1, layout, folders, base.tags | tags)
+        version = _Version(base.number + 1, schema.toNullable().toDDL(), parts, base.tags | tags)
         self._folder.create_text(_commit_name(version.number), json.dumps(asdict(version)))
         self._seen = version
-        return version
 
-    def _read(self, version: _Version, parts: Iterable[str]) -> DataFrame:
+    def _touched(self, version: _Version, rows: DataFrame) -> _Parts:
+        if self._partition is None or not version.parts:
+            return version.parts
+        found = rows.select(self._partition.cast("string")).distinct().collect()
+        return {part: version.parts[part] for (part,) in found if part in version.parts}
+
+    def _read(self, schema: StructType | str, parts: _Parts) -> DataFrame:
+        # Only an adopted folder has a full address; the others move along with the table.
         paths = [
             path if ":" in path else self._folder.path(path)
-            for part in parts
-            for path in version.folders.get(part, [])
+            for folders in parts.values()
+            for path in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        if not self._monthly_by:
-            return [_WHOLE_TABLE]
-        months = rows.select(F.trunc(self._monthly_by, "month")).distinct()
-        return [month.isoformat() for (month,) in months.collect()]
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> _Parts:
         folder = f"data/{uuid.uuid4().hex}"
-        if not self._monthly_by:
+        if self._partition is None:
             rows.write.parquet(self._folder.path(folder))
             return {_WHOLE_TABLE: [folder]}
-        write_by_month(rows, self._monthly_by, self._folder.path(folder))
-        months = [name for name in self._folder.names(folder) if name.startswith(_MONTH)]
-        return {name.split("=")[1]: [f"{folder}/{name}"] for name in months}
-
-
-def write_by_month(rows: DataFrame, date_column: str, path: str) -> None:
-    """Write one folder per month; rebalancing splits large months and packs small ones."""
-    dated = rows.withColumn(_MONTH, F.trunc(date_column, "month"))
-    dated.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
+        write_in_folders(rows, _PART, self._partition, self._folder.path(folder))
+        names = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
+        return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 
 
 def _commit_name(number: int) -> str:

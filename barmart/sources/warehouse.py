@@ -1,6 +1,6 @@
 """The layout of a warehouse: its tables, exports and reports under one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barmart.sources.files import Folder
 from barmart.sources.scratch import scratch_folder
@@ -67,8 +67,8 @@ class Warehouse:
         """An empty warehouse on shared scratch storage."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, monthly_by: str | None = None) -> Table:
-        return Table(self.spark, self.folder.path(name), monthly_by)
+    def table(self, name: str, partition: Column | None = None) -> Table:
+        return Table(self.spark, self.folder.path(name), partition)
 
     def register_views(self) -> None:
         """Make the tables written so far available to `spark.sql`, as they are at this moment."""

@@ -1,6 +1,10 @@
-"""Live figures that depend only on each ticker's newest bars."""
+"""Live figures that depend only on each ticker's newest bars.
 
-from abc import abstractmethod
+Bars are corrected but never withdrawn, so one that has dropped out of the newest cannot matter
+again, and the state stays the same size however long the stream runs.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,61 +13,64 @@ from barmart.functions.windows import by_day
 from barmart.operators.bars import BAR_KEY, latest_versions, newest_days, valid_rows
 from barmart.operators.metrics import METRIC_COLUMNS, SLOW_ROWS, with_indicators, with_returns
 from barmart.operators.reports import movers_board, on_last_day
+from barmart.sources.table import Table
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob
 
+_VERSION = [*BAR_KEY, "close", "ingested_at"]
 
-class _NewestBarsJob(StreamJob):
-    """Stores the newest `depth` bars per ticker and derives a board from them.
 
-    Bars are corrected but never withdrawn, so one that has dropped out cannot matter again and
-    the state stays the same size however long the stream runs.
-    """
+class CurrentMetrics(StreamJob):
+    """Keeps each security's latest return, averages, volatility and relative strength."""
 
-    depth: int
+    name = "metrics"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.newest = self.table("newest_bars")
-        self.board = self.table("board")
-
-    @abstractmethod
-    def derive(self, bars: DataFrame) -> DataFrame:
-        """The board for the given newest bars."""
+        self.newest = self.table_by_ticker("newest_bars")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        versions = valid_rows(batch).select(*BAR_KEY, "close", "ingested_at")
-        if self.newest.exists():
-            versions = versions.unionByName(self.newest.read())
-        bars = self.newest.replace(newest_days(latest_versions(versions), self.depth))
-        self.board.replace(self.derive(bars))
+        _merge_newest(self.newest, batch, SLOW_ROWS, with_indicators)
 
     def result(self) -> DataFrame:
-        return self.board.read()
-
-
-class CurrentMetrics(_NewestBarsJob):
-    """Keeps each security's latest return, averages, volatility and relative strength."""
-
-    name = "metrics"
-    depth = SLOW_ROWS
-
-    def derive(self, bars: DataFrame) -> DataFrame:
-        is_last = F.lead("trade_date").over(by_day()).isNull()
-        measured = with_indicators(bars).withColumn("is_last", is_last)
-        return measured.where("is_last").select(*METRIC_COLUMNS)
+        return _current_figures(self.newest).select(*METRIC_COLUMNS)
 
 
-class MoversBoard(_NewestBarsJob):
+class MoversBoard(StreamJob):
     """Keeps the largest moves of the newest trading day, with sectors from the master list."""
 
     name = "movers"
-    depth = 2
 
     def __init__(self, warehouse: Warehouse, master: DataFrame, places: int = 20):
         super().__init__(warehouse)
+        self.newest = self.table_by_ticker("newest_bars")
+        self.board = self.table("board")
         self.master = master
         self.places = places
 
-    def derive(self, bars: DataFrame) -> DataFrame:
-        return movers_board(on_last_day(with_returns(bars), bars), self.master, self.places)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        _merge_newest(self.newest, batch, 2, with_returns)
+        moves = on_last_day(_current_figures(self.newest))
+        self.board.replace(movers_board(moves, self.master, self.places))
+
+    def result(self) -> DataFrame:
+        return self.board.read()
+
+
+def _merge_newest(
+    table: Table, batch: DataFrame, days: int, measure: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store each ticker's newest bars, the last of them with the `figures` that `measure` adds."""
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        bars = newest_days(latest_versions(stored.select(_VERSION).union(incoming)), days)
+        measured = measure(bars)
+        figures = F.struct(*(name for name in measured.columns if name not in _VERSION))
+        is_last = F.lead("trade_date").over(by_day()).isNull()
+        return measured.select(*_VERSION, F.when(is_last, figures).alias("figures"))
+
+    table.merge(valid_rows(batch).select(_VERSION), combine)
+
+
+def _current_figures(table: Table) -> DataFrame:
+    return table.read().where("figures IS NOT NULL").select(*_VERSION, "figures.*")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.bars import CLOSE_AND_VOLUME, daily_bars, latest_versions
+from barmart.operators.bars import BAR_KEY, CLOSE_AND_VOLUME, latest_versions, valid_rows
 from barmart.operators.loading import admitted_rows, high_marks
+from barmart.sources.table import by_month
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob, has_taken
 
@@ -66,11 +67,11 @@ class LatestBars(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.bars = self.table("latest", monthly_by="trade_date")
+        self.bars = self.table("latest", by_month("trade_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.bars.merge(
-            daily_bars(batch, CLOSE_AND_VOLUME),
+            valid_rows(batch).select(*BAR_KEY, *CLOSE_AND_VOLUME, "ingested_at"),
             lambda stored, new: latest_versions(stored.unionByName(new), CLOSE_AND_VOLUME),
         )
 

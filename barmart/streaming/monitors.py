@@ -9,6 +9,7 @@ from barmart.functions.windows import before, whole_series
 from barmart.operators.bars import BAR_KEY, daily_bars, valid_rows, within_days_of
 from barmart.operators.skew import salted_join
 from barmart.sources.scratch import materialize
+from barmart.sources.table import by_month
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob, has_taken
 
@@ -27,7 +28,7 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.tallies = self.table("bar_tallies", monthly_by="ingest_date")
+        self.tallies = self.table("bar_tallies", by_month("ingest_date"))
         self.days = self.table("days")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +47,7 @@ class QualityMonitor(StreamJob):
                 batch_id=batch_id,
             )
         recounted = (
-            self.tallies.read_months_of(rows)
+            self.tallies.read_parts_of(rows)
             .groupBy("ingest_date")
             .agg(*sums, F.expr("sum(row_count) - count(*) AS extra_versions"))
             .selectExpr("*", "null_closes = 0 AND nonpositive_closes = 0 AS passed")
@@ -64,7 +65,7 @@ class DeliverySessions(StreamJob):
 
     def __init__(self, warehouse: Warehouse, max_pause_hours: int = 120):
         super().__init__(warehouse)
-        self.sessions = self.table("by_ticker")
+        self.sessions = self.table_by_ticker("spans")
         self.max_pause_seconds = max_pause_hours * 3_600
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,9 +84,7 @@ class DeliverySessions(StreamJob):
             )
             .drop("slot")
         )
-        if self.sessions.exists():
-            spans = spans.unionByName(self.sessions.read())
-        self.sessions.replace(self._joined(spans), batch_id=batch_id)
+        self.sessions.merge(spans, self._joined, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         sessions = self.sessions.read()
@@ -95,12 +94,13 @@ class DeliverySessions(StreamJob):
     def _is_break(self, earlier: Column, later: Column) -> Column:
         return F.unix_micros(later) - F.unix_micros(earlier) > self.max_pause_seconds * 1_000_000
 
-    def _joined(self, spans: DataFrame) -> DataFrame:
+    def _joined(self, sessions: DataFrame, spans: DataFrame) -> DataFrame:
         in_time = whole_series().orderBy("first_at")
         reached = F.max("last_at").over(before(in_time))
         opens = F.coalesce(self._is_break(reached, F.col("first_at")), F.lit(True))
         return (
-            spans.withColumn("opened_at", F.when(opens, F.col("first_at")))
+            sessions.unionByName(spans)
+            .withColumn("opened_at", F.when(opens, F.col("first_at")))
             .withColumn("first_at", F.max("opened_at").over(in_time))
             .groupBy("ticker", "first_at")
             .agg(F.max("last_at").alias("last_at"), F.sum("row_count").alias("row_count"))
@@ -114,7 +114,7 @@ class RevisionAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, landed: DataFrame, threshold: float = 0.005):
         super().__init__(warehouse)
-        self.alerts = self.table("raised", monthly_by="trade_date")
+        self.alerts = self.table("raised", by_month("trade_date"))
         self.landed = landed
         self.threshold = threshold
 

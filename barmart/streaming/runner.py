@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import scratch_folder
-from barmart.sources.table import Table
+from barmart.sources.table import Table, by_ticker
 from barmart.sources.warehouse import Warehouse
 
 
@@ -33,17 +33,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has to show so far."""
 
-    def start(
-        self, inbox: str, every: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Resume reading `inbox`: at an interval such as '1 minute', or else until caught up."""
-        reader = self.warehouse.spark.readStream.schema(LANDING)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
+            self.warehouse.spark.readStream.schema(LANDING)
             # By default Spark would skip a file that is a week older than the newest.
-            reader.option("maxFileAge", "36500d")
+            .option("maxFileAge", "36500d")
             .parquet(inbox)
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", self.warehouse.folder.path(f"progress/{self.name}"))
@@ -51,8 +47,18 @@ class StreamJob(ABC):
             .start()
         )
 
-    def table(self, name: str, monthly_by: str | None = None) -> Table:
-        return self.warehouse.table(f"live/{self.name}_{name}", monthly_by)
+    def table(self, name: str, partition: Column | None = None) -> Table:
+        return self.warehouse.table(f"live/{self.name}_{name}", partition)
+
+    def table_by_ticker(self, name: str) -> Table:
+        """A table in buckets of tickers, so that a batch of few tickers rewrites little of it.
+
+        There is a bucket for each core that the job had at its first start.
+        """
+        folder, note = self.warehouse.folder, f"progress/{self.name}_buckets"
+        if not folder.has(note):
+            folder.create_text(note, str(self.warehouse.spark.sparkContext.defaultParallelism))
+        return self.table(name, by_ticker(int(folder.read_text(note))))
 
 
 def has_taken(table: Table, batch_id: int) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barmart.errors import MissingColumnError, MissingTableError
 from barmart.sources.inputs import read_delivery
 from barmart.sources.scratch import scratch_folder
+from barmart.sources.table import by_month
 from tests.building import day, frame, landed, row, rows_of
 
 DATED = "trade_date date, value int"
@@ -58,7 +59,7 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, change)
 
 
 def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, warehouse):
-    table = warehouse.table("t", monthly_by="trade_date")
+    table = warehouse.table("t", by_month("trade_date"))
     earlier = table.replace(frame(spark, DATED, [(day(0), 1), (day(40), 2), (day(41), 3)]))
     table.upsert(frame(spark, DATED, [(day(41), 4), (day(70), 5)]), ["trade_date"])
     assert rows_of(table.read(), "value") == [(1,), (2,), (4,), (5,)]
@@ -89,7 +90,7 @@ def test_an_export_that_stops_leaves_the_last_one_in_place(spark, warehouse):
 
 
 def test_unused_folders_are_exactly_those_that_no_reader_needs(spark, warehouse):
-    table, export = warehouse.table("marts/t", monthly_by="trade_date"), warehouse.exports["fact"]
+    table, export = warehouse.table("marts/t", by_month("trade_date")), warehouse.exports["fact"]
     for on in (0, 40, 41):
         table.upsert(frame(spark, DATED, [(day(on), 1)]), ["trade_date"])
         export.replace(table.read(), "source")

@@ -85,6 +85,15 @@ def test_the_load_respects_rows_that_batch_runs_have_landed(spark, warehouse, in
     assert rows_of(warehouse.landing.read()) == rows
 
 
+def test_a_poll_of_one_ticker_rewrites_only_its_bucket(spark, warehouse, inbox, messy_dir):
+    job = CurrentMetrics(warehouse)
+    deliver(job, inbox, read_input(spark, messy_dir, "raw_prices"))
+    files = set(job.newest.read().inputFiles())
+    deliver(job, inbox, landed(spark, [row("FLAT", 500, 20.2)]))
+    assert len(files - set(job.newest.read().inputFiles())) == 1
+    assert job.result().where("ticker = 'FLAT'").first().daily_return == 1.0
+
+
 def test_a_late_row_joins_two_sessions(spark, warehouse, inbox):
     job = DeliverySessions(warehouse)
     deliver(job, inbox, landed(spark, [row("A", 0, 1.0, at=0), row("a", 0, 1.0, at=10)]))
