@@ -1,97 +1,61 @@
 """Spanning forests and connected components of a graph of tickers.
 
 Both contract the graph by Borůvka's method: every node joins its cheapest neighbour, which at
-least halves the nodes in each pass of joins and aggregates. Once a count shows that the
-remaining edges are few, one task finishes them.
+least halves the nodes in each pass of joins and aggregates. Every step is stored, which keeps the
+plans short and lets adaptive execution split the joins of a node with very many edges.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.sources.scratch import materialize
+from barmart.sources.scratch import write_and_read
 
-EDGES_PER_TASK = 250_000
 
+class _Pass(NamedTuple):
+    """The edges that a pass chose, and the `root` that each `node` was merged into."""
 
-def spanning_forest(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    edges: DataFrame
+    roots: DataFrame
+
+
+def spanning_forest(edges: DataFrame) -> DataFrame:
     """The edges between `ticker_a` and `ticker_b` that no path of cheaper edges makes needless.
 
     Edges are compared by their columns from left to right, the smaller being cheaper.
     """
-    taken = [merges.select(edges.columns) for merges in _contract(edges, edges_per_task)]
-    return reduce(DataFrame.unionByName, taken).distinct()
+    return reduce(DataFrame.union, (chosen for chosen, _ in _contract(edges))).distinct()
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per `ticker` with an edge: its `component`, named for its smallest ticker, and the size."""
-    passes = (
-        merges.select("node", "root").distinct() for merges in _contract(edges, edges_per_task)
-    )
-    members = next(passes).selectExpr("node AS ticker", "root AS node")
-    for moves in passes:
-        moved = members.join(moves, "node", "left")
-        members = moved.selectExpr("ticker", "coalesce(root, node) AS node")
-    members = materialize(members)
+    first, *later = (roots for _, roots in _contract(edges))
+    members = first.selectExpr("node AS ticker", "root AS node")
+    for roots in later:
+        moved = members.join(roots, "node", "left")
+        members = write_and_read(moved.selectExpr("ticker", "coalesce(root, node) AS node"))
     components = members.groupBy("node").agg(
         F.min("ticker").alias("component"), F.count("*").alias("component_size")
     )
-    # With both sides stored, adaptive execution can split the join of one giant component.
-    return members.join(materialize(components), "node").drop("node")
+    return members.join(write_and_read(components), "node").drop("node")
 
 
-def join_in_order(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kruskal's scan: the places of the edges that join two groups, and each node's root.
-
-    The root is a group's smallest node. Edges are taken in growing batches, and those inside a
-    group are discarded a batch at a time.
-    """
-    root, joining = np.arange(size), []
-    start, width = 0, size
-    while start < len(a):
-        batch = np.arange(start, min(start + width, len(a)))
-        batch = batch[root[a[batch]] != root[b[batch]]]
-        parent = root.tolist()
-        for place, left, right in zip(batch.tolist(), a[batch].tolist(), b[batch].tolist()):
-            left, right = _find(parent, left), _find(parent, right)
-            if left != right:
-                parent[max(left, right)] = min(left, right)
-                joining.append(place)
-        root = np.array([_find(parent, node) for node in range(size)])
-        start, width = start + width, 2 * width
-    return np.array(joining, dtype=np.int64), root
-
-
-def _find(parent: list[int], node: int) -> int:
-    while parent[node] != node:
-        parent[node] = parent[parent[node]]
-        node = parent[node]
-    return node
-
-
-def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
-    """Yield each pass's chosen edges, each with a `node` that it touches and that node's `root`."""
-    edge = F.struct(*edges.columns).alias("edge")
-    live = materialize(edges.select(edge, F.expr("ticker_a AS node"), F.expr("ticker_b AS other")))
-    while live.count() > edges_per_task:
+def _contract(edges: DataFrame) -> Iterator[_Pass]:
+    """Make passes, at least one, until no edge lies between two different nodes."""
+    ends = "ticker_a AS node", "ticker_b AS other"
+    live = write_and_read(edges.selectExpr("struct(*) AS edge", *ends))
+    while True:
         both_ways = live.selectExpr("edge", "stack(2, node, other, other, node) AS (node, other)")
         cheapest = both_ways.groupBy("node").agg(F.min(F.struct("edge", "other")).alias("choice"))
-        choices = materialize(cheapest.select("node", "choice.*"))
+        choices = write_and_read(cheapest.select("node", "choice.*"))
         roots = _roots(choices.selectExpr("node", "other AS root"))
-        yield choices.join(roots, "node").select("edge.*", "node", "root")
-        live = materialize(
-            live.join(roots, "node")
-            .join(roots.selectExpr("node AS other", "root AS other_root"), "other")
-            .where("root <> other_root")
-            .selectExpr("edge", "least(root, other_root) node", "greatest(root, other_root) other")
-            .groupBy("node", "other")
-            .agg(F.min("edge").alias("edge"))
-        )
-    yield _finish(live.select("edge.*", "node", "other"), edges.columns)
+        yield _Pass(choices.select("edge.*"), roots)
+        live = write_and_read(_between_roots(live, roots))
+        if live.isEmpty():
+            return
 
 
 def _roots(pointers: DataFrame) -> DataFrame:
@@ -99,24 +63,27 @@ def _roots(pointers: DataFrame) -> DataFrame:
 
     Every chain ends in two nodes that chose each other; the smaller becomes the root.
     """
-    target = "IF(next = node, least(node, root), next)"
     while True:
         onward = pointers.selectExpr("node AS root", "root AS next")
-        stepped = materialize(
-            pointers.join(onward, "root").selectExpr("node", f"{target} root", "next <> root moved")
+        stepped = write_and_read(
+            pointers.join(onward, "root").selectExpr(
+                "node", "IF(next = node, least(node, root), next) AS root", "next <> root AS moved"
+            )
         )
         pointers = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return pointers
 
 
-def _finish(live: DataFrame, edge_columns: list[str]) -> DataFrame:
-    def scan(remaining: pd.DataFrame) -> pd.DataFrame:
-        ordered = remaining.sort_values(edge_columns)
-        places, names = pd.factorize(pd.concat([ordered["node"], ordered["other"]]))
-        a, b = np.split(places, 2)
-        joining, root = join_in_order(a, b, len(names))
-        return ordered.iloc[joining].assign(root=names[root[a[joining]]])
-
-    taken = live.groupBy().applyInPandas(scan, live.withColumn("root", F.col("node")).schema)
-    return taken.selectExpr(*edge_columns, "explode(array(node, other)) AS node", "root")
+def _between_roots(live: DataFrame, roots: DataFrame) -> DataFrame:
+    """The cheapest edge between each two merged nodes."""
+    return (
+        live.join(roots, "node")
+        .join(roots.selectExpr("node AS other", "root AS other_root"), "other")
+        .where("root <> other_root")
+        .groupBy(
+            F.least("root", "other_root").alias("node"),
+            F.greatest("root", "other_root").alias("other"),
+        )
+        .agg(F.min("edge").alias("edge"))
+    )

@@ -25,3 +25,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
     return frame.checkpoint()
+
+
+def write_and_read(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet files, from which Spark learns the true size.
+
+    This is the form for loops. A checkpoint keeps the size that was estimated, and every
+    self-join squares that number until planning takes longer than the work.
+    """
+    path = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -8,9 +8,6 @@ from tests.building import frame, rows_of
 
 EDGES = "cost int, ticker_a string, ticker_b string"
 
-# With 0 the graph is contracted by joins to the very end, with 40 for the first pass only.
-TASK_SIZES = [0, 40, graph.EDGES_PER_TASK]
-
 
 @pytest.fixture(scope="module")
 def edges() -> list[tuple[int, str, str]]:
@@ -24,17 +21,23 @@ def edges() -> list[tuple[int, str, str]]:
     ]
 
 
-@pytest.mark.parametrize("edges_per_task", TASK_SIZES)
-def test_the_forest_takes_the_cheapest_edges(spark, edges, edges_per_task):
-    forest = graph.spanning_forest(frame(spark, EDGES, edges), edges_per_task)
+def test_the_forest_takes_the_cheapest_edges(spark, edges):
+    forest = graph.spanning_forest(frame(spark, EDGES, edges))
     expected = kruskal((a, b) for _, a, b in sorted(edges))
     assert rows_of(forest, "ticker_a", "ticker_b") == sorted(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", TASK_SIZES)
-def test_components_are_named_for_their_smallest_ticker(spark, edges, edges_per_task):
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr(
+        "format_string('%06d', id) AS ticker_a", "format_string('%06d', id + 1) AS ticker_b"
+    )
+    found = graph.connected_components(chain).groupBy("component", "component_size").count()
+    assert rows_of(found) == [("000000", 100_001, 100_001)]
+
+
+def test_components_are_named_for_their_smallest_ticker(spark, edges):
     links = frame(spark, EDGES, edges + edges[:5]).drop("cost")
     groups = components((a, b) for _, a, b in edges)
     expected = sorted((ticker, min(group), len(group)) for ticker, group in groups.items())
-    found = graph.connected_components(links, edges_per_task)
+    found = graph.connected_components(links)
     assert rows_of(found, "ticker", "component", "component_size") == expected
