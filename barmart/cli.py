@@ -6,9 +6,10 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.errors import BarmartError
+from barmart.errors import BarmartError, MissingTableError
 from barmart.plans import intake, refresh, reporting, schedule, upserts
 from barmart.queries.catalog import all_queries
 from barmart.session import build_session
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.job(build_session(), options)
-    except BarmartError as error:
+    except (BarmartError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if result is not None and options.output:
@@ -153,11 +154,15 @@ def _securities(spark: SparkSession, options: Namespace) -> DataFrame:
     return upserts.update_dimension(warehouse, extract, master, changes)
 
 
-def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Keep a table current from the files of bars that arrive in a folder."""
     job = _stream_job(Warehouse(spark, options.warehouse), options)
     job.start(options.inbox, options.every).awaitTermination()
-    return job.result()
+    try:
+        return job.result()
+    except MissingTableError:
+        log.info("no file has arrived in %s yet", options.inbox)
+        return None
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -1,9 +1,11 @@
 """Parquet readers that apply the declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from barmart.errors import MissingColumnError
+from barmart.functions.prices import nan_to_null
 from barmart.sources.schemas import INPUTS, LANDING
 
 
@@ -23,12 +25,21 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, path: str, schema: StructType = LANDING) -> DataFrame:
-    """Read files delivered from outside, refusing them if a declared column is missing.
+    """Read files delivered from outside, and convert their columns to the declared types.
 
-    Spark would fill such a column with nulls, and a load would then store them for good.
+    A delivery that lacks a column is refused. Spark would fill it with nulls, and a load would
+    then store them for good.
     """
-    delivered = {name.lower() for name in spark.read.parquet(path).columns}
-    missing = [name for name in schema.names if name not in delivered]
-    if missing:
+    rows = spark.read.parquet(path)
+    delivered = {field.name.lower(): field.dataType for field in rows.schema}
+    if missing := [name for name in schema.names if name not in delivered]:
         raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    return rows.select(*(_converted(delivered[field.name], field) for field in schema))
+
+
+def _converted(delivered: DataType, declared: StructField) -> Column:
+    value = F.col(declared.name)
+    # Tools without nullable integers deliver them as floats, with NaN for a missing one.
+    if isinstance(delivered, FractionalType) and isinstance(declared.dataType, IntegralType):
+        value = F.round(nan_to_null(declared.name))
+    return value.cast(declared.dataType).alias(declared.name)

@@ -57,6 +57,13 @@ def test_an_extract_of_the_wrong_shape_is_refused(barmart, warehouse, caplog):
     assert not warehouse.landing.exists()
 
 
+def test_a_wrong_path_is_an_exit_status_but_an_empty_inbox_is_not(barmart, tmp_path, caplog):
+    assert barmart("load", extract="nowhere") == 1
+    assert "PATH_NOT_FOUND" in caplog.text
+    (tmp_path / "inbox").mkdir()
+    assert barmart("stream", "bars", "--inbox", str(tmp_path / "inbox")) == 0
+
+
 def test_the_jobs_around_the_landing_table_store_their_results(barmart, warehouse):
     assert barmart("weekday", extract="full_extract", master="security_master") == 0
     assert barmart("feed", responses="feed_responses") == 0

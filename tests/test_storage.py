@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barmart.errors import MissingColumnError, MissingTableError
 from barmart.sources.inputs import read_delivery
+from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import scratch_folder
 from barmart.sources.table import by_month
 from tests.building import day, frame, landed, row, rows_of
@@ -107,6 +109,26 @@ def test_a_delivery_that_lacks_a_column_is_refused(spark, tmp_path):
         read_delivery(spark, path)
 
 
+def test_a_delivery_is_converted_to_the_declared_names_and_types(spark, tmp_path):
+    path, rows = str(tmp_path / "extract"), [row("A", 0, 1.0), row("B", 0, 2.0, volume=None)]
+    loosely_typed = {
+        "Date": F.to_date("date"),
+        "Close": F.col("close").cast("int"),
+        "Volume": F.expr("coalesce(volume - 0.3D, double('NaN'))"),
+        "Note": F.lit("extra"),
+    }
+    landed(spark, rows).withColumns(loosely_typed).write.parquet(path)
+    delivery = read_delivery(spark, path)
+    assert (delivery.schema, rows_of(delivery)) == (LANDING, rows)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):
     first, second = (Path(scratch_folder(spark, "test").removeprefix("file:")) for _ in range(2))
     shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
