@@ -10,6 +10,7 @@ from barmart.operators.timeline import running_max
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
 
+# The instant at which the stored marks count as having been ingested.
 _BEFORE_ANY_BATCH = "timestamp_seconds(-1e11)"
 
 

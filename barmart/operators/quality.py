@@ -1,5 +1,7 @@
 """The five data-quality checks, the gate built on them, and row-level validation."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from barmart.functions.prices import change, is_price, is_wild, nan_to_null
 from barmart.functions.windows import by_day
 from barmart.operators.bars import BAR_KEY
 
+log = logging.getLogger(__name__)
+
 # The names of the checks, in the order in which they are reported.
 CHECKS = (
     "no_null_close",
@@ -52,8 +56,10 @@ def check_landing(landed: DataFrame, master: DataFrame) -> DataFrame:
 
 def enforce(report: DataFrame) -> None:
     """The gate: raise one QualityError that names every failed check of a five-row report."""
-    failures = {row.check_name: row.offending for row in report.collect() if not row.passed}
-    if failures:
+    checks = report.collect()
+    for check in checks:
+        log.info("check %s found %d offending", check.check_name, check.offending)
+    if failures := {check.check_name: check.offending for check in checks if not check.passed}:
         raise QualityError(failures)
 
 
