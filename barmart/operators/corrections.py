@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import METRIC_COLUMNS, SLOW_ROWS, with_indicators
+from barmart.operators.skew import broadcast_if_small
 
 # A changed close enters the windows of this many following bars.
 _REACH = SLOW_ROWS - 1
 
+# The recent months begin this many calendar days before the incoming bars do, leaving aside the
+# share of tickers whose incoming bars reach back furthest.
+_LOOKBACK_DAYS = 2 * _REACH
+_UNUSUAL_SHARE = 0.1
+
 
 def split_batches(rows: DataFrame, at_most: int) -> list[DataFrame]:
     """Cut rows into their batches, oldest first; beyond `at_most`, neighbours share a part."""
@@ -53,7 +59,7 @@ def refreshed_metric_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     have a later `ingested_at`. Indicators are computed from a ticker's first altered bar on,
     with just enough earlier bars to fill the longest window.
     """
-    history = stored.join(incoming.select("ticker").distinct(), "ticker", "left_semi")
+    history = history_for(stored, incoming)
     first_altered = F.min(F.when(F.col("altered"), F.col("trade_date"))).over(whole_series())
     last_reached = F.lead("trade_date", _REACH).over(by_day())
     needed = F.coalesce(last_reached, first_altered) >= first_altered
@@ -66,6 +72,24 @@ def refreshed_metric_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def history_for(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming tickers' stored bars, from far enough back to fill their longest windows.
+
+    For most tickers the recent months are enough. Only those that they leave short, after a halt
+    or for a correction of long ago, have their older bars shuffled as well.
+    """
+    first_days = incoming.groupBy("ticker").agg(F.min("trade_date").alias("first_day"))
+    usual_start = F.percentile_approx(F.unix_date("first_day"), _UNUSUAL_SHARE)
+    (start,) = first_days.agg(F.zeroifnull(usual_start)).first()
+    is_recent = F.col("trade_date") >= F.date_from_unix_date(F.lit(start - _LOOKBACK_DAYS))
+
+    recent = stored.where(is_recent).join(first_days, "ticker")
+    lead_ins = recent.where("trade_date < first_day").groupBy("ticker").count()
+    short = first_days.join(lead_ins.where(F.col("count") >= _REACH), "ticker", "left_anti")
+    older = stored.where(~is_recent).join(broadcast_if_small(short), "ticker", "left_semi")
+    return older.unionByName(recent.drop("first_day"))
+
+
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The winning version of each bar: `altered` if it is new, `changed` if its close is too."""
     version = F.struct("ingested_at", "close")

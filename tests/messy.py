@@ -128,7 +128,7 @@ def _full_extract(dice: random.Random, closes: dict) -> list[Landed]:
 def _nightly_extracts(dice: random.Random, closes: dict) -> list[Landed]:
     rows = []
     for night in range(_LAST_DAY + 3, _LAST_DAY + 7):
-        for ticker in [*_ORDINARY, POLLED, "NEW", "AAA"]:
+        for ticker in [*_ORDINARY, POLLED, "HALTED", "NEW", "AAA"]:
             path = closes.get(ticker, {_LAST_DAY: 30.0})
             for on in range(night - dice.choice([3, 6, 6, 70]), night + 1):
                 close = path.get(on, path[_LAST_DAY]) + dice.choice([0, 0, 0, 0.01, 1.5])

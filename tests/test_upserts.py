@@ -1,11 +1,11 @@
 import pytest
 
 from barmart.operators.bars import daily_bars
-from barmart.operators.corrections import metric_rows
+from barmart.operators.corrections import history_for, metric_rows
 from barmart.plans import intake, refresh, upserts
 from barmart.sources.inputs import read_input
 from barmart.sources.schemas import LANDING, SECURITY_CHANGES
-from tests.building import day, frame, history, instant, landed, master, row, rows_of
+from tests.building import bars, day, frame, history, instant, landed, master, row, rows_of
 from tests.comparing import assert_same_rows
 from tests.stopping import Stop, stop_at_commit
 
@@ -36,6 +36,14 @@ def test_a_correction_reaches_its_own_row_and_the_49_after_it(spark, warehouse):
     assert rows_of(reached, "trade_date") == [(day(number),) for number in range(70, 120)]
 
 
+def test_old_bars_are_fetched_only_after_a_halt_or_for_an_old_correction(spark):
+    usual = [f"T{number}" for number in range(20)]
+    stored = bars(spark, HALTED=[1.0] * 100, **dict.fromkeys([*usual, "OLD", "IDLE"], [1.0] * 400))
+    batch = [row("OLD", 9, 2.0), *(row(ticker, 400, 2.0) for ticker in [*usual, "HALTED", "NEW"])]
+    fetched = history_for(stored, daily_bars(landed(spark, batch))).groupBy("ticker").count()
+    assert dict(rows_of(fetched)) == {"HALTED": 100, "OLD": 400} | dict.fromkeys(usual, 98)
+
+
 def test_refreshed_metrics_equal_a_rebuild_however_often_refreshed(spark, warehouse, messy_dir):
     stored, nightly = (read_input(spark, messy_dir, n) for n in ("raw_prices", "nightly_extracts"))
     upserts.rebuild_metrics(warehouse, stored)
