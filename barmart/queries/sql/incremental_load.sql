@@ -1,4 +1,4 @@
-SELECT ticker, date, nullif(open, 'NaN'::DOUBLE) AS open, nullif(high, 'NaN'::DOUBLE) AS high,
-       nullif(low, 'NaN'::DOUBLE) AS low, nullif(close, 'NaN'::DOUBLE) AS close, volume, ingested_at
+SELECT ticker, date, if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+       if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close, volume, ingested_at
 FROM nightly_decisions
 WHERE admitted

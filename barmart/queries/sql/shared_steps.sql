@@ -15,8 +15,8 @@ landed AS (
 ),
 all_versions AS NOT MATERIALIZED (
     SELECT source, ticker AS spelling, upper(ticker) AS ticker, date::DATE AS trade_date,
-           nullif(open, 'NaN'::DOUBLE) AS open, nullif(high, 'NaN'::DOUBLE) AS high,
-           nullif(low, 'NaN'::DOUBLE) AS low, close, volume, ingested_at
+           if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+           if(isnan(low), NULL, low) AS low, close, volume, ingested_at
     FROM landed
     WHERE isfinite(close) AND close > 0
 ),

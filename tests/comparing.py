@@ -19,7 +19,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in INPUTS:
             path = Path(input_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

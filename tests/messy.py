@@ -64,6 +64,7 @@ def _closes(dice: random.Random) -> dict[str, dict[int, float]]:
         "TWIN2": twin,
         "TWIN3": twin,
         "FLAT": dict.fromkeys(_BUSINESS_DAYS, 10.1),
+        "STICKY": {number: close // 5 + 1 for number, close in walk(_BUSINESS_DAYS).items()},
         "RISING": {number: 50 + number / 3 for number in _BUSINESS_DAYS},
         "FALLING": {number: 500 - number / 3 for number in _BUSINESS_DAYS},
         "HALTED": walk(_BUSINESS_DAYS[:15] + _BUSINESS_DAYS[-20:]),

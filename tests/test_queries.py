@@ -32,8 +32,10 @@ def result_of(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-def test_query_equals_its_plain_sql(name, data_dir, result_of):
-    assert_same_rows(result_of(name), run_sql(data_dir, plain_sql(name)))
+def test_query_equals_its_plain_sql(name, data_dir, empty_dir, result_of):
+    expected = run_sql(data_dir, plain_sql(name))
+    assert expected.num_rows or data_dir == empty_dir
+    assert_same_rows(result_of(name), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_plain_sql(name)])
