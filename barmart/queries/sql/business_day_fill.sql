@@ -1,6 +1,6 @@
 WITH days AS (
     SELECT ticker, trade_date
-    FROM (SELECT ticker, min(trade_date) AS first, max(trade_date) AS last FROM bars GROUP BY ticker)
+    FROM (SELECT ticker, min(trade_date) AS first, max(trade_date) AS last FROM bars GROUP BY ALL)
     JOIN weekdays ON trade_date BETWEEN first AND last
 )
 SELECT d.ticker, d.trade_date, close, b.trade_date AS source_date,

@@ -1,6 +1,6 @@
 WITH runs AS (
     SELECT run_no, source,
-           coalesce((SELECT gate_passed FROM run_gates g WHERE g.source = r.source), true) AS passed,
+           (SELECT gate_passed FROM run_gates g WHERE g.source = r.source) IS NOT FALSE AS passed,
            (SELECT count(*) FROM landed l WHERE l.source = r.source) AS landed_rows,
            coalesce(sum(fact_rows), 0)::BIGINT AS staged_rows,
            count(ticker) AS securities,

@@ -19,44 +19,58 @@ class QualityMonitor(StreamJob):
 
     name = "quality"
     _SEEN_KEY = ["ingest_date", *BAR_KEY]
-    _ROW_COUNTS = {
+    _COUNTS = {
         "row_count": "count(*)",
         "null_closes": "count_if(close IS NULL OR isnan(close))",
         "nonpositive_closes": "count_if(close <= 0)",
         "late_rows": "count_if(trade_date < ingest_date)",
+        "extra_versions": "count(*)",
     }
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.tallies = self.table("bar_tallies", by_month("ingest_date"))
+        self.seen = self.table("seen_bars", by_month("ingest_date"))
         self.days = self.table("days")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if has_taken(self.days, batch_id):
+            return
         rows = batch.select(
             utc_date("ingested_at").alias("ingest_date"),
             F.upper("ticker").alias("ticker"),
             F.to_date("date").alias("trade_date"),
             "close",
         )
-        sums = [F.sum(name).alias(name) for name in self._ROW_COUNTS]
-        if not has_taken(self.tallies, batch_id):
-            counts = [F.expr(count).alias(name) for name, count in self._ROW_COUNTS.items()]
-            self.tallies.merge(
-                rows.groupBy(*self._SEEN_KEY).agg(*counts),
-                lambda stored, new: stored.unionByName(new).groupBy(*self._SEEN_KEY).agg(*sums),
-                batch_id=batch_id,
-            )
-        recounted = (
-            self.tallies.read_parts_of(rows)
-            .groupBy("ingest_date")
-            .agg(*sums, F.expr("sum(row_count) - count(*) AS extra_versions"))
-            .selectExpr("*", "null_closes = 0 AND nonpositive_closes = 0 AS passed")
+        counts = [F.expr(count).alias(name) for name, count in self._COUNTS.items()]
+        # Every row counts as an extra version, less one for each bar that is new that day.
+        firsts = self._new_bars(rows, batch_id).selectExpr("ingest_date", "-1 AS extra_versions")
+        added = rows.groupBy("ingest_date").agg(*counts)
+        self.days.merge(
+            added.unionByName(firsts, allowMissingColumns=True), self._add_up, batch_id=batch_id
         )
-        self.days.upsert(recounted, ["ingest_date"])
 
     def result(self) -> DataFrame:
         return self.days.read()
 
+    def _new_bars(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The bars that no earlier batch had on the same day, which are noted as seen."""
+        bars = rows.select(self._SEEN_KEY).distinct()
+        if self.seen.exists():
+            since = F.col("ingest_date") >= rows.agg(F.min("ingest_date")).scalar()
+            earlier = self.seen.read_parts_of(rows).where(since & (F.col("batch_id") < batch_id))
+            bars = bars.join(earlier, self._SEEN_KEY, "left_anti")
+        if has_taken(self.seen, batch_id):
+            return bars
+        return self.seen.append(bars.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+
+    def _add_up(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(added, allowMissingColumns=True)
+            .groupBy("ingest_date")
+            .agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+            .withColumn("passed", F.expr("null_closes = 0 AND nonpositive_closes = 0"))
+        )
+
 
 class DeliverySessions(StreamJob):
     """Keeps each ticker's unbroken periods of delivery; a late row can join two of them."""

@@ -12,7 +12,7 @@ from barmart.sources.inputs import read_input
 from barmart.streaming.boards import CurrentMetrics, MoversBoard
 from barmart.streaming.loads import HighMarkLoad, LatestBars
 from barmart.streaming.monitors import DeliverySessions, QualityMonitor, RevisionAlerts
-from tests.building import instant, landed, master, row, rows_of
+from tests.building import day, instant, landed, master, row, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from tests.stopping import Stop, stop_at_commit
 
@@ -76,6 +76,15 @@ def test_the_load_survives_a_stop_between_its_two_tables(spark, warehouse, inbox
     assert warehouse.landing.read().count() == sum(expected["admitted_rows"].to_pylist())
 
 
+def test_the_monitor_survives_a_stop_between_its_two_tables(spark, warehouse, inbox):
+    job = QualityMonitor(warehouse)
+    deliver(job, inbox, landed(spark, [row("A", 1, 1.0)]))
+    with pytest.raises(StreamingQueryException, match="Stop"), stop_at_commit(1):
+        deliver(job, inbox, landed(spark, [row("a", 1, None), row("A", 0, 1.0, at=1.5)]))
+    job.start(inbox).awaitTermination()
+    assert rows_of(job.result()) == [(day(1), 3, 1, 0, 1, 1, False)]
+
+
 def test_the_load_respects_rows_that_batch_runs_have_landed(spark, warehouse, inbox):
     job, rows = HighMarkLoad(warehouse), [row("A", on, 1.0) for on in range(4)]
     refresh.load_full(warehouse, landed(spark, rows[:1]))
