@@ -16,6 +16,8 @@ from barmart.sources.scratch import materialize
 MAX_FACTORS = 32
 
 _TICKERS_PER_FACTOR = 5
+# The model sees a return as at most this many times its ticker's mean absolute return.
+_MAX_MEAN_SIZES = 4.0
 # Loadings are drawn towards 0 with the weight of this share of the calendar.
 _RIDGE = 0.01
 
@@ -30,19 +32,7 @@ def impute_returns(
     the model and reported as `hidden_return` next to its estimate.
     """
     series = materialize(pack(returns, min_rows=min_returns))
-    numbered = with_row_number(series, ["ticker"], "ticker_no")
-
-    def part(array: str, hidden: bool) -> Column:
-        number = F.col("ticker_no") - 1
-        return F.filter(array, lambda _, place: ((number + place) % hide_every == 0) == hidden)
-
-    split = numbered.select(
-        "ticker",
-        part("day", hidden=True).alias("hidden_day"),
-        part("daily_return", hidden=True).alias("hidden_return"),
-        part("day", hidden=False).alias("day"),
-        part("daily_return", hidden=False).alias("daily_return"),
-    )
+    split = materialize(_capped(_with_hidden_part(series, hide_every)))
     visible = split.select("ticker", "day", "daily_return")
     tickers, total = visible.selectExpr("count(*)", "coalesce(sum(size(day) - 1), 0)").first()
     count = min(max(tickers // _TICKERS_PER_FACTOR, 1), MAX_FACTORS)
@@ -56,6 +46,32 @@ def impute_returns(
     return estimates.select("ticker", trade_date, "hidden_return", "imputed_return")
 
 
+def _with_hidden_part(series: DataFrame, hide_every: int) -> DataFrame:
+    """Move every so-many-th return to the `hidden_` arrays, each ticker starting one earlier."""
+    numbers = with_row_number(series.select("ticker"), ["ticker"], "ticker_no")
+    offset = F.col("ticker_no") - 1
+
+    def part(array: str, hidden: bool) -> Column:
+        return F.filter(array, lambda _, place: ((offset + place) % hide_every == 0) == hidden)
+
+    return series.join(numbers, "ticker").select(
+        "ticker",
+        part("day", hidden=True).alias("hidden_day"),
+        part("daily_return", hidden=True).alias("hidden_return"),
+        part("day", hidden=False).alias("day"),
+        part("daily_return", hidden=False).alias("daily_return"),
+    )
+
+
+def _capped(series: DataFrame) -> DataFrame:
+    """Cap each ticker's returns, so that its own news and bad ticks do not become factors."""
+    mean_size = F.expr("aggregate(daily_return, 0D, (total, r) -> total + abs(r)) / size(day)")
+    limit = F.col("limit")
+    capped = F.transform("daily_return", lambda move: F.greatest(-limit, F.least(limit, move)))
+    limited = series.withColumn("limit", _MAX_MEAN_SIZES * mean_size)
+    return limited.withColumn("daily_return", capped).drop("limit")
+
+
 def _trust(factors: Factors, tickers: int, total: float) -> np.ndarray:
     """The share of each factor to keep: optimal shrinkage after Gavish and Donoho (2017)."""
     days, count = factors.series.shape
