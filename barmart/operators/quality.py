@@ -105,9 +105,9 @@ def with_verdict(landed: DataFrame) -> DataFrame:
 
 def _close_and_grain_checks() -> list[Column]:
     return [
-        F.expr(f"count_if(close IS NULL) AS {NULL_CLOSE}"),
-        F.expr(f"count_if(close <= 0) AS {NONPOSITIVE_CLOSE}"),
-        F.expr(f"bigint(count(*) > 1) AS {DUPLICATE_GRAIN}"),
+        F.count_if(F.isnull("close")).alias(NULL_CLOSE),
+        F.count_if(F.col("close") <= 0).alias(NONPOSITIVE_CLOSE),
+        (F.count("*") > 1).cast("long").alias(DUPLICATE_GRAIN),
     ]
 
 
@@ -118,8 +118,8 @@ def _report(days: DataFrame, securities: DataFrame) -> DataFrame:
     expected = securities.groupBy("ticker").agg(F.count("*").alias("expected"))
     totals = (
         found.join(expected, "ticker", "full")
-        .selectExpr("*", f"IF({DUPLICATE_GRAIN} IS NULL, expected, 0) AS {WITHOUT_ROWS}")
-        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in CHECKS))
+        .withColumn(WITHOUT_ROWS, F.when(F.isnull(DUPLICATE_GRAIN), F.col("expected")))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in CHECKS))
     )
     return totals.unpivot([], list(CHECKS), "check_name", "offending").selectExpr(
         "check_name", "offending = 0 AS passed", "offending"

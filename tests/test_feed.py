@@ -1,6 +1,7 @@
 import json
 
 from barmart.plans import intake
+from barmart.sources.feed import call_record, parse_responses
 from barmart.sources.schemas import FEED_RESPONSES, LANDING
 from tests.building import clock, frame, instant, rows_of
 
@@ -65,3 +66,10 @@ def test_a_broken_response_is_quarantined_whole_with_its_reason(spark, warehouse
     assert rows_of(bars, "response_id") == [(len(broken),)] * 2
     quarantine = warehouse.table(intake.FEED_QUARANTINE).read()
     assert [found[3:] for found in rows_of(quarantine)] == broken
+
+
+def test_only_failures_after_the_last_good_answer_are_unrecovered(spark):
+    calls = [("a", 503), ("A", 200), ("A", None), ("B", 503)]
+    rows = [(n, ticker, instant(n), status, body()) for n, (ticker, status) in enumerate(calls)]
+    record = call_record(parse_responses(frame(spark, FEED_RESPONSES, rows)))
+    assert rows_of(record) == [("A", 3, 2, 1, instant(1)), ("B", 1, 1, 1, None)]

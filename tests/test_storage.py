@@ -42,6 +42,19 @@ def test_an_append_matches_columns_by_name_and_keeps_earlier_tags(spark, warehou
     assert (reopened.tag("source"), reopened.tag("batch_id")) == ("first", 4)
 
 
+def test_adopted_files_are_read_in_place_and_never_touched(spark, warehouse, tmp_path):
+    existing, table = tmp_path / "existing", warehouse.table("t")
+    rows = frame(spark, DATED, [(day(0), 1)])
+    rows.write.parquet(str(existing))
+    files = sorted(existing.iterdir())
+    table.adopt(str(existing), rows.schema)
+    table.append(rows)
+    assert table.read().count() == 2
+    table.replace(rows)
+    assert sorted(existing.iterdir()) == files
+    assert not any("existing" in path for path in table.unused_folders())
+
+
 def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_version(spark, warehouse):
     table = warehouse.table("t")
     earlier = table.replace(frame(spark, DATED, [(day(0), 1)]))

@@ -103,6 +103,19 @@ def test_a_poll_of_one_ticker_rewrites_only_its_bucket(spark, warehouse, inbox,
     assert job.result().where("ticker = 'FLAT'").first().daily_return == 1.0
 
 
+def test_a_job_on_an_interval_takes_files_as_they_arrive(spark, warehouse, inbox):
+    job = LatestBars(warehouse)
+    landed(spark, [row("A", 0, 1.0)]).write.parquet(inbox)
+    running = job.start(inbox, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        landed(spark, [row("a", 0, 2.0, at=5)]).write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result(), "ticker", "close") == [("A", 2.0)]
+
+
 def test_a_late_row_joins_two_sessions(spark, warehouse, inbox):
     job = DeliverySessions(warehouse)
     deliver(job, inbox, landed(spark, [row("A", 0, 1.0, at=0), row("a", 0, 1.0, at=10)]))
