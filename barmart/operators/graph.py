@@ -1,4 +1,4 @@
-"""Spanning forests and connected components of a graph of tickers.
+"""Spanning forests and connected components.
 
 Both contract the graph by Borůvka's method: every node joins its cheapest neighbour, which at
 least halves the nodes in each pass of joins and aggregates. Every step is stored, which keeps the
@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.sources.scratch import write_and_read
+from barmart.sources.scratch import write_and_count, write_and_read
+
+_HOPS_PER_STEP = 5
 
 
 class _Pass(NamedTuple):
@@ -27,51 +29,59 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
 
     Edges are compared by their columns from left to right, the smaller being cheaper.
     """
-    return reduce(DataFrame.union, (chosen for chosen, _ in _contract(edges))).distinct()
+    live = edges.selectExpr("struct(*) AS edge", "ticker_a AS node", "ticker_b AS other")
+    return reduce(DataFrame.union, (chosen for chosen, _ in _contract(live))).distinct()
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """For both ends of the links from `node` to `other`: the `node` and its component's `root`."""
+    # With the links ordered by their ends, every pass makes the smallest merged node the root.
+    ends = "struct(least(node, other) AS low, greatest(node, other) AS high) AS edge"
+    members, *later = (roots for _, roots in _contract(links.selectExpr(ends, "node", "other")))
+    for roots in later:
+        moved = members.join(roots.selectExpr("node AS root", "root AS next"), "root", "left")
+        members = moved.selectExpr("node", "coalesce(next, root) AS root")
+    return write_and_read(members) if later else members
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per `ticker` with an edge: its `component`, named for its smallest ticker, and the size."""
-    first, *later = (roots for _, roots in _contract(edges))
-    members = first.selectExpr("node AS ticker", "root AS node")
-    for roots in later:
-        moved = members.join(roots, "node", "left")
-        members = write_and_read(moved.selectExpr("ticker", "coalesce(root, node) AS node"))
-    components = members.groupBy("node").agg(
-        F.min("ticker").alias("component"), F.count("*").alias("component_size")
-    )
-    return members.join(write_and_read(components), "node").drop("node")
+    links = edges.selectExpr("ticker_a AS node", "ticker_b AS other")
+    members = smallest_reachable(links).selectExpr("node AS ticker", "root AS component")
+    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
+    return members.join(write_and_read(sizes), "component")
 
 
 def _contract(edges: DataFrame) -> Iterator[_Pass]:
     """Make passes, at least one, until no edge lies between two different nodes."""
-    ends = "ticker_a AS node", "ticker_b AS other"
-    live = write_and_read(edges.selectExpr("struct(*) AS edge", *ends))
+    live = write_and_read(edges)
     while True:
         both_ways = live.selectExpr("edge", "stack(2, node, other, other, node) AS (node, other)")
         cheapest = both_ways.groupBy("node").agg(F.min(F.struct("edge", "other")).alias("choice"))
         choices = write_and_read(cheapest.select("node", "choice.*"))
         roots = _roots(choices.selectExpr("node", "other AS root"))
         yield _Pass(choices.select("edge.*"), roots)
-        live = write_and_read(_between_roots(live, roots))
-        if live.isEmpty():
+        live, n_left = write_and_count(_between_roots(live, roots))
+        if not n_left:
             return
 
 
 def _roots(pointers: DataFrame) -> DataFrame:
-    """Follow each `node`'s pointer to the end, doubling the distance covered in every step.
+    """Follow each `node`'s pointer to the end; every stored step multiplies the distance covered.
 
     Every chain ends in two nodes that chose each other; the smaller becomes the root.
     """
     while True:
         onward = pointers.selectExpr("node AS root", "root AS next")
-        stepped = write_and_read(
-            pointers.join(onward, "root").selectExpr(
-                "node", "IF(next = node, least(node, root), next) AS root", "next <> root AS moved"
+        walk = pointers.withColumn("previous", F.col("node"))
+        for _ in range(_HOPS_PER_STEP):
+            walk = walk.join(onward, "root").selectExpr(
+                "node", "next = previous AS arrived", "root AS previous", "next AS root"
             )
-        )
-        pointers = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
+        ends = walk.selectExpr("node", "IF(arrived, least(previous, root), root) root", "arrived")
+        stepped, n_under_way = write_and_count(ends, ~F.col("arrived"))
+        pointers = stepped.drop("arrived")
+        if not n_under_way:
             return pointers
 
 

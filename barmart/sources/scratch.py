@@ -2,7 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barmart.sources.files import Folder
 
@@ -34,5 +35,13 @@ def write_and_read(frame: DataFrame) -> DataFrame:
     self-join squares that number until planning takes longer than the work.
     """
     path = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_and_count(frame: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """`write_and_read`, and the number of rows or the sum of their `weight` from the same job."""
+    written = Observation()
+    total = F.count("*") if weight is None else F.sum(weight.cast("long"))
+    stored = write_and_read(frame.observe(written, total.alias("total")))
+    return stored, written.get["total"] or 0
