@@ -8,8 +8,11 @@ import pyarrow as pa
 from barmart.llm.batches import offsets_of, sum_runs
 
 _EXAMPLES_PER_STEP = 2048
-_LEARNING_RATE = 0.2
-_FACTOR_RATE = 0.25
+_WEIGHT_RATE = 0.2
+_FACTOR_RATE = 0.05
+
+# Added to a feature's own penalty, so that pairs explain only what single features cannot.
+_FACTOR_PENALTY = 3.0
 
 
 class FactorizationMachine(NamedTuple):
@@ -24,35 +27,46 @@ class FactorizationMachine(NamedTuple):
         return _forward(self, *_flatten(examples))[0]
 
 
+class Prior(NamedTuple):
+    """Per feature, the `weights` expected before the fit and the `penalties` for leaving them."""
+
+    weights: np.ndarray
+    penalties: np.ndarray
+
+
 def fit_machine(
-    examples: pa.ListArray, labels: np.ndarray, penalties: np.ndarray, n_factors: int, n_steps: int
+    examples: pa.ListArray, labels: np.ndarray, prior: Prior, n_factors: int, n_steps: int
 ) -> FactorizationMachine:
-    """Minimise the summed logistic loss plus each feature's L1 penalty, by proximal Adam.
+    """Minimise the summed logistic loss plus the squared distance from the prior, by Adam.
 
-    There is a feature for each entry of `penalties`. Without examples, every chance is one half.
+    Factors are expected to be zero. Without examples, every chance is one half.
     """
     random = np.random.default_rng(0)
-    n_features = len(penalties)
+    n_features = len(prior.weights)
     # A row of weights and the rows of factors. The last column holds only the bias.
-    values = np.zeros((1 + n_factors, n_features + 1))
+    expected = np.zeros((1 + n_factors, n_features + 1))
+    odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
+    expected[0] = np.append(prior.weights, np.log(odds))
+    penalties = np.append(prior.penalties, 0) + _by_row(0, _FACTOR_PENALTY, n_factors)
+    rates = _by_row(_WEIGHT_RATE, _FACTOR_RATE, n_factors)
+    values = expected.copy()
     values[1:, :-1] = random.normal(0, 0.05, (n_factors, n_features))
-    values[0, -1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    penalties = np.append(penalties, 0)
-    rates = _LEARNING_RATE * np.array([1] + [_FACTOR_RATE] * n_factors)[:, None]
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, n_steps + 1 if n_features else 0):
         chosen = random.permutation(len(labels))[:_EXAMPLES_PER_STEP]
         gradient = _gradient(_unpack(values), examples.take(chosen), labels[chosen])
-        gradient *= len(labels) / len(chosen)
+        gradient = gradient * len(labels) / len(chosen) + penalties * (values - expected)
         mean += 0.1 * (gradient - mean)
         square += 0.02 * (gradient**2 - square)
-        scale = np.sqrt(square / (1 - 0.98**step)) + penalties + 1e-8
-        stride = rates * min(1, 2 - 2 * step / n_steps) / scale
-        values -= stride * mean
-        values = np.sign(values) * np.maximum(np.abs(values) - stride * penalties, 0)
+        scale = np.sqrt(square / (1 - 0.98**step)) + 1e-8
+        values -= rates * min(1, 2 - 2 * step / n_steps) * mean / scale
     return _unpack(values)
 
 
+def _by_row(for_weights: float, for_factors: float, n_factors: int) -> np.ndarray:
+    return np.array([for_weights] + [for_factors] * n_factors)[:, None]
+
+
 def _unpack(values: np.ndarray) -> FactorizationMachine:
     return FactorizationMachine(values[0, -1], values[0, :-1], values[1:, :-1])
 

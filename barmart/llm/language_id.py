@@ -166,7 +166,11 @@ def _inverse_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:
 
 
 def _cluster(sample: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
-    """Spherical k-means over one language's distinct texts, until the fit stops improving."""
+    """Spherical k-means over one language's distinct texts, until the fit stops improving.
+
+    A cluster far below an even share is dissolved: it gathers junk or wrongly labelled texts, and
+    its centroid would draw the like from other languages.
+    """
     batches = byte_batches([sample["text"].unique()], _BATCH_BYTES)
     offsets, *others = zip(*(_weighted(_ngram_counts(texts), idf) for texts in batches))
     sizes = np.concatenate([np.diff(part) for part in offsets])
@@ -176,7 +180,8 @@ def _cluster(sample: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
     while True:
         cells = np.repeat(nearest, sizes) * _N_FEATURES + vectors.features
         sums = np.bincount(cells, vectors.values, n_centroids * _N_FEATURES)
-        sums = sums.reshape(n_centroids, -1)[np.unique(nearest)].astype(np.float32)
+        large = np.bincount(nearest, minlength=n_centroids) * n_centroids >= len(nearest) / 3
+        sums = sums.reshape(n_centroids, -1)[large].astype(np.float32)
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
         cosines = np.column_stack(_cosines(vectors, centroids))
         nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 
 def id_bounds(docs: DataFrame, n_ranges: int) -> list[int]:
-    """The highest `doc_id` of each of up to `n_ranges` ranges with about equally many rows."""
+    """The highest `doc_id` of each of up to `n_ranges` ranges with about equally many rows.
+
+    Without any id there is one range, with the bound 0.
+    """
     shares = F.expr(f"array({', '.join(f'{(n + 1) / n_ranges}D' for n in range(n_ranges))})")
     accuracy = max(10_000, 10 * n_ranges)
     rough = docs.select(F.percentile_approx("doc_id", shares, accuracy)).first()[0]
     # The quantiles pass through doubles, which cannot hold every 64-bit id.
     ranges = docs.groupBy(range_number(sorted(set(rough or [0]))).alias("number"))
-    return sorted(highest or 0 for _, highest in ranges.agg(F.max("doc_id")).collect())
+    return sorted(highest or 0 for _, highest in ranges.agg(F.max("doc_id")).collect()) or [0]
 
 
 def bounds_array(bounds: list[int]) -> Column:

@@ -10,19 +10,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import byte_batches, offsets_of, run_offsets, scramble
-from barmart.llm.factorization import FactorizationMachine, fit_machine
+from barmart.llm.factorization import FactorizationMachine, Prior, fit_machine
 from barmart.llm.letters import GAP, fold_letters
+from barmart.llm.shingles import shingle_sets
 from barmart.sources.scratch import write_and_read
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6)
 _BATCH_BYTES = 1 << 19
 
-# The likelihood ratio that a term unrelated to the label exceeds once in a hundred times.
+# An unrelated term exceeds the first of these likelihood ratios once in a hundred times. At the
+# second, once in some fifty thousand, a term is taken to be as likely related as not.
 _MIN_EVIDENCE = 6.63
+_EVEN_EVIDENCE = 18.0
+
+_SKETCH_SHINGLES = 8
 
 
 class TrainingSettings(NamedTuple):
@@ -32,7 +37,7 @@ class TrainingSettings(NamedTuple):
     max_terms: int = 2048
     n_factors: int = 8
     n_steps: int = 400
-    penalty: float = 3.0
+    penalty: float = 30.0
 
 
 class ToxicityModel(NamedTuple):
@@ -48,10 +53,11 @@ def train_toxicity_model(
     """Learn from the texts of `docs` whose `doc_id` has a non-null `toxic` in `labels`.
 
     The examples are chosen by a hash of their id. Spark counts all their terms and keeps those
-    with most evidence of a link to the label; weaker evidence means a higher penalty in the fit.
+    with most evidence of a link to the label. The fit holds a doubtful term near zero, and starts
+    a certain one from its own log odds, so that it counts even where it never stood alone.
 
-    Copies of a text count once, and where labels disagree the text is toxic. Without labels
-    every score is one half; with labels of one kind it is their smoothed rate.
+    Copies and near copies of a text count once, and where the labels of an id disagree it is
+    toxic. Without labels every score is one half; with labels of one kind, their smoothed rate.
     """
     chosen = (
         labels.where("toxic IS NOT NULL")
@@ -62,7 +68,7 @@ def train_toxicity_model(
         .limit(settings.max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = write_and_read(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = _without_near_copies(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     telling = _telling_terms(examples, settings.max_terms)
     terms = telling["term"].to_numpy()
 
@@ -71,17 +77,15 @@ def train_toxicity_model(
         for texts in byte_batches(batches, _BATCH_BYTES):
             yield _features(*_hashed_terms(texts), len(texts), terms)
 
-    order = F.xxhash64("text").alias("order")
-    table = examples.select(order, "toxic", features("text").alias("features")).toArrow()
-    table = table.sort_by("order")
-    penalties = settings.penalty * _MIN_EVIDENCE / telling["evidence"].to_numpy()
-    machine = fit_machine(
-        table["features"].combine_chunks(),
-        table["toxic"].to_numpy(),
-        penalties,
-        settings.n_factors,
-        settings.n_steps,
+    table = examples.select("key", "toxic", features("text").alias("features")).toArrow()
+    table = table.sort_by("key")
+    evidence = telling["evidence"].to_numpy()
+    prior = Prior(
+        weights=telling["log_odds"].to_numpy() / (1 + np.exp((_EVEN_EVIDENCE - evidence) / 2)),
+        penalties=settings.penalty * (_MIN_EVIDENCE / evidence) ** 3,
     )
+    sets, toxic = table["features"].combine_chunks(), table["toxic"].to_numpy()
+    machine = fit_machine(sets, toxic, prior, settings.n_factors, settings.n_steps)
     return ToxicityModel(terms, machine)
 
 
@@ -100,6 +104,31 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """Add a `key` to distinct texts, and drop those whose least shingles an earlier one has.
+
+    The many near copies of one toxic text would make all its harmless words look toxic.
+    """
+
+    @F.arrow_udf("array<long>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in byte_batches(batches):
+            shingles, sizes, _ = shingle_sets(batch, width=5)
+            sets = pa.ListArray.from_arrays(offsets_of(sizes), shingles.view(np.int64))
+            yield pc.list_slice(sets, 0, _SKETCH_SHINGLES)
+
+    keyed = write_and_read(texts.withColumn("key", F.xxhash64("text")))
+    seen_before = F.min("key").over(Window.partitionBy("shingle")) < F.col("key")
+    copies = (
+        keyed.select("key", F.explode(sketch("text")).alias("shingle"))
+        .withColumn("seen_before", seen_before)
+        .groupBy("key")
+        .agg(F.expr("2 * count_if(seen_before) > count(*) AS is_copy"))
+        .where("is_copy")
+    )
+    return keyed.join(F.broadcast(write_and_read(copies)), "key", "left_anti")
+
+
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and stem, and the number of the text that it stands in.
 
@@ -140,7 +169,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The terms with most `evidence`: the likelihood-ratio statistic of term against label."""
+    """The terms with most `evidence`, a likelihood ratio, and the `log_odds` that each adds."""
 
     def log_likelihood(n: Column, toxic: Column) -> Column:
         parts = (F.when(k > 0, k * F.log(F.try_divide(k, n))) for k in (toxic, n - toxic))
@@ -149,10 +178,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     n, n_toxic = map(F.lit, examples.selectExpr("count(*)", "count_if(toxic = 1)").first())
     holders, toxic = F.sum("holders"), F.sum("toxic")
     apart = log_likelihood(holders, toxic) + log_likelihood(n - holders, n_toxic - toxic)
+    evidence = 2 * (apart - log_likelihood(n, n_toxic))
+    rate = (n_toxic + 1) / (n + 2)
+    log_odds = F.log1p(toxic / rate) - F.log1p((holders - toxic) / (1 - rate))
     return (
         examples.mapInArrow(_count_terms, "term long, holders long, toxic long")
         .groupBy("term")
-        .agg((2 * (apart - log_likelihood(n, n_toxic))).alias("evidence"))
+        .agg(evidence.alias("evidence"), log_odds.alias("log_odds"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
