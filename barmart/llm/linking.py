@@ -22,7 +22,7 @@ Verifier = Callable[[DataFrame], DataFrame]
 
 # The comparisons that one portion may ask for grow by this factor, from at least this number.
 _BUDGET_GROWTH = 8
-_LEAST_BUDGET = 100_000
+_LEAST_BUDGET = 2_500_000
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -136,20 +136,24 @@ def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _contested(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of terms held in several classes. Outside the largest they have `n_rivals`."""
+    """The postings that may still link two classes; outside a term's largest, with `n_rivals`."""
     labelled = (
         postings.select("term", "node", "size", "reach")
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    largest = F.max(F.struct("count", "root")).alias("largest")
+    largest = F.max(F.struct("holders", "root")).alias("largest")
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     terms = (
         labelled.groupBy("term", "root")
-        .count()
+        .agg(F.count("*").alias("holders"), *extremes)
         .groupBy("term")
-        .agg(largest, F.sum("count").alias("holders"))
-        .where("holders > largest.count")
+        .agg(largest, F.sum("holders").alias("holders"), *extremes)
+        .where("holders > largest.holders")
+        .withColumnsRenamed({"size": "least_size", "reach": "most_reach"})
     )
-    return salted_join(labelled, terms, ["term"], "inner").selectExpr(
-        *labelled.columns, "IF(root = largest.root, 0, holders - 1) AS n_rivals"
+    return (
+        salted_join(labelled, write_and_read(terms), ["term"], "inner")
+        .where("size <= most_reach AND least_size <= reach")
+        .selectExpr(*labelled.columns, "IF(root = largest.root, 0, holders - 1) AS n_rivals")
     )
