@@ -136,7 +136,8 @@ def _ngram_counts(texts: pa.Array) -> _Vectors:
     runs = run_offsets(keys[: np.searchsorted(keys, first_keys[-1])])
     distinct = keys[runs[:-1]]
     features = (distinct % _N_FEATURES).astype(np.int64)
-    return _Vectors(np.searchsorted(distinct, first_keys), features, np.diff(runs), np.diff(offsets))
+    first_features = np.searchsorted(distinct, first_keys)
+    return _Vectors(first_features, features, np.diff(runs), np.diff(offsets))
 
 
 def _weighted(counts: _Vectors, idf: np.ndarray) -> _Vectors:

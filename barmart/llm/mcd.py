@@ -31,13 +31,13 @@ _BROADCAST_ESTIMATES = 50_000
 class McdSettings(NamedTuple):
     """The estimate rests on the `support` share of a group's rows that lie closest together.
 
-    Each group also counts `prior_rows` imagined rows that follow the estimate of the wider group
-    around it, so a small group leans on that one and a large group on itself. Steps end when no
+    A group is filled up to `full_rows` with imagined rows that follow the estimate of the wider
+    group around it, so the smaller it is, the more it leans on that one. Steps end when no
     logarithm of a determinant moves by `tolerance`, or with a warning after `max_steps`.
     """
 
     support: float = 0.6
-    prior_rows: int = 30
+    full_rows: int = 60
     tolerance: float = 0.05
     max_steps: int = 50
 
@@ -117,14 +117,14 @@ def _fit(
 ) -> DataFrame:
     """Concentrate every group from two starts, and keep the one with the smaller determinant."""
     estimates, n_estimates = write_and_count(moments.with_factor(_starts(rows, parents, moments)))
-    prior_rows = 0 if parents is None else settings.prior_rows
+    full_rows = 0 if parents is None else settings.full_rows
     n_tasks = n_estimates // _ESTIMATES_PER_TASK + 1
 
     def lookup(frame: DataFrame) -> DataFrame:
         return F.broadcast(frame) if n_estimates <= _BROADCAST_ESTIMATES else frame
 
     for _ in range(settings.max_steps):
-        stepped = _concentrate(rows, lookup(estimates), moments, settings.support, prior_rows)
+        stepped = _concentrate(rows, lookup(estimates), moments, settings.support, full_rows)
         moving = F.abs(F.col("log_det") - F.col("previous")) > settings.tolerance
         estimates, n_moving = write_and_count(stepped.coalesce(n_tasks), moving)
         if not n_moving:
@@ -145,7 +145,8 @@ def _starts(rows: DataFrame, parents: DataFrame | None, moments: _Moments) -> Da
     medians = (F.expr(f"median(rint(vector[{i}] * 8)) / 8 AS mid_{i}") for i in moments.axes)
     groups = rows.groupBy("group", "parent").agg(F.count("*").alias("n"), *medians, *moments.sums())
     if parents is None:
-        groups = groups.withColumn("prior", F.array(*(F.expr(f"{m} / n") for m in moments.products)))
+        means = (F.col(name) / F.col("n") for name in moments.products)
+        groups = groups.withColumn("prior", F.array(*means))
     else:
         priors = parents.select(F.col("group").alias("parent"), F.array(*moments.products))
         groups = groups.join(priors.toDF("parent", "prior"), "parent")
@@ -158,7 +159,7 @@ def _starts(rows: DataFrame, parents: DataFrame | None, moments: _Moments) -> Da
 
 
 def _concentrate(
-    rows: DataFrame, estimates: DataFrame, moments: _Moments, support: float, prior_rows: int
+    rows: DataFrame, estimates: DataFrame, moments: _Moments, support: float, full_rows: int
 ) -> DataFrame:
     """One step. The imagined rows are always in the core, and its last bin counts in part."""
     key = ["group", "start"]
@@ -169,16 +170,17 @@ def _concentrate(
         .agg(F.count("*").alias("n"), *moments.sums())
     )
     whole = Window.partitionBy(*key)
-    wanted = (F.sum("n").over(whole) + prior_rows) * support - prior_rows
+    imagined = F.greatest(full_rows - F.sum("n").over(whole), F.lit(0))
+    wanted = (F.sum("n").over(whole) + imagined) * support - imagined
     closer = F.sum("n").over(so_far(whole.orderBy("bin"))) - F.col("n")
     share = F.greatest(F.lit(0), F.least(F.lit(1), (wanted - closer) / F.col("n")))
     core = (
-        bins.withColumn("share", share)
-        .groupBy(*key)
+        bins.withColumns({"share": share, "imagined": imagined})
+        .groupBy(*key, "imagined")
         .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in ["n", *moments.products]))
     )
     blended = (
-        f"({name} + {prior_rows} * prior[{place}]) / (n + {prior_rows}) AS {name}"
+        f"({name} + imagined * prior[{place}]) / (n + imagined) AS {name}"
         for place, name in enumerate(moments.products)
     )
     earlier = estimates.selectExpr(*key, "prior", "log_det AS previous")

@@ -101,7 +101,7 @@ def _water_level(sources: DataFrame, total_epochs: float) -> float:
     level = 0.0
     while True:
         clamped = F.col("weight") * level >= F.col("cap")
-        left = F.sum(F.col("source_size") * total_epochs - F.when(clamped, F.col("cap")).otherwise(0))
+        left = F.sum("source_size") * total_epochs - F.sum(F.col("cap") * clamped.cast("int"))
         raised = sources.select(F.try_divide(left, F.sum(F.when(~clamped, F.col("weight")))))
         if (new_level := raised.first()[0] or 0.0) <= level:
             return level

@@ -86,8 +86,8 @@ def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
     similarity = bind(common, lambda n: F.coalesce(F.try_divide(n, sum(sizes) - n), F.lit(1.0)))
     if not at_least:
         return similarity
-    possible = linking.reaches(F.least(*sizes), F.greatest(*sizes), linking.exact_threshold(at_least))
-    return F.when(possible, similarity)
+    least = linking.exact_threshold(at_least)
+    return F.when(linking.reaches(F.least(*sizes), F.greatest(*sizes), least), similarity)
 
 
 def length_partition(size: Column, threshold: float) -> Column:

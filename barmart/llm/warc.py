@@ -84,7 +84,7 @@ def file_records(address: str) -> Iterator[Record]:
     with open_file(address) as file:
         stream = io.BufferedReader(file, 1 << 18)
         if stream.peek(2).startswith(_GZIP_MAGIC):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+            stream = gzip.GzipFile(fileobj=stream)
         try:
             yield from _parse(stream)
         except (EOFError, gzip.BadGzipFile, zlib.error):
@@ -162,7 +162,8 @@ def _matches(declared: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     actual = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), in_base_32.rstrip("="))
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

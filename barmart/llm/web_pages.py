@@ -15,7 +15,8 @@ _MAX_BODY_BYTES = 256 << 20
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_TAG_REST}>?")
 _HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)(?=[\s>]).*?(?:</\1\s*>|\Z))", re.I | re.S
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)(?=[\s>]).*?(?:</\1\s*>|\Z))",
+    re.I | re.S,
 )
 _TITLE = re.compile(rf"<title(?=[\s>]){_TAG_REST}>?([^<]*+)", re.I)
 _LINK = re.compile(rf"<a(\s{_TAG_REST})", re.I)

@@ -70,7 +70,3 @@ def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
     """Add text columns named like an operator's results or working columns."""
     return docs.selectExpr("*", *(f"'clash' AS `{name}`" for name in names))
-
-
-def by_id(frame: DataFrame) -> dict:
-    return {row.doc_id: row for row in frame.collect()}
