@@ -35,9 +35,9 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For both ends of the links from `node` to `other`: the `node` and its component's `root`."""
-    # With the links ordered by their ends, every pass makes the smallest merged node the root.
-    ends = "struct(least(node, other) AS low, greatest(node, other) AS high) AS edge"
-    members, *later = (roots for _, roots in _contract(links.selectExpr(ends, "node", "other")))
+    # At equal costs a node joins its smallest neighbour, so the smallest merged node is the root.
+    edges = links.selectExpr("struct(0 AS cost) AS edge", "node", "other")
+    members, *later = (roots for _, roots in _contract(edges))
     for roots in later:
         moved = members.join(roots.selectExpr("node AS root", "root AS next"), "root", "left")
         members = moved.selectExpr("node", "coalesce(next, root) AS root")
