@@ -2,7 +2,7 @@
 
 What is normal differs by security: a 15 % move is news for one and a bad tick for another. So
 each security's usual moves, gaps, ranges and volumes are learnt as medians and quartiles, which
-the faults themselves hardly affect.
+the faults themselves hardly affect. A short history leans on the norms of all securities.
 """
 
 import math
@@ -16,6 +16,7 @@ from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import with_returns
 from barmart.operators.reshaping import adjust_for_actions
+from barmart.sources.scratch import materialize
 
 # How many robust standard deviations from the usual make each kind of fault.
 SPIKE_LIMIT = 7.0
@@ -27,7 +28,8 @@ VOLUME_LIMIT = 8.0
 # A run of unchanged closes is stuck if chance would produce it less often than this.
 STUCK_ODDS = 1e-6
 
-MIN_BARS = 30
+# The norms of all securities weigh as much as this many of a security's own bars.
+POOLED_BARS = 10
 
 # One move accounts for another if it leaves less than this share of it.
 _REMAINDER = 1 / 3
@@ -119,26 +121,43 @@ def _measure(adjusted: DataFrame) -> DataFrame:
 
 def _with_deviations(measured: DataFrame) -> DataFrame:
     """Learn each ticker's norms, and express every measure in robust standard deviations."""
-
-    def quartile(name: str, which: int) -> Column:
-        return F.col(f"{name}_quartiles")[which]
-
     learnt = {f"{n}_quartiles": F.percentile(n, [0.25, 0.5, 0.75]) for n in _MIN_SPREADS} | {
         "bar_count": F.count("*"),
         "repeat_runs": F.count_if("first_repeat"),
         "moves": F.expr("count_if(daily_return <> 0)"),
     }
-    spreads = {
-        f"{n}_spread": F.greatest((quartile(n, 2) - quartile(n, 0)) / _NORMAL_IQR, F.lit(least))
-        for n, least in _MIN_SPREADS.items()
-    }
-    deviations = {
-        f"{name}_z": (F.col(name) - quartile(name, 1)) / F.col(f"{name}_spread")
-        for name in _MIN_SPREADS
+    kept = ["close", "daily_return", "run_start", "first_repeat", "outside", *_MIN_SPREADS]
+    measured = materialize(measured.select(*BAR_KEY, *kept))
+    pooled = _pooled_norms(measured.groupBy("ticker").agg(*(v.alias(n) for n, v in learnt.items())))
+    own_share = F.col("bar_count") / (F.col("bar_count") + POOLED_BARS)
+    norms = {
+        name: own_share * own + (1 - own_share) * F.lit(pooled[name])
+        for name, own in _own_norms().items()
     }
+    # How much a security trades says nothing about any other.
+    norms["activity_centre"] = _own_norms()["activity_centre"]
+    deviations = {f"{n}_z": F.expr(f"({n} - {n}_centre) / {n}_spread") for n in _MIN_SPREADS}
     return (
         measured.withColumns({name: norm.over(whole_series()) for name, norm in learnt.items()})
-        .where(f"bar_count >= {MIN_BARS}")
-        .withColumns(spreads)
+        .withColumns(norms)
         .withColumns(deviations | {"repeat_chance": F.expr("(repeat_runs + 1) / (moves + 10)")})
     )
+
+
+def _own_norms() -> dict[str, Column]:
+    """The centre and the spread of every measure, from its quartiles."""
+    norms = {}
+    for name, least in _MIN_SPREADS.items():
+        low, middle, high = (F.col(f"{name}_quartiles")[which] for which in range(3))
+        norms[f"{name}_centre"] = middle
+        norms[f"{name}_spread"] = F.greatest((high - low) / _NORMAL_IQR, F.lit(least))
+    return norms
+
+
+def _pooled_norms(tickers: DataFrame) -> dict[str, float | None]:
+    """The median norms over all bars. Rounding bounds the values that an exact median counts."""
+    medians = (
+        F.percentile(F.round(own, 4), 0.5, F.col("bar_count")).alias(name)
+        for name, own in _own_norms().items()
+    )
+    return tickers.agg(*medians).first().asDict()

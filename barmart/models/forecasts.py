@@ -5,6 +5,7 @@ been known before the cut-off too.
 """
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,7 +23,7 @@ from barmart.operators.metrics import VOLATILITY_ROWS, moving_volatility, with_i
 from barmart.operators.rolling import moving_mean, with_moving_sums
 from barmart.sources.scratch import materialize
 
-MIN_TRAINING_ROWS = 200
+log = logging.getLogger(__name__)
 
 # Lengths, in returns, of the recent past whose mean absolute return is a feature.
 _HORIZONS = (5, 20, 60)
@@ -42,7 +43,7 @@ def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
     """From `cutoff` on, the trailing, actual and predicted volatility of the next 20 returns.
 
     The prediction blends short, medium and whole-history volatility by linear regression, as in
-    Corsi's heterogeneous autoregression. With too little to train on it is the trailing one.
+    Corsi's heterogeneous autoregression. With nothing to learn from it is the trailing one.
     """
     rows, move = VOLATILITY_ROWS, F.col("daily_return")
     terms = returns.withColumns({"move": move, "square": move * move, "size": F.abs(move)})
@@ -75,7 +76,7 @@ def forecast_direction(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     """From `cutoff` on, whether the next close was higher and how likely that was thought to be.
 
     The model is a logistic regression on the daily metrics. They are squashed into a bounded
-    range, so that splits and bad ticks cannot dominate it. With too little to train on it is 0.5.
+    range, so that splits and bad ticks cannot dominate it. With nothing to learn from it is 0.5.
     """
     daily_volatility = F.greatest("ann_vol_20", F.lit(_MIN_VOLATILITY)) / ANNUAL_SCALE
     features = {
@@ -109,13 +110,18 @@ def _squashed(value: Column, large: float) -> Column:
 def _learned_score(
     learner: Estimator, examples: DataFrame, features: Sequence[str], label: str, cutoff: dt.date
 ) -> Column | None:
-    """The fitted linear score as an expression; None if there is nothing to learn from."""
+    """The fitted linear score as an expression; None unless known outcomes differ.
+
+    The fewer the rows, the more the weights are drawn towards zero.
+    """
     known = examples.where(F.col("known_on") < cutoff)
     training = known.select(*features, F.col(label).cast("double").alias("label"))
     rows, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if rows < MIN_TRAINING_ROWS or lowest == highest:
+    if lowest == highest:
+        log.warning("no model of %s: %d rows before %s show no variation", label, rows, cutoff)
         return None
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = learner.fit(assembler.transform(training))
+    penalty = {learner.regParam: learner.getRegParam() + 1 / rows}
+    model = learner.fit(assembler.transform(training), penalty)
     intercept, *weights = np.round([model.intercept, *model.coefficients], _WEIGHT_PLACES).tolist()
     return intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))

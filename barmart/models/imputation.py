@@ -1,5 +1,6 @@
 """Estimating the returns that a security lacks from how the others moved that day."""
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -13,33 +14,40 @@ from barmart.operators.packing import map_series, pack
 from barmart.operators.ranking import with_row_number
 from barmart.sources.scratch import materialize
 
-MAX_FACTORS = 32
+log = logging.getLogger(__name__)
 
-_TICKERS_PER_FACTOR = 5
-# The model sees a return as at most this many times its ticker's mean absolute return.
-_MAX_MEAN_SIZES = 4.0
 # Loadings are drawn towards 0 with the weight of this share of the calendar.
 _RIDGE = 0.01
 
 
 def impute_returns(
-    returns: DataFrame, hide_every: int = 50, min_returns: int = MIN_RETURNS
+    returns: DataFrame,
+    hide_every: int = 50,
+    min_returns: int = MIN_RETURNS,
+    max_factors: int = 64,
+    max_mean_sizes: float = 4.0,
 ) -> DataFrame:
     """Estimate the return of each business day that lacks one within a ticker's history.
 
     The estimate is the ticker's fit to the statistical factors, each shrunk by how little it
     stands out from noise. To show how good that is, one return in `hide_every` is withheld from
     the model and reported as `hidden_return` next to its estimate.
+
+    `max_factors` are computed at every size, with a warning if none of them is noise. The model
+    sees a return as at most `max_mean_sizes` times its ticker's mean absolute return.
     """
     series = materialize(pack(returns, min_rows=min_returns))
-    split = materialize(_capped(_with_hidden_part(series, hide_every)))
+    split = materialize(_capped(_with_hidden_part(series, hide_every), max_mean_sizes))
     visible = split.select("ticker", "day", "daily_return")
     tickers, total = visible.selectExpr("count(*)", "coalesce(sum(size(day) - 1), 0)").first()
-    count = min(max(tickers // _TICKERS_PER_FACTOR, 1), MAX_FACTORS)
-    factors = leading_factors(visible, count, tolerance=1e-2)
+    factors = leading_factors(visible, max_factors, tolerance=1e-2)
+    trust = _trust(factors, tickers, total)
+    if len(trust) == max_factors:
+        log.warning("all %d factors stand out from noise; more may do better", max_factors)
+    factors = factors._replace(series=factors.series[:, : len(trust)])
     estimates = map_series(
         split,
-        partial(_fill_gaps, factors=factors, trust=_trust(factors, tickers, total)),
+        partial(_fill_gaps, factors=factors, trust=trust),
         "ticker string, day int, hidden_return double, imputed_return double",
     )
     trade_date = F.date_from_unix_date("day").alias("trade_date")
@@ -63,22 +71,31 @@ def _with_hidden_part(series: DataFrame, hide_every: int) -> DataFrame:
     )
 
 
-def _capped(series: DataFrame) -> DataFrame:
+def _capped(series: DataFrame, max_mean_sizes: float) -> DataFrame:
     """Cap each ticker's returns, so that its own news and bad ticks do not become factors."""
     mean_size = F.expr("aggregate(daily_return, 0D, (total, r) -> total + abs(r)) / size(day)")
     limit = F.col("limit")
     capped = F.transform("daily_return", lambda move: F.greatest(-limit, F.least(limit, move)))
-    limited = series.withColumn("limit", _MAX_MEAN_SIZES * mean_size)
+    limited = series.withColumn("limit", max_mean_sizes * mean_size)
     return limited.withColumn("daily_return", capped).drop("limit")
 
 
 def _trust(factors: Factors, tickers: int, total: float) -> np.ndarray:
-    """The share of each factor to keep: optimal shrinkage after Gavish and Donoho (2017)."""
-    days, count = factors.series.shape
-    noise = max(total - factors.strengths.sum(), 0) / max((tickers - count) * (days - count), 1)
-    excess = np.maximum(factors.strengths - noise * (tickers + days), 0)
-    signal = np.sqrt(np.maximum(excess**2 - 4 * noise**2 * tickers * days, 0))
-    return np.divide(signal, factors.strengths, out=np.zeros(count), where=signal > 0)
+    """The share to keep of each factor that is stronger than noise alone would make one.
+
+    This is optimal shrinkage after Gavish and Donoho (2017).
+    """
+    days, count = len(factors.calendar), 0
+    while True:
+        left = max(total - factors.strengths[:count].sum(), 0)
+        noise = left / max((tickers - count) * (days - count), 1)
+        noise_edge = noise * (tickers**0.5 + days**0.5) ** 2
+        if count == min(len(factors.strengths), tickers) or factors.strengths[count] <= noise_edge:
+            break
+        count += 1
+    strengths = factors.strengths[:count]
+    excess = strengths - noise * (tickers + days)
+    return np.sqrt(np.maximum(excess**2 - 4 * noise**2 * tickers * days, 0)) / strengths
 
 
 def _fill_gaps(batch: pd.DataFrame, factors: Factors, trust: np.ndarray) -> pd.DataFrame:

@@ -7,6 +7,7 @@ from barmart.functions.prices import clamp
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.factor import MIN_RETURNS, with_residuals
 from barmart.operators.ranking import with_row_number
+from barmart.operators.skew import broadcast_if_small
 from barmart.sources.scratch import materialize
 
 # Residuals are capped at this many standard errors, so that no single day decides.
@@ -20,6 +21,7 @@ def infer_sectors(
 
     A sector's profile is the mean residual of its training tickers by day. A ticker goes to the
     sector whose profile it follows most closely, or to the largest if it shares no day with any.
+    The profiles have a row per sector and day, so they come to the residuals where those lie.
     """
     own = clamp(F.zeroifnull("z_score"), -_MAX_SCORE, _MAX_SCORE).alias("own")
     residuals = materialize(with_residuals(returns, min_returns).select(*BAR_KEY, own))
@@ -27,9 +29,10 @@ def infer_sectors(
     labelled_first = [F.isnull("sector"), "ticker"]
     numbered = with_row_number(labels.select("ticker", "sector"), labelled_first, "number")
     trains = F.isnotnull("sector") & (F.col("number") % hold_out_every != 0)
-    training, asked = numbered.where(trains), numbered.where(~trains)
+    lookup = broadcast_if_small(numbered)
+    training, asked = lookup.where(trains), numbered.where(~trains)
 
-    profiles = (
+    profiles = broadcast_if_small(
         residuals.join(training, "ticker")
         .groupBy("trade_date", "sector")
         .agg(F.avg("own").alias("profile"))
@@ -37,7 +40,7 @@ def infer_sectors(
     # Dividing by the profile's length alone weighs a likeness by the days that it rests on.
     likeness = F.expr("try_divide(sum(own * profile), sqrt(sum(profile * profile))) AS likeness")
     closest = (
-        residuals.join(asked, "ticker", "left_semi")
+        residuals.join(lookup.where(~trains), "ticker", "left_semi")
         .join(profiles, "trade_date")
         .groupBy("ticker", "sector")
         .agg(likeness)

@@ -37,6 +37,14 @@ def faults(spark, rows, actions=()) -> list[tuple]:
     return rows_of(flagged, "ticker", "trade_date", "fault")
 
 
+@pytest.mark.parametrize("length", [1, 10])
+def test_a_short_history_is_judged_by_the_norms_of_the_others(spark, length):
+    short = sound_rows("NEW", 0.01)[:length]
+    short[-1] = short[-1]._replace(close=short[-1].high * 1.3)
+    found = faults(spark, [*sound_rows("A", 0.01), *sound_rows("SOUND", 0.012)[:length], *short])
+    assert found == [("NEW", day(length - 1), "close_outside_range")]
+
+
 def test_each_kind_of_fault_is_flagged_and_nothing_else(spark):
     rows = sound_rows("A", 0.01)
     rows[40] = scaled(rows[40], 1.2)

@@ -13,6 +13,7 @@ from barmart.models import betas, components, forecasts, imputation, sectors
 from barmart.operators.metrics import sane_returns
 from barmart.queries import comovement, models, plain_sql, prices, quality
 from barmart.queries.inputs import read_bars, read_master, read_sane_returns
+from tests import building
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -175,6 +176,24 @@ def test_the_direction_forecast_matches_betting_on_a_reversal(spark, sample_dir)
     assert ((known["up_probability"] - rose) ** 2).mean() <= 1.002 * 0.25
 
 
+def test_a_model_is_fitted_even_on_few_rows(spark, caplog):
+    seesaw = building.bars(spark, A=[100.0 + number % 2 for number in range(160)])
+    forecast = forecasts.forecast_direction(seesaw, building.day(152)).toPandas().dropna()
+    assert ((forecast.up_probability - forecast.went_up).abs() < 0.2).all()
+
+    unlearnt = forecasts.forecast_direction(seesaw, building.day(0))
+    assert unlearnt.where("up_probability <> 0.5").isEmpty()
+    assert "no model of went_up" in caplog.text
+
+
+def test_imputation_uses_as_many_factors_as_stand_out(spark):
+    dice = np.random.default_rng(0)
+    moves = np.tile(dice.normal(0, 0.02, (700, 40)), 4) + dice.normal(0, 0.003, (700, 160))
+    series = building.returns(spark, {f"T{n:03d}": own for n, own in enumerate(moves.T)})
+    filled = imputation.impute_returns(series).toPandas().dropna()
+    assert (filled.imputed_return - filled.hidden_return).std() < 0.45 * filled.hidden_return.std()
+
+
 def test_forecasts_do_not_see_later_bars(spark, messy_dir):
     cutoff, today = dt.date(2024, 10, 1), dt.date(2024, 10, 15)
     bars, so_far = read_bars(spark, messy_dir), F.col("trade_date") <= today

@@ -6,7 +6,7 @@ import pytest
 
 from barmart.operators.bars import stage_bars
 from barmart.operators.metrics import with_indicators
-from barmart.queries import comovement, marts, prices, quality
+from barmart.queries import comovement, marts, models, prices, quality
 from barmart.queries.inputs import read_landed
 from tests.comparing import plan_of
 
@@ -72,3 +72,10 @@ def test_no_table_that_grows_with_the_data_has_to_be_broadcast(spark, sample_dir
     nothing_is_small = spark.newSession()
     nothing_is_small.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     assert not re.search("Broadcast|Cartesian", plan_of(query(nothing_is_small, sample_dir)))
+
+
+def test_sector_profiles_come_to_the_returns(spark, sample_dir):
+    plan = plan_of(models.sector_inference(spark, sample_dir))
+    assert "hashpartitioning(trade_date" not in plan
+    (by_day,) = re.findall(r"\w+Join \[trade_date.*", plan)
+    assert by_day.startswith("BroadcastHashJoin") and "BuildRight" in by_day
