@@ -1,15 +1,17 @@
 """Watching the incoming feed: its quality, its silences and its revisions."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import time_slot, utc_date
 from barmart.functions.prices import change
 from barmart.functions.windows import before, whole_series
-from barmart.operators.bars import BAR_KEY, daily_bars, valid_rows, within_days_of
+from barmart.operators.bars import BAR_KEY, daily_bars, valid_rows
 from barmart.operators.skew import salted_join
 from barmart.sources.scratch import materialize
-from barmart.sources.table import by_month
+from barmart.sources.table import Table, by_month
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import StreamJob, has_taken
 
@@ -132,11 +134,18 @@ class RevisionAlerts(StreamJob):
         self.landed = landed
         self.threshold = threshold
 
+    @cached_property
+    def stored_bars(self) -> Table:
+        """The landed bars by month, built once, so that a micro-batch reads only its own months."""
+        table = self.table("stored_bars", by_month("trade_date"))
+        table.replace(daily_bars(self.landed))
+        return table
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sent = valid_rows(batch).selectExpr(
             *BAR_KEY, "close AS new_close", "ingested_at AS seen_at"
         )
-        stored = daily_bars(within_days_of(self.landed, sent))
+        stored = self.stored_bars.read_parts_of(sent)
         alerting = (
             salted_join(sent.distinct(), stored, BAR_KEY, "inner")
             .withColumn("revision", change("new_close", "close"))

@@ -132,3 +132,20 @@ def test_correcting_the_previous_close_revises_the_board(spark, warehouse, inbox
     assert rows_of(job.result(), "ticker", "daily_return") == [("A", 0.25)]
     deliver(job, inbox, landed(spark, [row("B", 0, 20.0, at=3)]))
     assert rows_of(job.result(), "ticker", "daily_return") == [("B", -0.5)]
+
+
+def test_revision_alerts_build_their_bars_once_and_read_a_batchs_months(spark, warehouse):
+    job = RevisionAlerts(warehouse, landed(spark, [row("A", on, 10.0) for on in range(90)]))
+    read_parts_of, months_read = job.stored_bars.read_parts_of, []
+
+    def noting_months(rows):
+        stored = read_parts_of(rows)
+        months_read.append({file.split("/")[-2] for file in stored.inputFiles()})
+        return stored
+
+    job.stored_bars.read_parts_of = noting_months
+    for number, on in enumerate([3, 70]):
+        job.apply(landed(spark, [row("A", on, 11.0, at=100)]), number)
+    assert months_read == [{"part=2024-01-01"}, {"part=2024-03-01"}]
+    assert job.stored_bars.version() == 1
+    assert rows_of(job.result(), "trade_date") == [(day(3),), (day(70),)]
