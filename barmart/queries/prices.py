@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.operators import metrics, reshaping, sectors, signals
+from barmart.operators import metrics, reshaping, risk, sectors, signals
 from barmart.operators.bars import ALL_FIELDS, CLOSE_AND_VOLUME, valid_rows
 from barmart.operators.reports import movers_by_sector
 from barmart.operators.securities import with_sector
@@ -56,6 +56,11 @@ def security_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.risk_summary(read_sane_returns(spark, data_dir))
 
 
+def loss_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security and year, how often a 99 % loss limit from its last 250 returns was broken."""
+    return risk.backtest_loss_limits(read_sane_returns(spark, data_dir))
+
+
 def yearly_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a security closes at a new 52-week high or low."""
     return signals.record_closes(read_bars(spark, data_dir))

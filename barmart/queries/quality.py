@@ -14,6 +14,7 @@ from barmart.operators.bars import (
 from barmart.operators.coverage import calendar_gaps
 from barmart.operators.metrics import with_returns
 from barmart.operators.repair import repair_bars
+from barmart.operators.replay import replay_gate
 from barmart.operators.requests import closes_known_at_request
 from barmart.operators.securities import coverage_gaps
 from barmart.plans.intake import validate_rows
@@ -33,6 +34,11 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.violations(with_returns(stage_bars(read_landed(spark, data_dir), CLOSE_ONLY)))
 
 
+def gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's counts and verdict as of every load day: when the data went bad, or was mended."""
+    return replay_gate(read_landed(spark, data_dir))
+
+
 def landing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five checks on the landing table itself, before staging hides its faults."""
     return quality.check_landing(read_landed(spark, data_dir), read_master(spark, data_dir))
