@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.errors import BarmartError, MissingTableError
-from barmart.plans import intake, refresh, reporting, schedule, upserts
+from barmart.plans import intake, live_feed, recovery, refresh, reporting, schedule, upserts
 from barmart.queries.catalog import all_queries
 from barmart.session import build_session
 from barmart.sources import schemas
@@ -97,14 +97,14 @@ def _factor(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Write the movers, the most correlated pairs and one ticker's series as CSV."""
-    reporting.write_reports(Warehouse(spark, options.warehouse), options.ticker)
+    """Print the movers and most correlated pairs; write them and one ticker's series as CSV."""
+    reporting.print_report(Warehouse(spark, options.warehouse), options.ticker)
 
 
 def _universe(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run gate and betas for one list of tickers, against that list's own market."""
     warehouse = Warehouse(spark, options.warehouse)
-    return reporting.serve_request(warehouse, options.tickers, options.days)
+    return reporting.serve_request(warehouse, options.tickers, options.days, options.request_id)
 
 
 def _serve(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -121,6 +121,12 @@ def _feed(spark: SparkSession, options: Namespace) -> None:
     refresh.load_incremental(warehouse, bars, options.responses)
 
 
+def _feed_run(spark: SparkSession, options: Namespace) -> None:
+    """Take the live feed's responses through to the exports, and list the tickers to retry."""
+    responses, master = (_read(spark, options, name) for name in ("responses", "master"))
+    live_feed.run_from_feed(Warehouse(spark, options.warehouse), responses, master)
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Sort the landed rows into sound and quarantined ones."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -134,6 +140,12 @@ def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
     return intake.repair_landing(warehouse, warehouse.landing.read(), actions)
 
 
+def _repair_run(spark: SparkSession, options: Namespace) -> None:
+    """After a failed gate: rebuild the marts from repaired bars, check them and export."""
+    actions, master = (_read(spark, options, name) for name in ("actions", "master"))
+    recovery.run_repaired(Warehouse(spark, options.warehouse), actions, master)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of the landing table without superseded rows, a folder per month."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -146,8 +158,13 @@ def _correct(spark: SparkSession, options: Namespace) -> DataFrame:
     return upserts.apply_corrections(warehouse, _read(spark, options, "extract"))
 
 
+def _settle(spark: SparkSession, options: Namespace) -> None:
+    """Fold the corrections made so far into their months, which keeps reading them cheap."""
+    upserts.compact_corrections(Warehouse(spark, options.warehouse))
+
+
 def _securities(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Update the dimension in place, keeping its ids, and rewrite its history."""
+    """Update the stable dimension in place, keeping its ids, and rewrite its history."""
     warehouse = Warehouse(spark, options.warehouse)
     extract, master, changes = (_read(spark, options, n) for n in ("extract", "master", "changes"))
     upserts.write_security_history(warehouse, master, changes)
@@ -219,12 +236,16 @@ def _parser() -> argparse.ArgumentParser:
     factor = command("factor", _factor)
     command("report", _report).add_argument("--ticker", required=True, help="whose series to write")
     universe = command("universe", _universe)
+    universe.add_argument("--request-id", type=int, help="to store it under (default: the next)")
     serve = command("serve", _serve, "requests")
     command("feed", _feed, "responses")
+    command("feed-run", _feed_run, "responses", "master")
     command("validate", _validate)
     repair = command("repair", _repair, "actions")
+    command("repair-run", _repair_run, "actions", "master")
     command("compact", _compact)
     correct = command("correct", _correct, "extract")
+    command("settle", _settle)
     securities = command("securities", _securities, "extract", "master", "changes")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -1,6 +1,8 @@
 """Looking into the landed data: what is there, how it changed and what looks wrong."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import change, is_price, is_wild
@@ -123,3 +125,23 @@ def explain_wild_returns(bars: DataFrame, actions: DataFrame) -> DataFrame:
                     ELSE 'unexplained' END AS cause""",
         )
     )
+
+
+def audit_layout(stored_fact: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per month of a fact read straight from its files: its extent, and the rows out of `order`."""
+    in_file = Window.partitionBy("file").orderBy("place")
+    key = F.struct(*order)
+    return (
+        stored_fact.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS place")
+        .withColumn("misplaced", key < F.lag(key).over(in_file))
+        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count("daily_return").alias("return_rows"),
+            F.count_distinct("ticker").alias("ticker_count"),
+            F.min("ticker").alias("first_ticker"),
+            F.max("ticker").alias("last_ticker"),
+            F.max("trade_date").alias("last_date"),
+            F.count_if("misplaced").alias("misplaced_rows"),
+        )
+    )

@@ -1,5 +1,7 @@
 """Letting late bars and corrections take effect on stored bars and stored metrics."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,33 +19,25 @@ _LOOKBACK_DAYS = 2 * _REACH
 _UNUSUAL_SHARE = 0.1
 
 
-def split_batches(rows: DataFrame, at_most: int) -> list[DataFrame]:
-    """Cut rows into their batches, oldest first; beyond `at_most`, neighbours share a part."""
-    shares = [(step + 1) / at_most for step in range(at_most)]
-    instants = rows.select("ingested_at").distinct()
-    (ends,) = instants.agg(F.percentile_approx(F.unix_micros("ingested_at"), shares)).first()
-    parts, remaining = [], rows
-    for end in sorted(set(ends or []))[:-1]:
-        through_end = F.col("ingested_at") <= F.timestamp_micros(F.lit(end))
-        parts.append(remaining.where(through_end))
-        remaining = rows.where(~through_end)
-    return [*parts, remaining]
+def split_batches(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each `ingested_at`, oldest first."""
+    instants = rows.select(F.unix_micros("ingested_at").alias("instant")).distinct()
+    for (instant,) in instants.orderBy("instant").toLocalIterator():
+        yield rows.where(F.col("ingested_at") == F.timestamp_micros(F.lit(instant)))
 
 
-def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Bars after a batch: an incoming bar is added, or displaces a stored one that it outranks.
+def winning_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming bars that are new or outrank the stored one, each with its `outcome`.
 
-    Both sides carry an `outcome`; a displaced bar that was 'kept' becomes 'updated'.
+    A bar that displaces a 'kept' one is 'updated'; one that was 'inserted' stays so.
     """
     version = F.struct("ingested_at", "close", "volume")
-    old = stored.select(*BAR_KEY, version.alias("old"), F.col("outcome").alias("old_outcome"))
-    new = incoming.select(*BAR_KEY, version.alias("new"), F.col("outcome").alias("new_outcome"))
-    updated = F.when(F.expr("old_outcome = 'kept' AND new > old"), "updated")
+    old = stored.select(*BAR_KEY, version.alias("old"), "outcome")
+    outcome = "IF(outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome"
     return (
-        old.join(new, BAR_KEY, "full")
-        .withColumn("bar", F.greatest("old", "new"))
-        .withColumn("outcome", F.coalesce(updated, "old_outcome", "new_outcome"))
-        .select(*BAR_KEY, "bar.close", "bar.volume", "bar.ingested_at", "outcome")
+        incoming.join(old, BAR_KEY, "left")
+        .where(F.isnull("old") | (version > F.col("old")))
+        .selectExpr(*incoming.columns, outcome)
     )
 
 

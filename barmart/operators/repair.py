@@ -3,41 +3,50 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.prices import PRICE_COLUMNS, SANE_RETURN, change
+from barmart.functions.prices import PRICE_COLUMNS, SANE_RETURN, change, is_wild
 from barmart.functions.windows import before, by_day, whole_series
-from barmart.operators.reshaping import adjust_for_actions
+from barmart.operators.bars import BAR_KEY
+from barmart.operators.reshaping import adjust_for_actions, effective_actions
 
-# A return this close to the gate's limit could be pushed over it by rescaling both closes.
-_ROUNDING = 1e-9
+# A new level must hold for this many further bars to be believed.
+CONFIRMING_BARS = 3
+
+# Rescaling two closes could push a return that lies on the gate's limit over it. So such a
+# return is made smaller by this share.
+_ROUNDING = 1e-13
+
+_FINDINGS = "map<date, struct<repair: string, step: double>>"
 
 
 def repair_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Add the `scale` that puts a bar on its ticker's present price level, and its `repair`.
 
-    Reported splits are adjusted for. A jump that remains is one of three things:
+    Reported splits are adjusted for. A close that is still beyond the sane range of the last one
+    kept is one of three things:
 
-    - spike: the next close is back at the old level; the bar is withheld
-    - unconfirmed: no close has followed yet; the bar is withheld
-    - level_break: the new level lasts, as after an unreported split; earlier bars are scaled to it
+    - spike: one of the next three closes is back near that level; the bar is withheld
+    - unconfirmed: fewer than three closes have followed; the bar is withheld
+    - level_break: the new level lasts, as after an unreported split; earlier bars are multiplied
+      by its `step`
 
     A withheld bar has a null `scale`, and a bar without a jump a null `repair`.
     """
-    previous, following = F.lag("adj_close").over(by_day()), F.lead("adj_close").over(by_day())
-    doubt = F.when(following.isNull(), "unconfirmed").when(~_jumps(following, previous), "spike")
+    next_closes = (F.lead("adj_close", n + 1).over(by_day()) for n in range(CONFIRMING_BARS))
+    fields = [name for name in bars.columns if name not in BAR_KEY]
+    bar = F.struct("trade_date", *fields, "adj_factor", "adj_close", "next_closes")
     judged = (
-        adjust_for_actions(bars, actions.where("action_type = 'split'"))
-        .withColumn("doubt", F.when(_jumps("adj_close", previous), doubt))
-        .withColumn("trusted", F.when(F.isnull("doubt"), F.col("adj_close")))
-        .withColumn("level", F.last("trusted", ignorenulls=True).over(before(by_day())))
-        .withColumn("step", F.when(_jumps("trusted", "level"), F.try_divide("trusted", "level")))
-    )
-    later_steps = F.product("step").over(before(whole_series().orderBy(F.desc("trade_date"))))
-    scale = F.col("adj_factor") * F.coalesce(later_steps, F.lit(1.0))
-    return judged.select(
-        *bars.columns,
-        F.when(F.isnull("doubt"), scale).alias("scale"),
-        F.coalesce("doubt", F.when(F.isnotnull("step"), "level_break")).alias("repair"),
+        adjust_for_actions(bars, _splits(actions))
+        .withColumn("next_closes", F.array(*next_closes))
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(bar)).alias("history"))
+        .withColumn("findings", _findings(F.col("history")))
+        .select("ticker", "findings", F.inline("history"))
+        .select(*bars.columns, "adj_factor", F.expr("findings[trade_date] AS found"))
     )
+    later_steps = F.product("found.step").over(before(whole_series().orderBy(F.desc("trade_date"))))
+    kept = F.isnull("found") | F.isnotnull("found.step")
+    scale = F.when(kept, F.col("adj_factor") * F.coalesce(later_steps, F.lit(1.0)))
+    return judged.select(*bars.columns, scale.alias("scale"), "found.*")
 
 
 def as_extract(repaired: DataFrame) -> DataFrame:
@@ -52,5 +61,49 @@ def as_extract(repaired: DataFrame) -> DataFrame:
     )
 
 
-def _jumps(later: Column | str, earlier: Column | str) -> Column:
-    return F.abs(change(later, earlier)) > SANE_RETURN - _ROUNDING
+def level_changes(repaired: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each applied split and levelled jump: its day, its `cause`, the `factor` on earlier bars."""
+    spans = repaired.groupBy("ticker").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+    )
+    splits = (
+        effective_actions(_splits(actions))
+        .join(spans, "ticker")
+        .where("ex_date > first_date AND ex_date <= last_date")
+        .selectExpr("ticker", "ex_date AS trade_date", "'split' AS cause", "1 / amount AS factor")
+    )
+    return splits.union(repaired.where("repair = 'level_break'").select(*BAR_KEY, "repair", "step"))
+
+
+def _splits(actions: DataFrame) -> DataFrame:
+    return actions.where("action_type = 'split'")
+
+
+def _findings(history: Column) -> Column:
+    """Walk one ticker's bars with the last kept close in hand, noting the exceptions by day."""
+
+    def finding(repair: str | None, step: Column | None) -> Column:
+        return F.struct(F.lit(repair).alias("repair"), F.lit(step).alias("step"))
+
+    def advance(state: Column, bar: Column) -> Column:
+        level, close, later = state["level"], bar["adj_close"], bar["next_closes"]
+        move = F.coalesce(change(close, level), F.lit(0.0))
+        on_limit = F.abs(move) > SANE_RETURN - _ROUNDING
+        found = (
+            F.when(~is_wild(move), F.when(on_limit, finding(None, 1 + move * _ROUNDING)))
+            .when(F.exists(later, lambda c: ~is_wild(change(c, level))), finding("spike", None))
+            .when(F.exists(later, F.isnull), finding("unconfirmed", None))
+            .otherwise(finding("level_break", F.try_divide(close, level)))
+        )
+        noted = F.map_concat(state["findings"], F.create_map(bar["trade_date"], found))
+        new_level = F.when(F.isnull(found["step"]), level).otherwise(close)
+        return F.when(F.isnull(found), _state(close, state["findings"])).otherwise(
+            _state(new_level, noted)
+        )
+
+    start = _state(F.lit(None).cast("double"), F.create_map().cast(_FINDINGS))
+    return F.aggregate(history, start, advance)["findings"]
+
+
+def _state(level: Column, findings: Column) -> Column:
+    return F.struct(level.alias("level"), findings.alias("findings"))

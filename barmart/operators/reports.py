@@ -1,12 +1,19 @@
 """What analysts read off the marts: movers and price series."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmart.operators.ranking import with_row_number
 from barmart.operators.securities import with_sector
 
 MOVER_COLUMNS = ("ticker", "sector", "trade_date", "pct_change", "close", "rsi_14")
 
+# What the printed report shows of a mover and of a pair: each column's width and number format.
+_PRINTED_MOVER = dict(zip(MOVER_COLUMNS, ("-10s", "-24s", "-10s", "10.2f", "12.2f", "6.1f")))
+_PRINTED_PAIR = {"ticker_a": "-10s", "ticker_b": "-10s", "return_corr": "11.3f"}
+
 
 def by_size_of_move() -> list[Column]:
     """The order of a movers list: largest absolute return first, missing returns last."""
@@ -32,6 +39,19 @@ def movers(day_facts: DataFrame, securities: DataFrame) -> DataFrame:
     )
 
 
+def printed_lines(mover_rows: DataFrame, pair_rows: DataFrame) -> DataFrame:
+    """The analysis report as numbered lines of text: a title, a header and the rows, twice."""
+    pair_rows = pair_rows.selectExpr("*", "ticker_a AS ticker", "ticker_b AS other_ticker")
+    first = _section("Top movers", "mover", _PRINTED_MOVER, mover_rows)
+    second = _section("Most correlated pairs", "pair", _PRINTED_PAIR, pair_rows)
+    lines = first.withColumn("section", F.lit(1)).unionByName(
+        second.withColumn("section", F.lit(2)), allowMissingColumns=True
+    )
+    order = ["section", "place", "pair_rank", *by_size_of_move()]
+    numbered = with_row_number(lines, order, "line_no")
+    return numbered.select("line_no", "line_kind", "ticker", "other_ticker", "line")
+
+
 def movers_by_sector(returns: DataFrame, places: int = 5) -> DataFrame:
     """The largest moves of every sector on every day.
 
@@ -59,3 +79,20 @@ def ticker_series(fact: DataFrame, ticker: str) -> DataFrame:
     """One security's closes and moving averages in date order."""
     rows = fact.where(F.col("ticker") == ticker)
     return rows.select("trade_date", "close", "sma_20", "sma_50").orderBy("trade_date", "close")
+
+
+def _section(title: str, kind: str, formats: dict[str, str], rows: DataFrame) -> DataFrame:
+    """A title, a header and a line per row. A value wider than its column is printed whole."""
+    header = "  ".join(f"%{spec[:-1].split('.')[0]}s" % name for name, spec in formats.items())
+    heading = rows.sparkSession.sql(
+        "SELECT stack(2, 0, 'title', :title, 1, 'header', :header) AS (place, line_kind, line)",
+        {"title": f"=== {title} ===", "header": header},
+    )
+    # A number format would cut the word "null" short, so a missing number is printed as NaN.
+    values = (
+        F.coalesce(name, F.lit(math.nan)) if spec.endswith("f") else F.col(name).cast("string")
+        for name, spec in formats.items()
+    )
+    line = F.format_string("  ".join(f"%{spec}" for spec in formats.values()), *values)
+    body = rows.withColumns({"place": F.lit(2), "line_kind": F.lit(kind), "line": line})
+    return body.unionByName(heading, allowMissingColumns=True)

@@ -25,13 +25,19 @@ def extract_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     Returns the bars with the response and array position that each came from.
     """
+    bars = feed_bars(screen_responses(warehouse, responses))
+    warehouse.table(FEED_BARS).replace(bars.select(LANDING.names))
+    return bars
+
+
+def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Parse responses, and add the bad ones to the quarantine unless it has them already."""
     # Parsing is the costly step, so it is done once. Only a bad response needs its body again.
     parsed = parse_responses(responses)
     parsed = materialize(parsed.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
-    bars = feed_bars(parsed)
-    warehouse.table(FEED_BARS).replace(bars.select(LANDING.names))
-    warehouse.table(FEED_QUARANTINE).replace(bad_responses(parsed))
-    return bars
+    quarantine, bad = warehouse.table(FEED_QUARANTINE), bad_responses(parsed)
+    quarantine.append(bad.join(quarantine.read_or_empty(bad.schema), "response_id", "left_anti"))
+    return parsed
 
 
 def validate_rows(warehouse: Warehouse, landed: DataFrame) -> DataFrame:

@@ -19,10 +19,13 @@ from barmart.operators.loading import admitted_rows, as_landed, high_marks
 from barmart.operators.metrics import daily_fact
 from barmart.operators.securities import build_dimension
 from barmart.sources.schemas import LANDING
+from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+HIGH_MARKS = "raw/high_marks"
+
 _EXAMPLES_IN_ERRORS = 5
 
 
@@ -42,18 +45,26 @@ def run(
     load = load_full if full_refresh else load_incremental
     load(warehouse, extract, source)
     build_models(warehouse, master)
+    publish(warehouse)
+
+
+def publish(warehouse: Warehouse) -> None:
+    """Check the stored marts, and only if they pass, write the factor table and the exports."""
     check_quality(warehouse)
     _write_factor(warehouse)
     export_marts(warehouse)
 
 
 def narrow_extract(extract: DataFrame, tickers: Sequence[str], days: int | None) -> DataFrame:
-    """The rows of some tickers (none given: all) on the extract's last `days` business days."""
+    """The rows of some tickers (none given: all) on the extract's last `days` business days.
+
+    Tickers match in any letter case.
+    """
     narrowed = extract
-    if tickers:
-        narrowed = narrowed.where(F.col("ticker").isin(*tickers))
-        found = {row.ticker for row in narrowed.select("ticker").distinct().collect()}
-        if unknown := sorted(set(tickers) - found):
+    if wanted := {ticker.upper() for ticker in tickers}:
+        narrowed = narrowed.where(F.upper("ticker").isin(wanted))
+        found = {ticker for (ticker,) in narrowed.select(F.upper("ticker")).distinct().collect()}
+        if unknown := sorted(wanted - found):
             raise BadRequestError(f"not in the extract: {', '.join(unknown)}")
     if days is not None:
         if days < 1:
@@ -78,14 +89,30 @@ def load_incremental(
     The table is created if it is missing. Loading the same batches again appends nothing.
     """
     log.info("appending the new rows of %s to the landing table", source)
-    marks = high_marks(warehouse.landing.read_or_empty(LANDING))
-    return warehouse.landing.append(admitted_rows(batches, marks), source=source)
+    marks = current_marks(warehouse)
+    appended = warehouse.landing.append(admitted_rows(batches, marks), source=source)
+    dates = marks.selectExpr("ticker", "high_mark AS date").union(appended.select("ticker", "date"))
+    version = warehouse.landing.version()
+    warehouse.table(HIGH_MARKS).replace(high_marks(dates), landing_version=version)
+    return appended
+
+
+def current_marks(warehouse: Warehouse) -> DataFrame:
+    """The landing table's high marks. It is scanned only if it has changed since the last load."""
+    stored = warehouse.table(HIGH_MARKS)
+    if stored.tag("landing_version") == warehouse.landing.version():
+        return stored.read()
+    return materialize(high_marks(warehouse.landing.read_or_empty(LANDING)))
 
 
 def build_models(
-    warehouse: Warehouse, master: DataFrame, on_written: Callable[[str], None] | None = None
+    warehouse: Warehouse,
+    master: DataFrame,
+    on_written: Callable[[str], None] | None = None,
+    instead_of_landing: DataFrame | None = None,
 ) -> None:
     """Rebuild staging, dimension and fact from the landing table, telling `on_written` of each."""
+    landed = warehouse.landing.read() if instead_of_landing is None else instead_of_landing
     source = warehouse.landing.tag("source")
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -95,7 +122,7 @@ def build_models(
             on_written(name)
         return stored
 
-    staged = write("staging", stage_bars(warehouse.landing.read()))
+    staged = write("staging", stage_bars(landed))
     dimension = write("dimension", build_dimension(staged, master))
     write("fact", daily_fact(staged, dimension))
 
@@ -115,7 +142,7 @@ def build_factor(warehouse: Warehouse) -> DataFrame:
     repeated = warehouse.fact.read().groupBy(*BAR_KEY).count().where("count > 1")
     if examples := repeated.orderBy(*BAR_KEY).take(_EXAMPLES_IN_ERRORS):
         listed = ", ".join(f"{row.ticker} on {row.trade_date}" for row in examples)
-        raise RepeatedBarError(f"the fact repeats a ticker and day, such as {listed}")
+        raise RepeatedBarError(f"the fact repeats {repeated.count()} bar(s), such as {listed}")
     return _write_factor(warehouse).orderBy(F.desc_nulls_last("beta"), "ticker")
 
 

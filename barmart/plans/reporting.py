@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmart.errors import BadRequestError
 from barmart.operators import requests as run_requests
@@ -15,14 +16,15 @@ from barmart.operators.reports import (
     by_size_of_move,
     movers,
     on_last_day,
+    printed_lines,
     ticker_series,
 )
+from barmart.sources.revisions import RevisedTable
 from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
 
 REPORTED_PAIRS = 5
-REQUEST_FACTORS = "marts/fct_request_exposure"
-REJECTED_REQUESTS = "audit/rejected_requests"
+MOVERS_REPORT = "top_movers"
 
 
 class Reports(NamedTuple):
@@ -31,17 +33,30 @@ class Reports(NamedTuple):
     series: DataFrame
 
 
+def request_factors(warehouse: Warehouse) -> RevisedTable:
+    return RevisedTable(warehouse.table("marts/fct_request_exposure"), ["request_id"])
+
+
+def rejected_requests(warehouse: Warehouse) -> RevisedTable:
+    return RevisedTable(warehouse.table("audit/rejected_requests"), ["request_id"])
+
+
+def stored_movers(warehouse: Warehouse) -> DataFrame:
+    """The last day's movers, for which only the fact's newest month is read."""
+    return movers(on_last_day(warehouse.fact.read_last_part()), warehouse.dimension.read())
+
+
 def write_movers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the movers file, largest move first, and return its lines."""
     lines = materialize(lines)
-    warehouse.write_report("top_movers", lines.orderBy(*by_size_of_move()).select(*MOVER_COLUMNS))
+    warehouse.write_report(MOVERS_REPORT, lines.orderBy(*by_size_of_move()).select(*MOVER_COLUMNS))
     return lines
 
 
 def write_reports(warehouse: Warehouse, ticker: str) -> Reports:
     """Deliver the last day's movers, the most correlated pairs and one ticker's series as CSV."""
     fact = warehouse.fact.read()
-    lines = write_movers(warehouse, movers(on_last_day(fact), warehouse.dimension.read()))
+    lines = write_movers(warehouse, stored_movers(warehouse))
     pairs = materialize(strongest_pairs(fact.where("daily_return IS NOT NULL"), REPORTED_PAIRS))
     warehouse.write_report("correlated_pairs", pairs)
     series = ticker_series(fact, ticker)
@@ -49,31 +64,46 @@ def write_reports(warehouse: Warehouse, ticker: str) -> Reports:
     return Reports(lines, pairs, series)
 
 
+def print_report(warehouse: Warehouse, ticker: str) -> DataFrame:
+    """Deliver the reports, print movers, pairs and the movers' path, and return the lines."""
+    reports = write_reports(warehouse, ticker)
+    lines = printed_lines(reports.movers, reports.pairs)
+    for (line,) in lines.orderBy("line_no").select("line").toLocalIterator():
+        print(line)
+    print(f"\nThe movers were written to {warehouse.report_path(MOVERS_REPORT)}")
+    return lines
+
+
 def size_requests(warehouse: Warehouse, landed: DataFrame, requests: DataFrame) -> DataFrame:
     """Validate requests, store the rejected ones, and size the bars that the others select."""
     spans = materialize(covered_spans(valid_rows(landed)))
-    return run_requests.extract_sizes(_review(warehouse, requests, spans), spans)
+    reviewed, _ = _review(warehouse, requests, spans)
+    return run_requests.extract_sizes(reviewed, spans)
 
 
 def serve_requests(warehouse: Warehouse, landed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Run gate and factor model for every request, and replace the table of their results.
+    """Run gate and factor model for every request, store the results by id, and return them.
 
-    A rejected request is stored with its reason and does not hold up the others.
+    A rejected request is stored with its reason. It neither holds up the others nor touches what
+    earlier requests have left.
     """
-    histories = materialize(run_requests.close_histories(daily_bars(landed)))
-    exposures = run_requests.universe_exposures(_review(warehouse, requests, histories), histories)
-    return warehouse.table(REQUEST_FACTORS).replace(exposures)
+    return _serve(warehouse, landed, requests)[0]
 
 
 def serve_request(
-    warehouse: Warehouse, tickers: Sequence[str], days: int | None, request_id: int = 0
+    warehouse: Warehouse, tickers: Sequence[str], days: int | None, request_id: int | None = None
 ) -> DataFrame:
-    """Serve one ticker list (empty: all) from the landing table; raise if it is rejected."""
+    """Serve one ticker list (empty: all) from the landing table; raise if it is rejected.
+
+    Without an id, the request gets the one after the highest on record.
+    """
+    if request_id is None:
+        request_id = _next_request_id(warehouse)
     request = warehouse.spark.createDataFrame(
         [(request_id, list(tickers), days)], "request_id bigint, tickers array<string>, n_days int"
     )
-    exposures = serve_requests(warehouse, warehouse.landing.read(), request)
-    rejection = warehouse.table(REJECTED_REQUESTS).read().first()
+    exposures, rejections = _serve(warehouse, warehouse.landing.read(), request)
+    rejection = rejections.first()
     if rejection and rejection.unknown_tickers:
         raise BadRequestError(f"no bars for: {', '.join(rejection.unknown_tickers)}")
     if rejection:
@@ -81,7 +111,25 @@ def serve_request(
     return exposures
 
 
-def _review(warehouse: Warehouse, requests: DataFrame, universe: DataFrame) -> DataFrame:
+def _serve(
+    warehouse: Warehouse, landed: DataFrame, requests: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored exposures and the stored rejections of these requests."""
+    histories = materialize(run_requests.close_histories(daily_bars(landed)))
+    reviewed, rejections = _review(warehouse, requests, histories)
+    exposures = run_requests.universe_exposures(reviewed, histories)
+    return request_factors(warehouse).upsert(exposures), rejections
+
+
+def _review(
+    warehouse: Warehouse, requests: DataFrame, universe: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The reviewed requests, and the stored rejections among them."""
     reviewed = materialize(run_requests.review(requests, universe))
-    warehouse.table(REJECTED_REQUESTS).replace(run_requests.rejections(reviewed))
-    return reviewed
+    return reviewed, rejected_requests(warehouse).upsert(run_requests.rejections(reviewed))
+
+
+def _next_request_id(warehouse: Warehouse) -> int:
+    tables = request_factors(warehouse).table, rejected_requests(warehouse).table
+    ids = (table.read_or_empty("request_id bigint").select("request_id") for table in tables)
+    return DataFrame.union(*ids).select(F.zeroifnull(F.max("request_id")) + 1).first()[0]

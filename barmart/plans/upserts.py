@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from barmart.operators.bars import BAR_KEY, CLOSE_AND_VOLUME, daily_bars, priced_tickers
 from barmart.operators.corrections import (
-    merge_corrections,
     metric_rows,
     refreshed_metric_rows,
     split_batches,
+    winning_corrections,
 )
 from barmart.operators.metrics import METRIC_COLUMNS
 from barmart.operators.securities import DIMENSION_COLUMNS, description_history, upsert_dimension
+from barmart.operators.skew import broadcast_if_small
+from barmart.sources.revisions import RevisedTable
 from barmart.sources.scratch import materialize
-from barmart.sources.table import Table, by_month
+from barmart.sources.table import by_month
 from barmart.sources.warehouse import Warehouse
 
+STABLE_DIMENSION = "marts/dim_security_stable"
 SECURITY_HISTORY = "marts/dim_security_history"
 
-# A longer backlog is merged several batches at a time, which gives the same table.
-MAX_MERGES = 10
 
+def corrected_bars(warehouse: Warehouse) -> RevisedTable:
+    return RevisedTable(warehouse.table("staging/corrected_bars", by_month("trade_date")), BAR_KEY)
 
-def corrected_bars(warehouse: Warehouse) -> Table:
-    return warehouse.table("staging/corrected_bars", by_month("trade_date"))
 
-
-def refreshable_metrics(warehouse: Warehouse) -> Table:
-    return warehouse.table("marts/fct_bar_metrics", by_month("trade_date"))
+def refreshable_metrics(warehouse: Warehouse) -> RevisedTable:
+    return RevisedTable(warehouse.table("marts/fct_bar_metrics", by_month("trade_date")), BAR_KEY)
 
 
 def rebuild_bars(warehouse: Warehouse, landed: DataFrame) -> None:
@@ -39,12 +39,13 @@ def rebuild_bars(warehouse: Warehouse, landed: DataFrame) -> None:
 def upsert_bars(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches into the corrected bars, one commit each, and return the whole table.
 
-    Its `outcome` tells whether a bar was kept, updated or inserted since the last rebuild.
+    A commit holds only the bars that its batch changes. The table's `outcome` tells whether a bar
+    was kept, updated or inserted since the last rebuild.
     """
     table = corrected_bars(warehouse)
-    for batch in split_batches(batches, MAX_MERGES):
-        incoming = daily_bars(batch, CLOSE_AND_VOLUME).withColumn("outcome", F.lit("inserted"))
-        table.merge(incoming, merge_corrections)
+    for batch in split_batches(batches):
+        incoming = broadcast_if_small(daily_bars(batch, CLOSE_AND_VOLUME))
+        table.upsert(winning_corrections(table.read_keys_of(incoming), incoming))
     return table.read()
 
 
@@ -57,28 +58,38 @@ def refresh_metrics(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Upsert the metric rows whose windows new or corrected bars reach, and return them."""
     table = refreshable_metrics(warehouse)
     altered = materialize(refreshed_metric_rows(table.read(), daily_bars(batches)))
-    table.upsert(altered.drop("reached"), BAR_KEY)
+    table.upsert(altered.drop("reached"))
     return altered.where("reached").select(*METRIC_COLUMNS)
 
 
 def apply_corrections(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Update both corrected bars and metrics, starting them from the landing table if need be."""
-    if not corrected_bars(warehouse).exists():
+    if not corrected_bars(warehouse).table.exists():
         rebuild_bars(warehouse, warehouse.landing.read())
-    if not refreshable_metrics(warehouse).exists():
+    if not refreshable_metrics(warehouse).table.exists():
         rebuild_metrics(warehouse, warehouse.landing.read())
     upsert_bars(warehouse, batches)
     return refresh_metrics(warehouse, batches)
 
 
+def compact_corrections(warehouse: Warehouse) -> None:
+    """Rewrite the corrected months of bars and metrics without the rows that were displaced."""
+    corrected_bars(warehouse).compact()
+    refreshable_metrics(warehouse).compact()
+
+
 def update_dimension(
     warehouse: Warehouse, batches: DataFrame, master: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """Add the batches' new tickers to the stored dimension and apply edits, keeping all ids."""
-    stored = warehouse.dimension.read()
+    """Add the batches' new tickers to the stable dimension and apply edits, keeping all ids.
+
+    It starts as a copy of the runs' dimension, which every run numbers anew.
+    """
+    stable = warehouse.table(STABLE_DIMENSION)
+    stored = stable.read() if stable.exists() else stable.replace(warehouse.dimension.read())
     merged = materialize(upsert_dimension(stored, priced_tickers(batches), master, changes))
     altered = merged.where("outcome <> 'kept'").select(*DIMENSION_COLUMNS)
-    warehouse.dimension.upsert(altered, ["ticker"])
+    stable.upsert(altered, ["ticker"])
     return merged
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from barmart.errors import QualityError
 from barmart.operators.factor import FACTOR_SCHEMA
 from barmart.operators.ranking import with_row_number
 from barmart.operators.reports import by_size_of_move
-from barmart.plans import refresh, reporting, schedule
+from barmart.plans import live_feed, recovery, refresh, reporting, schedule
 from barmart.queries.inputs import read_extract, read_landed, read_master
 from barmart.queries.marts import FEATURED_TICKER
 from barmart.sources.inputs import empty_frame, input_path, read_input
@@ -97,6 +97,46 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a warehouse that fails its gate from repaired bars; per ticker, what was changed."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.landing.adopt(input_path(data_dir, "raw_prices"), LANDING)
+    actions, master = read_input(spark, data_dir, "corporate_actions"), read_master(spark, data_dir)
+    passed = _passes_gate(partial(recovery.run_repaired, warehouse, actions, master))
+    records = (
+        warehouse.fact.read().select("ticker", "close", "daily_return"),
+        warehouse.table(recovery.WITHHELD_BARS).read().select("ticker", "repair"),
+        warehouse.table(recovery.LEVEL_CHANGES).read().select("ticker", "cause"),
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), records)
+    return together.groupBy("ticker").agg(
+        F.count("close").alias("fact_rows"),
+        F.count("repair").alias("withheld_bars"),
+        F.expr("count_if(cause = 'level_break') AS levelled_jumps"),
+        F.avg("close").alias("mean_close"),
+        F.max(F.abs("daily_return")).alias("max_abs_return"),
+        F.lit(passed).alias("gate_passed"),
+    )
+
+
+def live_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from the live feed; per ticker called, its calls' fate and its rows."""
+    warehouse = Warehouse.temporary(spark)
+    responses, master = read_input(spark, data_dir, "feed_responses"), read_master(spark, data_dir)
+    passed = _passes_gate(partial(live_feed.run_from_feed, warehouse, responses, master))
+    landed = warehouse.landing.read().groupBy("ticker").agg(F.count("*").alias("landed_rows"))
+    summary = F.count("*").alias("fact_rows"), F.max_by("close", "trade_date").alias("last_close")
+    staged = warehouse.fact.read().groupBy("ticker").agg(*summary)
+    return (
+        warehouse.table(live_feed.FEED_STATES)
+        .read()
+        .join(landed, "ticker", "left")
+        .join(staged, "ticker", "left")
+        .fillna(0, ["landed_rows", "fact_rows"])
+        .withColumn("gate_passed", F.lit(passed))
+    )
+
+
 def requested_universe_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate and the betas of every run request, each against its own equal-weight market."""
     requests = read_input(spark, data_dir, "run_requests")
@@ -113,10 +153,7 @@ def request_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the movers and pairs reports, delivered from marts of the full extract."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.landing.adopt(input_path(data_dir, "full_extract"), LANDING)
-    refresh.build_models(warehouse, read_master(spark, data_dir))
-    reports = reporting.write_reports(warehouse, FEATURED_TICKER)
+    reports = reporting.write_reports(_finished_marts(spark, data_dir), FEATURED_TICKER)
     movers = with_row_number(reports.movers, by_size_of_move(), "line_no").selectExpr(
         "'movers' AS report", "line_no", "ticker", "NULL AS other_ticker", "pct_change AS figure"
     )
@@ -124,14 +161,31 @@ def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.union(pairs)
 
 
+def printed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the movers and the most correlated pairs of the full extract; the lines printed."""
+    return reporting.print_report(_finished_marts(spark, data_dir), FEATURED_TICKER)
+
+
+def _finished_marts(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    warehouse.landing.adopt(input_path(data_dir, "full_extract"), LANDING)
+    refresh.build_models(warehouse, read_master(spark, data_dir))
+    return warehouse
+
+
 def _run(warehouse: Warehouse, data_dir: str, extract: str, full_refresh: bool = False) -> bool:
     """Run the warehouse job on one input table, and tell whether its gate passed."""
     spark = warehouse.spark
     rows, master = read_extract(spark, data_dir, extract), read_master(spark, data_dir)
+    options = {"full_refresh": full_refresh, "source": extract}
+    return _passes_gate(partial(refresh.run, warehouse, rows, master, **options))
+
+
+def _passes_gate(job: Callable[[], None]) -> bool:
     try:
-        refresh.run(warehouse, rows, master, full_refresh=full_refresh, source=extract)
+        job()
     except QualityError as error:
-        log.warning("the run on %s was stopped: %s", extract, error)
+        log.warning("the run was stopped: %s", error)
         return False
     return True
 

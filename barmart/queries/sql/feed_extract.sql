@@ -1,5 +1 @@
-SELECT response_id, i::INT AS bar_index, ticker, (answer -> 'dates' ->> i)::TIMESTAMP AS date,
-       (answer -> 'open' ->> i)::DOUBLE AS open, (answer -> 'high' ->> i)::DOUBLE AS high,
-       (answer -> 'low' ->> i)::DOUBLE AS low, (answer -> 'close' ->> i)::DOUBLE AS close,
-       (answer -> 'volume' ->> i)::BIGINT AS volume, fetched_at AS ingested_at
-FROM answers JOIN good_answers USING (response_id), unnest(range(bar_count)) positions(i)
+SELECT * FROM feed_bars

@@ -1,35 +1 @@
-WITH splits AS (
-    SELECT upper(ticker) AS ticker, ex_date, amount
-    FROM corporate_actions
-    WHERE action_type = 'split' AND ex_date IS NOT NULL AND isfinite(amount) AND amount > 0
-    QUALIFY row_number() OVER (
-        PARTITION BY upper(ticker), ex_date ORDER BY announced_at DESC, action_id DESC) = 1
-),
-adjusted AS (
-    SELECT b.ticker, trade_date, bar_no, close, close / coalesce(product(amount), 1) AS level
-    FROM (SELECT *, max(trade_date) OVER (PARTITION BY ticker) AS last_date FROM bars) b
-    LEFT JOIN splits s ON s.ticker = b.ticker AND ex_date > trade_date AND ex_date <= last_date
-    GROUP BY b.ticker, trade_date, bar_no, close
-),
-judged AS (
-    SELECT *, CASE
-        WHEN bar_no = 1 OR abs(level / lag(level) OVER along - 1) <= 0.5 - 1e-9 THEN NULL
-        WHEN lead(level) OVER along IS NULL THEN 'unconfirmed'
-        WHEN abs(lead(level) OVER along / lag(level) OVER along - 1) <= 0.5 - 1e-9 THEN 'spike'
-    END AS doubt
-    FROM adjusted
-    WINDOW along AS (PARTITION BY ticker ORDER BY trade_date)
-),
-breaks AS (
-    SELECT ticker, trade_date AS break_date,
-           level / lag(level) OVER (PARTITION BY ticker ORDER BY trade_date) AS step
-    FROM judged
-    WHERE doubt IS NULL
-    QUALIFY abs(step - 1) > 0.5 - 1e-9
-)
-SELECT j.ticker, trade_date, close,
-       if(doubt IS NULL, level * coalesce(product(step) FILTER (break_date > trade_date), 1), NULL)
-           AS repaired_close,
-       if(bool_or(break_date = trade_date), 'level_break', doubt) AS repair
-FROM judged j LEFT JOIN breaks b ON b.ticker = j.ticker AND break_date >= trade_date
-GROUP BY j.ticker, trade_date, close, level, doubt
+SELECT * FROM repairs

@@ -153,12 +153,55 @@ good_answers AS (
         WHEN name = 'dates' THEN regexp_full_match(entry ->> '$', '\d{4}-\d\d-\d\d')
                              AND try_cast(entry ->> '$' AS DATE) >= DATE '0001-01-01'
         WHEN coalesce(json_type(entry), 'NULL') = 'NULL' THEN true
-        WHEN name = 'volume' THEN json_type(entry) IN ('BIGINT', 'UBIGINT')
-                              AND try_cast(entry AS BIGINT) IS NOT NULL
+        WHEN name = 'volume' THEN json_type(entry) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                              AND try_cast(entry AS BIGINT) = try_cast(entry AS DOUBLE)
         ELSE json_type(entry) IN ('BIGINT', 'UBIGINT', 'DOUBLE') END])
     GROUP BY response_id
     HAVING count(*) = 6 AND min(len(entries)) = max(len(entries))
 ),
+feed_bars AS (
+    SELECT response_id, i::INT AS bar_index, ticker, (answer -> 'dates' ->> i)::TIMESTAMP AS date,
+           (answer -> 'open' ->> i)::DOUBLE AS open, (answer -> 'high' ->> i)::DOUBLE AS high,
+           (answer -> 'low' ->> i)::DOUBLE AS low, (answer -> 'close' ->> i)::DOUBLE AS close,
+           (answer -> 'volume' ->> i)::BIGINT AS volume, fetched_at AS ingested_at
+    FROM answers JOIN good_answers USING (response_id), unnest(range(bar_count)) positions(i)
+),
+reported_splits AS (
+    SELECT upper(ticker) AS ticker, ex_date, amount
+    FROM corporate_actions
+    WHERE action_type = 'split' AND ex_date IS NOT NULL AND isfinite(amount) AND amount > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY upper(ticker), ex_date ORDER BY announced_at DESC, action_id DESC) = 1
+),
+split_adjusted AS MATERIALIZED (
+    SELECT b.ticker, trade_date, bar_no, close, close / coalesce(product(amount), 1) AS level,
+           coalesce(list(level) OVER (PARTITION BY b.ticker ORDER BY bar_no
+                                      ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING), []) AS later
+    FROM (SELECT *, max(trade_date) OVER (PARTITION BY ticker) AS last_date FROM bars) b
+    LEFT JOIN reported_splits s
+           ON s.ticker = b.ticker AND ex_date > trade_date AND ex_date <= last_date
+    GROUP BY b.ticker, trade_date, bar_no, close
+),
+repairs AS (
+    WITH RECURSIVE walk AS (
+        SELECT ticker, bar_no, NULL::VARCHAR AS repair, 1::DOUBLE AS step, level AS last_kept
+        FROM split_adjusted WHERE bar_no = 1
+        UNION ALL
+        SELECT a.ticker, a.bar_no, CASE
+                   WHEN abs(level / last_kept - 1) <= 0.5 THEN NULL
+                   WHEN len([c FOR c IN later IF abs(c / last_kept - 1) <= 0.5]) > 0 THEN 'spike'
+                   WHEN len(later) < 3 THEN 'unconfirmed'
+                   ELSE 'level_break' END AS found,
+               if(found = 'level_break', level / last_kept, 1),
+               if(found IN ('spike', 'unconfirmed'), last_kept, level)
+        FROM walk w JOIN split_adjusted a ON a.ticker = w.ticker AND a.bar_no = w.bar_no + 1)
+    SELECT ticker, trade_date, close,
+           if(repair IN ('spike', 'unconfirmed'), NULL, level * coalesce(product(step) OVER (
+               PARTITION BY ticker ORDER BY bar_no
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)) AS repaired_close,
+           repair
+    FROM walk JOIN split_adjusted USING (ticker, bar_no)
+),
 nightly_decisions AS (
     SELECT *,
            NOT EXISTS (SELECT 1 FROM raw_prices r WHERE r.ticker = n.ticker AND r.date >= n.date)

@@ -7,9 +7,10 @@ from barmart.functions.prices import PRICE_COLUMNS
 from barmart.sources.schemas import FEED_RESPONSES
 from barmart.sources.scratch import materialize
 
+# Volumes are read as any JSON value, since a whole number may be written as 100.0 or 1e2.
 BODY_SCHEMA = """struct<
     dates: array<string>, open: array<double>, high: array<double>,
-    low: array<double>, close: array<double>, volume: array<bigint>
+    low: array<double>, close: array<double>, volume: array<variant>, _corrupt_record: string
 >"""
 _ARRAYS = ("dates", *PRICE_COLUMNS, "volume")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,8 +31,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     # As a generator the parse runs once per body; Catalyst would copy a plain column's
     # expression into every test that a later filter makes on it.
-    parsed = _on_all_cores(responses).select("*", F.inline(F.array(_parse_body())))
-    answer = F.when(F.isnull("_corrupt_record") & F.col("complete"), F.col("answer"))
+    parsed = _on_all_cores(responses).select("*", F.explode(F.array(_parse_body())).alias("sent"))
+    volumes = F.col("sent.volume")
+    sound = F.isnull("sent._corrupt_record") & ~F.exists(volumes, _is_no_volume).eqNullSafe(True)
+    as_numbers = F.transform(volumes, lambda value: value.try_cast("bigint"))
+    answer = F.when(sound, F.col("sent").withField("volume", as_numbers))
     return parsed.select(*responses.columns, answer.alias("answer")).withColumn("reason", reason)
 
 
@@ -76,6 +80,24 @@ def call_record(parsed: DataFrame) -> DataFrame:
     )
 
 
+def feed_states(parsed: DataFrame) -> DataFrame:
+    """Per upper-cased ticker: its `failed_calls`, and how its calls have gone as `feed_state`.
+
+    That is 'unserved' without any good answer, 'failing' if the last was bad, 'recovered' if an
+    earlier one was, and 'clean' otherwise.
+    """
+    failed = F.isnotnull("reason")
+    last_call = F.max(F.struct("fetched_at", "response_id", failed.alias("failed")))
+    state = (
+        F.when(F.bool_and(failed), "unserved")
+        .when(last_call["failed"], "failing")
+        .when(F.bool_or(failed), "recovered")
+        .otherwise("clean")
+    )
+    calls = parsed.groupBy(F.upper("ticker").alias("ticker"))
+    return calls.agg(state.alias("feed_state"), F.count_if(failed).alias("failed_calls"))
+
+
 def _on_all_cores(responses: DataFrame) -> DataFrame:
     """JSON compresses so well that a few files, each read by one task, can hold a lot of it."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
@@ -83,12 +105,23 @@ def _on_all_cores(responses: DataFrame) -> DataFrame:
 
 
 def _parse_body() -> Column:
-    # The parser stops after the first JSON value. Inside an envelope, text that trails the
-    # body's object makes the parse fail instead of going unnoticed.
-    envelope = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
-    schema = f"answer {BODY_SCHEMA}, complete boolean, _corrupt_record string"
+    """The body by the declared schema; null unless it is one JSON value and nothing else."""
+    # The parser stops after the first value. In a list, a second entry with the body's own hash
+    # is reached only if the body neither ends the list nor leaves anything open.
+    seal = F.sha2("body", 256)
+    listed = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(listed, "array<struct<seal: string>>", _STRICT_JSON)["seal"]
+    stands_alone = F.slice(seals, 2, 2) == F.array(seal)
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
-    return F.from_json(envelope, schema, options)
+    return F.when(stands_alone, F.from_json("body", BODY_SCHEMA, options))
+
+
+def _is_no_volume(value: Column) -> Column:
+    """Whether a JSON value is neither null nor a whole number of 64 bits."""
+    whole = value.try_cast("bigint")
+    exact = (value.try_cast("decimal(38, 19)") == whole) & (value.try_cast("double") == whole)
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return ~(value.isNull() | F.is_variant_null(value) | (is_number & exact).eqNullSafe(True))
 
 
 def _is_real_day(text: Column) -> Column:

@@ -34,9 +34,12 @@ def by_ticker(buckets: int) -> Column:
     return F.pmod(F.xxhash64("ticker"), buckets)
 
 
-def write_in_folders(rows: DataFrame, name: str, partition: Column, path: str) -> None:
+def write_in_folders(
+    rows: DataFrame, name: str, partition: Column, path: str, order: Sequence[str] = ()
+) -> None:
     """Write a folder `<name>=<value>` per part; rebalancing splits large parts and packs small."""
-    rows.withColumn(name, partition).hint("rebalance", name).write.partitionBy(name).parquet(path)
+    dealt = rows.withColumn(name, partition).hint("rebalance", name)
+    dealt.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -51,13 +54,21 @@ class Table:
     """A stored table with one writer at a time.
 
     With a `partition`, such as `by_month` or `by_ticker`, a merge rewrites only the parts that it
-    touches. Keyword `tags` are stored in the same commit as the change.
+    touches, and every file is sorted by `order`. Keyword `tags` are stored in the same commit as
+    the change.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._partition = partition
+        self._order = order
         self._seen = _Version()
 
     def exists(self) -> bool:
@@ -86,6 +97,13 @@ class Table:
         current = self._current()
         return self._read(current.schema, self._touched(current, rows))
 
+    def read_last_part(self) -> DataFrame:
+        """The stored rows of the part whose name sorts last, such as the newest month."""
+        current = self._current()
+        if not current.parts:
+            return self.read()
+        return self._read(current.schema, dict([max(current.parts.items())]))
+
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the table's content without copying or changing them."""
         if self._partition is not None:
@@ -136,13 +154,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to expire."""
-        used = [path for paths in self._current().parts.values() for path in paths]
-        written = [f"data/{name}" for name in self._folder.names("data")]
-        return [
-            self._folder.path(folder)
-            for folder in written
-            if not any(path.startswith(folder) for path in used)
-        ]
+        used = {path for paths in self._current().parts.values() for path in paths}
+        unused = []
+        for folder in {f"data/{name}" for name in self._folder.names("data")} - used:
+            parts = {path for (path,) in self._parts_in(folder).values()}
+            unused += parts - used if parts & used else [folder]
+        return sorted(map(self._folder.path, unused))
 
     def _current(self) -> _Version:
         # Commits are numbered without gaps, so doubling steps find the last one without
@@ -183,7 +200,10 @@ class Table:
         if self._partition is None:
             rows.write.parquet(self._folder.path(folder))
             return {_WHOLE_TABLE: [folder]}
-        write_in_folders(rows, _PART, self._partition, self._folder.path(folder))
+        write_in_folders(rows, _PART, self._partition, self._folder.path(folder), self._order)
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> _Parts:
         names = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 

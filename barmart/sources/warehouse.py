@@ -1,10 +1,12 @@
 """The layout of a warehouse: its tables, exports and reports under one folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from barmart.sources.files import Folder
 from barmart.sources.scratch import scratch_folder
-from barmart.sources.table import Table
+from barmart.sources.table import Table, by_month
 
 MART_NAMES = {
     "dimension": "dim_security",
@@ -13,6 +15,9 @@ MART_NAMES = {
 }
 VIEW_NAMES = {"landing": "raw_prices", "staging": "stg_prices", **MART_NAMES}
 
+# The fact has a folder per month, and every file of it is sorted by these columns.
+FACT_ORDER = ("ticker", "trade_date")
+
 _LAYERS = ("raw", "staging", "marts", "live", "audit", "quarantine")
 
 # Standard quoting, and padded text stays as it is instead of being trimmed.
@@ -55,8 +60,10 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.landing = self.table("raw/prices")
         self.staging = self.table("staging/stg_prices")
-        marts = {role: self.table(f"marts/{name}") for role, name in MART_NAMES.items()}
-        self.dimension, self.fact, self.factor = marts.values()
+        self.dimension = self.table(f"marts/{MART_NAMES['dimension']}")
+        self.fact = self.table(f"marts/{MART_NAMES['fact']}", by_month("trade_date"), FACT_ORDER)
+        self.factor = self.table(f"marts/{MART_NAMES['factor']}")
+        marts = {"dimension": self.dimension, "fact": self.fact, "factor": self.factor}
         self.tables = {"landing": self.landing, "staging": self.staging, **marts}
         self.exports = {
             role: Export(self.folder, f"exports/{name}") for role, name in MART_NAMES.items()
@@ -67,8 +74,8 @@ class Warehouse:
         """An empty warehouse on shared scratch storage."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, partition: Column | None = None) -> Table:
-        return Table(self.spark, self.folder.path(name), partition)
+    def table(self, name: str, partition: Column | None = None, order: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.folder.path(name), partition, order)
 
     def register_views(self) -> None:
         """Make the tables written so far available to `spark.sql`, as they are at this moment."""
@@ -83,6 +90,9 @@ class Warehouse:
         versions = [path for name in names for path in self.table(name).unused_folders()]
         return versions + folder.unpublished()
 
+    def report_path(self, name: str) -> str:
+        return self.folder.path(f"reports/{name}")
+
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace `reports/<name>` with `rows` as CSV, in their order.
 

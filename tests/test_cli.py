@@ -19,7 +19,7 @@ def barmart(warehouse, messy_dir, monkeypatch):
 
 
 def test_a_warehouse_is_built_extended_and_queried(barmart, warehouse, capsys):
-    chosen = ["--tickers", "ABC", "UVAQIX"]
+    chosen = ["--tickers", "abc", "UVAQIX"]
     inputs = {"extract": "full_extract", "master": "security_master"}
     assert barmart("run", "--full-refresh", "--days=30", *chosen, **inputs) == 0
     assert barmart("run", "--days=30", "--tickers", "FLAT", **inputs) == 0
@@ -28,7 +28,7 @@ def test_a_warehouse_is_built_extended_and_queried(barmart, warehouse, capsys):
     assert barmart("report", "--ticker=ABC") == barmart("factor") == 0
     assert warehouse.folder.names("reports") == ["correlated_pairs", "price_series", "top_movers"]
 
-    capsys.readouterr()
+    assert "=== Top movers ===" in capsys.readouterr().out
     barmart("sql", "SELECT 'days: ' || count(DISTINCT trade_date) FROM fct_daily_metrics")
     assert "days: 30" in capsys.readouterr().out
     barmart("unused")
@@ -51,6 +51,12 @@ def test_a_repaired_extract_passes_the_gate_that_the_landed_rows_fail(barmart, w
     assert barmart("run", "--full-refresh", repaired, master="security_master") == 0
 
 
+def test_a_repair_run_publishes_what_a_feed_run_has_landed(barmart, warehouse):
+    barmart("feed-run", responses="feed_responses", master="security_master")
+    assert barmart("repair-run", actions="corporate_actions", master="security_master") == 0
+    assert not warehouse.exports["fact"].read().isEmpty()
+
+
 def test_an_extract_of_the_wrong_shape_is_refused(barmart, warehouse, caplog):
     assert barmart("load", extract="security_master") == 1
     assert "lacks the column(s) date" in caplog.text
@@ -68,12 +74,13 @@ def test_the_jobs_around_the_landing_table_store_their_results(barmart, warehous
     assert barmart("weekday", extract="full_extract", master="security_master") == 0
     assert barmart("feed", responses="feed_responses") == 0
     assert barmart("validate") == barmart("compact") == 0
-    assert barmart("correct", extract="nightly_extracts") == 0
+    assert barmart("correct", extract="nightly_extracts") == barmart("settle") == 0
     edits = {"master": "security_master", "changes": "security_changes"}
     assert barmart("securities", extract="nightly_extracts", **edits) == 0
     assert barmart("serve", requests="run_requests") == 0
-    for name in (intake.FEED_QUARANTINE, upserts.SECURITY_HISTORY, reporting.REQUEST_FACTORS):
+    for name in (intake.FEED_QUARANTINE, upserts.SECURITY_HISTORY, upserts.STABLE_DIMENSION):
         assert not warehouse.table(name).read().isEmpty()
+    assert not reporting.request_factors(warehouse).read().isEmpty()
     assert warehouse.folder.has(intake.VALIDATED) and warehouse.folder.has(intake.COMPACTED)
 
 

@@ -1,9 +1,12 @@
 import json
 
-from barmart.plans import intake
+import pytest
+
+from barmart.plans import intake, live_feed
 from barmart.sources.feed import call_record, parse_responses
 from barmart.sources.schemas import FEED_RESPONSES, LANDING
-from tests.building import clock, frame, instant, rows_of
+from tests.building import clock, frame, instant, master, rows_of
+from tests.stopping import Stop, stop_at_commit
 
 ANSWER = {
     "symbol": "IGNORED",
@@ -47,6 +50,11 @@ def test_a_broken_response_is_quarantined_whole_with_its_reason(spark, warehouse
         (200, body()[:-9], "malformed_body"),
         (200, body() + "}", "malformed_body"),
         (200, body() + body(), "malformed_body"),
+        (200, body() + ',"x":1', "malformed_body"),
+        (200, body() + ',"complete":true}<html>', "malformed_body"),
+        (200, 'null,"answer":' + body(), "malformed_body"),
+        (200, body() + ',{"seal":"guess"}]', "malformed_body"),
+        (200, f"{body()},{body()}", "malformed_body"),
         (200, f"[{body()}]", "malformed_body"),
         (200, body().replace('"', "'"), "malformed_body"),
         (200, body(close=[2.0, "n/a"]), "malformed_body"),
@@ -54,6 +62,9 @@ def test_a_broken_response_is_quarantined_whole_with_its_reason(spark, warehouse
         (200, body(close=2.0), "malformed_body"),
         (200, body(volume=[1, 1.5]), "malformed_body"),
         (200, body(volume=[1, 2**63]), "malformed_body"),
+        (200, body(volume=[1, "7"]), "malformed_body"),
+        (200, body(volume=[1, True]), "malformed_body"),
+        (200, body(volume=[1, 1e-30]), "malformed_body"),
         (200, body(low=None), "missing_array"),
         (200, "{}", "missing_array"),
         (200, body(high=[2.5]), "uneven_arrays"),
@@ -73,3 +84,38 @@ def test_only_failures_after_the_last_good_answer_are_unrecovered(spark):
     rows = [(n, ticker, instant(n), status, body()) for n, (ticker, status) in enumerate(calls)]
     record = call_record(parse_responses(frame(spark, FEED_RESPONSES, rows)))
     assert rows_of(record) == [("A", 3, 2, 1, instant(1)), ("B", 1, 1, 1, None)]
+
+
+def test_a_whole_volume_may_be_written_with_a_point_or_an_exponent(spark, warehouse):
+    written = body(volume="VOLUMES").replace('"VOLUMES"', "[100.0, 1e2]")
+    answers = [(200, written), (200, body(volume=[2**63 - 1, -5]))]
+    bars = intake.extract_feed(warehouse, responses(spark, answers))
+    assert rows_of(bars, "volume") == [(-5,), (100,), (100,), (2**63 - 1,)]
+
+
+def test_the_quarantine_keeps_each_bad_response_of_every_call_once(spark, warehouse):
+    both = responses(spark, [(503, None), (200, "{}")])
+    for call in (both.where("response_id = 0"), both.where("response_id = 1"), both):
+        intake.extract_feed(warehouse, call)
+    assert rows_of(warehouse.table(intake.FEED_QUARANTINE).read(), "response_id") == [(0,), (1,)]
+
+
+def test_a_feed_run_stopped_between_two_days_neither_loses_nor_doubles(spark, warehouse):
+    first = body(close=[2.0, 2.1])
+    second = body(close=[9.0, 2.2], dates=["2024-01-02", "2024-01-03"])
+    calls = [("a", 3.1, first), ("A", 3.2, first), ("B", 3.3, first), ("A", 4.1, None)]
+    calls += [("A", 4.2, second), ("B", 4.3, None), ("C", 4.4, None)]
+    rows = [(n, ticker, instant(at), 200, text) for n, (ticker, at, text) in enumerate(calls)]
+    inputs = frame(spark, FEED_RESPONSES, rows), master(spark)
+    with pytest.raises(Stop), stop_at_commit(5):
+        live_feed.run_from_feed(warehouse, *inputs)
+    assert warehouse.landing.read().count() == 6
+
+    for _ in range(2):
+        live_feed.run_from_feed(warehouse, *inputs)
+        assert warehouse.landing.read().count() == 7
+        assert warehouse.table(intake.FEED_QUARANTINE).read().count() == 3
+    retries = warehouse.table(live_feed.RETRY_LIST).read()
+    assert rows_of(retries) == [("B", "failing", 1), ("C", "unserved", 1)]
+    exported = warehouse.exports["fact"].read().where("ticker = 'A'")
+    assert rows_of(exported, "close") == [(2.0,), (2.1,), (2.2,)]

@@ -5,6 +5,7 @@ import pytest
 from barmart.operators import loading
 from barmart.operators.corrections import split_batches
 from barmart.operators.skew import HOT_ROWS
+from barmart.plans import refresh
 from barmart.sources.inputs import read_input
 from tests import messy
 from tests.building import NAN, clock, day, instant, landed, row, rows_of
@@ -75,11 +76,18 @@ def test_lost_rows_are_late_bars_and_real_corrections(spark):
     ]
 
 
-@pytest.mark.parametrize("at_most", [1, 3, 50])
-def test_batches_are_split_whole_and_in_order(spark, messy_dir, at_most):
+def test_batches_are_split_whole_and_in_order(spark, messy_dir):
     rows = read_input(spark, messy_dir, "nightly_extracts")
-    parts = [rows_of(part, "ingested_at") for part in split_batches(rows, at_most)]
-    instants = rows_of(rows, "ingested_at")
-    assert len(parts) == min(at_most, len(set(instants)))
-    assert list(itertools.chain(*parts)) == instants
-    assert all(earlier[-1] < later[0] for earlier, later in itertools.pairwise(parts))
+    parts = [rows_of(part, "ingested_at") for part in split_batches(rows)]
+    assert parts == [list(batch) for _, batch in itertools.groupby(rows_of(rows, "ingested_at"))]
+
+
+def test_a_second_load_takes_the_stored_marks_until_the_landing_table_changes(spark, warehouse):
+    refresh.load_incremental(warehouse, landed(spark, [row("A", 1, 1.0)]))
+    refresh.load_incremental(warehouse, landed(spark, [row("A", 0, 1.0), row("B", 2, 1.0)]))
+    marks = refresh.current_marks(warehouse)
+    assert rows_of(marks) == [("A", clock(1)), ("B", clock(2))]
+    assert {refresh.HIGH_MARKS in file for file in marks.inputFiles()} == {True}
+
+    refresh.load_full(warehouse, landed(spark, [row("C", 3, 1.0)]))
+    assert rows_of(refresh.current_marks(warehouse)) == [("C", clock(3))]

@@ -4,6 +4,7 @@ from pytest import approx
 
 from barmart.operators import audits, coverage, repair, reshaping, sectors, signals
 from barmart.operators.bars import ALL_FIELDS, daily_bars, valid_rows
+from barmart.operators.metrics import with_returns
 from barmart.sources.schemas import CORPORATE_ACTIONS, SECURITY_CHANGES
 from tests.building import (
     bars,
@@ -86,18 +87,40 @@ def test_only_the_latest_usable_notices_within_the_history_adjust_prices(spark):
 
 
 def test_a_repair_withholds_spikes_and_levels_splits_whether_reported_or_not(spark):
-    closes = bars(spark, A=[120, 1200, 120, 40, 40, 10, 11, 110])
+    closes = bars(spark, A=[120, 1200, 120, 40, 40, 10, 11, 11, 110])
     repaired = repair.repair_bars(closes, actions(spark, ("split", 3, 3.0), ("dividend", 4, 1.0)))
-    assert by_date(repaired, "scale") == approx([1 / 12, None, 1 / 12, 0.25, 0.25, 1, 1, None])
+    assert by_date(repaired, "scale") == approx([1 / 12, None, 1 / 12, 0.25, 0.25, 1, 1, 1, None])
     assert rows_of(repaired.dropna(subset="repair"), "trade_date", "repair") == [
         (day(1), "spike"),
         (day(5), "level_break"),
-        (day(7), "unconfirmed"),
+        (day(8), "unconfirmed"),
     ]
 
 
+def test_a_close_is_judged_against_the_last_kept_one_and_not_against_a_spike(spark):
+    closes = bars(
+        spark,
+        A=[100, 101, 1010, 102],
+        B=[100, 1000, 101, 1010, 102, 103],
+        C=[100, 101, 1050, 1060, 110, 111],
+    )
+    repaired = repair.repair_bars(closes, actions(spark))
+    altered = repaired.where("repair IS NOT NULL OR scale IS DISTINCT FROM 1")
+    spikes = [("A", 2), ("B", 1), ("B", 3), ("C", 2), ("C", 3)]
+    found = rows_of(altered, "ticker", "trade_date", "repair", "scale")
+    assert found == [(ticker, day(number), "spike", None) for ticker, number in spikes]
+
+
+def test_rescaling_never_pushes_a_return_over_the_gates_limit(spark):
+    on_the_limit = {f"T{n}": [4, 6, 9, 4.5, *[100 + n / 7] * 4] for n in range(40)}
+    repaired = repair.repair_bars(bars(spark, **on_the_limit), actions(spark))
+    rescaled = with_returns(repaired.withColumn("close", repaired.close * repaired.scale))
+    assert rescaled.where("close IS NULL OR abs(daily_return) > 0.5").isEmpty()
+    assert repaired.where("repair IS NOT NULL").count() == 40
+
+
 def test_a_repaired_extract_keeps_the_traded_value(spark):
-    rows = daily_bars(landed(spark, history("A", [40.0, 10.0, 10.0])), ALL_FIELDS)
+    rows = daily_bars(landed(spark, history("A", [40.0, 10.0, 10.0, 10.0, 10.0])), ALL_FIELDS)
     extract = repair.as_extract(repair.repair_bars(rows, actions(spark)))
     assert rows_of(extract, "date", "high", "volume")[0] == (clock(0), 10.0, 400)
 

@@ -71,12 +71,13 @@ def test_the_factor_job_reports_a_repeated_day_instead_of_estimating(spark, ware
 
 
 def test_an_extract_is_narrowed_to_tickers_and_business_days(spark):
-    extract = landed(spark, [*history("A", [1.0] * 8), *history("B", [1.0] * 9)])
+    extract = landed(spark, [*history("A", [1.0] * 8), *history("b", [1.0] * 9)])
+    assert refresh.narrow_extract(extract, ["a", "B"], days=None).count() == 17
     narrowed = refresh.narrow_extract(extract, ["A"], days=3)
     assert rows_of(narrowed, "ticker", "date") == [("A", clock(4)), ("A", clock(7))]
     assert refresh.narrow_extract(extract, [], days=None).count() == 17
-    with pytest.raises(BadRequestError, match="X, a"):
-        refresh.narrow_extract(extract, ["A", "a", "X"], days=None)
+    with pytest.raises(BadRequestError, match="extract: X, Y"):
+        refresh.narrow_extract(extract, ["A", "y", "X"], days=None)
     with pytest.raises(BadRequestError, match="at least 1"):
         refresh.narrow_extract(extract, [], days=0)
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barmart.errors import BadRequestError
@@ -63,7 +64,7 @@ def test_rejected_requests_are_reported_and_the_others_sized(spark, warehouse):
         (3, "unknown_ticker", 2, None, None, None, None),
         (4, "bad_days", 1, None, None, None, None),
     ]
-    assert rows_of(warehouse.table(reporting.REJECTED_REQUESTS).read()) == [
+    assert rows_of(reporting.rejected_requests(warehouse).read()) == [
         (3, "unknown_ticker", [None, "a"]),
         (4, "bad_days", ["X"]),
     ]
@@ -80,10 +81,54 @@ def test_every_request_has_its_own_gate_and_its_own_market(spark, warehouse):
     ]
 
 
-def test_a_single_request_with_an_unknown_ticker_is_an_error(spark, warehouse):
+def test_single_requests_add_up_and_a_rejected_one_is_an_error(spark, warehouse):
     refresh.load_full(warehouse, landed(spark, PRICES))
+    reporting.serve_request(warehouse, ["A"], 5)
+    reporting.serve_request(warehouse, ["A", "B"], 5)
     with pytest.raises(BadRequestError, match="no bars for: X"):
         reporting.serve_request(warehouse, ["A", "X"], 5)
+    stored = reporting.request_factors(warehouse)
+    assert rows_of(stored.read(), "request_id", "ticker") == [(1, "A"), (2, "A"), (2, "B")]
+    assert rows_of(reporting.rejected_requests(warehouse).read(), "request_id") == [(3,)]
+
+    reporting.serve_request(warehouse, ["B"], 5, request_id=2)
+    assert rows_of(stored.read(), "request_id", "ticker") == [(1, "A"), (2, "B")]
+
+
+def test_the_printed_report_shows_every_line_and_where_the_file_is(spark, warehouse, capsys):
+    refresh.load_full(warehouse, landed(spark, PRICES))
+    refresh.build_models(warehouse, master(spark, ("B", "Beta", "A sector with a very long name")))
+    lines = rows_of(reporting.print_report(warehouse, "A"))
+    assert [line[:4] for line in lines] == [
+        (1, "title", None, None),
+        (2, "header", None, None),
+        (3, "mover", "B", None),
+        (4, "mover", "A", None),
+        (5, "mover", "NEW", None),
+        (6, "title", None, None),
+        (7, "header", None, None),
+        (8, "pair", "A", "B"),
+    ]
+    *printed, _, closing = capsys.readouterr().out.splitlines()
+    assert printed == [line[4] for line in lines]
+    assert (printed[0], printed[5]) == ("=== Top movers ===", "=== Most correlated pairs ===")
+    assert printed[1].split() == ["ticker", "sector", "trade_date", "pct_change", "close", "rsi_14"]
+    mover = "B A sector with a very long name 2024-01-04 -10.00 18.00 42.9"
+    assert printed[2].split() == mover.split()
+    assert closing.endswith(warehouse.report_path("top_movers"))
+
+
+def test_the_fact_is_stored_in_order_by_month_and_movers_read_the_newest(spark, warehouse):
+    rows = [bar for ticker in ("É", "B", "A") for bar in history(ticker, [10.0] * 70)]
+    refresh.load_full(warehouse, landed(spark, rows[::-1]))
+    refresh.build_models(warehouse, master(spark))
+    for file in warehouse.fact.read().inputFiles():
+        stored = pq.read_table(file.removeprefix("file://"), columns=["ticker", "trade_date"])
+        keys = [tuple(key.values()) for key in stored.to_pylist()]
+        assert keys == sorted(keys)
+        assert len({date.month for _, date in keys}) == 1
+    read = [f for f in reporting.stored_movers(warehouse).inputFiles() if "fct_daily" in f]
+    assert {Path(file).parent.name for file in read} == {"part=2024-03-01"}
 
 
 def test_a_request_sees_only_what_had_been_ingested_by_then(spark):

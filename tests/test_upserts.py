@@ -28,6 +28,30 @@ def test_corrections_take_effect_batch_by_batch_and_only_once(spark, warehouse):
     ]
 
 
+def test_a_long_backlog_gets_a_commit_for_every_batch(spark, warehouse):
+    upserts.rebuild_bars(warehouse, landed(spark, [row("A", 0, 1.0, at=1)]))
+    backlog = landed(spark, [row("A", 0, float(at), at=at) for at in range(2, 27)])
+    assert rows_of(upserts.upsert_bars(warehouse, backlog), "close") == [(26.0,)]
+    assert upserts.corrected_bars(warehouse).table.version() == 1 + 25
+
+
+def test_an_old_correction_writes_only_its_own_rows_until_compacted(spark, warehouse):
+    stored = [bar for ticker in "ABC" for bar in history(ticker, [10.0] * 100)]
+    refresh.load_full(warehouse, landed(spark, stored))
+    upserts.apply_corrections(warehouse, landed(spark, [row("B", 3, 11.0, at=200)]))
+    tables = upserts.corrected_bars(warehouse), upserts.refreshable_metrics(warehouse)
+    written = [rows_of(t.table.read().where("revision > 0"), "ticker") for t in tables]
+    assert written == [[("B",)], [("B",)] * 50]
+    assert warehouse.unused_folders() == []
+
+    before = [rows_of(table.read()) for table in tables]
+    upserts.compact_corrections(warehouse)
+    assert [rows_of(table.read()) for table in tables] == before
+    assert [table.table.read().count() for table in tables] == [300, 300] == list(map(len, before))
+    superseded = tables[0].table.unused_folders()
+    assert sorted("part=2024-01-01" in path for path in superseded) == [False, True]
+
+
 def test_a_correction_reaches_its_own_row_and_the_49_after_it(spark, warehouse):
     closes = [100.0 + number % 7 for number in range(150)]
     upserts.rebuild_metrics(warehouse, landed(spark, history("A", closes)))
@@ -53,14 +77,15 @@ def test_refreshed_metrics_equal_a_rebuild_however_often_refreshed(spark, wareho
     assert_same_rows(upserts.refreshable_metrics(warehouse).read(), rebuilt)
 
 
-def test_updating_the_dimension_again_changes_nothing(spark, warehouse):
+def test_stable_ids_survive_further_updates_and_runs(spark, warehouse):
     listed = master(spark, ("B", "Beta", "Energy"))
     refresh.load_full(warehouse, landed(spark, [row("B", 0, 1.0)]))
     refresh.build_models(warehouse, listed)
     changes = frame(spark, SECURITY_CHANGES, [(1, "B", "Beta", "Utilities", instant(1))])
     for _ in range(2):
         upserts.update_dimension(warehouse, landed(spark, [row("a", 1, 1.0)]), listed, changes)
-        stored = rows_of(warehouse.dimension.read())
+        refresh.run(warehouse, landed(spark, [row("A", 1, 1.0)]), listed)
+        stored = rows_of(warehouse.table(upserts.STABLE_DIMENSION).read())
         assert stored == [(1, "B", "Beta", "Utilities"), (2, "A", "A", "Unknown")]
 
 
