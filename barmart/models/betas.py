@@ -1,5 +1,6 @@
 """Betas that resist bad ticks, and errors of betas that assume no distribution."""
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -11,6 +12,8 @@ from barmart.operators.factor import MIN_RETURNS, with_market
 from barmart.operators.packing import map_series, pack
 from barmart.operators.ranking import middle_value, with_position
 
+log = logging.getLogger(__name__)
+
 # Residuals beyond this count by their size instead of their square.
 HUBER_THRESHOLD = 0.02
 
@@ -70,6 +73,8 @@ def _huber_slope(market: np.ndarray, own: np.ndarray) -> float:
         if np.abs(steps).max() < _SETTLED:
             break
         line += steps[np.argmin([_loss_change(residual, design @ step) for step in steps])]
+    else:
+        log.warning("a robust beta has not settled after %d steps", _MAX_STEPS)
     return line[1] / x.std()
 
 

@@ -1,5 +1,7 @@
 """A GARCH(1, 1) volatility model for every security, fitted by maximum likelihood."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -7,6 +9,8 @@ from pyspark.sql import DataFrame
 from barmart.functions.prices import TRADING_DAYS
 from barmart.operators.packing import by_step, map_series, pack
 
+log = logging.getLogger(__name__)
+
 # The search starts from the best of these shock and memory weights.
 _STARTS = [(0.0, 0.0)] + [
     (shock, memory)
@@ -15,6 +19,8 @@ _STARTS = [(0.0, 0.0)] + [
     if shock + memory < 1
 ]
 _SCORING_STEPS = 25
+# A fit whose last step still adds this much to its log likelihood has not settled.
+_UNSETTLED_GAIN = 0.1
 _MIN_OMEGA = 1e-6
 _MAX_PERSISTENCE = 0.9995
 
@@ -55,8 +61,11 @@ def _fit(batch: pd.DataFrame) -> pd.DataFrame:
         keep_if_better(np.array([[1 - shock - memory], [shock], [memory]]))
     damping = np.full(len(batch), 1e-3)
     for _ in range(_SCORING_STEPS):
+        before = likelihood.copy()
         step = _scoring_step(squares, present, variances[:-1], parameters[2], damping)
         damping *= np.where(keep_if_better(_admissible(parameters + step)), 0.4, 5.0)
+    if unsettled := batch["ticker"][likelihood - before > _UNSETTLED_GAIN].to_list():
+        log.warning("the volatility fit has not settled for %s", ", ".join(unsettled))
 
     return batch[["ticker"]].assign(
         return_count=lengths,

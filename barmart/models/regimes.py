@@ -1,5 +1,7 @@
 """Calm and turbulent regimes: a two-state hidden Markov model for every security."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import with_returns
 from barmart.operators.packing import by_step, map_series, pack
 
+log = logging.getLogger(__name__)
+
 # Returns follow Student's t with these degrees of freedom, so one large move is not a regime.
 _TAIL_FREEDOM = 6
 
@@ -18,6 +22,8 @@ _PRIOR_STAYS = 80.0
 _PRIOR_SWITCHES = 2.0
 
 _FITTING_STEPS = 15
+# A fit whose last step still adds this much to its log likelihood has not settled.
+_UNSETTLED_GAIN = 0.5
 _MIN_SCALE = 0.02
 _PARAMETERS_OF_SECOND_REGIME = 3
 
@@ -77,7 +83,9 @@ def _turbulence(squares: np.ndarray, informative: np.ndarray, present: np.ndarra
     single_scale = np.ones((1, squares.shape[-1]))
     scales = np.array([[0.4], [1.6]]) * single_scale
     stay = np.full_like(scales, _PRIOR_STAYS / (_PRIOR_STAYS + _PRIOR_SWITCHES))
+    likelihood = -np.inf
     for _ in range(_FITTING_STEPS):
+        before = likelihood
         density = _density(squares, informative, scales)
         share, stays, likelihood = _forward_backward(density, stay)
         moves_on = present[1:, None]
@@ -85,6 +93,8 @@ def _turbulence(squares: np.ndarray, informative: np.ndarray, present: np.ndarra
         stay = ((stays * moves_on).sum(axis=0) + _PRIOR_STAYS) / visits
         scales = _rescaled(squares, share * informative, scales)
         single_scale = _rescaled(squares, informative, single_scale)
+    if unsettled := np.count_nonzero(likelihood - before > _UNSETTLED_GAIN):
+        log.warning("%d of %d regime fits have not settled", unsettled, len(likelihood))
 
     # Akaike's criterion decides whether the second regime earns its parameters.
     gain = likelihood - np.log(_density(squares, informative, single_scale)).sum(axis=(0, 1))

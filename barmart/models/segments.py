@@ -5,6 +5,7 @@ start. So Spark first counts the securities into a coarse grid, many starts are
 grid's cells, and Spark then refines the best of them on the securities themselves.
 """
 
+import logging
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +18,8 @@ from barmart.operators.factor import MIN_RETURNS, fit_market_line, with_market
 from barmart.operators.metrics import with_returns
 from barmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("beta", "ann_vol", "log_turnover")
 
 # Cells on either side of a feature's mean. They widen outwards, and the last is open-ended, so
@@ -112,6 +115,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         if cost >= (1 - _MIN_GAIN) * last_cost:
             break
         last_cost = cost
+    else:
+        log.warning("the segments have not settled after %d steps", _MAX_STEPS)
     return centres
 
 
