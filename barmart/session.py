@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 form, these timestamps carry statistics for filter pushdown.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table's monthly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Lets Spark drop this application's checkpoints once no frame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run or micro-batch generates more classes than the default cache of 100 holds.
