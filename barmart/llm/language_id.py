@@ -28,6 +28,12 @@ _N_FEATURES = 1 << _FEATURE_BITS
 _ODD_FACTOR = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 1 << 18
 
+# No n-gram counts as rarer than this, so that a stray one weighs the same in a corpus of any size.
+_LEAST_SHARE = 1 / 5000
+
+# A text may stray twice as far as is typical for its length before that counts against it.
+_NOISE_ALLOWANCE = 2**2
+
 
 class LanguageModel(NamedTuple):
     """The n-grams' `idf`, and per centroid its unit vector, its language and its `noise`.
@@ -84,17 +90,17 @@ def train_language_model(
     return LanguageModel(idf, centroids, found["lang"].to_pylist(), found["noise"].to_numpy())
 
 
-def with_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.3) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, min_cosine: float = 0.5) -> DataFrame:
     """Add `lang_pred`, `score` (the cosine with the nearest centroid) and `rejected`.
 
-    Short texts lie farther from every centroid, so a text is rejected if its cosine is below
-    `min_closeness` times the one typical for its length. It still gets the nearest language.
+    A long text is rejected below `min_cosine`. Short texts lie farther from every centroid, so
+    their limit is lower to match. A rejected text still gets the nearest language.
 
     A null text, one without letters, and any text under a model that learned nothing are `und`
     with the score 0, and rejected. Every row is judged by its whole text alone, where it lies.
     """
     languages = np.array([UNDETERMINED, *model.languages], object)
-    noise = np.append(0.0, model.noise)
+    noise = np.append(0.0, _NOISE_ALLOWANCE * model.noise)
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,8 +111,8 @@ def with_language(docs: DataFrame, model: LanguageModel, min_closeness: float =
             cosines = np.column_stack([undetermined, *_cosines(vectors, model.centroids)])
             nearest = cosines.argmax(axis=1)
             score = np.where(nearest > 0, cosines.max(axis=1).clip(0, 1), 0)
-            typical = (1 + noise[nearest] / vectors.lengths) ** -0.5
-            fields = [languages[nearest], score, (nearest == 0) | (score < min_closeness * typical)]
+            limit = min_cosine / np.sqrt(1 + noise[nearest] / vectors.lengths)
+            fields = [languages[nearest], score, (nearest == 0) | (score < limit)]
             yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])
 
     return with_fields(docs, identify("text"))
@@ -163,7 +169,7 @@ def _inverse_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:
     partial_counts = examples.select("text").mapInArrow(count, "feature long, holders long")
     totals = partial_counts.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(totals["feature"].to_numpy(), totals["holders"].to_numpy(), _N_FEATURES)
-    return (1 + np.log((1 + n_examples) / (1 + holders))).astype(np.float32)
+    return (1 - np.log((1 + holders) / (1 + n_examples) + _LEAST_SHARE)).astype(np.float32)
 
 
 def _cluster(sample: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:

@@ -52,21 +52,15 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of `docs` whose `doc_id` has a non-null `toxic` in `labels`.
 
-    The examples are chosen by a hash of their id. Spark counts all their terms and keeps those
-    with most evidence of a link to the label. The fit holds a doubtful term near zero, and starts
-    a certain one from its own log odds, so that it counts even where it never stood alone.
+    The examples are chosen by a hash of their id, half of them at most from either label so that a
+    rare one is well covered; the bias makes up for that. Spark counts all their terms and keeps
+    those with most evidence of a link to the label. The fit holds a doubtful term near zero, and
+    starts a certain one from its own log odds, so that it counts even where it never stood alone.
 
     Copies and near copies of a text count once, and where the labels of an id disagree it is
     toxic. Without labels every score is one half; with labels of one kind, their smoothed rate.
     """
-    chosen = (
-        labels.where("toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.expr("int(toxic <> 0)")).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_examples)
-    )
+    chosen, missing_log_odds = _choose_examples(docs, labels, settings.max_examples // 2)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = _without_near_copies(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     telling = _telling_terms(examples, settings.max_terms)
@@ -86,7 +80,7 @@ def train_toxicity_model(
     )
     sets, toxic = table["features"].combine_chunks(), table["toxic"].to_numpy()
     machine = fit_machine(sets, toxic, prior, settings.n_factors, settings.n_steps)
-    return ToxicityModel(terms, machine)
+    return ToxicityModel(terms, machine._replace(bias=machine.bias + missing_log_odds))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -104,6 +98,23 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def _choose_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, float]:
+    """The chosen ids with their labels, and how much higher the log odds of all labels are."""
+    known = write_and_read(
+        labels.where("toxic IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.max(F.expr("int(toxic <> 0)")).alias("toxic"))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+    )
+    harmless, toxic = (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_label)
+        for label in (0, 1)
+    )
+    counts = known.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    thinning = np.log1p(counts) - np.log1p(np.minimum(counts, per_label))
+    return harmless.union(toxic), thinning[1] - thinning[0]
+
+
 def _without_near_copies(texts: DataFrame) -> DataFrame:
     """Add a `key` to distinct texts, and drop those whose least shingles an earlier one has.
 

@@ -85,7 +85,7 @@ def test_odd_rows_get_a_low_score_and_clashing_columns_are_replaced(spark, model
     assert [0 < score < 0.3 for (score,) in rows_of(scored, "score")] == [True] * len(rows)
 
 
-@pytest.mark.parametrize("label, expected", [(None, 0.5), (0, 0.1), (1, 0.9)])
+@pytest.mark.parametrize("label, expected", [(None, 0.5), (0, 1 / 22), (1, 21 / 22)])
 def test_labels_that_never_differ_give_their_smoothed_rate(spark, label, expected):
     model = train(spark, [(prose(n, 30), label) for n in range(20)], max_examples=8)
     assert scores(spark, model, ["anything", None]) == pytest.approx(expected)
