@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import binary_rows, byte_batches, flat_bytes, offsets_of, scramble
+from barmart.llm.columns import with_fields
 from barmart.llm.tokenizing import Encoder, TextEncoder, byte_level_cuts, no_cuts
 
 # The pattern by which byte-level vocabularies split a text before any merge.
@@ -49,10 +50,7 @@ def with_token_ids(
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(merging_encoder(ranks, pattern))
-        for texts in byte_batches(batches):
-            ids, offsets = encoder.ids(texts)
-            yield binary_rows(ids.astype("<u4", copy=False), offsets)
+        return _encode(batches, ranks, pattern)
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -62,22 +60,30 @@ def with_decoded_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 
     An id that the vocabulary lacks fails the job.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+    vocabulary = _vocabulary(ranks)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in byte_batches(batches):
-            packed, offsets = flat_bytes(rows)
-            tokens = vocabulary.take(packed.view("<u4"))
-            if tokens.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            decoded, token_offsets = flat_bytes(tokens)
-            yield binary_rows(decoded, token_offsets[offsets // 4])
+        return (_decode(rows, vocabulary) for rows in byte_batches(batches))
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """`with_token_ids` and then `with_decoded_bytes`, in one Python process a task, not two."""
+    vocabulary = _vocabulary(ranks)
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: binary>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in _encode(batches, ranks, pattern):
+            both = [rows, _decode(rows, vocabulary)]
+            yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+    return with_fields(docs, round_trip("text"))
+
+
 def merging_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Encoder:
     """The encoder that a task builds from the ranks."""
     pairs, splitter = _PairTable(ranks), regex.compile(pattern)
@@ -109,6 +115,30 @@ def merging_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> En
     return Encoder(encode, cuts, max(ranks.values()) + 1)
 
 
+def _encode(
+    batches: Iterator[pa.Array], ranks: dict[bytes, int], pattern: str
+) -> Iterator[pa.Array]:
+    encoder = TextEncoder(merging_encoder(ranks, pattern))
+    for texts in byte_batches(batches):
+        ids, offsets = encoder.ids(texts)
+        yield binary_rows(ids.astype("<u4", copy=False), offsets)
+
+
+def _vocabulary(ranks: dict[bytes, int]) -> pa.Array:
+    """The token of every id; null for an id without one."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+
+
+def _decode(rows: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    packed, offsets = flat_bytes(rows)
+    tokens = vocabulary.take(packed.view("<u4"))
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    decoded, token_offsets = flat_bytes(tokens)
+    return binary_rows(decoded, token_offsets[offsets // 4])
+
+
 class _PairTable:
     """A hash table with linear probing from two ids to the rank of their joined bytes."""
 

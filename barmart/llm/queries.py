@@ -95,7 +95,7 @@ def standard_mix(sizes: DataFrame) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Every row's `token_ids`, their number, and the digests of the ids and the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_path(MERGE_RANKS))
-    return bpe.with_decoded_bytes(bpe.with_token_ids(docs, ranks), ranks).selectExpr(
+    return bpe.with_round_trip(docs, ranks).selectExpr(
         "doc_id",
         "octet_length(token_ids) DIV 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 
 from barmart.llm import bpe
 from barmart.llm.tokenizing import TextEncoder, tokenizer_path
+from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashing_columns
 from tests.llm.test_tokenizing import ids_by_words, tricky_texts
 
@@ -63,6 +64,7 @@ def test_documents_encode_and_decode_to_themselves(spark, ranks, expected_ids):
     rows = sorted(decoded.select("doc_id", "token_ids", "decoded").collect())
     assert [np.frombuffer(row.token_ids, "<u4").tolist() for row in rows] == expected_ids(texts)
     assert [row.decoded.decode() for row in rows] == [text or "" for text in texts]
+    assert rows_of(bpe.with_round_trip(numbered(spark, texts), ranks)) == rows_of(decoded)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, ranks):
