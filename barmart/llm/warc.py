@@ -1,14 +1,13 @@
 """Reading and writing web archives (WARC, ISO 28500), a file per task and a record at a time."""
 
 import base64
-import gzip
 import hashlib
 import io
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, takewhile
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -84,10 +83,10 @@ def file_records(address: str) -> Iterator[Record]:
     with open_file(address) as file:
         stream = io.BufferedReader(file, 1 << 18)
         if stream.peek(2).startswith(_GZIP_MAGIC):
-            stream = gzip.GzipFile(fileobj=stream)
+            stream = io.BufferedReader(_Unzipped(stream), 1 << 16)
         try:
             yield from _parse(stream)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+        except zlib.error:
             yield Record({}, b"", "broken compression")
 
 
@@ -117,24 +116,47 @@ def parse_fields(lines: list[str]) -> dict[str, str]:
     """`Name: value` lines. Folded lines are joined, and so are the values of a repeated name."""
     fields, name = {}, None
     for line in lines:
-        if line.startswith((" ", "\t")) and name:
+        before, colon, value = line.partition(":")
+        if name and line[:1] in (" ", "\t"):
             fields[name] += f" {line.strip()}"
-        elif ":" in line:
-            name, value = map(str.strip, line.split(":", 1))
-            name = _SPELLINGS.get(name.lower(), name)
+        elif colon:
+            name, value = _SPELLINGS.get(before.lower(), before), value.strip()
             fields[name] = f"{fields[name]}, {value}" if name in fields else value
     return fields
 
 
+class _Unzipped(io.RawIOBase):
+    """The content of consecutive gzip members; `gzip` spends more on each than on inflating it."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._member, self._unread = stream, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content:
+            packed = self._unread or self._stream.read(1 << 14)
+            if not packed and self._member is None:
+                return 0
+            member = self._member or zlib.decompressobj(wbits=31)
+            content = member.decompress(packed, len(buffer))
+            if not (packed or content or member.eof):
+                raise zlib.error("the last member is cut off")
+            self._unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+        buffer[: len(content)] = content
+        return len(content)
+
+
 def _parse(stream: BinaryIO) -> Iterator[Record]:
     lines = iter(partial(stream.readline, _MAX_LINE_BYTES), b"")
     skipping = False
     for line in lines:
         if line.startswith(b"WARC/"):
-            head = []
-            while (line := next(lines, b"")).strip():
-                head.append(line.decode(errors="replace"))
-            yield (record := _with_block(parse_fields(head), stream))
+            head = b"".join(takewhile(bytes.strip, lines)).decode(errors="replace")
+            yield (record := _with_block(parse_fields(head.split("\n")), stream))
             skipping = record.damage is not None
         elif line.strip() and not skipping:
             yield Record({}, b"", "not a record")

@@ -27,6 +27,8 @@ _BLOCK_NAMES = """
     hr li main nav ol option p pre section table td th tr ul
 """
 _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(_BLOCK_NAMES.split())})(?=[\s/>]){_TAG_REST}>?", re.I)
+# Marks the edges of blocks. HTML has no use for this character, and no reference stands for it.
+_BREAK = "\0"
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/\S+ +(\d{3})")
@@ -73,14 +75,14 @@ def parse_response(block: bytes) -> Response:
 
 def parse_page(markup: str) -> Page:
     """The visible text has a line per block element, the title first."""
-    markup = _HIDDEN.sub("", markup)
+    markup = _HIDDEN.sub("", markup.replace(_BREAK, ""))
     targets = (_HREF.search(attributes) for attributes in _LINK.findall(markup))
-    links = [html.unescape("".join(found.groups(""))) for found in targets if found]
+    links = [html.unescape(found[found.lastindex]) for found in targets if found]
     title = None
     if found := _TITLE.search(markup):
         title, markup = _plain(found[1]), markup[: found.start()] + markup[found.end() :]
-    lines = [title, *map(_plain, filter(None, _BLOCK_TAG.split(markup)))]
-    return Page(title, "\n".join(filter(None, lines)), links)
+    lines = map(str.strip, _plain(_BLOCK_TAG.sub(_BREAK, markup)).split(_BREAK))
+    return Page(title, "\n".join(filter(None, [title, *lines])), links)
 
 
 def _plain(markup: str) -> str:
