@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import binary_rows, byte_batches, flat_bytes, offsets_of, scramble
-from barmart.llm.columns import with_fields
+from barmart.llm.columns import decodable, with_fields
 from barmart.llm.tokenizing import Encoder, TextEncoder, byte_level_cuts, no_cuts
 
 # The pattern by which byte-level vocabularies split a text before any merge.
@@ -52,7 +52,7 @@ def with_token_ids(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _encode(batches, ranks, pattern)
 
-    return docs.withColumn("token_ids", encode("text"))
+    return docs.withColumn("token_ids", encode(decodable("text")))
 
 
 def with_decoded_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -81,7 +81,7 @@ def with_round_trip(
             both = [rows, _decode(rows, vocabulary)]
             yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
 
-    return with_fields(docs, round_trip("text"))
+    return with_fields(docs, round_trip(decodable("text")))
 
 
 def merging_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Encoder:

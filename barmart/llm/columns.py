@@ -12,6 +12,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: str) -> Column:
+    """A column of texts as Python can read them: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
+
+
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

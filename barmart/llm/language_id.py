@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import byte_batches, offsets_of, run_offsets, sum_runs
-from barmart.llm.columns import unit_hash, with_fields
+from barmart.llm.columns import decodable, unit_hash, with_fields
 from barmart.llm.letters import fold_letters
 
 UNDETERMINED = "und"
@@ -65,7 +65,8 @@ def train_language_model(
     one task from at most `sample_per_language` whole texts, chosen by hash.
     """
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    examples = docs.where(usable).select("lang", "text", unit_hash("doc_id", "text").alias("draw"))
+    draw = unit_hash("doc_id", "text").alias("draw")
+    examples = docs.where(usable).select("lang", decodable("text").alias("text"), draw)
     counts = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
@@ -115,7 +116,7 @@ def with_language(docs: DataFrame, model: LanguageModel, min_cosine: float = 0.5
             fields = [languages[nearest], score, (nearest == 0) | (score < limit)]
             yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])
 
-    return with_fields(docs, identify("text"))
+    return with_fields(docs, identify(decodable("text")))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

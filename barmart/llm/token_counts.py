@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import BATCH_BYTES
+from barmart.llm.columns import decodable
 from barmart.llm.tokenizing import TextEncoder, library_encoder
 
 
@@ -30,4 +31,4 @@ def with_token_counts(
             yield pa.array(encoder.lengths(texts))
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": count_tokens("text")})
+    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": count_tokens(decodable("text"))})

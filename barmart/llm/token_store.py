@@ -26,6 +26,7 @@ from barmart.llm.batches import (
     offsets_of,
     slices_by_size,
 )
+from barmart.llm.columns import decodable
 from barmart.llm.ranges import id_bounds, range_number
 from barmart.llm.task_files import create_file, new_folder, open_file
 from barmart.llm.tokenizing import TextEncoder, library_encoder
@@ -126,7 +127,7 @@ def _encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFram
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             yield binary_rows(ended, offsets + np.arange(len(offsets)))
 
-    encoded = docs.select(F.col("doc_id").cast("long"), encode("text").alias("ids"))
+    encoded = docs.select(F.col("doc_id").cast("long"), encode(decodable("text")).alias("ids"))
     return write_and_read(encoded), id_type
 
 

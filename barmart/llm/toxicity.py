@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import byte_batches, offsets_of, run_offsets, scramble
+from barmart.llm.columns import decodable
 from barmart.llm.factorization import FactorizationMachine, Prior, fit_machine
 from barmart.llm.letters import GAP, fold_letters
 from barmart.llm.shingles import shingle_sets
@@ -62,7 +63,8 @@ def train_toxicity_model(
     """
     chosen, missing_log_odds = _choose_examples(docs, labels, settings.max_examples // 2)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = _without_near_copies(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    by_text = labelled.groupBy(decodable("text").alias("text"))
+    examples = _without_near_copies(by_text.agg(F.max("toxic").alias("toxic")))
     telling = _telling_terms(examples, settings.max_terms)
     terms = telling["term"].to_numpy()
 
@@ -95,7 +97,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             features = _features(*_hashed_terms(texts), len(texts), model.terms)
             yield pa.array(model.machine.probabilities(features))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn("score", score(decodable("text")))
 
 
 def _choose_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, float]:

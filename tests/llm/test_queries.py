@@ -125,6 +125,19 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     assert {table.num_rows for table in found.values()} == {0}
 
 
+def test_odd_rows_each_give_a_row(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (1, ""), (None, prose(0, 60), None, None), (20, prose(1, 60))]
+    broken = spark.sql("SELECT 30L, string(X'61FF2062C3'), 'en', 'web'")
+    docs = documents(spark, rows).union(broken)
+    clashes = "held_out", "score", "size", "start", "n_tokens", "toxic", "Record", "a.b"
+    with_clashing_columns(docs, *clashes).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(0, 1), (4, None), (5, 0), (5, 1), (20, 0), (30, 1), (None, 1), (99, 0)]
+    frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    expected = Counter(doc_id for (doc_id,) in rows_of(docs, "doc_id"))
+    for found in run_all(spark, QUERIES, str(tmp_path)).values():
+        assert Counter(found["doc_id"].to_pylist()) == expected
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     sound = [(n, prose(n, 100), "en", "web" if n % 2 else None) for n in range(60)]
     sound += [(None, prose(70, 100), None, None), (80, prose(80, 30_000), "en", "web")]
