@@ -72,15 +72,29 @@ def fit_market_line(paired: DataFrame, group: Sequence[str] = ("ticker",)) -> Da
     )
 
 
-def complete_day_exposure(fact: DataFrame) -> DataFrame:
+def take_census(fact: DataFrame) -> tuple[int, int]:
+    """The fact's rows that repeat a ticker and day, and its securities with a return, in one scan.
+
+    A ticker's days of one month make a bitmap, so a twentieth of the rows is shuffled.
+    """
+    months = fact.groupBy("ticker", F.trunc("trade_date", "month")).agg(
+        F.expr("count(*) - bit_count(bit_or(1L << coalesce(day(trade_date), 0))) AS surplus"),
+        F.count("daily_return").alias("returns"),
+    )
+    totals = "coalesce(sum(surplus), 0)", "count(DISTINCT IF(returns > 0, ticker, NULL))"
+    return tuple(months.selectExpr(*totals).first())
+
+
+def complete_day_exposure(fact: DataFrame, securities: int | None = None) -> DataFrame:
     """The factor model: beta and alpha over the days on which every security has a return.
 
     Each security with a return gets a row, null where the estimate is undefined. `fact` must
-    not repeat a ticker and day.
+    not repeat a ticker and day. Giving the number of those `securities` saves a scan.
     """
     returns = fact.where("daily_return IS NOT NULL").select(*BAR_KEY, "daily_return")
     market = mean_market(returns.where("NOT isnan(daily_return)"))
-    complete = market.where(F.col("ticker_count") == _universe_size(returns))
+    everyone = _universe_size(returns) if securities is None else securities
+    complete = market.where(F.col("ticker_count") == everyone)
     return fit_market_line(with_market(returns, complete)).select(
         "ticker",
         F.round("beta", BETA_PLACES).alias("beta"),

@@ -14,7 +14,7 @@ from barmart.errors import BadRequestError, RepeatedBarError
 from barmart.functions.dates import weekday_number, weekday_on_or_before
 from barmart.operators import quality
 from barmart.operators.bars import BAR_KEY, stage_bars
-from barmart.operators.factor import complete_day_exposure
+from barmart.operators.factor import complete_day_exposure, take_census
 from barmart.operators.loading import admitted_rows, as_landed, high_marks
 from barmart.operators.metrics import daily_fact
 from barmart.operators.securities import build_dimension
@@ -139,11 +139,13 @@ def build_factor(warehouse: Warehouse) -> DataFrame:
     No gate has vouched for the fact here, so a repeated ticker and day raises RepeatedBarError
     before anything is written.
     """
-    repeated = warehouse.fact.read().groupBy(*BAR_KEY).count().where("count > 1")
-    if examples := repeated.orderBy(*BAR_KEY).take(_EXAMPLES_IN_ERRORS):
-        listed = ", ".join(f"{row.ticker} on {row.trade_date}" for row in examples)
-        raise RepeatedBarError(f"the fact repeats {repeated.count()} bar(s), such as {listed}")
-    return _write_factor(warehouse).orderBy(F.desc_nulls_last("beta"), "ticker")
+    fact = warehouse.fact.read()
+    surplus, securities = take_census(fact)
+    if surplus:
+        repeated = fact.groupBy(*BAR_KEY).count().where("count > 1").orderBy(*BAR_KEY)
+        examples = (f"{r.ticker} on {r.trade_date}" for r in repeated.take(_EXAMPLES_IN_ERRORS))
+        raise RepeatedBarError(f"{surplus} fact row(s) repeat a bar, such as {', '.join(examples)}")
+    return _write_factor(warehouse, securities).orderBy(F.desc_nulls_last("beta"), "ticker")
 
 
 def export_marts(warehouse: Warehouse) -> None:
@@ -154,6 +156,6 @@ def export_marts(warehouse: Warehouse) -> None:
         log.info("exported the %s table", name)
 
 
-def _write_factor(warehouse: Warehouse) -> DataFrame:
-    exposures = complete_day_exposure(warehouse.fact.read())
+def _write_factor(warehouse: Warehouse, securities: int | None = None) -> DataFrame:
+    exposures = complete_day_exposure(warehouse.fact.read(), securities)
     return warehouse.factor.replace(exposures, source=warehouse.fact.tag("source"))
