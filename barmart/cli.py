@@ -174,7 +174,7 @@ def _securities(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Keep a table current from the files of bars that arrive in a folder."""
     job = _stream_job(Warehouse(spark, options.warehouse), options)
-    job.start(options.inbox, options.every).awaitTermination()
+    job.start(options.inbox, options.every, options.batch_bytes).awaitTermination()
     try:
         return job.result()
     except MissingTableError:
@@ -251,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, metavar="PATH", help="where the files arrive")
     stream.add_argument("--every", help="an interval such as '1 minute' (default: until caught up)")
+    stream.add_argument("--batch-bytes", type=int, help="per micro-batch (default: all there is)")
     stream.add_argument("--master", metavar="PATH", help="the master list, for the movers board")
     sql = command("sql", _sql)
     sql.add_argument("statement")

@@ -33,11 +33,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has to show so far."""
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Resume reading `inbox`: at an interval such as '1 minute', or else until caught up."""
+    def start(
+        self, inbox: str, every: str | None = None, batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Resume reading `inbox`: at an interval such as '1 minute', or else until caught up.
+
+        With `batch_bytes`, a backlog is taken in micro-batches of about that many bytes of files.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         return (
             self.warehouse.spark.readStream.schema(LANDING)
+            .options(**limits)
             # By default Spark would skip a file that is a week older than the newest.
             .option("maxFileAge", "36500d")
             .parquet(inbox)

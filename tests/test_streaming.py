@@ -149,3 +149,11 @@ def test_revision_alerts_build_their_bars_once_and_read_a_batchs_months(spark, w
     assert months_read == [{"part=2024-01-01"}, {"part=2024-03-01"}]
     assert job.stored_bars.version() == 1
     assert rows_of(job.result(), "trade_date") == [(day(3),), (day(70),)]
+
+
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, warehouse, inbox):
+    for on in range(3):
+        landed(spark, [row("A", on, 1.0)]).coalesce(1).write.mode("append").parquet(inbox)
+    job = LatestBars(warehouse)
+    job.start(inbox, batch_bytes=1).awaitTermination()
+    assert job.bars.version() == job.result().count() == 3
