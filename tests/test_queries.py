@@ -41,7 +41,8 @@ def test_query_equals_its_plain_sql(name, data_dir, empty_dir, result_of):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_plain_sql(name)])
 def test_estimates_are_finite_and_come_only_from_data(name, data_dir, empty_dir, result_of):
     result = result_of(name)
-    assert (result.num_rows == 0) == (data_dir == empty_dir)
+    titles_and_headers = 4 if name == "printed_report" else 0
+    assert (result.num_rows == titles_and_headers) == (data_dir == empty_dir)
     for column in result.columns:
         if pa.types.is_floating(column.type):
             assert pc.all(pc.is_finite(column), min_count=0).as_py()
