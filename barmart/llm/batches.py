@@ -61,6 +61,10 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def as_strings(utf8: pa.Array) -> list[str]:
+    return utf8.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def list_rows(rows: list[list[int]]) -> pa.LargeListArray:
     lengths = np.fromiter(map(len, rows), np.int64, len(rows))
     values = np.fromiter(chain.from_iterable(rows), np.uint32, lengths.sum())

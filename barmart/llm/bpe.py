@@ -16,7 +16,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.batches import binary_rows, byte_batches, flat_bytes, offsets_of, scramble
+from barmart.llm.batches import (
+    as_strings,
+    binary_rows,
+    byte_batches,
+    flat_bytes,
+    offsets_of,
+    scramble,
+)
 from barmart.llm.columns import decodable, with_fields
 from barmart.llm.tokenizing import Encoder, TextEncoder, byte_level_cuts, no_cuts
 
@@ -89,8 +96,9 @@ def merging_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> En
     pairs, splitter = _PairTable(ranks), regex.compile(pattern)
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
-    def encode(words: list[str]) -> pa.LargeListArray:
-        split = [[match[0].encode() for match in splitter.finditer(word)] for word in words]
+    def encode(words: pa.Array) -> pa.LargeListArray:
+        matches = map(splitter.finditer, as_strings(words))
+        split = [[match[0].encode() for match in of_word] for of_word in matches]
         pieces = list(chain.from_iterable(split))
         data, offsets = flat_bytes(pa.array(pieces, pa.large_binary()))
         # Each piece's ids go to the front of the places of its bytes. A token is taken whole.

@@ -17,10 +17,18 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from barmart.llm.batches import BATCH_BYTES, binary_rows, flat_bytes, list_rows, offsets_of
+from barmart.llm.batches import (
+    BATCH_BYTES,
+    as_strings,
+    binary_rows,
+    flat_bytes,
+    list_rows,
+    offsets_of,
+)
 
 _CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
+_RUNS_PER_CALL = 16
 
 
 class Encoder(NamedTuple):
@@ -30,7 +38,7 @@ class Encoder(NamedTuple):
     is put before every text that is not empty.
     """
 
-    encode: Callable[[list[str]], pa.LargeListArray]
+    encode: Callable[[pa.Array], pa.LargeListArray]
     cuts: Callable[[np.ndarray], np.ndarray]
     n_ids: int
     prefix: str = ""
@@ -141,12 +149,17 @@ class TextEncoder:
             # The words met first are mostly the frequent ones.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if new_words := coded.dictionary[known:].cast(pa.large_string()):
-            new_ids = self._encoder.encode(new_words.to_numpy(zero_copy_only=False).tolist())
-            self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return coded.indices.to_numpy()[known:]
+        coded = words.dictionary_encode()
+        # The cache is probed against the batch, whose hash table is far the smaller.
+        places = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        if len(unknown := np.flatnonzero(entries < 0)):
+            entries[unknown] = len(self._words) + np.arange(len(unknown))
+            new_words = coded.dictionary.take(unknown)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, self._encoder.encode(new_words)])
+        return entries[coded.indices.to_numpy()]
 
 
 def _json_encoder(content: bytes) -> Encoder:
@@ -158,20 +171,22 @@ def _json_encoder(content: bytes) -> Encoder:
     n_ids, cuts = tokenizer.get_vocab_size(), _json_cuts(tokenizer)
     encode_batch = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
 
-    def encode_each(words: list[str]) -> pa.LargeListArray:
-        calls = batched(words, _WORDS_PER_CALL)
+    def encode_each(words: pa.Array) -> pa.LargeListArray:
+        calls = batched(as_strings(words), _WORDS_PER_CALL)
         return list_rows([each.ids for some in calls for each in encode_batch(some)])
 
     if cuts is not byte_level_cuts:
         return Encoder(encode_each, cuts, n_ids)
     token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(n_ids)])
 
-    def encode_together(words: list[str]) -> pa.LargeListArray:
-        """One result for many words is faster. Byte-level tokens show where each word ends."""
-        calls = batched(words, _WORDS_PER_CALL)
-        encoded = (encode_batch([some], is_pretokenized=True)[0].ids for some in calls)
+    def encode_together(words: pa.Array) -> pa.LargeListArray:
+        """Words go in joined where that is safe; their tokens' bytes tell them apart again."""
+        data, word_offsets = flat_bytes(words)
+        apart = ~np.isin(word_offsets, cuts(data), kind="table")
+        apart[::_WORDS_PER_CALL] = True
+        runs = batched(as_strings(binary_rows(data, word_offsets[apart])), _RUNS_PER_CALL)
+        encoded = (encode_batch([some], is_pretokenized=True)[0].ids for some in runs)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        _, word_offsets = flat_bytes(pa.array(words, pa.large_string()))
         first_tokens = np.searchsorted(offsets_of(token_bytes[ids]), word_offsets)
         return pa.LargeListArray.from_arrays(first_tokens, ids)
 
@@ -215,7 +230,7 @@ def _sentencepiece_encoder(content: bytes) -> Encoder:
     spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
     apart = not spans_words and model.encode("a b") == model.encode("a") + model.encode("b")
 
-    def encode(words: list[str]) -> pa.LargeListArray:
-        return list_rows(model.encode([word[1:] for word in words], num_threads=1))
+    def encode(words: pa.Array) -> pa.LargeListArray:
+        return list_rows(model.encode([word[1:] for word in as_strings(words)], num_threads=1))
 
     return Encoder(encode, space_cuts if apart else no_cuts, len(model), prefix=" ")
