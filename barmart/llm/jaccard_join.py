@@ -31,7 +31,7 @@ from barmart.llm.batches import (
     scramble,
     sum_runs,
 )
-from barmart.llm.shingles import shingle_sets
+from barmart.llm.shingles import ShingleSets, shingle_sets
 from barmart.operators.skew import HOT_ROWS, salted_join
 from barmart.sources.scratch import write_and_count, write_and_read
 
@@ -151,12 +151,23 @@ def _measure(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, _Fragm
     return members.drop("sample"), fragments
 
 
+def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[ShingleSets]:
+    """A task passes each set on once, so that a mass of copies never meets in one fragment."""
+    seen = np.empty(0, np.int64)
+    for texts in byte_batches(batch["text"] for batch in batches):
+        shingles, sizes, nodes = shingle_sets(texts, width)
+        new = np.zeros(len(nodes), bool)
+        new[np.unique(nodes, return_index=True)[1]] = True
+        new &= ~np.isin(nodes, seen)
+        seen = np.append(seen, nodes[new])
+        yield ShingleSets(shingles[np.repeat(new, sizes)], sizes[new], nodes[new])
+
+
 def _cut_into_segments(
     width: int, fragments: _Fragments, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per batch of texts and fragment, one row that packs the segments of all its sets."""
-    for texts in byte_batches(batch["text"] for batch in batches):
-        shingles, sizes, nodes = shingle_sets(texts, width)
+    for shingles, sizes, nodes in _distinct_sets(batches, width):
         rows = np.repeat(np.arange(len(sizes)), sizes)
         hot = np.isin(shingles, fragments.hot_shingles)
         place = np.where(hot, shingles ^ nodes.view(np.uint64)[rows], shingles)

@@ -119,7 +119,9 @@ def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
 def _leaders(postings: DataFrame) -> DataFrame:
     """Per term, the posting that leaves most room for a partner to differ."""
     ranked = F.struct(F.expr("reach - size AS room"), "node", "size", "reach", "root")
-    return postings.groupBy("term").agg(F.max(ranked).alias("best")).select("term", "best.*")
+    best = postings.groupBy("term").agg(F.max(ranked).alias("best"))
+    # Adaptive execution splits a skewed join with a stored table, but not with an aggregate.
+    return write_and_read(best.select("term", "best.*"))
 
 
 def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:

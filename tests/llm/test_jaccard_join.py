@@ -3,9 +3,10 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from barmart.llm import linking
+from barmart.llm import jaccard_join, linking
 from barmart.llm.jaccard_join import JoinSettings, jaccard_components, jaccard_pairs
 from tests.brute_force import components
 from tests.building import rows_of
@@ -104,6 +105,17 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_neither_copies_nor_a_hot_passage_crowd_a_fragment(spark):
+    passage = prose(0, 6)
+    texts = [prose(1, 8)] * 3000 + [f"{prose(n, 12)} {passage}" for n in range(2, 3000)]
+    docs = numbered(spark, texts)
+    _, fragments = jaccard_join._measure(docs, JoinSettings(hot_rows=500))
+    batches = docs.toArrow().to_batches(max_chunksize=100)
+    sent = pa.Table.from_batches(jaccard_join._cut_into_segments(5, fragments, batches)).to_pandas()
+    loads = sent.shingles.map(len).groupby(sent.fragment).sum()
+    assert loads.max() < 1.5 * loads.mean()
+
+
 def test_one_row_of_each_group_stays_despite_repeats_nulls_and_clashes(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     rows = [(5, a), (5, a), (9, reworded(a, 1, 0)), (7, b), (8, b), (None, c), (3, None), (4, None)]
