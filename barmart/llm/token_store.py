@@ -29,13 +29,15 @@ from barmart.llm.batches import (
 from barmart.llm.columns import decodable
 from barmart.llm.ranges import id_bounds, range_number
 from barmart.llm.task_files import create_file, new_folder, open_file
-from barmart.llm.tokenizing import TextEncoder, library_encoder
+from barmart.llm.tokenizing import encoder_per_worker, library_encoder
 from barmart.sources.files import Folder
 from barmart.sources.scratch import write_and_read
 
 SHARD_TOKENS = 16 << 20
 BLOCK_TOKENS = 2 << 20
 
+_BATCH_BYTES = 4 << 20
+
 _INDEX = pa.schema(
     {
         "shard": pa.int32(),
@@ -118,11 +120,12 @@ def _encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFram
     """Store each document's `ids`, packed in the narrowest type that holds them."""
     make_encoder = library_encoder(tokenizer_path)
     id_type = np.min_scalar_type(max(make_encoder().n_ids - 1, end_id))
+    own_encoder = encoder_per_worker(docs.sparkSession, make_encoder, _BATCH_BYTES)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(make_encoder())
-        for texts in byte_batches(batches):
+        encoder = own_encoder()
+        for texts in byte_batches(batches, _BATCH_BYTES):
             ids, offsets = encoder.ids(texts)
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             yield binary_rows(ended, offsets + np.arange(len(offsets)))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from barmart.llm.batches import (
     BATCH_BYTES,
@@ -26,7 +27,7 @@ from barmart.llm.batches import (
     offsets_of,
 )
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 80 << 20
 _WORDS_PER_CALL = 512
 _RUNS_PER_CALL = 16
 
@@ -94,7 +95,7 @@ def _between_visible(data: np.ndarray, character: str) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes one task's texts, remembering the ids of a bounded number of words."""
+    """Encodes texts, remembering the ids of a bounded number of words."""
 
     def __init__(self, encoder: Encoder, batch_bytes: int = BATCH_BYTES):
         self._encoder = encoder
@@ -157,11 +158,26 @@ class TextEncoder:
         if len(unknown := np.flatnonzero(entries < 0)):
             entries[unknown] = len(self._words) + np.arange(len(unknown))
             new_words = coded.dictionary.take(unknown)
-            self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, self._encoder.encode(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
         return entries[coded.indices.to_numpy()]
 
 
+def encoder_per_worker(
+    spark: SparkSession, make_encoder: Callable[[], Encoder], batch_bytes: int
+) -> Callable[[], TextEncoder]:
+    """Tasks call the result. Those that run in one Python process share the words it has met."""
+    # A process runs one task at a time, and keeps its own copy of a broadcast value between them.
+    slot = spark.sparkContext.broadcast([])
+
+    def own_encoder() -> TextEncoder:
+        if not slot.value:
+            slot.value.append(TextEncoder(make_encoder(), batch_bytes))
+        return slot.value[0]
+
+    return own_encoder
+
+
 def _json_encoder(content: bytes) -> Encoder:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
