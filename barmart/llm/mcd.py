@@ -48,13 +48,15 @@ def with_robust_distance(
     """Add the Mahalanobis `distance` of each row's `vector` from the estimate of its group.
 
     Groups nest by the columns `levels`, widest first; null is a value like any other. A row with
-    a null vector takes no part and has a null distance. `rows` is read often: store it first.
+    a null vector takes no part and has a null distance. Equal rows count once, so that a mass of
+    copies cannot become a group's norm. `rows` is read twice.
     """
     moments = _Moments(n_dimensions, settings.support)
+    points = write_and_read(rows.select(*levels, "vector").dropna(subset="vector").distinct())
     estimates = None
     for depth in range(len(levels) + 1):
         keys = {"group": _key(levels[:depth]), "parent": _key(levels[: max(depth - 1, 0)])}
-        grouped = rows.where("vector IS NOT NULL").withColumns(keys).select(*keys, "vector")
+        grouped = points.withColumns(keys).select(*keys, "vector")
         estimates = _fit(grouped, estimates, moments, settings)
     located = rows.withColumn("group", _key(levels)).join(estimates, "group", "left")
     return moments.with_distance(located).select(*rows.columns, "distance")

@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     """Per row: `doc_id`, `lang`, `source`, the statistics, `base_failed`, `distance` and `kept`.
 
     A text with too few words, a null or empty one included, or with too many repeated ones fails
-    the base rules and has no distance. All others, repeated rows too, enter a minimum covariance
+    the base rules and has no distance. All others, copies only once, enter a minimum covariance
     determinant estimate for their language and source, of which null is one. They are kept unless
     their Mahalanobis distance from it is too large. Texts are read once and never shuffled.
     """

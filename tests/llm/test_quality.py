@@ -67,6 +67,7 @@ def test_junk_goes_and_prose_stays_in_groups_of_every_size(spark):
     for (lang, source), size in sizes.items():
         sound += [(prose(n, 50 + 3 * n, lang or "es"), lang, source) for n in range(size)]
         bad += [(text, lang, source) for text in junk(size, lang or "es")]
+    bad += [(junk(0, "de")[0], "de", "web")] * 400
     # What is junk elsewhere is the norm of a source of tables.
     sound += [("| ".join(words(prose(n, 200))), "en", "tables") for n in range(150)]
 
