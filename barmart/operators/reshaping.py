@@ -7,6 +7,7 @@ from barmart.functions.dates import weekday_date, weekday_on_or_after, weekday_o
 from barmart.functions.prices import change, is_price, price_or_null
 from barmart.functions.windows import by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
+from barmart.operators.sizing import spread_by
 
 PERIOD_KINDS = ("week", "month")
 
@@ -14,7 +15,7 @@ PERIOD_KINDS = ("week", "month")
 def fill_business_days(bars: DataFrame) -> DataFrame:
     """A close for every business day from a ticker's first bar to its last, carried forward."""
     serves_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_day()), 1), "trade_date")
-    spans = bars.withColumn("until", serves_until).select(
+    spans = spread_by(bars, "ticker").withColumn("until", serves_until).select(
         "ticker",
         "close",
         F.col("trade_date").alias("source_date"),
@@ -45,7 +46,7 @@ def adjust_for_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
     Bars and actions are sorted into one sequence per ticker, which needs no range join.
     """
     notices = effective_actions(actions).withColumnRenamed("ex_date", "trade_date")
-    events = bars.unionByName(notices, allowMissingColumns=True)
+    events = spread_by(bars.unionByName(notices, allowMissingColumns=True), "ticker")
     # An action has no close, which puts it ahead of the bar of its own ex-date.
     forwards = so_far(whole_series().orderBy("trade_date", "close"))
     backwards = so_far(whole_series().orderBy(F.desc("trade_date"), F.desc("close")))

@@ -1,13 +1,26 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
+import random
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DRAFTS = "_drafts"
 _REPLACED = "_replaced"
+_FILES_SIZED = 64
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads; of many files, estimated from some of them."""
+    spark, files = frame.sparkSession, sorted(frame.inputFiles())
+    sized = random.Random(0).sample(files, min(len(files), _FILES_SIZED))
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    uri_class, settings = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
+    paths = (path_class(uri_class(file)) for file in sized)
+    total = sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return total * len(files) // max(len(sized), 1)
 
 
 class Folder:
