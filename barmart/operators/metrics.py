@@ -14,6 +14,7 @@ from barmart.operators.rolling import (
     with_moving_sums,
     with_smoothing,
 )
+from barmart.operators.sizing import spread_by
 
 # Window lengths in rows: the two moving averages, volatility and relative strength.
 FAST_ROWS = 20
@@ -36,7 +37,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
     """
     window = series_window(bars)
     move, zero = change("close", "previous_close"), F.lit(0.0)
-    numbered = bars.selectExpr(
+    numbered = spread_by(bars, "ticker").selectExpr(
         "*",
         f"row_number() OVER ({window}) AS bar_no",
         f"lag(close) OVER ({window}) AS previous_close",

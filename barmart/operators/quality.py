@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.errors import QualityError
@@ -79,8 +79,12 @@ def violations(fact: DataFrame) -> DataFrame:
         offenders(DUPLICATE_GRAIN, close),
         offenders(WILD_RETURN, F.when(is_wild("daily_return"), close)),
     )
+    # Sound rows go first, or the aggregate would hold an entry for every bar.
+    same_day = by_day().rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        fact.groupBy(*BAR_KEY)
+        fact.withColumn("repeated", F.count("*").over(same_day) > 1)
+        .where(F.col("repeated") | is_wild("daily_return"))
+        .groupBy(*BAR_KEY)
         .agg(findings.alias("findings"))
         .select(*BAR_KEY, F.inline("findings"))
         .where(f"offending_rows > IF(check_name = '{DUPLICATE_GRAIN}', 1, 0)")
