@@ -9,6 +9,7 @@ from barmart.functions.prices import change, is_price, is_wild
 from barmart.functions.windows import by_day, so_far
 from barmart.operators.bars import BAR_KEY, valid_rows, within_days_of
 from barmart.operators.metrics import with_returns
+from barmart.operators.sizing import spread_by
 from barmart.operators.timeline import version_history
 
 # 2 ** 14 registers give a relative standard error of 0.8 %.
@@ -83,8 +84,12 @@ def reconcile(landed: DataFrame, extract: DataFrame) -> DataFrame:
 def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Runs of at least `min_bars` consecutive bars with one and the same close."""
     moved = ~F.col("close").eqNullSafe(F.lag("close").over(by_day()))
+    stays = F.col("close").eqNullSafe(F.lead("close").over(by_day()))
+    # Most bars are a run of their own. They go first, or the aggregate would hold them all.
     return (
-        bars.withColumn("moved_on", F.when(moved, F.col("trade_date")))
+        spread_by(bars, "ticker")
+        .withColumns({"moved_on": F.when(moved, F.col("trade_date")), "alone": moved & ~stays})
+        .where(~F.col("alone") | F.lit(min_bars <= 1))
         .withColumn("run_start", F.max("moved_on").over(so_far(by_day())))
         .groupBy("ticker", "run_start")
         .agg(
