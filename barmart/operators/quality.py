@@ -27,11 +27,22 @@ SOUND = "ok"
 
 
 def check_marts(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Run all checks on any fact and dimension, in one scan: check_name, passed, offending."""
-    days = fact.groupBy(*BAR_KEY).agg(
-        *_close_and_grain_checks(), F.count_if(is_wild("daily_return")).alias(WILD_RETURN)
+    """Run all checks on any fact and dimension, in one scan: check_name, passed, offending.
+
+    A ticker's month is one group with a count for each of its days, so a twentieth of the rows
+    is held and shuffled. Rows without a date count as day 0.
+    """
+    repeated_days = " + ".join(f"bigint(count_if(day_no = {day}) > 1)" for day in range(32))
+    months = (
+        fact.withColumn("day_no", F.zeroifnull(F.day("trade_date")))
+        .groupBy("ticker", F.trunc("trade_date", "month"))
+        .agg(
+            *_close_checks(),
+            F.expr(repeated_days).alias(DUPLICATE_GRAIN),
+            F.count_if(is_wild("daily_return")).alias(WILD_RETURN),
+        )
     )
-    return _report(days, dimension)
+    return _report(months, dimension)
 
 
 def check_landing(landed: DataFrame, master: DataFrame) -> DataFrame:
@@ -47,7 +58,9 @@ def check_landing(landed: DataFrame, master: DataFrame) -> DataFrame:
     )
     bar_close = F.max(F.when(is_price("close"), F.struct("ingested_at", "close")))["close"]
     days = rows.groupBy("trade_date", "ticker").agg(
-        *_close_and_grain_checks(), bar_close.alias("close")
+        *_close_checks(),
+        (F.count("*") > 1).cast("long").alias(DUPLICATE_GRAIN),
+        bar_close.alias("close"),
     )
     previous_close = F.expr("lag(close, 1, NULL, true)").over(by_day())
     wild = is_wild(change("close", previous_close)).cast("long")
@@ -107,18 +120,17 @@ def with_verdict(landed: DataFrame) -> DataFrame:
     return landed.withColumn("verdict", F.coalesce(*verdicts, F.lit(SOUND)))
 
 
-def _close_and_grain_checks() -> list[Column]:
+def _close_checks() -> list[Column]:
     return [
         F.count_if(F.isnull("close")).alias(NULL_CLOSE),
         F.count_if(F.col("close") <= 0).alias(NONPOSITIVE_CLOSE),
-        (F.count("*") > 1).cast("long").alias(DUPLICATE_GRAIN),
     ]
 
 
-def _report(days: DataFrame, securities: DataFrame) -> DataFrame:
-    """Total the offenders of each ticker-day and add the securities that have no day."""
+def _report(periods: DataFrame, securities: DataFrame) -> DataFrame:
+    """Total the offenders of each ticker's days or months, and add the securities without any."""
     day_checks = [name for name in CHECKS if name != WITHOUT_ROWS]
-    found = days.groupBy("ticker").agg(*(F.sum(name).alias(name) for name in day_checks))
+    found = periods.groupBy("ticker").agg(*(F.sum(name).alias(name) for name in day_checks))
     expected = securities.groupBy("ticker").agg(F.count("*").alias("expected"))
     totals = (
         found.join(expected, "ticker", "full")
