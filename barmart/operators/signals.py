@@ -8,6 +8,7 @@ from barmart.functions.windows import before, by_day, so_far, whole_series
 from barmart.operators.bars import BAR_KEY
 from barmart.operators.metrics import SLOW_ROWS, STRENGTH_ROWS, with_indicators
 from barmart.operators.ranking import middle_value, with_position
+from barmart.operators.sizing import spread_by
 
 # Averages that differ by less than this share count as equal: rounding must not give a signal.
 TOLERANCE = 1e-9
@@ -127,7 +128,8 @@ def record_closes(bars: DataFrame, days: int = 364) -> DataFrame:
 
     beaten = F.when(is_high, F.col("high")).otherwise(F.col("low"))
     return (
-        bars.withColumn("day", F.unix_date("trade_date"))
+        spread_by(bars, "ticker")
+        .withColumn("day", F.unix_date("trade_date"))
         .withColumn("block", F.floor(day / days))
         .withColumns({name: F.max(own).over(forwards) for name, own in extremes.items()})
         .withColumn("first_day", F.min(day).over(whole_series()))
