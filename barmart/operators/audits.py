@@ -136,8 +136,9 @@ def audit_layout(stored_fact: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per month of a fact read straight from its files: its extent, and the rows out of `order`."""
     in_file = Window.partitionBy("file").orderBy("place")
     key = F.struct(*order)
+    rows = stored_fact.selectExpr("*", "_metadata.file_path file", "_metadata.row_index place")
     return (
-        stored_fact.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS place")
+        spread_by(rows, "file")
         .withColumn("misplaced", key < F.lag(key).over(in_file))
         .groupBy(F.trunc("trade_date", "month").alias("month_start"))
         .agg(
