@@ -7,10 +7,14 @@ are processed, never what the result is.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from barmart.sources.files import input_bytes
+from barmart.sources.scratch import materialize
 
 # The bytes of input files whose rows go to one task.
 TASK_BYTES = 16 << 20
@@ -27,3 +31,19 @@ def spread_by(frame: DataFrame, key: str) -> DataFrame:
     if tasks <= 1:
         return frame
     return frame.repartition(max(tasks, frame.sparkSession.sparkContext.defaultParallelism), key)
+
+
+@contextmanager
+def kept_as_spread(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for several jobs, which may group it by its key without a shuffle.
+
+    A checkpoint forgets how rows are partitioned, so a large frame is cached on disk instead.
+    Spark computes again what a lost executor held.
+    """
+    if not is_large(frame):
+        yield materialize(frame)
+        return
+    try:
+        yield frame.persist(StorageLevel.DISK_ONLY)
+    finally:
+        frame.unpersist()

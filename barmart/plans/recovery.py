@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from barmart.operators.bars import ALL_FIELDS, daily_bars
 from barmart.operators.repair import as_extract, level_changes, repair_bars
+from barmart.operators.sizing import kept_as_spread
 from barmart.plans import refresh
-from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
 
 WITHHELD_BARS = "quarantine/withheld_bars"
@@ -17,8 +17,10 @@ def run_repaired(warehouse: Warehouse, actions: DataFrame, master: DataFrame) ->
 
     The landing table is only read and all else is replaced, so the run can be repeated at will.
     """
-    repaired = materialize(repair_bars(daily_bars(warehouse.landing.read(), ALL_FIELDS), actions))
-    warehouse.table(WITHHELD_BARS).replace(repaired.where("scale IS NULL").drop("scale", "step"))
-    warehouse.table(LEVEL_CHANGES).replace(level_changes(repaired, actions))
-    refresh.build_models(warehouse, master, instead_of_landing=as_extract(repaired))
+    bars = daily_bars(warehouse.landing.read(), ALL_FIELDS)
+    with kept_as_spread(repair_bars(bars, actions)) as repaired:
+        withheld = repaired.where("scale IS NULL").drop("scale", "step")
+        warehouse.table(WITHHELD_BARS).replace(withheld)
+        warehouse.table(LEVEL_CHANGES).replace(level_changes(repaired, actions))
+        refresh.build_models(warehouse, master, instead_of_landing=as_extract(repaired))
     refresh.publish(warehouse)
