@@ -41,6 +41,9 @@ class Layout(NamedTuple):
     bits: int
     bands: int
 
+    def sketch_bytes(self) -> int:
+        return len(self.segments) * _SEGMENT.itemsize
+
 
 def plan_layout(
     calendar: np.ndarray, min_days: int, threshold: float, tickers: int, bucket_size: int
