@@ -18,6 +18,7 @@ from barmart.operators.factor import complete_day_exposure, take_census
 from barmart.operators.loading import admitted_rows, as_landed, high_marks
 from barmart.operators.metrics import daily_fact
 from barmart.operators.securities import build_dimension
+from barmart.operators.sizing import is_large
 from barmart.sources.schemas import LANDING
 from barmart.sources.scratch import materialize
 from barmart.sources.warehouse import Warehouse
@@ -115,16 +116,26 @@ def build_models(
     landed = warehouse.landing.read() if instead_of_landing is None else instead_of_landing
     source = warehouse.landing.tag("source")
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        stored = warehouse.tables[name].replace(rows, source=source)
+    def written(name: str, stored: DataFrame) -> DataFrame:
         log.info("rebuilt the %s table", name)
         if on_written:
             on_written(name)
         return stored
 
-    staged = write("staging", stage_bars(landed))
-    dimension = write("dimension", build_dimension(staged, master))
-    write("fact", daily_fact(staged, dimension))
+    staged = written("staging", warehouse.staging.replace(stage_bars(landed), source=source))
+    securities = build_dimension(staged, master)
+    dimension = written("dimension", warehouse.dimension.replace(securities, source=source))
+    written("fact", store_fact(warehouse, staged, dimension, source=source))
+
+
+def store_fact(warehouse: Warehouse, staged: DataFrame, dimension: DataFrame, **tags) -> DataFrame:
+    """Replace the fact table and return it as stored.
+
+    A large fact is already spread evenly by ticker, so its tasks write their own files for each
+    month. That makes more files, but spares the widest rows of the run a shuffle.
+    """
+    fact = daily_fact(staged, dimension)
+    return warehouse.fact.replace(fact, rebalance=not is_large(staged), **tags)
 
 
 def check_quality(warehouse: Warehouse) -> None:

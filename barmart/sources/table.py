@@ -35,10 +35,19 @@ def by_ticker(buckets: int) -> Column:
 
 
 def write_in_folders(
-    rows: DataFrame, name: str, partition: Column, path: str, order: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    partition: Column,
+    path: str,
+    order: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> None:
-    """Write a folder `<name>=<value>` per part; rebalancing splits large parts and packs small."""
-    dealt = rows.withColumn(name, partition).hint("rebalance", name)
+    """Write a folder `<name>=<value>` per part; rebalancing splits large parts and packs small.
+
+    Without it nothing is shuffled, and each task writes a file for every part that it has rows of.
+    """
+    labelled = rows.withColumn(name, partition)
+    dealt = labelled.hint("rebalance", name) if rebalance else labelled
     dealt.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(path)
 
 
@@ -111,10 +120,10 @@ class Table:
         parts = {_WHOLE_TABLE: [Folder(self.spark, path).uri()]}
         self._commit(self._current(), schema, parts, {})
 
-    def replace(self, rows: DataFrame, **tags) -> DataFrame:
-        """Replace the content and return it as stored."""
+    def replace(self, rows: DataFrame, *, rebalance: bool = True, **tags) -> DataFrame:
+        """Replace the content and return it as stored; see `write_in_folders` for `rebalance`."""
         base = self._current()
-        written = self._write(rows)
+        written = self._write(rows, rebalance)
         self._commit(base, rows.schema, written, tags)
         return self._read(rows.schema, written)
 
@@ -195,12 +204,13 @@ class Table:
         ]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> _Parts:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> _Parts:
         folder = f"data/{uuid.uuid4().hex}"
+        path = self._folder.path(folder)
         if self._partition is None:
-            rows.write.parquet(self._folder.path(folder))
+            rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
-        write_in_folders(rows, _PART, self._partition, self._folder.path(folder), self._order)
+        write_in_folders(rows, _PART, self._partition, path, self._order, rebalance)
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> _Parts:
