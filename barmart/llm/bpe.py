@@ -26,6 +26,7 @@ from barmart.llm.batches import (
 )
 from barmart.llm.columns import decodable, with_fields
 from barmart.llm.tokenizing import Encoder, TextEncoder, byte_level_cuts, no_cuts
+from barmart.operators.memory import returning_memory
 
 # The pattern by which byte-level vocabularies split a text before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A matrix takes time by the square of its width, so still longer pieces are merged with a heap.
 _BUCKET_WIDTHS = (0, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 
+# The words that are merged together. Their pieces and matrices take over fifty times as much.
+_MERGED_BYTES = 1 << 18
+
 # Pads a row of ids, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 
@@ -57,7 +61,7 @@ def with_token_ids(
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encode(batches, ranks, pattern)
+        return returning_memory(_encode(batches, ranks, pattern))
 
     return docs.withColumn("token_ids", encode(decodable("text")))
 
@@ -84,7 +88,7 @@ def with_round_trip(
 
     @F.arrow_udf("struct<token_ids: binary, decoded: binary>")
     def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in _encode(batches, ranks, pattern):
+        for rows in returning_memory(_encode(batches, ranks, pattern)):
             both = [rows, _decode(rows, vocabulary)]
             yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
 
@@ -96,7 +100,7 @@ def merging_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> En
     pairs, splitter = _PairTable(ranks), regex.compile(pattern)
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
-    def encode(words: pa.Array) -> pa.LargeListArray:
+    def merge(words: pa.Array) -> pa.LargeListArray:
         matches = map(splitter.finditer, as_strings(words))
         split = [[match[0].encode() for match in of_word] for of_word in matches]
         pieces = list(chain.from_iterable(split))
@@ -119,6 +123,9 @@ def merging_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> En
         word_offsets = offsets[offsets_of(np.fromiter(map(len, split), np.int64))]
         return pa.LargeListArray.from_arrays(offsets_of(used)[word_offsets], ids[used].view("u4"))
 
+    def encode(words: pa.Array) -> pa.LargeListArray:
+        return pa.concat_arrays([merge(some) for some in byte_batches([words], _MERGED_BYTES)])
+
     cuts = byte_level_cuts if pattern == SPLIT_PATTERN else no_cuts
     return Encoder(encode, cuts, max(ranks.values()) + 1)
 

@@ -32,6 +32,7 @@ from barmart.llm.batches import (
     sum_runs,
 )
 from barmart.llm.shingles import ShingleSets, shingle_sets
+from barmart.operators.memory import returning_memory, small_transfers
 from barmart.operators.skew import HOT_ROWS, salted_join
 from barmart.sources.scratch import write_and_count, write_and_read
 
@@ -42,6 +43,7 @@ _MAX_HOT_SHINGLES = 1_000_000
 _SAMPLED_ROWS_PER_HOT_SHINGLE = 100
 
 _SEGMENT = np.dtype([("node", "i8"), ("size", "i4"), ("length", "i4")])
+_PACKED_SEGMENTS = "fragment int, segments binary, shingles binary"
 _TERMS = "node long, size long, term long, frequency long, weight long"
 
 
@@ -100,11 +102,12 @@ def _prepare(
     threshold = linking.exact_threshold(settings.threshold)
     members, fragments = _measure(docs, settings)
     cut = partial(_cut_into_segments, settings.width, fragments)
+    count = partial(_count_partial_overlaps, fragments)
     partial_overlaps = (
         docs.select("text")
-        .mapInArrow(cut, "fragment int, segments binary, shingles binary")
+        .mapInArrow(lambda batches: returning_memory(cut(batches)), _PACKED_SEGMENTS)
         .repartitionById(fragments.count, "fragment")
-        .mapInArrow(partial(_count_partial_overlaps, fragments), _TERMS)
+        .mapInArrow(lambda batches: returning_memory(count(batches)), _TERMS)
     )
     # A fragment has already summed all that it can, so one shuffle serves sum and window.
     summed = (
@@ -112,7 +115,8 @@ def _prepare(
         .groupBy("node", "size", "term", "frequency")
         .agg(F.sum("weight").alias("weight"))
     )
-    terms = write_and_read(linking.with_reach(summed, threshold))
+    with small_transfers(docs.sparkSession):
+        terms = write_and_read(linking.with_reach(summed, threshold))
     postings = terms.where("reach IS NOT NULL").select("term", "node", "size", "reach")
     return members, postings, partial(_verify, _stretches(terms), threshold)
 
@@ -124,7 +128,7 @@ def _measure(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, _Fragm
     @F.arrow_udf("struct<n_shingles: long, node: long, sample: array<long>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = 0
-        for texts in byte_batches(batches):
+        for texts in returning_memory(byte_batches(batches)):
             shingles, sizes, nodes = shingle_sets(texts, settings.width)
             sampled = (seen + np.arange(len(texts))) % stride == 0
             seen += len(texts)
@@ -134,7 +138,8 @@ def _measure(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, _Fragm
             yield pa.StructArray.from_arrays(fields, ["n_shingles", "node", "sample"])
 
     described = docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*")
-    members, n_shingles = write_and_count(described, F.col("n_shingles"))
+    with small_transfers(docs.sparkSession):
+        members, n_shingles = write_and_count(described, F.col("n_shingles"))
     hot = (
         members.select(F.explode("sample").alias("shingle"))
         .groupBy("shingle")

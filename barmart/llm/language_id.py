@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barmart.llm.batches import byte_batches, offsets_of, run_offsets, sum_runs
 from barmart.llm.columns import decodable, unit_hash, with_fields
 from barmart.llm.letters import fold_letters
+from barmart.operators.memory import returning_memory, small_transfers
 
 UNDETERMINED = "und"
 
@@ -70,7 +71,8 @@ def train_language_model(
     counts = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    idf = _inverse_frequencies(examples, sum(counts.values()))
+    with small_transfers(docs.sparkSession):
+        idf = _inverse_frequencies(examples, sum(counts.values()))
 
     def cluster(sample: pa.Table) -> pa.Table:
         return _cluster(sample.sort_by("draw"), idf, centroids_per_language)
@@ -105,7 +107,7 @@ def with_language(docs: DataFrame, model: LanguageModel, min_cosine: float = 0.5
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in byte_batches(batches, _BATCH_BYTES):
+        for texts in returning_memory(byte_batches(batches, _BATCH_BYTES)):
             vectors = _weighted(_ngram_counts(texts), model.idf)
             # The first column stands for `und`, which wins only if nothing else can.
             undetermined = np.where(vectors.lengths > 1, -1.0, 2.0)

@@ -14,6 +14,7 @@ from barmart.llm import language_id, mixing, quality
 from barmart.llm.jaccard_join import jaccard_components
 from barmart.llm.linking import one_per_component
 from barmart.llm.queries import encode_and_decode, read_documents, standard_mix
+from barmart.operators.memory import small_transfers
 from barmart.session import build_session
 from barmart.sources.scratch import write_and_read
 
@@ -42,8 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row of token ids for every row, repeats included; a null text has none."""
-    return encode_and_decode(docs)
+    """A row of token ids for every row, repeats included; a null text has none.
+
+    The ids are stored here, so that the texts reach the encoder in small batches in any session.
+    """
+    with small_transfers(spark):
+        return write_and_read(encode_and_decode(docs))
 
 
 STAGES = [

@@ -1,16 +1,19 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from pyspark.errors import PythonException
 
+import corpus_pipeline
 from barmart.llm import bpe
 from barmart.llm.tokenizing import TextEncoder, tokenizer_path
 from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashing_columns
 from tests.llm.test_tokenizing import ids_by_words, tricky_texts
+from tests.test_tiles import peak_megabytes
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -79,3 +82,23 @@ def test_an_unknown_id_fails_the_job(spark):
     encoded = spark.sql("SELECT X'01000000' AS token_ids")
     with pytest.raises(PythonException, match="not in the vocabulary"):
         bpe.with_decoded_bytes(encoded, {b"a": 0, b"c": 2}).collect()
+
+
+def test_many_new_words_are_merged_in_bounded_memory(ranks, expected_ids):
+    dice = random.Random(0)
+    words = ["".join(dice.choices("etaoinshrdlu", k=17)) for _ in range(60_000)]
+    encode, found = bpe.merging_encoder(ranks).encode, []
+    assert peak_megabytes(lambda: found.append(encode(pa.array(words, pa.large_binary())))) < 50
+    assert found[0].to_pylist() == expected_ids(words)
+
+
+def test_the_pipeline_hands_its_encoder_small_batches(spark, monkeypatch):
+    def measure(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    monkeypatch.setattr(
+        corpus_pipeline, "encode_and_decode", lambda docs: docs.mapInArrow(measure, "bytes long")
+    )
+    docs = spark.range(800, numPartitions=1).selectExpr("lpad(string(id), 10000, 'x') AS text")
+    sizes = [row.bytes for row in corpus_pipeline.encode_texts(spark, docs, "").collect()]
+    assert sum(sizes) >= 800 * 10_000 and max(sizes) < 2 << 20
