@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import PRICE_COLUMNS, is_price, nan_to_null
 from barmart.functions.windows import whole_series
+from barmart.operators.sizing import is_large, spread_by
+from barmart.operators.skew import HOT_ROWS, route_by_key_size
 
 BAR_KEY = ["ticker", "trade_date"]
 
@@ -23,18 +25,28 @@ def valid_rows(landed: DataFrame) -> DataFrame:
     return rows.where("ticker IS NOT NULL AND trade_date IS NOT NULL")
 
 
-def latest_versions(rows: DataFrame, fields: Sequence[str] = CLOSE_ONLY) -> DataFrame:
+def latest_versions(
+    rows: DataFrame, fields: Sequence[str] = CLOSE_ONLY, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """The last-ingested row per ticker and day, with `ingested_at` and the given fields.
 
-    This is an aggregate rather than a ranking window, so each task reduces a much-polled bar to
-    one row before anything is shuffled. The day leads the key as rows arrive roughly by day.
+    The aggregate sorts all rows of its task, so a large input is first dealt out to tasks of a
+    fixed size. A bar of over `hot_rows` versions is not: each task reduces it to one row before
+    anything is shuffled. The day leads the key as rows arrive roughly by day.
     """
-    latest = F.max(F.struct("ingested_at", *fields)).alias("latest")
-    return (
-        rows.groupBy("trade_date", "ticker")
-        .agg(latest)
-        .select(*BAR_KEY, *(f"latest.{name}" for name in (*fields, "ingested_at")))
-    )
+    key = ["trade_date", "ticker"]
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*key).agg(F.max(F.struct("ingested_at", *fields)).alias("latest"))
+
+    def latest_when_spread(versions: DataFrame) -> DataFrame:
+        return latest(spread_by(versions, *key))
+
+    if is_large(rows):
+        bars = route_by_key_size(rows, key, latest_when_spread, latest, hot_rows)
+    else:
+        bars = latest(rows)
+    return bars.select(*BAR_KEY, *(f"latest.{name}" for name in (*fields, "ingested_at")))
 
 
 def daily_bars(landed: DataFrame, fields: Sequence[str] = CLOSE_ONLY) -> DataFrame:

@@ -25,12 +25,12 @@ def is_large(frame: DataFrame) -> bool:
     return input_bytes(frame) > TASK_BYTES
 
 
-def spread_by(frame: DataFrame, key: str) -> DataFrame:
-    """Partition a large frame by `key`, in place of the shuffle that a window would ask for."""
+def spread_by(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition a large frame by `key`, in place of the shuffle of a window or an aggregate."""
     tasks = math.ceil(input_bytes(frame) / TASK_BYTES)
     if tasks <= 1:
         return frame
-    return frame.repartition(max(tasks, frame.sparkSession.sparkContext.defaultParallelism), key)
+    return frame.repartition(max(tasks, frame.sparkSession.sparkContext.defaultParallelism), *key)
 
 
 @contextmanager
